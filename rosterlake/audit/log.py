@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import logging
-import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from rosterlake.context import Run
 from rosterlake.functions.keys import strict_hash
 from rosterlake.operators.incremental import append_unseen
+from rosterlake.session import run_together
 from rosterlake.sources.literals import inline_rows
 from rosterlake.sources.tables import StoredTable
 
-logger = logging.getLogger(__name__)
-
 INIT, MODEL_START, MODEL_END, ERROR = EVENT_TYPES = ("INIT", "MODEL_START", "MODEL_END", "ERROR")
 STATUS_OF_EVENT = {INIT: "SUCCESS", MODEL_START: "RUNNING", MODEL_END: "SUCCESS", ERROR: "FAILED"}
 UNLOGGED_TARGET = "ci"
@@ -32,9 +31,18 @@ _EVENT_FIELDS = {
     "execution_time_ms": "bigint",
     "run_started_at": "timestamp_ntz",
 }
+_EVENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _EVENT_FIELDS.items())
 EVENT_COLUMNS = tuple(_EVENT_FIELDS)
 
 
+def _event(
+    run: Run, event_type: str, model: str, row_count: int | None = None, millis: int | None = None
+) -> tuple:
+    """An event that happens now."""
+    subject = (event_type, model, run.schema_name, run.invocation_id)
+    return (*subject, run.now(), STATUS_OF_EVENT[event_type], row_count, millis, run.started_at)
+
+
 def as_log_rows(events: DataFrame) -> DataFrame:
     """Events in the log's shape: with a ``log_id``, null if a part of it is, and ``created_at``."""
     log_id = strict_hash("event_type", "model_name", "invocation_id", "event_timestamp")
@@ -52,45 +60,32 @@ class AuditLog:
     def create(self, run: Run) -> None:
         """Start the log with an ``INIT`` event, unless it exists."""
         if not self.table.exists():
-            self.record(run, INIT, "audit_log", row_count=0, execution_time_ms=0)
-
-    def record(
-        self,
-        run: Run,
-        event_type: str,
-        model_name: str,
-        row_count: int | None = None,
-        execution_time_ms: int | None = None,
-    ) -> None:
-        """Append one event, dated now."""
-        if run.target == UNLOGGED_TARGET:
-            return
-        event = (
-            event_type,
-            model_name,
-            run.schema_name,
-            run.invocation_id,
-            run.now(),
-            STATUS_OF_EVENT[event_type],
-            row_count,
-            execution_time_ms,
-            run.started_at,
-        )
-        schema = ", ".join(f"{name} {kind}" for name, kind in _EVENT_FIELDS.items())
-        self.table.append(as_log_rows(inline_rows(self.table.spark, [event], schema)))
-
-    def around(self, run: Run, model_name: str, build: Callable[[], int]) -> int:
-        """Log the start of ``build``, then its end with the row count that it returns, or its error."""
-        self.record(run, MODEL_START, model_name)
-        began = time.monotonic()
+            self._append(run, [_event(run, INIT, "audit_log", 0, 0)])
+
+    def around(self, run: Run, builds: Mapping[str, Callable[[], int]]) -> dict[str, int]:
+        """Run builds side by side. Each returns its table's row count, which its end is logged with.
+
+        The starts are stored before any build begins, and the ends and errors once all are over.
+        """
+        outcomes = []
+
+        def attempt(name: str) -> int:
+            began = run.now()
+            try:
+                row_count = builds[name]()
+            except Exception:
+                outcomes.append(_event(run, ERROR, name))
+                raise
+            took = (run.now() - began) // timedelta(milliseconds=1)
+            outcomes.append(_event(run, MODEL_END, name, row_count, took))
+            return row_count
+
+        self._append(run, [_event(run, MODEL_START, name) for name in builds])
         try:
-            row_count = build()
-        except Exception:
-            logger.error("Building %s for %s failed", model_name, run.execution_date)
-            self.record(run, ERROR, model_name)
-            raise
-        self.record(run, MODEL_END, model_name, row_count, int((time.monotonic() - began) * 1000))
-        return row_count
+            counts = run_together(self.table.spark, *[partial(attempt, name) for name in builds])
+        finally:
+            self._append(run, outcomes)
+        return dict(zip(builds, counts))
 
     def has_finished(self, run: Run, model_name: str) -> bool:
         """Whether this run has logged the end of a build."""
@@ -106,3 +101,8 @@ class AuditLog:
     def load(self, events: DataFrame) -> None:
         """Add events that were logged elsewhere, once each however often they are offered."""
         append_unseen(self.table, as_log_rows(events.distinct()), EVENT_COLUMNS)
+
+    def _append(self, run: Run, events: list[tuple]) -> None:
+        if events and run.target != UNLOGGED_TARGET:
+            rows = inline_rows(self.table.spark, events, _EVENT_SCHEMA)
+            self.table.append(as_log_rows(rows).coalesce(1))

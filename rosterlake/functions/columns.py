@@ -17,14 +17,26 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted for use in an SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str | None) -> str:
+    """A text, or null, as an SQL literal."""
+    if text is None:
+        return "cast(null as string)"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by AND; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_present(columns: Iterable[ColumnOrName]) -> Column:

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import ColumnOrName, as_column
+from rosterlake.functions.columns import ColumnOrName, as_column, sql_name, sql_text
 
 # The shape is checked by pattern, because a cast forgives padding and suffixes. The cast then
 # rejects days that do not exist.
@@ -21,30 +21,27 @@ _ISO_TIMESTAMP = _ISO_DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _DAY_FIRST_DATE = "[0-9]{1,2}-[0-9]{1,2}-" + _YEAR
 
 
-def _has_shape(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+def _parse(column: str, pattern: str, kind: str, iso_text: str = "{0}") -> Column:
+    text, whole = sql_name(column), sql_text(rf"\A{pattern}\z")
+    return F.expr(f"if({text} rlike {whole}, try_cast({iso_text.format(text)} as {kind}), null)")
 
 
-def parse_iso_date(text: ColumnOrName) -> Column:
+def parse_iso_date(column: str) -> Column:
     """The date in text that is exactly ``yyyy-MM-dd``, else null."""
-    text = as_column(text)
-    return F.when(_has_shape(text, _ISO_DATE), text.try_cast("date"))
+    return _parse(column, _ISO_DATE, "date")
 
 
-def parse_iso_timestamp(text: ColumnOrName) -> Column:
+def parse_iso_timestamp(column: str) -> Column:
     """The time in text that is exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
-    text = as_column(text)
-    return F.when(_has_shape(text, _ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    return _parse(column, _ISO_TIMESTAMP, "timestamp_ntz")
 
 
-def parse_day_first_date(text: ColumnOrName) -> Column:
+def parse_day_first_date(column: str) -> Column:
     """The date in text that is exactly ``d-M-yyyy`` (one or two digits each), else null."""
-    text = as_column(text)
-    day = F.substring_index(text, "-", 1)
-    month = F.substring_index(F.substring_index(text, "-", 2), "-", -1)
-    year = F.substring_index(text, "-", -1)
-    year_first = F.concat_ws("-", year, month, day)
-    return F.when(_has_shape(text, _DAY_FIRST_DATE), year_first.try_cast("date"))
+    day = "substring_index({0}, '-', 1)"
+    month = "substring_index(substring_index({0}, '-', 2), '-', -1)"
+    year = "substring_index({0}, '-', -1)"
+    return _parse(column, _DAY_FIRST_DATE, "date", f"concat_ws('-', {year}, {month}, {day})")
 
 
 def timestamp_literal(moment: datetime) -> Column:

@@ -15,6 +15,7 @@ from rosterlake.sources.literals import inline_rows
 
 FOLDS = 5
 _REGULARIZATION = 1e-4
+_TOLERANCE = 1e-3
 
 
 def _features(today: date) -> list[Column]:
@@ -65,7 +66,7 @@ def _fit(cells: DataFrame, width: int) -> LogisticRegressionModel:
         array_to_vector("features").alias("features"),
         "count",
     )
-    return LogisticRegression(weightCol="count", regParam=_REGULARIZATION).fit(examples)
+    return LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=_TOLERANCE).fit(examples)
 
 
 def _log_odds(model: LogisticRegressionModel) -> Column:

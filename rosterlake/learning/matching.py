@@ -25,6 +25,7 @@ from rosterlake.functions.columns import all_of
 from rosterlake.functions.dates import parse_day_first_date
 from rosterlake.functions.text import names_where
 from rosterlake.operators.dedupe import latest_per_key
+from rosterlake.operators.shaping import union_all
 from rosterlake.operators.skew import salted_join
 from rosterlake.session import materialize, run_together
 
@@ -109,43 +110,51 @@ def _spellings(records: DataFrame) -> DataFrame:
     return materialize(salted_join(counted, ids, ["employee_id"]))
 
 
-def _signatures() -> Column:
-    """Hashes of a spelling as it is, and of each field with at most one character deleted."""
-    spelling = F.col("spelling")
+def _candidates(spellings: DataFrame) -> DataFrame:
+    """Spellings ``a`` and ``b`` of different ids that are equal or one slip apart."""
+    members = spellings.select(
+        "spelling", "records", F.struct("employee_id", "spelling", "shared").alias("member")
+    )
+    distinct = materialize(_leaders(members, ["spelling"]))
+    variants = materialize(_deletion_variants(distinct))
+    pairs = [
+        _pair_with_leaders(members, distinct, ["spelling"]),
+        _pair_with_leaders(variants, _leaders(variants, ["variant"]), ["variant"]),
+    ]
+    return union_all(pairs).distinct()
 
-    def with_deletions(field: str) -> Column:
-        text, others = spelling[field], [spelling[name] for name in FIELDS if name != field]
-        return F.transform(
-            F.sequence(F.lit(1), F.length(text) + 1),
-            lambda at: F.xxhash64(F.lit(field), F.overlay(text, F.lit(""), at, 1), *others),
-        )
 
-    return F.array_distinct(F.concat(F.array(F.xxhash64(spelling)), *map(with_deletions, FIELDS)))
+def _leaders(members: DataFrame, keys: list[str]) -> DataFrame:
+    """The best attested member of each group."""
+    return latest_per_key(members, keys, [~F.col("member.shared"), "records", "member"])
 
 
-def _candidates(spellings: DataFrame) -> DataFrame:
-    """Spellings ``a`` and ``b`` of different ids, where one leads a signature that the other has."""
-    signed = spellings.select(
-        F.explode(_signatures()).alias("signature"), "employee_id", "spelling", "shared", "records"
-    )
-    # Nearly all signatures belong to one id. They are weeded out before any text is shuffled.
-    contested = materialize(
-        signed.groupBy("signature")
-        .agg((F.min("employee_id") < F.max("employee_id")).alias("several_ids"))
-        .where("several_ids")
-        .select("signature")
-    )
-    members = materialize(
-        signed.join(contested, "signature", "left_semi").select(
-            "signature", "records", F.struct("employee_id", "spelling", "shared").alias("member")
-        )
-    )
-    leaders = latest_per_key(members, ["signature"], [~F.col("member.shared"), "records", "member"])
+def _pair_with_leaders(members: DataFrame, leaders: DataFrame, keys: list[str]) -> DataFrame:
     return (
-        salted_join(members, leaders.select("signature", F.col("member").alias("leader")), ["signature"])
+        salted_join(members, leaders.select(*keys, F.col("member").alias("leader")), keys)
         .where("member.employee_id != leader.employee_id")
-        .select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b"))
-        .distinct()
+        .selectExpr("least(member, leader) as a", "greatest(member, leader) as b")
+    )
+
+
+def _deletion_variants(members: DataFrame) -> DataFrame:
+    """A hash of each spelling for every way to delete at most one character from one field.
+
+    A field is varied only if some other id has a spelling that agrees in the other two.
+    """
+
+    def open_field(field: str) -> Column:
+        others = [f"spelling.{name}" for name in FIELDS if name != field]
+        rest = F.xxhash64(F.lit(field), *others).alias("rest")
+        return F.struct(rest, F.col(f"spelling.{field}").alias("text"))
+
+    opened = members.select("records", "member", F.inline(F.array(*map(open_field, FIELDS))))
+    several_ids = F.min("member.employee_id") < F.max("member.employee_id")
+    contested = materialize(opened.groupBy("rest").agg(several_ids.alias("keep")).where("keep"))
+    return (
+        opened.join(contested, "rest", "left_semi")
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
+        .selectExpr("records", "member", "xxhash64(rest, overlay(text, '', at, 1)) as variant")
     )
 
 

@@ -1,27 +1,26 @@
 """Chains of parent references, which may dangle, loop or be very long.
 
-Both operators double the distance that they cover with each pass (Wyllie's pointer jumping), so a
-chain of a million links takes about twenty passes. No pass lists a node's ancestors or descendants,
-and each is written to the shared folder.
+Each pass at least doubles the distance covered (Wyllie's pointer jumping), so a chain of a million
+links takes at most about twenty. A pass works only on the nodes that are not finished, never lists a
+node's ancestors or descendants, and is written to the shared folder.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.ordered import running
 from rosterlake.operators.shaping import union_all
-from rosterlake.operators.skew import salted_join
+from rosterlake.operators.skew import hot_key_rows, salted_join
 from rosterlake.session import materialize
 
 
-def _with_known_parent(links: DataFrame) -> DataFrame:
-    """Add ``up``: the parent if it is a node itself, else null."""
-    nodes = links.select(F.col("node").alias("parent"), F.col("node").alias("up"))
-    return salted_join(links, nodes, ["parent"], "left")
+def _hops(state: DataFrame, rows: int) -> int:
+    """The joins in one pass. On few rows they cost less than the passes that they save."""
+    return 1 if rows > hot_key_rows(state.sparkSession) else 5
 
 
 def follow_chains(df: DataFrame, node: str, parent: str) -> DataFrame:
@@ -31,38 +30,34 @@ def follow_chains(df: DataFrame, node: str, parent: str) -> DataFrame:
     parent is not a node, and ``loop``, without top or depth, if the way never ends.
     """
     links = materialize(df.select(F.col(node).alias("node"), F.col(parent).alias("parent")))
-    at_top = F.col("up").isNull()
-    state = _with_known_parent(links).select(
+    nodes = links.selectExpr("node as parent", "true as known")
+    state = salted_join(links, nodes, ["parent"], "left").selectExpr(
         "node",
         "parent",
-        F.coalesce("up", "node").alias("top_id"),
-        (~at_top).cast("bigint").alias("depth"),
-        F.when(F.col("parent").isNull(), "rooted").when(at_top, "broken").alias("outcome"),
+        "if(known, parent, node) as top_id",
+        "if(known, 1L, 0L) as depth",
+        "case when parent is null then 'rooted' when known is null then 'broken' end as outcome",
+        "false as reported",
     )
 
     resolved: list[DataFrame] = []
     left_before = math.inf
     while True:
         state = materialize(state)
-        resolved.append(state.where(F.col("outcome").isNotNull()))
-        climbing = state.where(F.col("outcome").isNull())
+        resolved.append(state.where("outcome is not null and not reported"))
+        climbing = state.where("outcome is null")
         left = climbing.count()
         # While any way to a top remains, every pass resolves a node. So the rest are in loops.
         if left in (0, left_before):
             break
         left_before = left
-        ahead = union_all([*resolved, climbing]).select(
-            F.col("node").alias("top_id"), F.struct("top_id", "depth", "outcome").alias("ahead")
-        )
-        state = salted_join(climbing, ahead, ["top_id"], max_rows=left).select(
-            "node",
-            "parent",
-            "ahead.top_id",
-            (F.col("depth") + F.col("ahead.depth")).alias("depth"),
-            "ahead.outcome",
+        pointed_at = climbing.selectExpr("top_id as node").distinct()
+        still_needed = state.where("outcome is not null").join(pointed_at, "node", "left_semi")
+        state = _climb(climbing, state, left).unionByName(
+            still_needed.withColumn("reported", F.lit(True))
         )
 
-    looping = climbing.select("node", "parent", F.lit("loop").alias("outcome"))
+    looping = climbing.selectExpr("node", "parent", "'loop' as outcome")
     return union_all([*resolved, looping]).select(
         F.col("node").alias(node),
         F.col("parent").alias(parent),
@@ -72,6 +67,21 @@ def follow_chains(df: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
+def _climb(climbing: DataFrame, state: DataFrame, rows: int) -> DataFrame:
+    """Move each node's pointer on to wherever the node that it points at has got to."""
+    ahead = state.selectExpr("node as top_id", "struct(top_id, depth, outcome) as ahead")
+    for _ in range(_hops(state, rows)):
+        climbing = salted_join(climbing, ahead, ["top_id"], "left", max_rows=rows).selectExpr(
+            "node",
+            "parent",
+            "coalesce(ahead.top_id, top_id) as top_id",
+            "depth + coalesce(ahead.depth, 0) as depth",
+            "coalesce(ahead.outcome, outcome) as outcome",
+            "reported",
+        )
+    return climbing
+
+
 def roll_up(df: DataFrame, node: str, parent: str, amount: str) -> DataFrame:
     """For each node with others under it: ``children``, ``descendants``, ``levels`` and ``amount``.
 
@@ -98,21 +108,22 @@ def _sum_subtrees(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
     Before a pass, a node's ``size``, ``total`` and ``height`` cover what lies under ``reach`` steps
     below it, ``up`` is the node ``reach`` steps above, and ``least`` is the smallest node on the way
-    there, with the steps to it. Each node hands its figures to ``up``, which doubles the reach.
+    there, with the steps to it.
     """
-    state = links.select(
+    state = links.selectExpr(
         "*",
-        F.col("parent").alias("up"),
-        F.lit(1).cast("bigint").alias("size"),
-        F.col("own").alias("total"),
-        F.lit(0).cast("bigint").alias("height"),
-        F.struct("node", F.lit(0).cast("bigint").alias("steps")).alias("least"),
+        "parent as up",
+        "1L as size",
+        "own as total",
+        "0L as height",
+        "struct(node, 0L as steps) as least",
     )
     finished: list[DataFrame] = []
-    reach, rows, receivers_before = 1, math.inf, math.inf
+    reach, rows, receivers_before = 1, links.count(), math.inf
     while True:
-        passed = materialize(_hand_up(state, reach, rows))
-        busy = F.col("received") | F.col("up").isNotNull()
+        hops = _hops(state, rows)
+        passed = materialize(_hand_up(state, reach, hops, rows))
+        busy = F.expr("received or up is not null")
         rows, receivers, unsettled = passed.agg(
             F.count_if(busy),
             F.count_if("received"),
@@ -123,50 +134,52 @@ def _sum_subtrees(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             outside = union_all([*finished, passed.where("not received")])
             return outside, passed.where("received") if receivers else None
         finished.append(passed.where(~busy))
-        state, reach, receivers_before = passed.where(busy).drop("received"), reach * 2, receivers
+        state, receivers_before = passed.where(busy).drop("received"), receivers
+        reach *= hops + 1
 
 
-def _hand_up(state: DataFrame, reach: int, rows: float) -> DataFrame:
-    below = (
-        state.where(F.col("up").isNotNull())
-        .groupBy(F.col("up").alias("node"))
-        .agg(F.struct(*_combined(reach)).alias("below"))
-    )
-    above = state.select(F.col("node").alias("up"), F.struct("up", "least").alias("above"))
-    further = F.col("above.least").withField("steps", F.col("above.least.steps") + reach)
+def _hand_up(state: DataFrame, reach: int, hops: int, rows: int) -> DataFrame:
+    """Add each node's figures to the nodes that are 1 to ``hops`` times ``reach`` steps above it.
+
+    A node has ``received`` if figures came to it from the full distance.
+    """
+    above = state.selectExpr("node as up", "up as next_up", "least as next_least")
+    walked = state.selectExpr("*", "array(node) as stops")
+    for hop in range(1, hops + 1):
+        further = f"struct(next_least.node, next_least.steps + {hop * reach} as steps)"
+        walked = salted_join(walked, above, ["up"], "left", max_rows=rows).selectExpr(
+            "* except (stops, least, up, next_up, next_least)",
+            "array_append(stops, up) as stops",
+            f"if(next_least is null, least, least(least, {further})) as least",
+            "next_up as up",
+        )
+    own_columns = ("parent", "own", "up", "least")
     return (
-        salted_join(state, above, ["up"], "left", max_rows=rows)
-        .join(below, "node", "left")
-        .select(
-            "node",
-            "parent",
-            "own",
-            "above.up",
-            (F.col("size") + F.coalesce("below.size", F.lit(0))).alias("size"),
-            (F.col("total") + F.coalesce("below.total", F.lit(0))).alias("total"),
-            F.greatest("height", "below.height").alias("height"),
-            F.least("least", further).alias("least"),
-            F.col("below").isNotNull().alias("received"),
+        walked.selectExpr("* except (node, stops)", "posexplode(stops) as (hop, node)")
+        .where("node is not null")
+        .groupBy("node")
+        .agg(
+            *[F.expr(f"max({name}) filter (where hop = 0) as {name}") for name in own_columns],
+            F.expr("sum(size) as size"),
+            F.expr("sum(total) as total"),
+            F.expr(f"max(height + hop * {reach}L) as height"),
+            F.expr(f"max(hop) = {hops} as received"),
         )
+        .where("least is not null")
     )
 
 
-def _combined(steps_up: int) -> list[Column]:
-    """Aggregates: the figures of several subtrees as seen from ``steps_up`` above them."""
-    return [
-        F.sum("size").alias("size"),
-        F.sum("total").alias("total"),
-        (F.max("height") + steps_up).alias("height"),
-    ]
-
-
 def _sum_loops(members: DataFrame, subtrees: DataFrame) -> DataFrame:
     """The figures of loop members, who have the whole loop and all that hangs from it under them.
 
     Places on a loop are counted in ``steps`` to its smallest node. Whoever joins the loop at a
     smaller place than a member's has to go all the way around to reach that member.
     """
-    hanging = subtrees.groupBy(F.col("parent").alias("node")).agg(*_combined(1))
+    hanging = subtrees.groupBy(F.col("parent").alias("node")).agg(
+        F.sum("size").alias("size"),
+        F.sum("total").alias("total"),
+        (F.max("height") + 1).alias("height"),
+    )
     ring = materialize(
         members.select("node", "own", F.col("least.node").alias("loop"), "least.steps")
         .join(hanging, "node", "left")

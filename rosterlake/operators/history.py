@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import ColumnOrName, as_column
-from rosterlake.functions.dates import timestamp_literal
+from rosterlake.functions.dates import midnight, timestamp_literal
 from rosterlake.operators.dedupe import latest_per_key
 from rosterlake.operators.ordered import as_of_join
-from rosterlake.operators.skew import key_join
+from rosterlake.operators.skew import key_join, salted_join
 from rosterlake.sources.tables import StoredTable
 
 
@@ -120,6 +120,30 @@ def versions_at(
     )
 
 
+def look_up_records(
+    facts: DataFrame, records: DataFrame, keys: Sequence[str], tie_break: str, day: str
+) -> DataFrame:
+    """Add to each fact the version in force on its ``day``, straight from records; else nulls.
+
+    Facts and records are reduced to one row per key and day, the versions are carried along those
+    days, and the answers are joined back by equality. No fact is compared with several versions.
+    """
+    others = [name for name in records.columns if name not in (*keys, "valid_from", tie_break)]
+    version = F.struct("valid_from", tie_break, *others).alias("_version")
+    dated = facts.withColumn("_day", midnight(day))
+    asked = dated.select(*keys, "_day", F.lit(True).alias("_asked"))
+    offered = records.select(*keys, F.col("valid_from").alias("_day"), version)
+    in_order = Window.partitionBy(*keys).orderBy("_day")
+    answers = (
+        asked.unionByName(offered, allowMissingColumns=True)
+        .groupBy(*keys, "_day")
+        .agg(F.max("_asked").alias("_asked"), F.max("_version").alias("_version"))
+        .withColumn("_version", F.last("_version", ignorenulls=True).over(in_order))
+        .where("_asked")
+    )
+    return salted_join(dated, answers, [*keys, "_day"], "left").select(*facts.columns, "_version.*")
+
+
 def look_up_versions(
     facts: DataFrame, history: DataFrame, keys: Sequence[str], moment: ColumnOrName
 ) -> DataFrame:

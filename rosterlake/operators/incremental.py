@@ -2,7 +2,8 @@
 
 Each strategy comes as a function of DataFrames and as a load of a ``StoredTable``. A load creates
 the table if it is absent and otherwise rewrites only the partitions that the batch falls in, so a
-table that is loaded by key must be partitioned by something that the key determines.
+table that is loaded by key must be partitioned by something that the key determines. Loads read
+their batch more than once; one that is costly to compute should be materialized first.
 """
 
 from __future__ import annotations
@@ -135,6 +136,19 @@ def append_unseen(
     table.append(batch, load_id=load_id)
 
 
+def append_once(
+    table: StoredTable, batch: DataFrame, row_id: str, *, load_id: str | None = None
+) -> None:
+    """Append one copy of each row that is not stored yet, given a never-null id that copies share."""
+    if table.has_load(load_id):
+        return
+    rows = batch.dropDuplicates([row_id])
+    if table.exists():
+        stored = table.read(table.partitions_of(batch)).select(row_id)
+        rows = key_join(rows, stored, [row_id], "left_anti")
+    table.append(rows, load_id=load_id)
+
+
 def replace_dates(
     table: StoredTable, rows: DataFrame, column: str, first: date, last: date
 ) -> None:

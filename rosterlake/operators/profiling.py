@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import ColumnOrName, all_present, is_true
+from rosterlake.functions.columns import ColumnOrName, all_present, is_true, sql_name, sql_text
 from rosterlake.functions.dates import day_of
 from rosterlake.functions.numbers import percentage
 
@@ -15,20 +15,19 @@ MAX_NULL_PERCENTAGE = 5
 
 
 def per_column(
-    df: DataFrame,
-    columns: Sequence[str],
-    measures: Callable[[Column], Mapping[str, Column]],
-    by: Sequence[str] = (),
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **measures: str
 ) -> DataFrame:
-    """One row per group and ``column_name`` with the aggregates that ``measures`` names."""
-    results = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            *[value.alias(name) for name, value in measures(F.col(column)).items()],
-        )
-        for column in columns
-    ]
-    return df.groupBy(*by).agg(F.array(*results).alias("_all")).select(*by, F.inline("_all"))
+    """One row per group and ``column_name`` with the named aggregates.
+
+    Each measure is an SQL aggregate in which ``{0}`` stands for the column.
+    """
+
+    def measured(column: str) -> str:
+        fields = [f"{sql.format(sql_name(column))} as {name}" for name, sql in measures.items()]
+        return f"struct({sql_text(column)} as column_name, {', '.join(fields)})"
+
+    results = F.expr(f"array({', '.join(map(measured, columns))}) as _results")
+    return df.groupBy(*by).agg(results).select(*by, F.inline("_results"))
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -62,12 +61,8 @@ def null_profile(
     limit: float = MAX_NULL_PERCENTAGE,
 ) -> DataFrame:
     """Per group and column: rows, nulls, their rounded percentage and whether it exceeds ``limit``."""
-    counts = per_column(
-        df,
-        columns or [name for name in df.columns if name not in by],
-        lambda column: {"row_count": F.count("*"), "null_count": F.count_if(column.isNull())},
-        by,
-    )
+    columns = columns or [name for name in df.columns if name not in by]
+    counts = per_column(df, columns, by, row_count="count(*)", null_count="count(*) - count({0})")
     share = percentage("null_count", "row_count")
     return counts.withColumns({"null_percentage": share, "over_limit": is_true(share > limit)})
 
@@ -77,13 +72,11 @@ def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column(
         df,
         columns,
-        lambda column: {
-            "min_value": F.min(column).cast("double"),
-            "max_value": F.max(column).cast("double"),
-            "avg_value": F.avg(column.cast("double")),
-            "total_count": F.count("*"),
-            "non_null_count": F.count(column),
-        },
+        min_value="double(min({0}))",
+        max_value="double(max({0}))",
+        avg_value="avg(double({0}))",
+        total_count="count(*)",
+        non_null_count="count({0})",
     )
 
 

@@ -7,36 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import ColumnOrName, as_column
+from rosterlake.functions.columns import ColumnOrName, sql_name
 from rosterlake.functions.dates import month_number, month_of
 from rosterlake.operators.profiling import per_column
 
-# 2**14 HyperLogLog registers: 16 kB per sketch and a standard error of 0.8%.
-_REGISTER_BITS = 14
-
-
-def distinct_sketch(column: ColumnOrName) -> Column:
-    """Aggregate: a mergeable sketch of the non-null values.
-
-    Values are hashed first, as the sketch takes few types and would skip empty text.
-    """
-    column = as_column(column)
-    return F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), _REGISTER_BITS)
+# A HyperLogLog sketch of 2**14 registers takes 16 kB and has a standard error of 0.8%. Values are
+# hashed first, as the sketch accepts few types and would skip empty text.
+_SKETCH = "hll_sketch_agg(if({0} is null, null, xxhash64({0})), 14)"
 
 
 def distinct_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: exact row counts, and estimates of its distinct values and surplus rows."""
-
-    def measures(column: Column) -> dict[str, Column]:
-        distinct = F.least(F.hll_sketch_estimate(distinct_sketch(column)), F.count(column))
-        return {
-            "row_count": F.count("*"),
-            "non_null_count": F.count(column),
-            "approx_distinct": distinct,
-            "approx_duplicates": F.count("*") - distinct,
-        }
-
-    return per_column(df, columns or df.columns, measures)
+    profile = per_column(
+        df,
+        columns or df.columns,
+        row_count="count(*)",
+        non_null_count="count({0})",
+        approx_distinct="least(count({0}), hll_sketch_estimate(" + _SKETCH + "))",
+    )
+    return profile.withColumn("approx_duplicates", F.col("row_count") - F.col("approx_distinct"))
 
 
 def distinct_by_month(
@@ -47,7 +36,7 @@ def distinct_by_month(
     The table is read once. The longer spans merge the monthly sketches, of which there is one each.
     """
     monthly = df.groupBy(month_of(day).alias("month")).agg(
-        F.count("*").alias("records"), distinct_sketch(column).alias("_sketch")
+        F.count("*").alias("records"), F.expr(_SKETCH.format(sql_name(column))).alias("_sketch")
     )
     in_order = Window.orderBy(month_number("month"))
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import ColumnOrName, all_of
+from rosterlake.functions.columns import ColumnOrName, sql_name
 
 HOT_KEY_ROWS_SETTING = "spark.rosterlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -22,6 +22,11 @@ _MAX_HOT_KEYS = 10_000
 _SALT = "_salt"
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that are sent to one task."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def key_hash(keys: Sequence[ColumnOrName]) -> Column:
     """The hash by which ``hot_keys`` knows a key. Without keys, all rows share one."""
     return F.xxhash64(F.lit(0), *keys)
@@ -44,8 +49,7 @@ def hot_keys(
     runs one pre-aggregated count over the key columns, unless ``df`` is known to have at most
     ``max_rows`` rows and that is too few for a heavy key.
     """
-    setting = df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
-    part_rows = max(int(setting) // fan_out, 1)
+    part_rows = max(hot_key_rows(df.sparkSession) // fan_out, 1)
     if max_rows <= part_rows:
         return {}
     counts = df.groupBy(key_hash(keys)).count().where(F.col("count") > part_rows)
@@ -68,11 +72,9 @@ def key_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = all_of(
-        F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    )
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    equals = "<=>" if nulls_match else "="
+    on = " and ".join(f"{sql_name(key)} {equals} {sql_name(renamed[key])}" for key in keys)
+    return left.join(right.withColumnsRenamed(renamed), F.expr(on), how).drop(*renamed.values())
 
 
 def salted_join(

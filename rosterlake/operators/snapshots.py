@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.keys import surrogate_key
-from rosterlake.sources.tables import StoredTable
+from rosterlake.sources.tables import Partitioning, StoredTable
 
 # Partitioned this way, a history's closed versions are written once and never again.
 OPEN = "open"
-BY_OPEN_OR_CLOSED = f"if(valid_to is null, '{OPEN}', 'closed')"
+BY_OPEN_OR_CLOSED = Partitioning(f"if(valid_to is null, '{OPEN}', 'closed')")
 
 
 def _identified(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterlake.context import Run, scheduled_start
 from rosterlake.session import new_folder
 from rosterlake.sources.inputs import read_input
-from rosterlake.sources.tables import StoredTable
+from rosterlake.sources.tables import Partitioning, StoredTable
 from rosterlake.warehouse.catch_up import extract_dates
 from rosterlake.warehouse.store import Warehouse
 
@@ -18,7 +18,9 @@ REPORT_DATE = date(2022, 9, 5)
 REPORT_TIME = scheduled_start(REPORT_DATE)
 
 
-def new_table(spark: SparkSession, name: str, partition_by: str | None = None) -> StoredTable:
+def new_table(
+    spark: SparkSession, name: str, partition_by: Partitioning | None = None
+) -> StoredTable:
     """A table that does not exist yet, in the shared folder."""
     return StoredTable(spark, new_folder(spark, name), partition_by)
 

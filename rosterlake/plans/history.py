@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from rosterlake.context import scheduled_start
 from rosterlake.functions.columns import all_of
-from rosterlake.functions.dates import day_of, midnight, timestamp_literal
+from rosterlake.functions.dates import day_of, timestamp_literal
 from rosterlake.functions.text import full_name
 from rosterlake.operators import history, intervals
 from rosterlake.operators.compare import capture_changes, reconcile
-from rosterlake.operators.ordered import as_of_join
 from rosterlake.plans.common import new_table, newest_extract
 from rosterlake.session import run_together
 from rosterlake.sources.inputs import read_input
@@ -62,7 +61,7 @@ def scd2_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct pay line with the employee's name as it was on the pay date."""
     lines = read_input(spark, data_dir, "pay_entries").select("entry_id", *KEY, "pay_date")
     records = _records(spark, data_dir).select(*KEY, "valid_from", TIE_BREAK, *NAMES)
-    named = as_of_join(lines, records, KEY, midnight("pay_date"), "valid_from")
+    named = history.look_up_records(lines, records, KEY, TIE_BREAK, "pay_date")
     return named.select(*lines.columns, TIE_BREAK, *NAMES, "valid_from").distinct()
 
 

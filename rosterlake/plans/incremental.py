@@ -18,10 +18,10 @@ from rosterlake.operators.incremental import (
 )
 from rosterlake.operators.shaping import union_all
 from rosterlake.plans.common import REPORT_TIME, daily_runs, labelled, new_table
-from rosterlake.session import run_together
+from rosterlake.session import materialize, run_together
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.literals import inline_rows
-from rosterlake.sources.tables import by_month, by_year
+from rosterlake.sources.tables import Period, by_period
 from rosterlake.warehouse import employees
 from rosterlake.warehouse.pay import PAYSLIP
 from rosterlake.warehouse.upkeep import AUDIT_RETENTION_DAYS, HISTORY_RETENTION_DAYS
@@ -50,7 +50,7 @@ def incremental_merge_newer_only(
             employees.TIE_BREAK,
             F.lit(number).alias("batch_no"),
         )
-        merge_into(table, batch, employees.KEY, newer_by=["record_date"])
+        merge_into(table, materialize(batch), employees.KEY, newer_by=["record_date"])
     return table.read()
 
 
@@ -58,7 +58,7 @@ def incremental_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay lines loaded revision by revision, so that a restated payslip replaces all its lines."""
     lines = read_input(spark, data_dir, "pay_entries")
     revisions = sorted(row[0] for row in lines.select("revision").distinct().collect())
-    table = new_table(spark, "pay_lines", by_year("pay_date"))
+    table = new_table(spark, "pay_lines", by_period("pay_date", "year"))
     for revision in revisions or [0]:
         delete_insert_into(table, lines.where(F.col("revision") == revision), PAYSLIP)
     return table.read()
@@ -103,8 +103,8 @@ def retention_purge(
 ) -> DataFrame:
     """Month by month, what is left of stored employee history and audit events after retention."""
 
-    def purge(name: str, rows: DataFrame, column: str, partitioning: str, days: int) -> DataFrame:
-        table = new_table(spark, name, partitioning)
+    def purge(name: str, rows: DataFrame, column: str, period: Period, days: int) -> DataFrame:
+        table = new_table(spark, name, by_period(column, period))
         table.replace(rows)
         before = labelled(table.read().select(column), table_name=name, kept=False)
         purge_expired(table, column, now, days)
@@ -117,8 +117,8 @@ def retention_purge(
     events = read_input(spark, data_dir, "audit_events")
     states = run_together(
         spark,
-        partial(purge, "employee_history", history, "dated_at", by_year("dated_at"), history_days),
-        partial(purge, "audit_log", events, "event_timestamp", by_month("event_timestamp"), audit_days),
+        partial(purge, "employee_history", history, "dated_at", "year", history_days),
+        partial(purge, "audit_log", events, "event_timestamp", "month", audit_days),
     )
     return (
         union_all(states)

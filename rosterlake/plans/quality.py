@@ -261,7 +261,7 @@ def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_iso_date("record_date").alias("dated"),
         day_of("received_at").alias("received"),
     )
-    monthly = records.distinct().withColumn("month", month_of("received"))
+    monthly = records.withColumn("month", month_of("received"))
     return arrival_classes(
         monthly, employees.KEY, employees.TIE_BREAK, "dated", "received", ["source_system", "month"]
     )

@@ -34,10 +34,10 @@ def typed_projection_quarantine(
         shaping.unreadable_columns(employees.DATE_PARSERS).alias("bad_columns"),
     )
     clean = F.col("bad_columns").isNull()
-    good = employees.typed(feed, strict=True) if strict else employees.typed(feed.where(clean))
+    good = employees.typed(feed if strict else feed.where(clean), strict=strict).drop("bad_columns")
     accepted, quarantine = new_table(spark, "accepted"), new_table(spark, "quarantine")
     run_together(spark, lambda: accepted.replace(good), lambda: quarantine.replace(feed.where(~clean)))
-    both = accepted.read().unionByName(employees.typed(quarantine.read()))
+    both = shaping.union_all([accepted.read(), employees.typed(quarantine.read())])
     return both.withColumn("accepted", clean)
 
 

@@ -24,11 +24,12 @@ from rosterlake.quality.gate import Gate
 from rosterlake.session import run_together
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.literals import inline_rows
-from rosterlake.sources.tables import by_month
+from rosterlake.sources.tables import by_period
 from rosterlake.warehouse import models, store, upkeep
-from rosterlake.warehouse.employees import staging_batch
 from rosterlake.warehouse.store import Warehouse
 
+_INCREMENTAL = (store.CURRENT, store.SNAPSHOT, store.FACT)
+
 
 def employees_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's current record, kept by merging every daily extract into a stored table.
@@ -38,11 +39,12 @@ def employees_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = new_warehouse(spark)
     for run, extract in daily_runs(spark, data_dir, at_least_one=True):
-        run_together(
+        batch, _ = run_together(
             spark,
-            partial(models.load_current, warehouse, run, staging_batch(extract)),
+            partial(models.stage, extract),
             partial(models.report_unreadable_dates, run, extract),
         )
+        models.load_current(warehouse, run, batch)
     return warehouse.read(store.CURRENT)
 
 
@@ -50,7 +52,7 @@ def employees_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows as ``employees_current``, kept by deleting each day's ids and inserting its rows."""
     warehouse = new_warehouse(spark)
     for run, extract in daily_runs(spark, data_dir, at_least_one=True):
-        models.load_snapshot(warehouse, run, staging_batch(extract))
+        models.load_snapshot(warehouse, run, models.stage(extract))
     return warehouse.read(store.SNAPSHOT)
 
 
@@ -58,7 +60,7 @@ def fact_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only history fact: all current rows at first, then each day's own records."""
     warehouse = new_warehouse(spark)
     for run, extract in daily_runs(spark, data_dir, at_least_one=True):
-        models.load_current(warehouse, run, staging_batch(extract))
+        models.load_current(warehouse, run, models.stage(extract))
         models.load_fact(warehouse, run)
     return warehouse.read(store.FACT)
 
@@ -97,7 +99,7 @@ def quality_gate(spark: SparkSession, data_dir: str, gate: Gate = Gate()) -> Dat
     warehouse = new_warehouse(spark)
     verdicts = []
     for run, extract in daily_runs(spark, data_dir):
-        models.load_current(warehouse, run, staging_batch(extract))
+        models.load_current(warehouse, run, models.stage(extract))
         verdict = gate.judge(warehouse.read(store.CURRENT)).first()
         if verdict.passed:
             models.load_fact(warehouse, run)
@@ -140,11 +142,8 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_INCREMENTAL = (store.CURRENT, store.SNAPSHOT, store.FACT)
-
-
 def _load_incremental_tables(warehouse: Warehouse, run: Run, extract: DataFrame) -> None:
-    batch = staging_batch(extract)
+    batch = models.stage(extract)
 
     def current_then_fact() -> None:
         models.load_current(warehouse, run, batch)
@@ -167,7 +166,7 @@ def history_backfill(
     The backfill picks up the records of those dates that arrived since, and touches no other date.
     """
     feed = read_input(spark, data_dir, "employee_feed")
-    fact = new_table(spark, store.FACT, by_month("record_date"))
+    fact = new_table(spark, store.FACT, by_period("record_date", "month"))
     known = feed.where(F.col("received_at") < timestamp_literal(loaded_until))
     fact.replace(upkeep.fact_rows(known, loaded_until))
     upkeep.backfill(fact, feed, first, last, now)

@@ -52,12 +52,14 @@ def arrival_classes(
 
     A record is ``unusable`` without key or date, and ``late`` or ``early`` if it is ``received`` on
     another day than it is ``dated``. Of the rest, the one with the highest tie-break for its key and
-    date is ``on_time``, whichever group it is in, and the others are ``superseded``.
+    date is ``on_time``, whichever group it is in, and the others are ``superseded``. Rows that
+    share a tie-break are copies of one record.
     """
     delay = F.when(all_present(keys), F.datediff(as_column(received), dated))
     timed = records.withColumn("_delay", delay)
     winners = latest_per_key(timed.where("_delay = 0"), [*keys, dated], [tie_break])
-    tallies = timed.select(*by, "_delay", F.lit(False).alias("_wins")).unionByName(
+    once = timed.select(tie_break, *by, "_delay").distinct()
+    tallies = once.select(*by, "_delay", F.lit(False).alias("_wins")).unionByName(
         winners.select(*by, "_delay", F.lit(True).alias("_wins"))
     )
     delay, on_time = F.col("_delay"), F.count_if("_wins")

@@ -8,42 +8,41 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import any_of
+from rosterlake.functions.columns import any_of, sql_name, sql_text
 from rosterlake.operators.shaping import union_all
 from rosterlake.quality.rules import Rule
 from rosterlake.session import run_together
 from rosterlake.sources.literals import inline_rows
-from rosterlake.sources.tables import StoredTable
+from rosterlake.sources.tables import Partitioning, StoredTable
 
 _RULE = ("table_name", "column_name", "rule_name")
+_BY_RULE = Partitioning("concat_ws('.', rule_name, column_name)")
 
 
-def _describe(rule: Rule, columns: Sequence[str]) -> list[Column]:
-    value = F.col(rule.column) if rule.column in columns else F.lit(None)
-    return [
-        F.lit(rule.name).alias("rule_name"),
-        F.lit(rule.column).cast("string").alias("column_name"),
-        value.cast("string").alias("field_value"),
-    ]
+def _describe(rule: Rule, columns: Sequence[str]) -> Column:
+    value = sql_name(rule.column) if rule.column in columns else "null"
+    return F.expr(
+        f"struct({sql_text(rule.name)} as rule_name, {sql_text(rule.column)} as column_name, "
+        f"string({value}) as field_value)"
+    )
 
 
 def _row_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    verdicts = [F.when(rule.fails, F.struct(*_describe(rule, df.columns))) for rule in rules]
+    verdicts = [F.when(rule.fails, _describe(rule, df.columns)) for rule in rules]
     return df.where(any_of(rule.fails for rule in rules)).select(
         F.inline(F.array_compact(F.array(*verdicts))),
-        F.lit(1).cast("bigint").alias("n_records"),
-        F.struct(*df.columns).alias("record"),
+        F.expr("1L as n_records"),
+        F.expr("struct(*) as record"),
     )
 
 
 def _query_failures(df: DataFrame, rule: Rule) -> DataFrame:
     found = rule.failures(df)
-    absent = {c.name: F.lit(None).cast(c.dataType) for c in df.schema if c.name not in found.columns}
-    n_records = F.col("n_records") if "n_records" in found.columns else F.lit(1).cast("bigint")
-    return found.withColumns(absent).select(
-        *_describe(rule, found.columns),
-        n_records.alias("n_records"),
-        F.struct(*df.columns).alias("record"),
+    kept = ", ".join(sql_name(name) for name in df.columns if name in found.columns)
+    return found.withColumn("_rule", _describe(rule, found.columns)).selectExpr(
+        "_rule.*",
+        "n_records" if "n_records" in found.columns else "1L as n_records",
+        *([f"struct({kept}) as record"] if kept else []),
     )
 
 
@@ -67,8 +66,7 @@ class FailureStore:
 
     def table(self, table_name: str) -> StoredTable:
         """The stored failures of all rules of a table."""
-        path = f"{self.folder}/{table_name}"
-        return StoredTable(self.spark, path, "concat_ws('.', rule_name, column_name)")
+        return StoredTable(self.spark, f"{self.folder}/{table_name}", _BY_RULE)
 
     def of_rule(self, table_name: str, rule_name: str, column: str | None = None) -> DataFrame:
         """One rule's failures; empty if it passed."""
@@ -90,8 +88,8 @@ def run_suite(
     def check(name: str) -> DataFrame:
         stored = store.table(name)
         stored.replace(failures_of(tables[name], rules[name]))
-        return stored.read().select(
-            F.lit(name).alias("table_name"), "column_name", "rule_name", F.lit(1).alias("failures")
+        return stored.read().selectExpr(
+            f"{sql_text(name)} as table_name", "column_name", "rule_name", "1 as failures"
         )
 
     found = run_together(store.spark, *[partial(check, name) for name in tables])

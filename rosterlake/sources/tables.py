@@ -12,31 +12,41 @@ import json
 import threading
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from typing import Literal, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterlake.functions.columns import sql_name
 from rosterlake.sources.files import Folder
 from rosterlake.sources.literals import inline_rows
 
+Period = Literal["year", "month", "week"]
+
 _PARTITION = "table_partition"
 
 
-def by_month(column: str) -> str:
-    """A partitioning by the month of a date or time column."""
-    return f"trunc(cast({column} as date), 'month')"
+class Partitioning(NamedTuple):
+    """An SQL expression that tells each row's partition.
+
+    If it is ``fine``, with more than a dozen or so values, rows are shuffled together by partition
+    before they are written. Otherwise every task would leave a tiny file in every partition.
+    """
 
+    expression: str
+    fine: bool = False
 
-def by_year(column: str) -> str:
-    """A partitioning by the year of a date or time column."""
-    return f"year({column})"
 
+def by_period(column: str, period: Period) -> Partitioning:
+    """A partitioning by the year, month or week of a date or time column."""
+    return Partitioning(f"trunc(date({sql_name(column)}), '{period}')", fine=period != "year")
 
-def by_hash(column: str, buckets: int) -> str:
+
+def by_hash(column: str, buckets: int) -> Partitioning:
     """A partitioning into equal buckets, for tables that small batches update by key."""
-    return f"pmod(xxhash64(cast({column} as string)), {buckets})"
+    return Partitioning(f"pmod(xxhash64(string({sql_name(column)})), {buckets})", fine=True)
 
 
 @dataclass(frozen=True)
@@ -45,7 +55,7 @@ class _Commit:
 
     number: int = 0
     schema: dict | None = None
-    partition_by: str | None = None
+    partition_by: Partitioning | None = None
     partition_of_folder: dict[str, str | None] = field(default_factory=dict)
     last_load: str | None = None
 
@@ -53,14 +63,16 @@ class _Commit:
 class StoredTable:
     """The table at ``path``, which need not exist yet.
 
-    ``partition_by`` is an SQL expression over the table's columns. Loads that change only some
-    partitions leave the files of the others alone. A table keeps the partitioning it was made with.
+    Loads that change only some partitions leave the files of the others alone. A table keeps the
+    partitioning that it was made with.
 
     A write may carry a ``load_id``. Writing again under the table's latest id does nothing, which
     makes a restarted run or a replayed stream batch safe.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Partitioning | None = None
+    ) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._lock = threading.RLock()
@@ -75,8 +87,8 @@ class StoredTable:
         return self._folder.path
 
     @property
-    def partition_by(self) -> str | None:
-        """The expression that the table is partitioned by, if any."""
+    def partition_by(self) -> Partitioning | None:
+        """How the table is partitioned, if it is."""
         return self._known.partition_by
 
     @property
@@ -177,8 +189,8 @@ class StoredTable:
         self._folder.discard_own(keep)
 
     def _partition(self) -> Column:
-        label = F.expr(self.partition_by).cast("string")
-        return F.when(label != "", label).otherwise("none").alias(_PARTITION)
+        label = f"string({self.partition_by.expression})"
+        return F.expr(f"if({label} != '', {label}, 'none') as {_PARTITION}")
 
     def _folders(self, partitions: Collection[str] | None) -> list[str]:
         folders = self._latest().partition_of_folder
@@ -197,8 +209,10 @@ class StoredTable:
         if self.partition_by is None:
             rows.write.parquet(self._folder.locate(load))
             return {load: None}
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        labelled = rows.select("*", self._partition()).hint("rebalance", _PARTITION)
+        labelled = rows.select("*", self._partition())
+        if self.partition_by.fine:
+            # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
+            labelled = labelled.hint("rebalance", _PARTITION)
         labelled.write.partitionBy(_PARTITION).parquet(self._folder.locate(load))
         return self._partition_folders(load)
 
@@ -229,7 +243,9 @@ class StoredTable:
             return self._known
 
     def _read_commit(self, name: str) -> _Commit:
-        return _Commit(**json.loads(self._folder.read_text(name)))
+        fields = json.loads(self._folder.read_text(name))
+        partition_by = fields.pop("partition_by")
+        return _Commit(**fields, partition_by=partition_by and Partitioning(*partition_by))
 
 
 def _commit_name(number: int) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.sources.inputs import SCHEMAS
-from rosterlake.sources.tables import StoredTable
+from rosterlake.sources.tables import Partitioning, StoredTable
 
 
 class StreamJob(ABC):
@@ -30,7 +30,7 @@ class StreamJob(ABC):
         self.folder = str(folder)
         self._tables: list[StoredTable] = []
 
-    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
+    def table(self, name: str, partition_by: Partitioning | None = None) -> StoredTable:
         """Open one of the job's tables."""
         self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", partition_by))
         return self._tables[-1]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rosterlake.functions.dates import day_of
 from rosterlake.functions.text import full_name
 from rosterlake.operators.history import splice_into
-from rosterlake.operators.incremental import append_unseen, apply_batch, merge
+from rosterlake.operators.incremental import append_once, apply_batch, merge
 from rosterlake.session import run_together
-from rosterlake.sources.tables import by_hash, by_month
+from rosterlake.sources.tables import Partitioning, Period, by_hash, by_period
 from rosterlake.streaming.base import StreamJob
 from rosterlake.warehouse import employees
 from rosterlake.warehouse.employees import ATTRIBUTES, COLUMNS, KEY, TIE_BREAK
@@ -23,7 +23,9 @@ class _FeedJob(StreamJob):
 
     source = "employee_feed"
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, partition_by: str | None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, partition_by: Partitioning | None
+    ) -> None:
         super().__init__(spark, folder)
         self.target = self.table(name, partition_by)
         self.quarantine = self.table("quarantine")
@@ -43,7 +45,7 @@ class _FeedJob(StreamJob):
         return self.target.read()
 
 
-def _by_employee(buckets: int | None) -> str | None:
+def _by_employee(buckets: int | None) -> Partitioning | None:
     return by_hash("employee_id", buckets) if buckets else None
 
 
@@ -68,17 +70,16 @@ class CurrentEmployees(_FeedJob):
 class EmployeeFact(_FeedJob):
     """Every record exactly once, with the days by which it came late.
 
-    Copies of a record share its ``received_at``, so they are looked for only in that month.
+    Copies of a record share its ``received_at``, so they are looked for only in that ``period``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, "fact_employee_records", by_month("received_at"))
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "month") -> None:
+        super().__init__(spark, folder, "fact_employee_records", by_period("received_at", period))
 
     def load(self, records: DataFrame, load_id: str) -> None:
-        once = records.select(TIE_BREAK, *COLUMNS, "received_at").distinct()
-        days_late = F.datediff(day_of("received_at"), "record_date")
-        rows = employees.typed(once).withColumn("days_late", days_late)
-        append_unseen(self.target, rows, [TIE_BREAK], load_id=load_id)
+        days_late = F.datediff(day_of("received_at"), "record_date").alias("days_late")
+        rows = employees.typed(records).select(TIE_BREAK, *COLUMNS, "received_at", days_late)
+        append_once(self.target, rows, TIE_BREAK, load_id=load_id)
 
 
 class EmployeeHistory(_FeedJob):

@@ -16,6 +16,7 @@ from rosterlake.functions.dates import day_of, midnight, month_of, parse_iso_dat
 from rosterlake.quality.freshness import Freshness
 from rosterlake.quality.gate import Gate
 from rosterlake.quality.rules import not_empty_string, not_null, positive_value
+from rosterlake.sources.tables import Partitioning
 from rosterlake.streaming.base import StreamJob
 from rosterlake.warehouse.employees import NAMES
 
@@ -100,8 +101,8 @@ class BuildWatch(StreamJob):
             raise ValueError("The limit may reach into the previous month but no further")
         super().__init__(spark, folder)
         self.limit = limit
-        self.events = self.table("build_events", "month")
-        self.outcomes = self.table("attempt_outcomes", "month")
+        self.events = self.table("build_events", Partitioning("month"))
+        self.outcomes = self.table("attempt_outcomes", Partitioning("month"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         moment = F.col("event_timestamp")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.operators.dedupe import look_up
-from rosterlake.operators.incremental import append_unseen
+from rosterlake.operators.incremental import append_once
 from rosterlake.operators.shaping import union_all
 from rosterlake.session import materialize, run_together
-from rosterlake.sources.tables import by_month
+from rosterlake.sources.tables import Period, by_period
 from rosterlake.streaming.base import StreamJob
 from rosterlake.warehouse.pay import PAYSLIP, on_a_payslip, payslip_totals
 
@@ -19,15 +19,15 @@ from rosterlake.warehouse.pay import PAYSLIP, on_a_payslip, payslip_totals
 class PayslipTotals(StreamJob):
     """Each payslip's totals in its highest revision, in whatever order its lines arrive.
 
-    The distinct lines are kept, and the totals of the months that a batch touches are derived anew.
+    The distinct lines are kept, and the totals of each ``period`` that a batch touches are redone.
     """
 
     source = "pay_entries"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "month") -> None:
         super().__init__(spark, folder)
-        self.lines = self.table("pay_lines", by_month("pay_date"))
-        self.totals = self.table("payslip_totals", by_month("pay_date"))
+        self.lines = self.table("pay_lines", by_period("pay_date", period))
+        self.totals = self.table("payslip_totals", by_period("pay_date", period))
         self.quarantine = self.table("quarantine")
 
     def store(self, batch: DataFrame, load_id: str) -> None:
@@ -41,10 +41,10 @@ class PayslipTotals(StreamJob):
         return self.totals.read()
 
     def _restate(self, batch: DataFrame, load_id: str) -> None:
-        lines = batch.select("entry_id", *PAYSLIP, "revision", "amount_cents").distinct()
-        append_unseen(self.lines, lines, ["entry_id"], load_id=load_id)
-        months = self.totals.partitions_of(batch)
-        self.totals.replace(payslip_totals(self.lines.read(months)), months, load_id=load_id)
+        lines = batch.select("entry_id", *PAYSLIP, "revision", "amount_cents")
+        append_once(self.lines, lines, "entry_id", load_id=load_id)
+        periods = self.totals.partitions_of(batch)
+        self.totals.replace(payslip_totals(self.lines.read(periods)), periods, load_id=load_id)
 
 
 class DepartmentCheck(StreamJob):

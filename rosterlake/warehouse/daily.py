@@ -23,11 +23,11 @@ from rosterlake.operators.snapshots import OPEN
 from rosterlake.quality.freshness import Freshness
 from rosterlake.quality.gate import Gate
 from rosterlake.quality.suite import run_suite
-from rosterlake.session import materialize, run_together
+from rosterlake.session import run_together
 from rosterlake.sources.deliveries import read_csv_list, read_delivery
 from rosterlake.sources.inputs import SCHEMAS
 from rosterlake.sources.literals import inline_rows
-from rosterlake.warehouse import employees, models, store
+from rosterlake.warehouse import models, store
 from rosterlake.warehouse.rules import table_rules
 from rosterlake.warehouse.store import Warehouse
 
@@ -105,8 +105,11 @@ def load_day(
 
 def load_employees(warehouse: Warehouse, run: Run, extract: DataFrame) -> None:
     """The short daily load: the current table and then the fact, audited but without a gate."""
-    batch = employees.staging_batch(extract)
-    counts = warehouse.build(run, {store.CURRENT: partial(models.load_current, warehouse, run, batch)})
+
+    def merge_extract() -> None:
+        models.load_current(warehouse, run, models.stage(extract))
+
+    counts = warehouse.build(run, {store.CURRENT: merge_extract})
     counts |= warehouse.build(run, {store.FACT: partial(models.load_fact, warehouse, run)})
     _record_run(warehouse, run, counts, gate_passed=None)
 
@@ -128,7 +131,7 @@ def _report_freshness(run: Run, raw: DataFrame, freshness: Freshness) -> str:
 
 
 def _build_staging(warehouse: Warehouse, run: Run, raw: DataFrame) -> dict[str, int]:
-    batch = materialize(employees.staging_batch(raw))
+    batch = models.stage(raw)
     counts = warehouse.build(
         run,
         {

@@ -18,7 +18,7 @@ from rosterlake.operators.incremental import delete_insert_into, merge_into
 from rosterlake.operators.shaping import conform, count_unreadable
 from rosterlake.operators.skew import key_join
 from rosterlake.operators.snapshots import snapshot_into
-from rosterlake.session import run_together
+from rosterlake.session import materialize, run_together
 from rosterlake.sources.inputs import EMPLOYEE_FIELDS, SCHEMAS
 from rosterlake.warehouse import employees
 from rosterlake.warehouse.store import (
@@ -54,6 +54,11 @@ def load_raw(warehouse: Warehouse, run: Run, extract: DataFrame) -> None:
     warehouse.table(RAW).replace(conform(extract, RAW_SCHEMA), load_id=run.invocation_id)
 
 
+def stage(raw: DataFrame) -> DataFrame:
+    """The day's staging batch, computed once for the checks and loads that read it."""
+    return materialize(employees.staging_batch(raw))
+
+
 def report_unreadable_dates(run: Run, raw: DataFrame) -> dict[str, int]:
     """Log and return how many texts of each date column staging will turn into null."""
     counts = count_unreadable(raw, employees.DATE_PARSERS).first().asDict()

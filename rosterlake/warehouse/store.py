@@ -13,7 +13,7 @@ from rosterlake.context import Run
 from rosterlake.operators.snapshots import BY_OPEN_OR_CLOSED
 from rosterlake.quality.suite import FailureStore
 from rosterlake.session import run_together
-from rosterlake.sources.tables import StoredTable, by_year
+from rosterlake.sources.tables import StoredTable, by_period
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ SCD_QUARANTINE = "employee_scd_quarantine"
 RULE_RESULTS = "rule_results"
 COMPLETED_RUNS = "completed_runs"
 
-_PARTITIONING = {SCD: BY_OPEN_OR_CLOSED, FACT: by_year("record_date")}
+_PARTITIONING = {SCD: BY_OPEN_OR_CLOSED, FACT: by_period("record_date", "year")}
 
 
 class Warehouse:
@@ -66,12 +66,13 @@ class Warehouse:
             loads[name]()
             return self.row_count(name)
 
-        def build_one(name: str) -> int:
-            if self.table(name).has_load(run.invocation_id) and self.audit.has_finished(run, name):
-                logger.info("Run %s has already built %s", run.invocation_id, name)
-                return self.row_count(name)
-            return self.audit.around(run, name, partial(load_and_count, name))
+        def is_finished(name: str) -> bool:
+            loaded = self.table(name).has_load(run.invocation_id)
+            return loaded and self.audit.has_finished(run, name)
 
         self.audit.create(run)
-        counts = run_together(self.spark, *[partial(build_one, name) for name in loads])
-        return dict(zip(loads, counts))
+        finished = {name: self.row_count(name) for name in loads if is_finished(name)}
+        if finished:
+            logger.info("Run %s has already built %s", run.invocation_id, ", ".join(finished))
+        pending = {name: partial(load_and_count, name) for name in loads if name not in finished}
+        return finished | self.audit.around(run, pending)
