@@ -87,11 +87,15 @@ class AuditLog:
             self._append(run, outcomes)
         return dict(zip(builds, counts))
 
+    def read(self) -> DataFrame:
+        """The logged events; none if nothing was ever logged."""
+        if self.table.exists():
+            return self.table.read()
+        return as_log_rows(inline_rows(self.table.spark, [], _EVENT_SCHEMA))
+
     def has_finished(self, run: Run, model_name: str) -> bool:
         """Whether this run has logged the end of a build."""
-        if not self.table.exists():
-            return False
-        ends = self.table.read().where(
+        ends = self.read().where(
             (F.col("invocation_id") == run.invocation_id)
             & (F.col("model_name") == model_name)
             & (F.col("event_type") == MODEL_END)

@@ -12,7 +12,8 @@ from rosterlake.functions.text import names_where
 from rosterlake.sources.literals import inline_rows
 
 
-def _differing(old: Column, new: Column, columns: Sequence[str]) -> Column:
+def differing_fields(old: Column, new: Column, columns: Sequence[str]) -> Column:
+    """The fields in which two structs differ, joined by commas; null if there are none."""
     return names_where({name: ~old[name].eqNullSafe(new[name]) for name in columns})
 
 
@@ -31,7 +32,7 @@ def reconcile(keys: Sequence[str], columns: Sequence[str], **sides: DataFrame) -
         .when(F.col("differing_columns").isNotNull(), "differs")
         .otherwise("match")
     )
-    differing = F.when(on_both, _differing(F.col(first), F.col(second), columns))
+    differing = F.when(on_both, differing_fields(F.col(first), F.col(second), columns))
     joined = left.join(right, list(keys), "full")
     return joined.withColumn("differing_columns", differing).withColumn("status", status)
 
@@ -78,7 +79,7 @@ def capture_changes(
     departure = F.when(~F.col("_seen_next").eqNullSafe(F.col("next_day")), event("next_day", "left"))
     changed = F.col("change_type") == "changed"
     details = {
-        "changed_columns": _differing(F.col("old"), F.col("new"), columns),
+        "changed_columns": differing_fields(F.col("old"), F.col("new"), columns),
         "old": F.col("old"),
         "new": F.col("new"),
     }

@@ -134,6 +134,6 @@ def as_of_join(
         offers, allowMissingColumns=True
     )
     is_left = F.col("_offer").isNull()
-    order = [F.desc("_time") if forward else F.asc("_time"), is_left]
+    order = [F.desc_nulls_first("_time") if forward else F.asc("_time"), is_left]
     matched = running(timeline, keys, order, _match=(F.min if forward else F.max, "_offer"))
     return matched.where(is_left).select(*left.columns, "_match.*")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.keys import surrogate_key
@@ -99,3 +99,13 @@ def snapshot_into(
         return
     versions = advance_open_versions(table.read(), source, keys, clock, hard_deletes=hard_deletes)
     table.replace(versions, [OPEN], load_id=load_id)
+
+
+def absences(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each time a key was deleted from a history: ``deleted_at``, and ``returned_at`` if it came back."""
+    in_order = Window.partitionBy(*keys).orderBy("valid_from", F.asc_nulls_last("valid_to"))
+    return history.select(
+        *keys,
+        F.col("valid_to").alias("deleted_at"),
+        F.lead("valid_from").over(in_order).alias("returned_at"),
+    ).where("deleted_at is not null and deleted_at is distinct from returned_at")

@@ -22,10 +22,12 @@ def audit_log_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     departments = read_input(spark, data_dir, "departments")
     job_titles = read_input(spark, data_dir, "job_titles")
-    runs = daily_runs(spark, data_dir, at_least_one=True)
-    last_run, last_extract = runs[-1]
-    trial = Run.for_date(last_run.execution_date, target=UNLOGGED_TARGET)
-    for run, extract in [*runs, (trial, last_extract)]:
+    runs = daily_runs(spark, data_dir)
+    trial = [
+        (Run.for_date(run.execution_date, target=UNLOGGED_TARGET), extract)
+        for run, extract in runs[-1:]
+    ]
+    for run, extract in runs + trial:
         warehouse.build(
             run,
             {
@@ -34,14 +36,14 @@ def audit_log_run(spark: SparkSession, data_dir: str) -> DataFrame:
                 store.JOB_TITLES: partial(models.load_job_titles, warehouse, run, job_titles),
             },
         )
-    return warehouse.read(store.AUDIT_LOG)
+    return warehouse.audit.read()
 
 
 def audit_log_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events logged without ids, loaded into the audit log once each and under their hashed ids."""
     log = new_warehouse(spark).audit
     log.load(read_input(spark, data_dir, "audit_events"))
-    return log.table.read().drop("created_at")
+    return log.read().drop("created_at")
 
 
 def audit_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

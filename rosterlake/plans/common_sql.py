@@ -57,6 +57,12 @@ def assignments_on(day: str) -> str:
         PARTITION BY employee_id ORDER BY start_date DESC, assignment_id DESC) = 1)"""
 
 
+def differing(columns: str) -> str:
+    """The names of the columns in which the rows ``a`` and ``b`` differ; null if there are none."""
+    cases = [f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in columns.split(", ")]
+    return f"nullif(concat_ws(',', {', '.join(cases)}), '')"
+
+
 def percentage(part: str, whole: str) -> str:
     """A share from 0 to 100, rounded half up in whole numbers."""
     return f"((({part}) * 20000 + {whole}) // nullif(2 * {whole}, 0) * 0.01)::DECIMAL(5, 2)"
@@ -80,6 +86,11 @@ DAILY_BATCHES = f"""(
     QUALIFY row_number() OVER (PARTITION BY extract_date, employee_id
                                ORDER BY record_date DESC NULLS FIRST, source_seq DESC) = 1)"""
 
+DAILY_RECORDS = f"""(
+    FROM {usable("employee_extracts")}
+    QUALIFY row_number() OVER (PARTITION BY extract_date, employee_id
+                               ORDER BY valid_from DESC, source_seq DESC) = 1)"""
+
 CURRENT_AFTER_EACH_RUN = f"""(
     FROM {RUN_DAYS} JOIN {DAILY_BATCHES} ON extract_date <= run_day
     QUALIFY employee_id IS NULL

@@ -2,20 +2,16 @@
 
 from rosterlake.plans.common_sql import (
     ATTRIBUTES,
+    DAILY_RECORDS,
     NEWEST_DAY,
     RUN_DAYS,
+    differing,
     typed,
     union_all,
     usable,
     versions,
 )
 
-
-def _differing(columns: str) -> str:
-    cases = [f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in columns.split(", ")]
-    return f"nullif(concat_ws(',', {', '.join(cases)}), '')"
-
-
 NUMBERED_VERSIONS = f"""
 SELECT employee_id, row_number() OVER (PARTITION BY employee_id ORDER BY valid_from)::INT AS version_no,
        {ATTRIBUTES}, source_seq, valid_from, valid_to, valid_to IS NULL AS is_current
@@ -91,7 +87,7 @@ SELECT employee_id,
        a.source_seq AS then_source_seq, a.first_name AS then_first_name, a.last_name AS then_last_name,
        b.source_seq AS now_source_seq, b.first_name AS now_first_name, b.last_name AS now_last_name,
        CASE WHEN a.source_seq IS NULL THEN 'unknown_then'
-            WHEN {_differing("first_name, last_name")} IS NULL THEN 'confirmed'
+            WHEN {differing("first_name, last_name")} IS NULL THEN 'confirmed'
             ELSE 'restated' END AS verdict
 FROM (FROM dated {_LATEST}) b
 LEFT JOIN (FROM dated WHERE received_at < '2022-01-01 06:00' {_LATEST}) a USING (employee_id)
@@ -123,8 +119,8 @@ FROM job_assignments WHERE end_date <= start_date
 FEED_AGAINST_EXTRACT = f"""
 SELECT employee_id,
        CASE WHEN b.record_date IS NULL THEN 'only_feed' WHEN a.record_date IS NULL THEN 'only_extract'
-            WHEN {_differing(ATTRIBUTES)} IS NULL THEN 'match' ELSE 'differs' END AS status,
-       CASE WHEN status = 'differs' THEN {_differing(ATTRIBUTES)} END AS differing_columns,
+            WHEN {differing(ATTRIBUTES)} IS NULL THEN 'match' ELSE 'differs' END AS status,
+       CASE WHEN status = 'differs' THEN {differing(ATTRIBUTES)} END AS differing_columns,
        a.record_date AS feed_record_date, b.record_date AS extract_record_date
 FROM (FROM {typed(usable("employee_feed"))} {_LATEST}) a
 FULL JOIN (FROM {typed(usable("employee_extracts"))} WHERE extract_date = {NEWEST_DAY} {_LATEST}) b
@@ -132,10 +128,7 @@ FULL JOIN (FROM {typed(usable("employee_extracts"))} WHERE extract_date = {NEWES
 """
 
 EXTRACT_CHANGES = f"""
-WITH daily AS (
-    FROM {usable("employee_extracts")}
-    QUALIFY row_number() OVER (PARTITION BY extract_date, employee_id
-                               ORDER BY valid_from DESC, source_seq DESC) = 1),
+WITH daily AS {DAILY_RECORDS},
 steps AS (
     SELECT run_day, lag(run_day) OVER (ORDER BY run_day) AS day_before FROM {RUN_DAYS}
     QUALIFY day_before IS NOT NULL),
@@ -143,7 +136,7 @@ first_seen AS (SELECT employee_id, min(extract_date) AS first_day FROM daily GRO
 SELECT run_day AS extract_date, employee_id,
        CASE WHEN b.source_seq IS NULL THEN 'left' WHEN a.source_seq IS NOT NULL THEN 'changed'
             WHEN first_day < run_day THEN 'returned' ELSE 'joined' END AS change_type,
-       CASE WHEN change_type = 'changed' THEN {_differing(ATTRIBUTES + ", record_date")} END
+       CASE WHEN change_type = 'changed' THEN {differing(ATTRIBUTES + ", record_date")} END
            AS changed_columns,
        coalesce(b.valid_from <= a.valid_from, false) AS missed_by_history
 FROM (FROM steps JOIN daily ON extract_date = day_before) a

@@ -26,16 +26,29 @@ from rosterlake.warehouse import employees
 from rosterlake.warehouse.pay import PAYSLIP
 from rosterlake.warehouse.upkeep import AUDIT_RETENTION_DAYS, HISTORY_RETENTION_DAYS
 
+ARRIVAL_CUTOFFS = (datetime(2022, 1, 1), datetime(2022, 8, 1))
 
-def incremental_merge_newer_only(
-    spark: SparkSession,
-    data_dir: str,
-    cutoffs: Sequence[datetime] = (datetime(2022, 1, 1), datetime(2022, 8, 1)),
+
+def incremental_merge(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = ARRIVAL_CUTOFFS
 ) -> DataFrame:
-    """The feed merged in batches, cut by arrival, so that a late, older record overwrites nothing.
+    """The feed merged in batches, cut by arrival, where the last batch to name an employee wins.
 
     ``batch_no`` tells which batch each employee's surviving row came from.
     """
+    return _merge_feed(spark, data_dir, cutoffs, newer_by=[])
+
+
+def incremental_merge_newer_only(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = ARRIVAL_CUTOFFS
+) -> DataFrame:
+    """Like ``incremental_merge``, but a late record that is not newer overwrites nothing."""
+    return _merge_feed(spark, data_dir, cutoffs, newer_by=["record_date"])
+
+
+def _merge_feed(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime], newer_by: Sequence[str]
+) -> DataFrame:
     batch_no = sum(
         ((F.col("received_at") >= timestamp_literal(cutoff)).cast("int") for cutoff in cutoffs),
         F.lit(1),
@@ -50,7 +63,7 @@ def incremental_merge_newer_only(
             employees.TIE_BREAK,
             F.lit(number).alias("batch_no"),
         )
-        merge_into(table, materialize(batch), employees.KEY, newer_by=["record_date"])
+        merge_into(table, materialize(batch), employees.KEY, newer_by)
     return table.read()
 
 

@@ -2,14 +2,19 @@
 
 from rosterlake.plans.common_sql import ATTRIBUTES, RECORD_DATE, usable
 
-NEWEST_MERGED_RECORDS = f"""
-SELECT employee_id, {ATTRIBUTES}, valid_from::DATE AS record_date, source_seq,
-       CASE WHEN received_at < '2022-01-01' THEN 1 WHEN received_at < '2022-08-01' THEN 2 ELSE 3 END
-           AS batch_no
-FROM {usable("employee_feed")}
-QUALIFY row_number() OVER (
-    PARTITION BY employee_id ORDER BY valid_from DESC, batch_no, source_seq DESC) = 1
-"""
+
+def _merged(precedence: str) -> str:
+    return f"""
+    SELECT employee_id, {ATTRIBUTES}, valid_from::DATE AS record_date, source_seq,
+           CASE WHEN received_at < '2022-01-01' THEN 1 WHEN received_at < '2022-08-01' THEN 2
+                ELSE 3 END AS batch_no
+    FROM {usable("employee_feed")}
+    QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY {precedence}, source_seq DESC) = 1
+    """
+
+
+LAST_MERGED_RECORDS = _merged("batch_no DESC, valid_from DESC")
+NEWEST_MERGED_RECORDS = _merged("valid_from DESC, batch_no")
 
 RESTATED_PAY_LINES = """
 FROM pay_entries

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -159,6 +160,67 @@ def _failures(
     return union_all(of(table, rule) for table, rule in checks)
 
 
+def _offending_values(
+    spark: SparkSession, data_dir: str, rule: Callable[[str], Rule], **columns: Sequence[str]
+) -> DataFrame:
+    """The values that fail one row rule in some columns of input tables, with their ``n_records``."""
+    found = union_all(
+        labelled(
+            failures_of(read_input(spark, data_dir, table), list(map(rule, names))), table_name=table
+        )
+        for table, names in columns.items()
+    )
+    return found.groupBy("table_name", "column_name", "field_value").agg(
+        F.count("*").alias("n_records")
+    )
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The required columns of assignments and pay lines that have nulls, with how many."""
+    return _offending_values(
+        spark,
+        data_dir,
+        rules.not_null,
+        job_assignments=["department_id", "job_title_id", "salary"],
+        pay_entries=["employee_id", "department_id", "pay_date", "pay_type", "amount_cents"],
+    ).drop("field_value")
+
+
+def check_positive_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and salaries that are zero or negative, with how often each occurs."""
+    return _offending_values(
+        spark,
+        data_dir,
+        rules.positive_value,
+        employee_feed=["employee_id"],
+        job_assignments=["employee_id", "manager_id", "salary"],
+        pay_entries=["employee_id"],
+    )
+
+
+def check_not_empty_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and codes that are empty or only spaces, with how often each occurs."""
+    return _offending_values(
+        spark,
+        data_dir,
+        rules.not_empty_string,
+        employee_feed=[*employees.NAMES, "source_system"],
+        employee_extracts=employees.NAMES,
+        pay_entries=["pay_type"],
+    )
+
+
+def check_date_in_past(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+    """The assignment and pay dates that lie after ``today``, with how often each occurs."""
+    return _offending_values(
+        spark,
+        data_dir,
+        partial(rules.date_in_past, today=today),
+        job_assignments=["start_date", "end_date"],
+        pay_entries=["pay_date"],
+    )
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that repeat in columns meant to be unique, with how often each occurs."""
     checks = [

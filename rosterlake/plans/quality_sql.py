@@ -155,6 +155,42 @@ def _failing_values(rule: str, table: str, column: str) -> str:
     FROM {table} {_failing(rule, column)}"""
 
 
+def _offending_values(rule: str, **columns: str) -> str:
+    return union_all(
+        *[
+            f"{_failing_values(rule, table, column)} GROUP BY {column}"
+            for table, names in columns.items()
+            for column in names.split(", ")
+        ]
+    )
+
+
+_NULL_VALUES = _offending_values(
+    "not_null",
+    job_assignments="department_id, job_title_id, salary",
+    pay_entries="employee_id, department_id, pay_date, pay_type, amount_cents",
+)
+
+MISSING_VALUES = f"SELECT * EXCLUDE field_value FROM ({_NULL_VALUES})"
+
+NON_POSITIVE_VALUES = _offending_values(
+    "positive_value",
+    employee_feed="employee_id",
+    job_assignments="employee_id, manager_id, salary",
+    pay_entries="employee_id",
+)
+
+BLANK_VALUES = _offending_values(
+    "not_empty_string",
+    employee_feed="first_name, last_name, source_system",
+    employee_extracts="first_name, last_name",
+    pay_entries="pay_type",
+)
+
+FUTURE_DATES = _offending_values(
+    "date_in_past", job_assignments="start_date, end_date", pay_entries="pay_date"
+)
+
 _REPEATED_IN_WHOLE_TABLES = union_all(
     _failing_values("unique", "employee_feed", "source_seq"),
     _failing_values("unique", "pay_entries", "entry_id"),

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from rosterlake.context import Run
 from rosterlake.functions.dates import timestamp_literal
+from rosterlake.operators.compare import differing_fields
+from rosterlake.operators.history import look_up_versions
 from rosterlake.operators.profiling import compare_row_counts
 from rosterlake.operators.shaping import union_all
+from rosterlake.operators.snapshots import absences
 from rosterlake.plans.common import (
     REPORT_DATE,
     REPORT_TIME,
@@ -25,7 +28,8 @@ from rosterlake.session import run_together
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.literals import inline_rows
 from rosterlake.sources.tables import by_period
-from rosterlake.warehouse import models, store, upkeep
+from rosterlake.warehouse import employees, models, store, upkeep
+from rosterlake.warehouse.catch_up import scheduled_clock
 from rosterlake.warehouse.store import Warehouse
 
 _INCREMENTAL = (store.CURRENT, store.SNAPSHOT, store.FACT)
@@ -73,6 +77,34 @@ def employee_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(store.SCD)
 
 
+def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the snapshot history lost each employee, and when it took them up again, if it did."""
+    return absences(employee_scd(spark, data_dir), employees.KEY)
+
+
+def scd2_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the snapshot history does not show what an extract said on its day.
+
+    Snapshots follow the record date, so a change without a newer date never reaches the history.
+    ``differing_columns`` names what is off; it is null if no version was in force at all.
+    """
+    values = F.struct(*employees.ATTRIBUTES)
+    extracts = read_input(spark, data_dir, "employee_extracts").where(employees.is_usable())
+    said = employees.latest(extracts, ["extract_date"]).select(
+        "extract_date", *employees.KEY, values.alias("said")
+    )
+    shown = employee_scd(spark, data_dir).select(
+        *employees.KEY, "valid_from", "valid_to", values.alias("shown")
+    )
+    differing = differing_fields(F.col("said"), F.col("shown"), employees.ATTRIBUTES)
+    return (
+        look_up_versions(said, shown, employees.KEY, scheduled_clock("extract_date"))
+        .where("said is distinct from shown")
+        .withColumn("differing_columns", F.when(F.col("shown").isNotNull(), differing))
+        .select("extract_date", *employees.KEY, "valid_from", "differing_columns")
+    )
+
+
 def dim_departments(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
     """The department dimension, rebuilt from its list and stamped with the run."""
     warehouse = new_warehouse(spark)

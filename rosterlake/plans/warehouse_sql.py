@@ -1,15 +1,17 @@
 """The results of the warehouse jobs in DuckDB SQL."""
 
 from rosterlake.plans.common_sql import (
+    ATTRIBUTES,
     CURRENT_AFTER_EACH_RUN,
     DAILY_BATCHES,
+    DAILY_RECORDS,
     EMPLOYEE,
     NEWEST_DAY,
     RUN_DAYS,
+    differing,
     percentage,
     typed,
     union_all,
-    usable,
 )
 
 CURRENT_EMPLOYEES = f"SELECT {EMPLOYEE} FROM {CURRENT_AFTER_EACH_RUN} WHERE run_day = {NEWEST_DAY}"
@@ -25,10 +27,7 @@ WITH RECURSIVE
 runs AS (
     SELECT run_day, run_day + INTERVAL 6 HOUR AS clock, row_number() OVER (ORDER BY run_day) AS run
     FROM {RUN_DAYS}),
-offers AS (
-    SELECT * RENAME (valid_from AS updated_at) FROM {usable("employee_extracts")}
-    QUALIFY row_number() OVER (PARTITION BY extract_date, employee_id
-                               ORDER BY valid_from DESC, source_seq DESC) = 1),
+offers AS (SELECT * RENAME (valid_from AS updated_at) FROM {DAILY_RECORDS}),
 states(run, employee_id, open_from, last_closed, opened, closed_at) AS (
     SELECT DISTINCT 0::BIGINT, employee_id, NULL::TIMESTAMP, NULL::TIMESTAMP, false, NULL::TIMESTAMP
     FROM offers
@@ -59,6 +58,24 @@ JOIN offers o ON o.employee_id = s.employee_id AND o.extract_date = run_day
 WHERE opened
 """
 
+ABSENCES = f"""
+WITH history AS ({SNAPSHOT_HISTORY})
+SELECT employee_id, valid_to AS deleted_at,
+       lead(valid_from) OVER (PARTITION BY employee_id ORDER BY snapshot_loaded_at) AS returned_at
+FROM history
+QUALIFY deleted_at < coalesce(returned_at, 'infinity')
+"""
+
+HISTORY_AGAINST_EXTRACTS = f"""
+SELECT extract_date, a.employee_id, b.valid_from,
+       CASE WHEN b.valid_from IS NOT NULL THEN {differing(ATTRIBUTES)} END AS differing_columns
+FROM (SELECT *, extract_date + INTERVAL 6 HOUR AS clock FROM {DAILY_RECORDS}) a
+LEFT JOIN ({SNAPSHOT_HISTORY}) b
+  ON b.employee_id = a.employee_id
+ AND b.valid_from <= clock AND clock < coalesce(b.valid_to, 'infinity')
+WHERE b.valid_from IS NULL OR differing_columns IS NOT NULL
+"""
+
 _STAMP = "TIMESTAMP '2022-09-05 06:00' AS loaded_at"
 
 DEPARTMENT_DIMENSION = f"SELECT *, {_STAMP} FROM departments"

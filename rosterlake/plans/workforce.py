@@ -14,10 +14,12 @@ from rosterlake.operators import hierarchy, quantiles
 from rosterlake.operators.clusters import cluster_by_shared_values
 from rosterlake.operators.dedupe import look_up
 from rosterlake.operators.intervals import month_end_census, span_on
+from rosterlake.operators.shaping import union_all
 from rosterlake.operators.skew import salted_join
 from rosterlake.plans.common import REPORT_DATE, new_table, newest_extract
 from rosterlake.session import materialize
 from rosterlake.sources.inputs import read_input
+from rosterlake.sources.literals import inline_rows
 from rosterlake.warehouse import employees
 from rosterlake.warehouse.pay import restated_lines
 
@@ -106,7 +108,10 @@ def pay_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     grain = F.when(F.grouping("cost_center") == 1, "total").when(
         F.grouping("pay_year") == 1, "cost_center"
     )
-    totals = per_employee.rollup("cost_center", "pay_year").agg(
+    # A row of nothing makes sure that there is a total even without any pay.
+    nothing = inline_rows(spark, [(0, 0)], "lines bigint, cents bigint")
+    levels = union_all([per_employee, nothing]).rollup("cost_center", "pay_year")
+    totals = levels.agg(
         grain.otherwise("detail").alias("grain"),
         F.sum("lines").alias("line_count"),
         F.count_distinct("employee_id").alias("employees"),
@@ -114,7 +119,8 @@ def pay_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("hours"), F.lit(0)).cast("decimal(28,2)").alias("hours"),
     )
     rate = safe_divide("amount_dollars", "hours").alias("dollars_per_hour")
-    return totals.select("grain", *totals.drop("grain").columns, rate)
+    reported = totals.where("line_count > 0 or grain = 'total'")
+    return reported.select("grain", *totals.drop("grain").columns, rate)
 
 
 def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,3 +78,9 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
     assert df.columns == columns
     assert_same_rows(rows_of(df), expected)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    utils = df.sparkSession._jvm.PythonSQLUtils
+    return utils.explainString(df._jdf.queryExecution(), "formatted")
