@@ -67,6 +67,14 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
             print(folder)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a table's small files, and print the folders that it no longer uses."""
+    table = Warehouse(spark, args.warehouse).table(args.table)
+    table.compact()
+    for folder in table.unused_folders():
+        print(folder)
+
+
 def _lists(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load uploaded department and job title lists."""
     files = read_input(spark, args.input, "reference_files")
@@ -131,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     purge.add_argument("--history-days", type=int, default=upkeep.HISTORY_RETENTION_DAYS)
     purge.add_argument("--audit-days", type=int, default=upkeep.AUDIT_RETENTION_DAYS)
 
+    command(_compact, "warehouse").add_argument("table", help="such as audit_log")
     command(_lists, "input", "warehouse")
 
     stream = command(_stream, "input", "warehouse")

@@ -7,12 +7,15 @@ through a zone and shift values around daylight saving changes, so they are not
 from __future__ import annotations
 
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import ColumnOrName, as_column, sql_name, sql_text
 
+Period = Literal["year", "month", "day"]
+
 # The shape is checked by pattern, because a cast forgives padding and suffixes. The cast then
 # rejects days that do not exist.
 _YEAR = "(?!0000)[0-9]{4}"
@@ -59,9 +62,14 @@ def day_of(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 
 
+def period_of(moment: ColumnOrName, period: Period) -> Column:
+    """The first day of the period of a date or time."""
+    return day_of(moment) if period == "day" else F.trunc(day_of(moment), period)
+
+
 def month_of(moment: ColumnOrName) -> Column:
     """The first day of the month of a date or time."""
-    return F.trunc(day_of(moment), "month")
+    return period_of(moment, "month")
 
 
 def month_number(day: ColumnOrName) -> Column:

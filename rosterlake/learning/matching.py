@@ -149,13 +149,19 @@ def _deletion_variants(members: DataFrame) -> DataFrame:
         return F.struct(rest, F.col(f"spelling.{field}").alias("text"))
 
     opened = members.select("records", "member", F.inline(F.array(*map(open_field, FIELDS))))
-    several_ids = F.min("member.employee_id") < F.max("member.employee_id")
-    contested = materialize(opened.groupBy("rest").agg(several_ids.alias("keep")).where("keep"))
-    return (
-        opened.join(contested, "rest", "left_semi")
+    variants = (
+        materialize(_held_by_several_ids(opened, "rest"))
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
         .selectExpr("records", "member", "xxhash64(rest, overlay(text, '', at, 1)) as variant")
     )
+    return _held_by_several_ids(variants, "variant")
+
+
+def _held_by_several_ids(members: DataFrame, key: str) -> DataFrame:
+    """Nearly all hashes belong to one id and pair nothing. They go before any text is shuffled."""
+    several = F.min("member.employee_id") < F.max("member.employee_id")
+    contested = members.groupBy(key).agg(several.alias("several")).where("several").select(key)
+    return members.join(materialize(contested), key, "left_semi")
 
 
 def _compare(one: Column, other: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import ColumnOrName
+from rosterlake.session import materialize
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -37,6 +38,6 @@ def look_up(df: DataFrame, entries: DataFrame, key: str, columns: Sequence[str])
     """Add ``columns`` from a hand-kept list without losing or multiplying rows.
 
     They are null for a key that is null, unknown, or listed with differing rows. Spark broadcasts
-    the list if it is below the session's size limit.
+    the list if it is below the session's size limit, and otherwise splits skewed partitions.
     """
-    return df.join(unambiguous_rows(entries, key).select(key, *columns), key, "left")
+    return df.join(materialize(unambiguous_rows(entries, key).select(key, *columns)), key, "left")

@@ -28,6 +28,10 @@ def timeline(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("valid_from")
 
 
+def _versions(records: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
+    return latest_per_key(records, [*keys, "valid_from"], [tie_break])
+
+
 def _close(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return versions.withColumn("valid_to", F.lead("valid_from").over(timeline(keys)))
 
@@ -38,7 +42,7 @@ def _not_ended_at(moment: Column) -> Column:
 
 def build_history(records: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
     """The gapless history of the records, whatever order they arrived in."""
-    return _close(latest_per_key(records, [*keys, "valid_from"], [tie_break]), keys)
+    return _close(_versions(records, keys, tie_break), keys)
 
 
 def splice(
@@ -131,17 +135,16 @@ def look_up_records(
     others = [name for name in records.columns if name not in (*keys, "valid_from", tie_break)]
     version = F.struct("valid_from", tie_break, *others).alias("_version")
     dated = facts.withColumn("_day", midnight(day))
-    asked = dated.select(*keys, "_day", F.lit(True).alias("_asked"))
-    offered = records.select(*keys, F.col("valid_from").alias("_day"), version)
-    in_order = Window.partitionBy(*keys).orderBy("_day")
+    asked = dated.select(*keys, "_day").distinct()
+    offered = _versions(records, keys, tie_break).select(*keys, F.col("valid_from").alias("_day"), version)
+    is_question = F.col("_version").isNull()
+    in_order = Window.partitionBy(*keys).orderBy("_day", is_question)
     answers = (
         asked.unionByName(offered, allowMissingColumns=True)
-        .groupBy(*keys, "_day")
-        .agg(F.max("_asked").alias("_asked"), F.max("_version").alias("_version"))
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(in_order))
-        .where("_asked")
+        .withColumn("_answer", F.last("_version", ignorenulls=True).over(in_order))
+        .where(is_question)
     )
-    return salted_join(dated, answers, [*keys, "_day"], "left").select(*facts.columns, "_version.*")
+    return salted_join(dated, answers, [*keys, "_day"], "left").select(*facts.columns, "_answer.*")
 
 
 def look_up_versions(

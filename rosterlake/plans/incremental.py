@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.dates import midnight, month_of, parse_iso_date, timestamp_literal
+from rosterlake.functions.dates import Period, midnight, month_of, parse_iso_date, timestamp_literal
 from rosterlake.operators.incremental import (
     append_unseen,
     delete_insert_into,
@@ -21,7 +21,7 @@ from rosterlake.plans.common import REPORT_TIME, daily_runs, labelled, new_table
 from rosterlake.session import materialize, run_together
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.literals import inline_rows
-from rosterlake.sources.tables import Period, by_period
+from rosterlake.sources.tables import by_period
 from rosterlake.warehouse import employees
 from rosterlake.warehouse.pay import PAYSLIP
 from rosterlake.warehouse.upkeep import AUDIT_RETENTION_DAYS, HISTORY_RETENTION_DAYS

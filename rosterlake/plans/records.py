@@ -10,6 +10,7 @@ from rosterlake.context import DEFAULT_EXECUTION_DATE
 from rosterlake.functions import keys, numbers
 from rosterlake.functions.columns import is_true
 from rosterlake.operators import shaping
+from rosterlake.operators.skew import key_join
 from rosterlake.plans.common import daily_runs, labelled, new_table
 from rosterlake.session import run_together
 from rosterlake.sources.inputs import read_input
@@ -64,8 +65,11 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extract row stamped with the run that lands it and the table that it goes to."""
-    runs = daily_runs(spark, data_dir, at_least_one=True)
-    return shaping.union_all(with_audit_columns(extract, run, store.RAW) for run, extract in runs)
+    stamps = shaping.union_all(
+        with_audit_columns(inline_rows(spark, [(run.execution_date,)], "extract_date date"), run, store.RAW)
+        for run, _ in daily_runs(spark, data_dir, at_least_one=True)
+    )
+    return key_join(read_input(spark, data_dir, "employee_extracts"), stamps, ["extract_date"])
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

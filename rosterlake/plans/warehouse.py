@@ -132,7 +132,7 @@ def quality_gate(spark: SparkSession, data_dir: str, gate: Gate = Gate()) -> Dat
     verdicts = []
     for run, extract in daily_runs(spark, data_dir):
         models.load_current(warehouse, run, models.stage(extract))
-        verdict = gate.judge(warehouse.read(store.CURRENT)).first()
+        verdict = gate.verdict(warehouse.read(store.CURRENT)).first()
         if verdict.passed:
             models.load_fact(warehouse, run)
         verdicts.append((run.execution_date, *verdict))

@@ -25,7 +25,7 @@ class Gate:
         limit = F.lit(Decimal(str(self.max_null_percentage)))
         return (rows >= self.min_rows) & (nulls * 100 <= rows * limit)
 
-    def judge(self, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    def verdict(self, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """One row: ``row_count``, the ``worst_column`` with its nulls, and whether it ``passed``.
 
         Of columns with equally many nulls, the alphabetically first is named.

@@ -48,7 +48,7 @@ class Rule:
 
     @property
     def is_row_level(self) -> bool:
-        """Whether each row can be judged by itself."""
+        """Whether each row can be checked by itself."""
         return isinstance(self.fails, Column)
 
     def failures(self, df: DataFrame) -> DataFrame:

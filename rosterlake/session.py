@@ -11,7 +11,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 
 def get_session(app_name: str = "rosterlake") -> SparkSession:
@@ -20,6 +23,7 @@ def get_session(app_name: str = "rosterlake") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(CLEANUP_SETTING, "true")
         .getOrCreate()
     )
 
@@ -48,11 +52,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a scan of it.
 
     The result survives the loss of executors and has no lineage. Being Parquet, it also has a true
-    size, which lets Spark broadcast it when it is small and only then.
+    size, so in a join Spark broadcasts it if it is small and otherwise can split skewed partitions.
+    Like Spark's own checkpoints, it is removed at the end only if the session cleans checkpoints.
     """
-    path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.new_name("stages")
+    df.write.parquet(shared.locate(name))
+    if spark.conf.get(CLEANUP_SETTING, "false").lower() == "true":
+        shared.discard(name, on_exit=True)
+    return spark.read.schema(df.schema).parquet(shared.locate(name))
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -55,11 +55,18 @@ class Folder:
         self._issued.add(name)
         return name
 
-    def discard_own(self, keep: set[str]) -> None:
-        """Remove the entries named by this object's ``new_name``, except ``keep``, and no others."""
-        for name in self._issued - keep:
+    def is_own(self, name: str) -> bool:
+        """Whether the entry, or the folder that it is in, was named by this object's ``new_name``."""
+        return name in self._issued or name.rpartition("/")[0] in self._issued
+
+    def discard(self, name: str, *, on_exit: bool = False) -> None:
+        """Remove one of this object's own entries, now or when the application ends."""
+        if not self.is_own(name):
+            raise PermissionError(f"{self.locate(name)} was not made here and is not removed")
+        if on_exit:
+            self._fs.deleteOnExit(self._resolve(name))
+        else:
             self._fs.delete(self._resolve(name), True)
-        self._issued &= keep
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.locate(name))

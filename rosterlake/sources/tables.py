@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import threading
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.functions.columns import sql_name
+from rosterlake.functions.dates import Period
 from rosterlake.sources.files import Folder
 from rosterlake.sources.literals import inline_rows
 
-Period = Literal["year", "month", "week"]
-
 _PARTITION = "table_partition"
 
 
@@ -40,8 +40,9 @@ class Partitioning(NamedTuple):
 
 
 def by_period(column: str, period: Period) -> Partitioning:
-    """A partitioning by the year, month or week of a date or time column."""
-    return Partitioning(f"trunc(date({sql_name(column)}), '{period}')", fine=period != "year")
+    """A partitioning by the year, month or day of a date or time column."""
+    day = f"date({sql_name(column)})"
+    return Partitioning(day if period == "day" else f"trunc({day}, '{period}')", period != "year")
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
@@ -76,10 +77,8 @@ class StoredTable:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._lock = threading.RLock()
-        names = [name for name in self._folder.entries("_commits") if name.endswith(".json")]
         self._known = _Commit(partition_by=partition_by)
-        if names:
-            self._known = self._read_commit(f"_commits/{max(names)}")
+        self._own_replaced: set[str] = set()
 
     @property
     def path(self) -> str:
@@ -89,7 +88,7 @@ class StoredTable:
     @property
     def partition_by(self) -> Partitioning | None:
         """How the table is partitioned, if it is."""
-        return self._known.partition_by
+        return self._latest().partition_by
 
     @property
     def schema(self) -> StructType:
@@ -161,32 +160,35 @@ class StoredTable:
         return existed
 
     def compact(self) -> None:
-        """Rewrite the many small files of frequent appends as few large ones."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite the partitions that frequent appends have scattered over several folders."""
+        counts = Counter(self._latest().partition_of_folder.values())
+        scattered = [partition for partition, folders in counts.items() if folders > 1]
+        if scattered:
+            self.replace(self.read(scattered).hint("rebalance"), scattered)
 
     def unused_folders(self) -> list[str]:
         """The data folders that are no longer, or never became, part of the table.
 
         They may be removed once no reader or writer is using them.
         """
-        live, live_loads = set(self._folders(None)), self._live_loads()
+        live = set(self._folders(None))
         unused = []
         for load in (f"data/{name}" for name in self._folder.entries("data")):
-            if load in live_loads:
-                unused += [name for name in self._partition_folders(load) if name not in live]
-            else:
-                unused.append(load)
+            parts = set(self._partition_folders(load)) or {load}
+            unused += parts - live if parts & live else [load]
         return sorted(map(self._folder.locate, unused))
 
     def discard_own_unused(self) -> None:
-        """Remove the loads that this very object wrote and has since replaced.
+        """Remove the folders that this very object wrote and has since replaced.
 
         The state before the latest one is spared, as a reader may still be scanning it.
         """
-        keep, previous = self._live_loads(), self._latest().number - 1
+        in_use, previous = self._folders(None), self._latest().number - 1
         if previous > 0:
-            keep |= self._live_loads(self._read_commit(_commit_name(previous)))
-        self._folder.discard_own(keep)
+            in_use += self._read_commit(previous).partition_of_folder
+        for name in self._own_replaced.difference(in_use):
+            self._folder.discard(name)
+            self._own_replaced.remove(name)
 
     def _partition(self) -> Column:
         label = f"string({self.partition_by.expression})"
@@ -196,10 +198,6 @@ class StoredTable:
         folders = self._latest().partition_of_folder
         return [name for name in folders if partitions is None or folders[name] in partitions]
 
-    def _live_loads(self, commit: _Commit | None = None) -> set[str]:
-        folders = (commit or self._latest()).partition_of_folder
-        return {name.split(f"/{_PARTITION}=")[0] for name in folders}
-
     def _partition_folders(self, load: str) -> dict[str, str | None]:
         names = [name for name in self._folder.entries(load) if name.startswith(_PARTITION)]
         return {f"{load}/{name}": unquote(name.partition("=")[2]) for name in names}
@@ -235,15 +233,23 @@ class StoredTable:
             )
             self._folder.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)))
             self._known = commit
+            self._own_replaced.update(filter(self._folder.is_own, replaced))
 
     def _latest(self) -> _Commit:
+        """The newest commit. They are numbered without gaps, so a few probes find it."""
         with self._lock:
-            while self._folder.exists(name := _commit_name(self._known.number + 1)):
-                self._known = self._read_commit(name)
+            number, step = self._known.number, 1
+            while step:
+                if self._folder.exists(_commit_name(number + step)):
+                    number, step = number + step, step * 2
+                else:
+                    step //= 2
+            if number > self._known.number:
+                self._known = self._read_commit(number)
             return self._known
 
-    def _read_commit(self, name: str) -> _Commit:
-        fields = json.loads(self._folder.read_text(name))
+    def _read_commit(self, number: int) -> _Commit:
+        fields = json.loads(self._folder.read_text(_commit_name(number)))
         partition_by = fields.pop("partition_by")
         return _Commit(**fields, partition_by=partition_by and Partitioning(*partition_by))
 

@@ -7,12 +7,12 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.dates import day_of
+from rosterlake.functions.dates import Period, day_of
 from rosterlake.functions.text import full_name
 from rosterlake.operators.history import splice_into
 from rosterlake.operators.incremental import append_once, apply_batch, merge
 from rosterlake.session import run_together
-from rosterlake.sources.tables import Partitioning, Period, by_hash, by_period
+from rosterlake.sources.tables import Partitioning, by_hash, by_period
 from rosterlake.streaming.base import StreamJob
 from rosterlake.warehouse import employees
 from rosterlake.warehouse.employees import ATTRIBUTES, COLUMNS, KEY, TIE_BREAK

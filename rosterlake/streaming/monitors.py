@@ -12,11 +12,11 @@ from rosterlake.audit.log import ERROR, MODEL_END, MODEL_START
 from rosterlake.audit.reports import BUILD, TIME_LIMIT, attempt_outcomes, events_of
 from rosterlake.context import utc_now
 from rosterlake.functions.columns import any_of
-from rosterlake.functions.dates import day_of, midnight, month_of, parse_iso_date, timestamp_literal
+from rosterlake.functions.dates import Period, day_of, midnight, parse_iso_date, period_of, timestamp_literal
 from rosterlake.quality.freshness import Freshness
 from rosterlake.quality.gate import Gate
 from rosterlake.quality.rules import not_empty_string, not_null, positive_value
-from rosterlake.sources.tables import Partitioning
+from rosterlake.sources.tables import by_period
 from rosterlake.streaming.base import StreamJob
 from rosterlake.warehouse.employees import NAMES
 
@@ -81,43 +81,50 @@ class FreshnessMonitor(StreamJob):
         )
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        self.senders.replace(self.limits.grade(batch, timestamp_literal(self.clock())))
+        self.senders.replace(self._graded(batch))
 
     def result(self) -> DataFrame:
-        return self.senders.read()
+        """The senders as of this moment, even if all have been silent since the last batch."""
+        return self._graded(self.senders.read())
+
+    def _graded(self, senders: DataFrame) -> DataFrame:
+        return self.limits.grade(senders, timestamp_literal(self.clock()))
 
 
 class BuildWatch(StreamJob):
     """The outcome of every build attempt. One stays ``TIMED_OUT`` until its end or error arrives.
 
-    Events are kept by month. An end or error is also kept under the month ``limit`` before it, so
-    each month holds all that its starts can match and is paired again only when it gains an event.
+    Events are kept by ``period``. An end or error is also kept under the period ``limit`` before it,
+    so each period holds all that its starts can match and is paired again only when it gains an event.
     """
 
     source = "audit_events"
 
-    def __init__(self, spark: SparkSession, folder: str, limit: timedelta = TIME_LIMIT) -> None:
-        if limit > timedelta(days=28):
-            raise ValueError("The limit may reach into the previous month but no further")
+    def __init__(
+        self, spark: SparkSession, folder: str, period: Period = "day", limit: timedelta = TIME_LIMIT
+    ) -> None:
+        if limit > timedelta(days=1):
+            raise ValueError("The limit must be at most one day")
         super().__init__(spark, folder)
+        self.period = period
         self.limit = limit
-        self.events = self.table("build_events", Partitioning("month"))
-        self.outcomes = self.table("attempt_outcomes", Partitioning("month"))
+        self.events = self.table("build_events", by_period("period", period))
+        self.outcomes = self.table("attempt_outcomes", by_period("period", period))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         moment = F.col("event_timestamp")
         is_start = F.col("event_type") == MODEL_START
         earliest_start = F.when(is_start, moment).otherwise(moment - F.lit(self.limit))
-        months = F.array_distinct(F.array(month_of(moment), month_of(earliest_start)))
+        periods = F.array(period_of(moment, self.period), period_of(earliest_start, self.period))
         return events_of(stream, MODEL_START, MODEL_END, ERROR).select(
-            *BUILD, "event_type", moment, F.explode(months).alias("month")
+            *BUILD, "event_type", moment, F.explode(F.array_distinct(periods)).alias("period")
         )
 
     def store(self, batch: DataFrame, load_id: str) -> None:
         self.events.append(batch, load_id=load_id)
-        months = self.events.partitions_of(batch)
-        paired = attempt_outcomes(self.events.read(months), self.limit, [*BUILD, "month"])
-        self.outcomes.replace(paired, months, load_id=load_id)
+        periods = self.events.partitions_of(batch)
+        paired = attempt_outcomes(self.events.read(periods), self.limit, [*BUILD, "period"])
+        self.outcomes.replace(paired, periods, load_id=load_id)
 
     def result(self) -> DataFrame:
-        return self.outcomes.read().drop("month")
+        return self.outcomes.read().drop("period")

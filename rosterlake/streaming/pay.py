@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.functions.dates import Period
 from rosterlake.operators.dedupe import look_up
 from rosterlake.operators.incremental import append_once
 from rosterlake.operators.shaping import union_all
 from rosterlake.session import materialize, run_together
-from rosterlake.sources.tables import Period, by_period
+from rosterlake.sources.tables import by_period
 from rosterlake.streaming.base import StreamJob
 from rosterlake.warehouse.pay import PAYSLIP, on_a_payslip, payslip_totals
 

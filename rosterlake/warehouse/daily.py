@@ -91,7 +91,7 @@ def load_day(
     )
     counts |= staged
 
-    verdict = gate.judge(warehouse.read(store.CURRENT)).first()
+    verdict = gate.verdict(warehouse.read(store.CURRENT)).first()
     if verdict.passed:
         counts |= _build_mart(warehouse, run, input_folder)
         check_rules(warehouse, run)

@@ -62,7 +62,8 @@ def stage(raw: DataFrame) -> DataFrame:
 def report_unreadable_dates(run: Run, raw: DataFrame) -> dict[str, int]:
     """Log and return how many texts of each date column staging will turn into null."""
     counts = count_unreadable(raw, employees.DATE_PARSERS).first().asDict()
-    logger.info("Unreadable dates in the extract of %s: %s", run.execution_date, counts)
+    level = logging.WARNING if any(counts.values()) else logging.INFO
+    logger.log(level, "Unreadable dates in the extract of %s: %s", run.execution_date, counts)
     return counts
 
 

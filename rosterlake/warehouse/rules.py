@@ -89,7 +89,7 @@ def table_rules(today: date) -> dict[str, list[Rule]]:
 
 
 def feed_rules(today: date) -> list[Rule]:
-    """The rules that can be judged on a single raw record. An unreadable date fails none."""
+    """The rules that can be checked on a single raw record. An unreadable date fails none."""
     not_in_future = partial(date_in_past, today=today, read=DATE_PARSERS["date_of_birth"])
     return _declare(
         employee_id=[not_null, positive_value],

@@ -12,7 +12,6 @@ from rosterlake.audit.log import AuditLog
 from rosterlake.context import Run
 from rosterlake.operators.snapshots import BY_OPEN_OR_CLOSED
 from rosterlake.quality.suite import FailureStore
-from rosterlake.session import run_together
 from rosterlake.sources.tables import StoredTable, by_period
 
 logger = logging.getLogger(__name__)

@@ -90,10 +90,10 @@ def load_list_files(warehouse: Warehouse, files: DataFrame) -> None:
     reason = F.coalesce(
         *[F.when(list_name == name, rejection_reason(cols)) for name, cols in LIST_COLUMNS.items()]
     )
-    judged = materialize(files.where(list_name.isin(*LIST_COLUMNS)).withColumn("reason", reason))
+    checked = materialize(files.where(list_name.isin(*LIST_COLUMNS)).withColumn("reason", reason))
 
     def replace_list(name: str) -> None:
-        accepted = judged.where((list_name == name) & F.col("reason").isNull())
+        accepted = checked.where((list_name == name) & F.col("reason").isNull())
         newest = latest_per_key(accepted, ["schema_name"], ["file_id"])
         rows = parse_files(newest, LIST_COLUMNS[name], ["schema_name", "list_name", "file_id"])
         # The files say which schemas are replaced, not the rows: a file may empty its list.
@@ -104,7 +104,7 @@ def load_list_files(warehouse: Warehouse, files: DataFrame) -> None:
 
         apply_batch(warehouse.table(name), rows, swap)
 
-    rejected = judged.where(F.col("reason").isNotNull())
+    rejected = checked.where(F.col("reason").isNotNull())
     run_together(
         warehouse.spark,
         partial(append_unseen, warehouse.table(REJECTED_LIST_FILES), rejected, ["file_id"]),

@@ -106,7 +106,7 @@ def test_strict_typing_fails_on_an_unreadable_date(spark, awkward_data):
 def test_the_gate_compares_unrounded_shares_and_needs_rows(spark):
     def verdict(rows, nulls, gate=Gate()):
         values = spark.range(rows).selectExpr(f"if(id < {nulls}, null, 1) as b", "b as a", "id")
-        return tuple(gate.judge(values).first())
+        return tuple(gate.verdict(values).first())
 
     assert verdict(20, 1) == (20, "a", 1, Decimal("5.00"), True)
     assert verdict(100_000, 5_001) == (100_000, "a", 5_001, Decimal("5.00"), False)

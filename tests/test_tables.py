@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.session import materialize, run_together, shared_folder
 from rosterlake.sources.deliveries import DeliveryError, read_csv_list, read_delivery
+from rosterlake.sources.files import Folder
 from rosterlake.sources.tables import Partitioning, StoredTable, by_period
 from tests.support import rows_of
 
@@ -97,6 +98,25 @@ def test_only_the_objects_own_superseded_loads_are_discarded(spark, frame, table
     assert [states[number].first().id for number in (0, 2, 3)] == [0, 2, 3]
 
 
+def test_a_folder_refuses_to_remove_what_it_did_not_make(spark, tmp_path):
+    (tmp_path / "precious").mkdir()
+    with pytest.raises(PermissionError):
+        Folder(spark, tmp_path).discard("precious")
+    assert (tmp_path / "precious").exists()
+
+
+def test_compaction_rewrites_only_scattered_partitions(spark, frame, tmp_path):
+    table = StoredTable(spark, tmp_path, Partitioning("name"))
+    table.append(frame([(1, "a"), (2, "b")], SCHEMA))
+    table.append(frame([(3, "a")], SCHEMA))
+    untouched = table.read(["b"]).inputFiles()
+    table.compact()
+    assert len(table.read(["a"]).inputFiles()) == 1
+    assert table.read(["b"]).inputFiles() == untouched
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "a")]
+    assert len(table.unused_folders()) == 2
+
+
 def test_a_delivery_that_lacks_a_column_is_refused(spark, frame, tmp_path):
     path = str(tmp_path / "delivery")
     frame([(1, True)], "id int, spare boolean").write.parquet(path)

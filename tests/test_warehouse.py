@@ -11,7 +11,7 @@ from rosterlake.cli import main
 from rosterlake.context import Run
 from rosterlake.plans import audit, records
 from rosterlake.sources.deliveries import DeliveryError
-from rosterlake.sources.inputs import SCHEMAS
+from rosterlake.sources.inputs import SCHEMAS, read_input
 from rosterlake.warehouse import daily, models, store, upkeep
 from rosterlake.warehouse.store import Warehouse
 from tests.awkward import DEPARTMENT_HEADER, JOB_TITLE_HEADER, write_inputs, write_table
@@ -124,6 +124,14 @@ def test_logged_events_have_unique_ids_and_ends_after_starts(spark, awkward_data
         assert end.execution_time_ms >= 0
 
 
+def test_loading_the_same_events_again_adds_nothing(spark, awkward_data, warehouse):
+    events = read_input(spark, awkward_data, "audit_events")
+    for offered in (events.where("event_type = 'ERROR'"), events, events):
+        warehouse.audit.load(offered)
+    main(["compact", store.AUDIT_LOG, "--warehouse", warehouse.folder], spark)
+    assert rows_of(warehouse.audit.read(), *events.columns) == rows_of(events.distinct())
+
+
 def test_each_run_stamps_its_rows_with_its_own_id(spark, awkward_data):
     stamps = set(rows_of(records.audit_columns(spark, awkward_data), "extract_date", "_invocation_id"))
     assert len(stamps) == len(dict(stamps)) == len(set(dict(stamps).values())) == 4
