@@ -20,6 +20,7 @@ from rosterlake.functions.dates import midnight, timestamp_literal
 from rosterlake.operators.dedupe import latest_per_key
 from rosterlake.operators.ordered import as_of_join
 from rosterlake.operators.skew import key_join, salted_join
+from rosterlake.session import materialize
 from rosterlake.sources.tables import StoredTable
 
 
@@ -45,17 +46,18 @@ def build_history(records: DataFrame, keys: Sequence[str], tie_break: str) -> Da
     return _close(_versions(records, keys, tie_break), keys)
 
 
-def splice(
-    history: DataFrame, records: DataFrame, keys: Sequence[str], tie_break: str
-) -> DataFrame:
+def splice(history: DataFrame, records: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
     """The history as if ``records`` had been there from the start.
 
-    A late record splits the version that it falls in. Only the keys in ``records`` are sorted again.
+    A late record splits the version that it falls in. Versions that end before their key's earliest
+    new record cannot change, so they are not sorted again and need not be in ``history`` at all.
     """
-    affected = records.select(*keys).distinct()
-    reopened = key_join(history, affected, keys, "left_semi").drop("valid_to")
+    earliest = materialize(records.groupBy(*keys).agg(F.min("valid_from").alias("_earliest")))
+    affected = F.col("_earliest").isNotNull() & _not_ended_at(F.col("_earliest"))
+    marked = key_join(history, earliest, keys, "left")
+    reopened = marked.where(affected).drop("_earliest", "valid_to")
     rebuilt = build_history(reopened.unionByName(records), keys, tie_break)
-    return key_join(history, affected, keys, "left_anti").unionByName(rebuilt)
+    return marked.where(~affected).drop("_earliest").unionByName(rebuilt)
 
 
 def splice_into(
@@ -66,13 +68,16 @@ def splice_into(
     *,
     load_id: str | None = None,
 ) -> None:
-    """``splice`` records into a stored history, which is created if it is absent."""
+    """``splice`` records into a stored history, which is created if it is absent.
+
+    Partition the table by the period of ``valid_to``. The periods that ended before the earliest of
+    the records are then neither read nor rewritten.
+    """
     if not table.exists():
         table.replace(build_history(records, keys, tie_break), load_id=load_id)
-    elif not table.has_load(load_id):
-        touched = table.partitions_of(records)
-        spliced = splice(table.read(touched), records, keys, tie_break)
-        table.replace(spliced, touched, load_id=load_id)
+    elif not table.has_load(load_id) and (earliest := records.agg(F.min("valid_from")).first()[0]):
+        touched = table.partitions_of(table.read().where(_not_ended_at(timestamp_literal(earliest))))
+        table.replace(splice(table.read(touched), records, keys, tie_break), touched, load_id=load_id)
 
 
 def touched_versions(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import ColumnOrName, all_present, as_column
-from rosterlake.operators.skew import hot_keys, key_hash, scatter
+from rosterlake.operators.skew import find_hot_keys, scatter
 from rosterlake.session import materialize
 
 Combine = Callable[[ColumnOrName], Column]
@@ -25,10 +25,10 @@ def _split(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of light groups, and those of heavy groups, if any, numbered by slice."""
-    hot = hot_keys(df, keys)
-    if not hot:
+    hot = find_hot_keys(df, keys)
+    if hot is None:
         return df, None
-    is_heavy = key_hash(keys).isin(list(hot))
+    is_heavy = hot.includes_row()
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.where(is_heavy)

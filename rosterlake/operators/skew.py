@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import ColumnOrName, sql_name
+from rosterlake.functions.columns import sql_name
 
 HOT_KEY_ROWS_SETTING = "spark.rosterlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -27,11 +28,6 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def key_hash(keys: Sequence[ColumnOrName]) -> Column:
-    """The hash by which ``hot_keys`` knows a key. Without keys, all rows share one."""
-    return F.xxhash64(F.lit(0), *keys)
-
-
 def scatter(df: DataFrame) -> Column:
     """A number that spreads the rows of one key, even if they are copies of each other.
 
@@ -40,21 +36,41 @@ def scatter(df: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *df.columns)
 
 
-def hot_keys(
+@dataclass(frozen=True)
+class HotKeys:
+    """The heavy keys of a table, heaviest first, each with the number of parts that make it light."""
+
+    hash_sql: str
+    parts_by_hash: dict[int, int]
+
+    def includes_row(self) -> Column:
+        """Whether a row's key is heavy."""
+        return F.expr(f"{self.hash_sql} in ({', '.join(f'{key}L' for key in self.parts_by_hash)})")
+
+    def parts_of_row(self) -> Column:
+        """The number of parts of a row's key, which is 1 for a light key."""
+        entries = ", ".join(f"{key}L, {parts}L" for key, parts in self.parts_by_hash.items())
+        return F.when(self.includes_row(), F.expr(f"map({entries})[{self.hash_sql}]")).otherwise(1)
+
+
+def find_hot_keys(
     df: DataFrame, keys: Sequence[str], fan_out: int = 1, max_rows: float = math.inf
-) -> dict[int, int]:
-    """For each heavy key's hash, the number of parts that would make it light, heaviest first.
+) -> HotKeys | None:
+    """The keys with over ``spark.rosterlake.hotKeyRows`` rows, each counted ``fan_out`` times, if any.
 
-    A key is heavy above ``spark.rosterlake.hotKeyRows`` rows, each counted ``fan_out`` times. This
-    runs one pre-aggregated count over the key columns, unless ``df`` is known to have at most
-    ``max_rows`` rows and that is too few for a heavy key.
+    This runs one pre-aggregated count over the key columns, unless ``df`` is known to have at most
+    ``max_rows`` rows and that is too few for a heavy key. Without keys, all rows share one.
     """
     part_rows = max(hot_key_rows(df.sparkSession) // fan_out, 1)
     if max_rows <= part_rows:
-        return {}
-    counts = df.groupBy(key_hash(keys)).count().where(F.col("count") > part_rows)
+        return None
+    # The casts give a key the same hash in a table that holds it with another type.
+    typed = [f"try_cast({sql_name(key)} as {df.schema[key].dataType.simpleString()})" for key in keys]
+    hash_sql = f"xxhash64({', '.join(typed) or 0})"
+    counts = df.groupBy(F.expr(f"{hash_sql} as hash")).count().where(F.col("count") > part_rows)
     heaviest = counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return {key: math.ceil(rows / part_rows) for key, rows in heaviest}
+    parts = {key: math.ceil(rows / part_rows) for key, rows in heaviest}
+    return HotKeys(hash_sql, parts) if parts else None
 
 
 def key_join(
@@ -94,13 +110,9 @@ def salted_join(
     straight from an aggregate or a window, as it usually does. ``fan_out`` is roughly how many rows
     one row of a heavy key goes on to produce, and ``max_rows`` a known bound on ``left``.
     """
-    hot = hot_keys(left, keys, fan_out, max_rows)
-    if not hot:
+    hot = find_hot_keys(left, keys, fan_out, max_rows)
+    if hot is None:
         return key_join(left, right, keys, how, nulls_match=nulls_match)
-
-    hashed = key_hash([F.col(key).try_cast(left.schema[key].dataType) for key in keys])
-    parts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    parts = F.when(hashed.isin(list(hot)), parts_by_hash[hashed]).otherwise(1).cast("bigint")
-    dealt = left.withColumn(_SALT, F.pmod(scatter(left), parts))
-    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = left.withColumn(_SALT, F.pmod(scatter(left), hot.parts_of_row()))
+    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.parts_of_row() - 1)))
     return key_join(dealt, repeated, [*keys, _SALT], how, nulls_match=nulls_match).drop(_SALT)

@@ -16,6 +16,7 @@ from rosterlake.operators.compare import capture_changes, reconcile
 from rosterlake.plans.common import new_table, newest_extract
 from rosterlake.session import run_together
 from rosterlake.sources.inputs import read_input
+from rosterlake.sources.tables import by_period
 from rosterlake.warehouse import employees
 from rosterlake.warehouse.catch_up import extract_dates
 from rosterlake.warehouse.employees import ATTRIBUTES, KEY, NAMES, TIE_BREAK
@@ -89,11 +90,11 @@ def scd2_late_arrival_repair(
     """The versions that change when later arrivals are spliced into a history stored earlier."""
     feed = read_input(spark, data_dir, "employee_feed")
     earlier = F.col("received_at") < timestamp_literal(stored_until)
-    table = new_table(spark, "employee_history")
+    table = new_table(spark, "employee_history", by_period("valid_to", "year"))
     history.splice_into(table, employees.dated(feed.where(earlier)), KEY, TIE_BREAK)
-    before = table.read()
+    stored = table.version
     history.splice_into(table, employees.dated(feed.where(~earlier)), KEY, TIE_BREAK)
-    return history.touched_versions(before, table.read(), KEY, TIE_BREAK)
+    return history.touched_versions(*table.rewritten_since(stored), KEY, TIE_BREAK)
 
 
 def history_as_known_at(

@@ -97,9 +97,14 @@ class StoredTable:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return StructType.fromJson(self._known.schema)
 
+    @property
+    def version(self) -> int:
+        """The number of loads so far."""
+        return self._latest().number
+
     def exists(self) -> bool:
         """Whether any load has been committed."""
-        return self._latest().number > 0
+        return self.version > 0
 
     def has_load(self, load_id: str | None) -> bool:
         """Whether ``load_id`` is the latest named load."""
@@ -113,10 +118,15 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now. Later loads do not change the result."""
-        schema, folders = self.schema, self._folders(partitions)
-        if not folders:
-            return inline_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder.locate, folders))
+        return self._scan(self._folders(partitions))
+
+    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that loads after ``version`` took out, and those that they put in.
+
+        Rows that were merely copied along are in both. Partitions that were left alone are not read.
+        """
+        then, now = set(self._read_commit(version).partition_of_folder), set(self._folders(None))
+        return self._scan(then - now), self._scan(now - then)
 
     def replace(
         self,
@@ -183,13 +193,18 @@ class StoredTable:
 
         The state before the latest one is spared, as a reader may still be scanning it.
         """
-        in_use, previous = self._folders(None), self._latest().number - 1
+        in_use, previous = self._folders(None), self.version - 1
         if previous > 0:
             in_use += self._read_commit(previous).partition_of_folder
         for name in self._own_replaced.difference(in_use):
             self._folder.discard(name)
             self._own_replaced.remove(name)
 
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return inline_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder.locate, folders))
+
     def _partition(self) -> Column:
         label = f"string({self.partition_by.expression})"
         return F.expr(f"if({label} != '', {label}, 'none') as {_PARTITION}")

@@ -45,10 +45,6 @@ class _FeedJob(StreamJob):
         return self.target.read()
 
 
-def _by_employee(buckets: int | None) -> Partitioning | None:
-    return by_hash("employee_id", buckets) if buckets else None
-
-
 class CurrentEmployees(_FeedJob):
     """Each employee's latest typed record. An older record never overwrites a newer one.
 
@@ -57,7 +53,8 @@ class CurrentEmployees(_FeedJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
-        super().__init__(spark, folder, "employees_current", _by_employee(buckets))
+        partition_by = by_hash("employee_id", buckets) if buckets else None
+        super().__init__(spark, folder, "employees_current", partition_by)
 
     def load(self, records: DataFrame, load_id: str) -> None:
         def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -85,11 +82,12 @@ class EmployeeFact(_FeedJob):
 class EmployeeHistory(_FeedJob):
     """Type 2 history in which a late record splits the version that it falls in.
 
-    ``buckets`` works as for ``CurrentEmployees``.
+    Versions are kept by the ``period`` in which they end, so a batch rewrites only the open versions
+    and the periods since its oldest record.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
-        super().__init__(spark, folder, "employee_history", _by_employee(buckets))
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "month") -> None:
+        super().__init__(spark, folder, "employee_history", by_period("valid_to", period))
 
     def load(self, records: DataFrame, load_id: str) -> None:
         named = employees.dated(records).select(

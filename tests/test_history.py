@@ -6,7 +6,7 @@ import pytest
 
 from rosterlake.functions.dates import timestamp_literal
 from rosterlake.operators import history, snapshots
-from rosterlake.sources.tables import StoredTable
+from rosterlake.sources.tables import StoredTable, by_period
 from tests.support import rows_of
 
 KEY = ["id"]
@@ -80,6 +80,17 @@ def test_a_late_record_splits_its_version_however_often_it_comes(frame, table):
     ]
 
 
+def test_a_splice_leaves_the_periods_before_its_earliest_record_alone(spark, frame, tmp_path):
+    table = StoredTable(spark, tmp_path, by_period("valid_to", "day"))
+    stored = [(1, name, day, march(day)) for name, day in zip("abcd", (1, 2, 4, 8))]
+    history.splice_into(table, frame(stored, RECORDS), KEY, "seq")
+    history.splice_into(table, frame([(1, "late", 9, march(4))], RECORDS), KEY, "seq")
+    history.splice_into(table, frame([], RECORDS), KEY, "seq")
+    removed, added = table.rewritten_since(1)
+    assert (rows_of(removed, "name"), rows_of(added, "name")) == ([("c",), ("d",)], [("d",), ("late",)])
+    assert table.read().count() == 4
+
+
 @pytest.mark.parametrize(("day", "names"), [(1, []), (3, [("b",)]), (4, [("c",)])])
 def test_reading_records_at_a_moment_equals_reading_their_history(frame, day, names):
     records = frame([(1, "a", 1, march(2)), (1, "b", 2, march(2)), (1, "c", 0, march(4))], RECORDS)

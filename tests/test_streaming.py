@@ -17,7 +17,7 @@ from tests.support import rows_of
 OPTIONS_OF_JOB = {
     CurrentEmployees: {"buckets": 3},
     EmployeeFact: {},
-    EmployeeHistory: {"buckets": 3},
+    EmployeeHistory: {},
     PayslipTotals: {},
     DepartmentCheck: {},
     QualityMonitor: {},
