@@ -40,17 +40,18 @@ def merge(
     """Upsert: a batch row replaces the row with its key, whole, or is added.
 
     Both sides hold each key once. A key with a null in it matches nothing. With ``newer_by``, a row
-    is replaced only by one that is strictly greater in those columns, null being least.
+    is replaced only by one that is strictly greater in those columns, null being least. If the
+    batch is small enough to broadcast, the target is only scanned and never shuffled.
     """
     keyed = all_present(keys)
+    matchable, batch_keys = target.where(keyed), batch.select(*keys)
+    kept = key_join(matchable, batch_keys, keys, "left_anti").unionByName(target.where(~keyed))
     if not newer_by:
-        kept = key_join(target.where(keyed), batch.select(*keys), keys, "left_anti")
-        return kept.unionByName(target.where(~keyed)).unionByName(batch)
-    both = target.withColumn("_stored", F.lit(True)).unionByName(
-        batch.withColumn("_stored", F.lit(False))
-    )
-    winners = latest_per_key(both.where(keyed), keys, [F.struct(*newer_by, "_stored")])
-    return winners.unionByName(both.where(~keyed)).drop("_stored")
+        return kept.unionByName(batch)
+    held = key_join(matchable, batch_keys, keys, "left_semi").withColumn("_stored", F.lit(True))
+    rivals = held.unionByName(batch.where(keyed).withColumn("_stored", F.lit(False)))
+    winners = latest_per_key(rivals, keys, [F.struct(*newer_by, "_stored")]).drop("_stored")
+    return kept.unionByName(winners).unionByName(batch.where(~keyed))
 
 
 def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

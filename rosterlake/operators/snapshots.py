@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.columns import all_present
 from rosterlake.functions.keys import surrogate_key
 from rosterlake.sources.tables import Partitioning, StoredTable
 
@@ -32,10 +33,17 @@ def _identified(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return versions.select(*[name for name in versions.columns if name not in times], scd_id, *times)
 
 
+def _checked(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source, failing the job at a row that no version could be made of."""
+    refusal = F.raise_error("A snapshot row lacks its key or updated_at")
+    complete = all_present([*keys, "updated_at"])
+    return source.withColumn("updated_at", F.when(complete, F.col("updated_at")).otherwise(refusal))
+
+
 def first_snapshot(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A new history in which every source row is an open version."""
     bounds = {"valid_from": F.col("updated_at"), "valid_to": F.lit(None).cast("timestamp_ntz")}
-    return _identified(source.withColumns(bounds), keys)
+    return _identified(_checked(source, keys).withColumns(bounds), keys)
 
 
 def advance_open_versions(
@@ -48,13 +56,13 @@ def advance_open_versions(
 ) -> DataFrame:
     """What takes the place of the open versions: each of them, closed or not, and the new ones.
 
-    ``source`` has one row per key, with no null in the key or in ``updated_at``. ``hard_deletes``
+    ``source`` has one row per key; a null in the key or in ``updated_at`` is an error. ``hard_deletes``
     is right only if it is a full extract. A version never closes before it starts.
     """
     values = [name for name in source.columns if name not in keys]
     is_open = F.col("valid_to").isNull()
     held = history.where(is_open).select(*keys, F.struct(*values, "valid_from").alias("_held"))
-    offered = source.select(*keys, F.struct(*values).alias("_offered"))
+    offered = _checked(source, keys).select(*keys, F.struct(*values).alias("_offered"))
     closed = history.where(~is_open).groupBy(*keys).agg(F.max("valid_to").alias("_closed_at"))
 
     old, new = F.col("_held"), F.col("_offered")

@@ -14,7 +14,7 @@ from rosterlake.functions.text import full_name
 from rosterlake.operators import history, intervals
 from rosterlake.operators.compare import capture_changes, reconcile
 from rosterlake.plans.common import new_table, newest_extract
-from rosterlake.session import run_together
+from rosterlake.session import materialize, run_together
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import by_period
 from rosterlake.warehouse import employees
@@ -62,8 +62,8 @@ def scd2_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct pay line with the employee's name as it was on the pay date."""
     lines = read_input(spark, data_dir, "pay_entries").select("entry_id", *KEY, "pay_date")
     records = _records(spark, data_dir).select(*KEY, "valid_from", TIE_BREAK, *NAMES)
-    named = history.look_up_records(lines, records, KEY, TIE_BREAK, "pay_date")
-    return named.select(*lines.columns, TIE_BREAK, *NAMES, "valid_from").distinct()
+    named = history.look_up_records(materialize(lines.distinct()), records, KEY, TIE_BREAK, "pay_date")
+    return named.select(*lines.columns, TIE_BREAK, *NAMES, "valid_from")
 
 
 def scd2_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

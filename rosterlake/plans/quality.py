@@ -22,7 +22,7 @@ from rosterlake.quality.suite import FailureStore, failures_of, run_suite
 from rosterlake.session import materialize, new_folder
 from rosterlake.sources.inputs import read_input
 from rosterlake.warehouse import catch_up, employees, models, store
-from rosterlake.warehouse.rules import feed_rules, table_rules
+from rosterlake.warehouse.rules import feed_rules, plausibility_rules, table_rules
 
 PAY_TYPES = ("OVERTIME", "SHIFT", "BONUS", "ALLOWANCE", "CORRECTION")
 
@@ -112,21 +112,6 @@ def store_test_failures(spark: SparkSession, data_dir: str, today: date = REPORT
     return stored.read().select("rule_name", "column_name", "record.source_seq", "field_value")
 
 
-def ends_after_start(end: str, start: str) -> Rule:
-    """An error for each row that ends on or before its start."""
-    return Rule("ends_after_start", end, F.col(end) <= F.col(start), rules.ERROR)
-
-
-def department_active(departments: DataFrame) -> Rule:
-    """A warning for each open assignment in a department that is listed as inactive."""
-    inactive = departments.where(~F.col("is_active")).select("department_id")
-
-    def stranded(assignments: DataFrame) -> DataFrame:
-        return assignments.where(F.col("end_date").isNull()).join(inactive, "department_id", "semi")
-
-    return Rule("department_active", "department_id", stranded)
-
-
 def custom_rule(
     spark: SparkSession, data_dir: str, own_rules: Mapping[str, Sequence[Rule]] | None = None
 ) -> DataFrame:
@@ -134,14 +119,7 @@ def custom_rule(
 
     By default these are the plausibility rules for assignments and pay lines.
     """
-    own_rules = own_rules or {
-        "job_assignments": [
-            rules.in_range("salary", 10_000, 1_000_000, "salary_in_range"),
-            ends_after_start("end_date", "start_date"),
-            department_active(read_input(spark, data_dir, "departments")),
-        ],
-        "pay_entries": [rules.in_range("hours_worked", 0, 744, "hours_in_range", rules.ERROR)],
-    }
+    own_rules = own_rules or plausibility_rules(read_input(spark, data_dir, "departments"))
     tables = {name: read_input(spark, data_dir, name) for name in own_rules}
     report = run_suite(tables, own_rules, _new_store(spark))
     return report.select("rule_name", "table_name", "severity", "failures", "status")

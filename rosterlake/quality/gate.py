@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.numbers import percentage
-from rosterlake.operators.profiling import MAX_NULL_PERCENTAGE
+from rosterlake.operators.profiling import MAX_NULL_PERCENTAGE, row_count
+from rosterlake.quality.rules import ERROR, Rule
+from rosterlake.quality.suite import failures_of
 
 
 @dataclass(frozen=True)
 class Gate:
-    """Passes a table that has enough rows and no column with too many nulls."""
+    """Passes a table with enough rows, no column of too many nulls, and no error among ``rules``."""
 
     max_null_percentage: float = MAX_NULL_PERCENTAGE
     min_rows: int = 1
+    rules: Sequence[Rule] = ()
 
     def passes(self, rows: Column, nulls: Column) -> Column:
         """The verdict on a row count and the nulls of the worst column. Nothing is rounded."""
@@ -37,10 +40,13 @@ class Gate:
         counts = df.agg(F.count("*").alias("row_count"), F.array_min(F.array(*filled)).alias("worst"))
         rows = F.col("row_count")
         nulls = rows - F.col("worst.filled")
+        passed = self.passes(rows, nulls)
+        if blocking := [rule for rule in self.rules if rule.severity == ERROR]:
+            passed &= row_count(failures_of(df, blocking)).scalar() == 0
         return counts.select(
             rows,
             F.col("worst.name").alias("worst_column"),
             nulls.alias("null_count"),
             percentage(nulls, rows).alias("null_percentage"),
-            self.passes(rows, nulls).alias("passed"),
+            passed.alias("passed"),
         )

@@ -21,7 +21,7 @@ class DeliveryError(ValueError):
 
 
 def read_delivery(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The declared columns of a folder of Parquet files.
+    """The declared columns of a folder of Parquet files that share one schema.
 
     Spark would read a missing column as nulls, so a delivery that lacks one is refused here.
     """

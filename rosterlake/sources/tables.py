@@ -163,10 +163,13 @@ class StoredTable:
         self._commit(rows.schema, [], self._write(rows), load_id)
 
     def truncate_if_exists(self) -> bool:
-        """Empty the table but keep its columns. Returns whether there was a table to empty."""
+        """Empty the table but keep its columns. Returns whether there was a table to empty.
+
+        The latest load is forgotten with its rows, so it can be made again.
+        """
         existed = self.exists()
         if existed:
-            self._commit(self.schema, self._folders(None), {}, None)
+            self._commit(self.schema, self._folders(None), {}, f"truncate-{self.version}")
         return existed
 
     def compact(self) -> None:

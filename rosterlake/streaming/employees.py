@@ -11,7 +11,7 @@ from rosterlake.functions.dates import Period, day_of
 from rosterlake.functions.text import full_name
 from rosterlake.operators.history import splice_into
 from rosterlake.operators.incremental import append_once, apply_batch, merge
-from rosterlake.session import run_together
+from rosterlake.session import materialize, run_together
 from rosterlake.sources.tables import Partitioning, by_hash, by_period
 from rosterlake.streaming.base import StreamJob
 from rosterlake.warehouse import employees
@@ -61,7 +61,7 @@ class CurrentEmployees(_FeedJob):
             return merge(stored, batch, KEY, newer_by=["record_date", TIE_BREAK])
 
         newest = employees.typed(employees.latest(records)).select(*COLUMNS, TIE_BREAK)
-        apply_batch(self.target, newest, upsert, load_id=load_id)
+        apply_batch(self.target, materialize(newest), upsert, load_id=load_id)
 
 
 class EmployeeFact(_FeedJob):

@@ -6,11 +6,16 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from rosterlake.audit.log import EVENT_TYPES
 from rosterlake.quality.rules import (
+    ERROR,
     Rule,
     accepted_values,
     date_in_past,
+    in_range,
     not_empty_string,
     not_null,
     positive_value,
@@ -98,3 +103,30 @@ def feed_rules(today: date) -> list[Rule]:
         date_of_birth=[not_in_future],
         record_date=[not_null],
     )
+
+
+def ends_after_start(end: str, start: str) -> Rule:
+    """An error for each row that ends on or before its start."""
+    return Rule("ends_after_start", end, F.col(end) <= F.col(start), ERROR)
+
+
+def department_active(departments: DataFrame) -> Rule:
+    """A warning for each open assignment in a department that is listed as inactive."""
+    inactive = departments.where(~F.col("is_active")).select("department_id")
+
+    def stranded(assignments: DataFrame) -> DataFrame:
+        return assignments.where(F.col("end_date").isNull()).join(inactive, "department_id", "semi")
+
+    return Rule("department_active", "department_id", stranded)
+
+
+def plausibility_rules(departments: DataFrame) -> dict[str, list[Rule]]:
+    """The HR team's own rules for assignments and pay lines. A month has at most 744 hours."""
+    return {
+        "job_assignments": [
+            in_range("salary", 10_000, 1_000_000, "salary_in_range"),
+            ends_after_start("end_date", "start_date"),
+            department_active(departments),
+        ],
+        "pay_entries": [in_range("hours_worked", 0, 744, "hours_in_range", ERROR)],
+    }

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from rosterlake.functions.dates import timestamp_literal
 from rosterlake.operators import history, snapshots
@@ -62,6 +63,12 @@ def test_deleted_keys_close_at_the_clock_and_return_without_overlap(take_snapsho
     ]
 
 
+@pytest.mark.parametrize("row", [(None, "no key", march(1)), (1, "no time", None)])
+def test_a_row_that_cannot_be_placed_fails_the_snapshot(take_snapshots, row):
+    with pytest.raises(PySparkException, match="lacks its key or updated_at"):
+        take_snapshots([[], [row]])
+
+
 def test_a_snapshot_table_must_keep_open_versions_apart(frame, table):
     with pytest.raises(ValueError, match="open and closed"):
         snapshots.snapshot_into(table, frame([], "id int"), KEY, timestamp_literal(march(1)))

@@ -115,6 +115,15 @@ def test_the_gate_compares_unrounded_shares_and_needs_rows(spark):
     assert not verdict(8, 0, Gate(min_rows=9))[-1]
 
 
+def test_only_errors_among_its_rules_close_the_gate(column):
+    def passes(severity, values):
+        gate = Gate(rules=[rules.in_range("a", 0, 9, severity=severity)])
+        return gate.verdict(column(values)).first().passed
+
+    assert passes(rules.WARN, [1, 10]) and passes(rules.ERROR, [1, 9])
+    assert not passes(rules.ERROR, [1, 10])
+
+
 def test_freshness_limits_are_exceeded_by_a_single_second(frame):
     now = datetime(2022, 3, 14, 6)
     ages = [timedelta(hours=h, seconds=s) for h, s in ((-1, 0), (24, 0), (24, 1), (48, 0), (48, 1))]

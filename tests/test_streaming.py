@@ -1,6 +1,7 @@
 """A stream that gets its rows in pieces, and dies on the way, ends like one that got them at once."""
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -78,3 +79,50 @@ def test_a_timed_out_attempt_is_corrected_when_its_end_arrives_in_the_next_month
     assert arrive("MODEL_START", began) == [("TIMED_OUT", None)]
     assert arrive("ERROR", datetime(2022, 6, 1, 0, 30)) == [("FAILED", 3_600_000)]
     assert arrive("MODEL_END", datetime(2022, 6, 1, 0, 30)) == [("SUCCESS", 3_600_000)]
+
+
+@pytest.fixture
+def deliver_one_by_one(spark, tmp_path):
+    """Restart a job for each row in turn and return it."""
+
+    def deliver(kind, rows, **options):
+        for number, row in enumerate(rows):
+            write_table(tmp_path / "inbox" / f"{number}.parquet", SCHEMAS[kind.source], [row])
+            job = kind(spark, tmp_path / "job", **options)
+            job.drain(tmp_path / "inbox")
+        return job
+
+    return deliver
+
+
+def record(seq, record_date):
+    """A made-up record of employee 1."""
+    return (seq, 1, "Ada", "Moss", None, None, record_date, "hub", datetime(2022, 9, 3, 12))
+
+
+def test_an_older_record_never_overwrites_a_newer_one(deliver_one_by_one):
+    rows = [record(2, "2022-09-02"), record(9, "2022-09-01"), record(1, "2022-09-02"), record(7, "soon")]
+    job = deliver_one_by_one(CurrentEmployees, rows)
+    assert rows_of(job.result(), "source_seq") == [(2,)]
+    assert rows_of(job.quarantine.read(), "source_seq", "reason") == [(7, "no readable record date")]
+
+
+def test_a_redelivered_record_is_stored_once(deliver_one_by_one):
+    rows = [record(1, "2022-09-01"), record(2, "2022-09-04"), record(1, "2022-09-01")]
+    job = deliver_one_by_one(EmployeeFact, rows)
+    assert rows_of(job.result(), "source_seq", "days_late") == [(1, 2), (2, -1)]
+
+
+def test_a_revision_counts_whole_even_around_a_lower_one(deliver_one_by_one):
+    day, posted = date(2022, 8, 31), datetime(2022, 9, 1)
+    lines = [(2, 1, 150), (1, 0, 9_999), (3, 1, None), (2, 1, 150)]
+    rows = [(n, 1, 1, day, revision, None, cents, None, None, posted) for n, revision, cents in lines]
+    assert rows_of(deliver_one_by_one(PayslipTotals, rows).result()) == [(1, day, 1, 2, Decimal("1.50"))]
+
+
+def test_a_sender_goes_stale_without_any_new_batch(deliver_one_by_one):
+    now = [datetime(2022, 9, 3, 12)]
+    job = deliver_one_by_one(FreshnessMonitor, [record(1, "2022-09-03")], clock=lambda: now[-1])
+    assert rows_of(job.result(), "age_hours", "status") == [(12, "pass")]
+    now.append(datetime(2022, 9, 5, 6))
+    assert rows_of(job.result(), "age_hours", "status") == [(54, "error")]

@@ -62,10 +62,12 @@ def test_truncating_keeps_the_columns_and_creates_nothing(frame, table):
     assert not Path(table.path).exists()
     with pytest.raises(FileNotFoundError):
         table.read()
-    table.append(frame([(1, "a")], SCHEMA))
+    table.append(frame([(1, "a")], SCHEMA), load_id="first")
     assert table.truncate_if_exists()
     assert table.read().dtypes == [("id", "int"), ("name", "string")]
     assert table.read().count() == 0
+    table.append(frame([(1, "a")], SCHEMA), load_id="first")
+    assert table.read().count() == 1
 
 
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, frame, tmp_path):
