@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.audit.log import ERROR, MODEL_END, MODEL_START
 from rosterlake.functions.columns import is_true
-from rosterlake.functions.dates import month_of, whole_millis, whole_seconds
+from rosterlake.functions.dates import day_of, month_of, whole_millis, whole_seconds
 from rosterlake.operators.ordered import as_of_join, preceding_values
 from rosterlake.operators.quantiles import exact_quantiles
 from rosterlake.session import materialize
@@ -132,6 +132,18 @@ def outages(events: DataFrame) -> DataFrame:
     )
 
 
+def missed_days(events: DataFrame) -> DataFrame:
+    """Each stretch of days between two successful builds of a table on which it had none."""
+    built = events_of(events, MODEL_END).select(*TABLE, day_of("event_timestamp").alias("day")).distinct()
+    day_before = F.lag("day").over(Window.partitionBy(*TABLE).orderBy("day"))
+    return built.select(
+        *TABLE,
+        F.date_add(day_before, 1).alias("first_missed"),
+        F.date_sub("day", 1).alias("last_missed"),
+        (F.datediff("day", day_before) - 1).alias("days"),
+    ).where("days > 0")
+
+
 def row_count_drift(events: DataFrame, loads: int = 7, max_percentage: int = 20) -> DataFrame:
     """Each load's row count against the median of the same table's previous ``loads``."""
     order = ["event_timestamp", "invocation_id", "row_count"]

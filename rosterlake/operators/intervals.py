@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.columns import all_present, is_true
 from rosterlake.functions.dates import day_of, month_number
 from rosterlake.operators.dedupe import latest_per_key
 from rosterlake.operators.history import timeline
@@ -25,6 +26,11 @@ def _lasts() -> Column:
     return _ends_after(F.col("end_date"), F.col("start_date"))
 
 
+def _reach() -> Column:
+    """A span's end as a value that is greatest when there is no end."""
+    return F.struct(F.col("end_date").isNull().alias("open"), F.col("end_date").alias("end"))
+
+
 def span_on(spans: DataFrame, keys: Sequence[str], tie_break: str, day: date) -> DataFrame:
     """Each key's span on ``day``. Of several, the latest start wins, then the tie-break."""
     covering = (F.col("start_date") <= F.lit(day)) & _ends_after(F.col("end_date"), F.lit(day))
@@ -36,9 +42,8 @@ def span_problems(spans: DataFrame, keys: Sequence[str], tie_break: str) -> Data
 
     ``covered_until`` is the latest end among the earlier spans, null if one of them has no end.
     """
-    start, end = F.col("start_date"), F.col("end_date")
-    reach = F.struct(end.isNull().alias("open"), end.alias("end"))
-    checked = running(spans.where(_lasts()), keys, [start, tie_break], _reach=(F.max, reach))
+    start = F.col("start_date")
+    checked = running(spans.where(_lasts()), keys, [start, tie_break], _reach=(F.max, _reach()))
     until = F.col("_reach.end")
     problem = F.when(F.col("_reach.open") | (until > start), "overlap").when(until < start, "gap")
     found = checked.select(*spans.columns, until.alias("covered_until"), problem.alias("problem"))
@@ -46,6 +51,22 @@ def span_problems(spans: DataFrame, keys: Sequence[str], tie_break: str) -> Data
     return found.where(F.col("problem").isNotNull()).unionByName(empty, allowMissingColumns=True)
 
 
+def outside_spans(facts: DataFrame, spans: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """The facts whose key has no span on their ``day``. Facts without key or day pass.
+
+    ``covered_until`` is the latest end among the key's earlier spans, null if there are none.
+    """
+    starts = spans.where(_lasts()).select(*keys, F.col("start_date").alias(day), _reach().alias("_span"))
+    both = facts.where(all_present([*keys, day])).unionByName(starts, allowMissingColumns=True)
+    is_fact, until = F.col("_span").isNull(), F.col("_reach.end")
+    covered = is_true(F.col("_reach.open") | (until > F.col(day)))
+    return (
+        running(both, keys, [day, is_fact], _reach=(F.max, "_span"))
+        .where(is_fact & ~covered)
+        .select(*facts.columns, until.alias("covered_until"))
+    )
+
+
 def align_with_history(spans: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per span and version of a key that share a day, with ``period_from`` and ``period_to``.
 

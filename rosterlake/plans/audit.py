@@ -64,3 +64,8 @@ def audit_row_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a table kept failing to build, and how long recovery took."""
     return reports.outages(read_input(spark, data_dir, "audit_events"))
+
+
+def audit_missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a table was not built, with or without errors, which are the ones to backfill."""
+    return reports.missed_days(read_input(spark, data_dir, "audit_events"))

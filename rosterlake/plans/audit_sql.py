@@ -85,3 +85,13 @@ FROM (
     FROM (SELECT DISTINCT * FROM audit_events WHERE event_type = 'ERROR' AND model_name IS NOT NULL) e)
 GROUP BY schema_name, model_name, recovered_at
 """
+
+MISSED_DAYS = """
+WITH built AS (
+    SELECT DISTINCT schema_name, model_name, event_timestamp::DATE AS day
+    FROM audit_events WHERE event_type = 'MODEL_END')
+SELECT schema_name, model_name, a.day + 1 AS first_missed, min(b.day) - 1 AS last_missed,
+       (last_missed - a.day)::INT AS days
+FROM built a JOIN built b USING (schema_name, model_name) WHERE b.day > a.day
+GROUP BY schema_name, model_name, a.day HAVING days > 0
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rosterlake.audit.log import EVENT_TYPES, as_log_rows
 from rosterlake.context import Run
 from rosterlake.functions.dates import day_of, month_of, parse_iso_date
+from rosterlake.operators.intervals import outside_spans
 from rosterlake.operators.profiling import daily_row_counts, null_profile, row_count
 from rosterlake.operators.shaping import union_all
 from rosterlake.plans.common import REPORT_DATE, labelled, newest_extract
@@ -247,6 +248,18 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(orphans(*key) for table, *key in FOREIGN_KEYS if table == "pay_entries")
 
 
+def check_pay_within_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct pay lines dated on a day on which their employee held no job.
+
+    A plain foreign key check passes pay to someone who left years ago; this one does not.
+    """
+    lines = read_input(spark, data_dir, "pay_entries").select(
+        "entry_id", "employee_id", "pay_date", "amount_cents"
+    )
+    assignments = read_input(spark, data_dir, "job_assignments")
+    return outside_spans(materialize(lines.distinct()), assignments, employees.KEY, "pay_date")
+
+
 def check_row_count_minimum(
     spark: SparkSession,
     data_dir: str,

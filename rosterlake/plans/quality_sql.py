@@ -242,6 +242,16 @@ ORPHAN_PAY_LINES = union_all(
     *[f"SELECT column_name, entry_id, value, amount_cents FROM {orphans}" for orphans in _PAY_ORPHANS]
 )
 
+PAY_WITHOUT_A_JOB = """
+SELECT entry_id, p.employee_id, pay_date, amount_cents, max(end_date) AS covered_until
+FROM pay_entries p
+LEFT JOIN job_assignments a ON a.employee_id = p.employee_id AND start_date <= pay_date
+ AND coalesce(end_date, 'infinity') > start_date
+WHERE p.employee_id IS NOT NULL AND pay_date IS NOT NULL
+GROUP BY 1, 2, 3, 4
+HAVING count(assignment_id) FILTER (coalesce(end_date, 'infinity') > pay_date) = 0
+"""
+
 MINIMUM_COUNT_RESULTS = """
 WITH days AS (
     SELECT unnest(generate_series(min(received_at)::DATE, max(received_at)::DATE, INTERVAL 1 DAY))::DATE

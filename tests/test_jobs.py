@@ -85,6 +85,7 @@ SQL_OF_JOB = {
     quality.check_accepted_values: quality_sql.UNACCEPTED_VALUES,
     quality.check_referential_integrity: quality_sql.ORPHAN_VALUES,
     quality.check_relationships: quality_sql.ORPHAN_PAY_LINES,
+    quality.check_pay_within_assignment: quality_sql.PAY_WITHOUT_A_JOB,
     quality.check_row_count_minimum: quality_sql.MINIMUM_COUNT_RESULTS,
     quality.custom_rule: quality_sql.PLAUSIBILITY_RESULTS,
     quality.quality_trend_by_source: quality_sql.NULL_TRENDS,
@@ -95,6 +96,7 @@ SQL_OF_JOB = {
     audit.audit_sla_report: audit_sql.MONTHLY_BUILD_FIGURES,
     audit.audit_row_count_drift: audit_sql.ROW_COUNT_DRIFT,
     audit.audit_outages: audit_sql.OUTAGES,
+    audit.audit_missed_days: audit_sql.MISSED_DAYS,
     workforce.employee_directory: workforce_sql.DIRECTORY,
     workforce.headcount_monthly: workforce_sql.MONTH_END_HEADCOUNTS,
     workforce.workforce_age_tenure: workforce_sql.AGE_AND_TENURE_BANDS,
