@@ -2,10 +2,10 @@
 
 A *spelling* is a first name, last name and birth date under which an id appears.
 
-Candidates are spellings that agree but for one slip in one field: a character added, lost, replaced
-or swapped with its neighbour. Such spellings become equal when one character is deleted, so they
-meet on a hash. Each is paired only with the best attested spelling of that hash, which connects all
-of them without listing all pairs.
+A *slip* is a character added, lost, replaced or swapped with its neighbour. Candidates are spellings
+that agree but for a slip in one name, a wrong day, month or year of birth, or both. Texts that are one
+slip apart become equal when a character is deleted, so candidates meet on a hash. Each is paired only
+with the best attested spelling of that hash, which connects all of them without listing all pairs.
 
 Scores follow Fellegi and Sunter ("A Theory for Record Linkage", 1969) and need no labels: the
 records within an id show how one person's fields vary, and unrelated ids show how often fields agree
@@ -30,16 +30,19 @@ from rosterlake.operators.skew import salted_join
 from rosterlake.session import materialize, run_together
 
 FIELDS = ("first_name", "last_name", "date_of_birth")
-_AGREEMENTS = ("same", "close", "different")
+
+# The ways in which two values can agree, with the pairs that are assumed before any is seen.
+_ASSUMED_FOR_ONE_PERSON = {"same": 17, "slip": 1, "close": 1, "different": 1}
+_ASSUMED_FOR_STRANGERS = {"same": 1, "slip": 1, "close": 1, "different": 97}
+
+# Where day, month and year start among the digits of a birth date, and how long they are.
+_DATE_PARTS = ((1, 2), (3, 2), (5, 4))
 
 # An id is a placeholder for many people if it has more spellings than this and its most frequent
 # spelling makes up less than this share of its records.
 _SHARED_ID_SPELLINGS = 10
 _SHARED_ID_SHARE = 0.1
 
-# Chance agreement is measured on one pair of ids from each of this many hash buckets.
-_STRANGER_BUCKETS = 1 << 16
-
 _ACCENTED = [c for c in map(chr, range(0xC0, 0x250)) if len(unicodedata.normalize("NFD", c)) > 1]
 _UNACCENTED = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
 
@@ -49,23 +52,22 @@ Tally = Counter[tuple[str, str]]
 def match_people(records: DataFrame) -> DataFrame:
     """Pairs of ids from raw employee records, with the ``score`` from 0 to 1 that they are one person.
 
-    Each pair comes once, the smaller id first, with its best matching spellings and the field that
+    Each pair comes once, the smaller id first, with its best matching spellings and the fields that
     they ``differ_in``. ``shared_id`` marks pairs in which an id stands for many people.
     """
     spellings = _spellings(records)
     people = spellings.where((F.col("spelling") == F.col("usual")) & ~F.col("shared"))
-    candidates, within_ids, strangers, population = run_together(
+    population = max(people.count(), 2)
+    candidates, within_ids, strangers = run_together(
         records.sparkSession,
         lambda: materialize(_candidates(spellings)),
         lambda: _tally(_own_pairs(spellings)),
-        lambda: _tally(_stranger_pairs(people)),
-        people.count,
+        lambda: _tally(_stranger_pairs(people, population)),
     )
-    population = max(population, 2)
     identical = candidates.where("a.spelling = b.spelling and not a.shared and not b.shared").count()
     prior_log_odds = math.log((identical + 1) / math.comb(population, 2))
 
-    weighed = _weigh(candidates, people, population, within_ids, strangers)
+    weighed = _weigh(candidates, spellings, population, within_ids, strangers)
     differing = {name: F.col(f"a.spelling.{name}") != F.col(f"b.spelling.{name}") for name in FIELDS}
     scored = weighed.select(
         F.col("a.employee_id"),
@@ -82,8 +84,10 @@ def match_people(records: DataFrame) -> DataFrame:
 
 def _plain(name: str) -> Column:
     """A name in lower case, without accents, spaces or punctuation."""
-    unaccented = F.translate(F.lower(name), "".join(_ACCENTED), "".join(_UNACCENTED))
-    return F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", "").alias(name)
+    is_ascii = F.octet_length(name) == F.length(name)
+    translated = F.translate(name, "".join(_ACCENTED), "".join(_UNACCENTED))
+    unaccented = F.when(is_ascii, F.col(name)).otherwise(translated)
+    return F.regexp_replace(F.lower(unaccented), r"[^\p{L}\p{N}]+", "").alias(name)
 
 
 def _spellings(records: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def _spellings(records: DataFrame) -> DataFrame:
 
 
 def _candidates(spellings: DataFrame) -> DataFrame:
-    """Spellings ``a`` and ``b`` of different ids that are equal or one slip apart."""
+    """Spellings ``a`` and ``b`` of different ids that are equal or nearly so."""
     members = spellings.select(
         "spelling", "records", F.struct("employee_id", "spelling", "shared").alias("member")
     )
@@ -138,38 +142,51 @@ def _pair_with_leaders(members: DataFrame, leaders: DataFrame, keys: list[str])
 
 
 def _deletion_variants(members: DataFrame) -> DataFrame:
-    """A hash of each spelling for every way to delete at most one character from one field.
-
-    A field is varied only if some other id has a spelling that agrees in the other two.
-    """
+    """Hashes of each spelling, with at most one character deleted, that another id has too."""
 
-    def open_field(field: str) -> Column:
-        others = [f"spelling.{name}" for name in FIELDS if name != field]
-        rest = F.xxhash64(F.lit(field), *others).alias("rest")
-        return F.struct(rest, F.col(f"spelling.{field}").alias("text"))
+    def varying(text: Column, *fixed: Column) -> Column:
+        return F.struct(F.xxhash64(*fixed).alias("fixed"), text.alias("text"))
 
-    opened = members.select("records", "member", F.inline(F.array(*map(open_field, FIELDS))))
+    first, last, born = (F.col("spelling")[name] for name in FIELDS)
+    blurred = [F.overlay(born, F.lit("?"), at, digits) for at, digits in _DATE_PARTS]
+    views = [
+        varying(born, first, last),
+        *[varying(first, date, last) for date in blurred],
+        *[varying(last, first, date) for date in blurred],
+    ]
+    opened = members.select("records", "member", F.inline(F.array(*views)))
     variants = (
-        materialize(_held_by_several_ids(opened, "rest"))
+        materialize(_held_by_several_ids(opened, "fixed"))
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
-        .selectExpr("records", "member", "xxhash64(rest, overlay(text, '', at, 1)) as variant")
+        .selectExpr("records", "member", "xxhash64(fixed, overlay(text, '', at, 1)) as variant")
     )
     return _held_by_several_ids(variants, "variant")
 
 
 def _held_by_several_ids(members: DataFrame, key: str) -> DataFrame:
-    """Nearly all hashes belong to one id and pair nothing. They go before any text is shuffled."""
+    """The members whose hash some other id has. Finding those hashes shuffles no text."""
     several = F.min("member.employee_id") < F.max("member.employee_id")
     contested = members.groupBy(key).agg(several.alias("several")).where("several").select(key)
     return members.join(materialize(contested), key, "left_semi")
 
 
+def _agreement(one: Column, other: Column) -> Column:
+    """A swap takes two edits but is one slip. Any other two edits are ``close``."""
+    edits = F.levenshtein(one, other, 2)
+    reordered = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    return (
+        F.when(one == other, "same")
+        .when(edits < 0, "different")
+        .when((edits == 1) | reordered, "slip")
+        .otherwise("close")
+    )
+
+
 def _compare(one: Column, other: Column) -> Column:
     """Generator: each ``field`` with the ``value`` in ``one`` and its ``agreement`` with ``other``."""
 
     def compare_field(name: str) -> Column:
-        close = F.levenshtein(one[name], other[name], 2) >= 0
-        agreement = F.when(one[name] == other[name], "same").when(close, "close").otherwise("different")
+        agreement = _agreement(one[name], other[name])
         return F.struct(
             F.lit(name).alias("field"), one[name].alias("value"), agreement.alias("agreement")
         )
@@ -185,9 +202,9 @@ def _own_pairs(spellings: DataFrame) -> DataFrame:
     )
 
 
-def _stranger_pairs(people: DataFrame) -> DataFrame:
-    """People who have nothing in common but a hash bucket."""
-    bucket = F.pmod(F.xxhash64("employee_id"), F.lit(_STRANGER_BUCKETS))
+def _stranger_pairs(people: DataFrame, population: int) -> DataFrame:
+    """One pair from each hash bucket, which is all that its people have in common."""
+    bucket = F.pmod(F.xxhash64("employee_id"), F.lit(population // 2))
     draw = F.hash("employee_id")
     ends = people.groupBy(bucket).agg(
         F.min_by("spelling", draw).alias("one"),
@@ -203,11 +220,11 @@ def _tally(comparisons: DataFrame) -> Tally:
     return Counter({(field, agreement): pairs for field, agreement, pairs in totals})
 
 
-def _log_share(tally: Tally, unseen: dict[str, float]) -> Column:
-    """The log probability of a row's ``agreement`` in its ``field``, given ``unseen`` extra pairs."""
+def _log_share(tally: Tally, assumed: dict[str, int]) -> Column:
+    """The log probability of a row's ``agreement`` in its ``field``, with ``assumed`` pairs added."""
     shares = []
     for field in FIELDS:
-        counts = {agreement: tally[field, agreement] + unseen[agreement] for agreement in _AGREEMENTS}
+        counts = {agreement: tally[field, agreement] + extra for agreement, extra in assumed.items()}
         for agreement, count in counts.items():
             applies = (F.col("field") == field) & (F.col("agreement") == agreement)
             shares.append(F.when(applies, math.log(count / sum(counts.values()))))
@@ -215,19 +232,20 @@ def _log_share(tally: Tally, unseen: dict[str, float]) -> Column:
 
 
 def _weigh(
-    candidates: DataFrame, people: DataFrame, population: int, within_ids: Tally, strangers: Tally
+    candidates: DataFrame, spellings: DataFrame, population: int, within_ids: Tally, strangers: Tally
 ) -> DataFrame:
     """Add ``evidence``: the log of how much likelier the agreements are for one person than for two."""
     holders = (
-        people.select("spelling.*")
-        .unpivot([], list(FIELDS), "field", "value")
+        spellings.where(~F.col("shared"))
+        .select("employee_id", "spelling.*")
+        .unpivot("employee_id", list(FIELDS), "field", "value")
         .groupBy("field", "value")
-        .agg(F.count("*").alias("holders"))
+        .agg(F.count_distinct("employee_id").alias("holders"))
     )
-    if_one_person = _log_share(within_ids, {"same": 18, "close": 1, "different": 1})
+    if_one_person = _log_share(within_ids, _ASSUMED_FOR_ONE_PERSON)
     if_two_people = F.when(
         F.col("agreement") == "same", F.log(F.coalesce("holders", F.lit(1)) / population)
-    ).otherwise(_log_share(strangers, {"same": 1, "close": 1, "different": 98}))
+    ).otherwise(_log_share(strangers, _ASSUMED_FOR_STRANGERS))
     compared = candidates.select("a", "b", _compare(F.col("a.spelling"), F.col("b.spelling")))
     return (
         salted_join(compared, holders, ["field", "value"], "left")
