@@ -16,6 +16,7 @@ from rosterlake.session import run_together
 from rosterlake.sources.literals import inline_rows
 from rosterlake.sources.tables import StoredTable
 
+# The kinds of event, and the status that each is logged with.
 INIT, MODEL_START, MODEL_END, ERROR = EVENT_TYPES = ("INIT", "MODEL_START", "MODEL_END", "ERROR")
 STATUS_OF_EVENT = {INIT: "SUCCESS", MODEL_START: "RUNNING", MODEL_END: "SUCCESS", ERROR: "FAILED"}
 UNLOGGED_TARGET = "ci"

@@ -154,10 +154,12 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             for name in _INCREMENTAL
         )
 
-    for run, extract in daily_runs(spark, data_dir, at_least_one=True):
+    runs = daily_runs(spark, data_dir, at_least_one=True)
+    for run, extract in runs:
         _load_incremental_tables(warehouse, run, extract)
     before = stored_ids()
-    _load_incremental_tables(warehouse, Run.for_date(run.execution_date, full_refresh=True), extract)
+    last_run, newest = runs[-1]
+    _load_incremental_tables(warehouse, Run.for_date(last_run.execution_date, full_refresh=True), newest)
 
     per_id = compare_row_counts(before, stored_ids(), ["table_name", "employee_id"])
     every_table = inline_rows(spark, [(name,) for name in _INCREMENTAL], "table_name string")

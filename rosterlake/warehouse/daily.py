@@ -46,6 +46,7 @@ class RunReport:
     freshness: str
     unreadable_dates: dict[str, int]
     gate_passed: bool
+    failed_rules: list[str]
     row_counts: dict[str, int]
 
 
@@ -92,15 +93,16 @@ def load_day(
     counts |= staged
 
     verdict = gate.verdict(warehouse.read(store.CURRENT)).first()
+    failed_rules = []
     if verdict.passed:
         counts |= _build_mart(warehouse, run, input_folder)
-        check_rules(warehouse, run)
+        failed_rules = check_rules(warehouse, run)
     else:
         logger.warning("The gate holds back the mart on %s: %s", execution_date, verdict.asDict())
 
     counts |= {name: warehouse.row_count(name) for name in store.MODELS if name not in counts}
     _record_run(warehouse, run, counts, verdict.passed)
-    return RunReport(status, unreadable, verdict.passed, counts)
+    return RunReport(status, unreadable, verdict.passed, failed_rules, counts)
 
 
 def load_employees(warehouse: Warehouse, run: Run, extract: DataFrame) -> None:
@@ -114,13 +116,19 @@ def load_employees(warehouse: Warehouse, run: Run, extract: DataFrame) -> None:
     _record_run(warehouse, run, counts, gate_passed=None)
 
 
-def check_rules(warehouse: Warehouse, run: Run) -> None:
-    """Run the declared rules as warnings, store their failures and add the run to the results."""
+def check_rules(warehouse: Warehouse, run: Run) -> list[str]:
+    """Run the declared rules as warnings, store their results and failures, and name those that fail."""
     rules = table_rules(run.started_at.date())
     tables = {name: warehouse.table(name) for name in rules}
     existing = {name: table.read() for name, table in tables.items() if table.exists()}
-    results = with_load_stamp(run_suite(existing, rules, warehouse.failures), run)
-    warehouse.table(store.RULE_RESULTS).append(results, load_id=run.invocation_id)
+    report = run_suite(existing, rules, warehouse.failures)
+    results = report.collect()
+    stamped = with_load_stamp(inline_rows(warehouse.spark, results, report.schema), run)
+    warehouse.table(store.RULE_RESULTS).append(stamped.coalesce(1), load_id=run.invocation_id)
+    failed = sorted(f"{r.rule_name} on {r.table_name}.{r.column_name}" for r in results if r.failures)
+    if failed:
+        logger.warning("On %s, %d of %d rules fail", run.execution_date, len(failed), len(results))
+    return failed
 
 
 def _report_freshness(run: Run, raw: DataFrame, freshness: Freshness) -> str:

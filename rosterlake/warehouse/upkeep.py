@@ -23,6 +23,7 @@ from rosterlake.sources.tables import StoredTable
 from rosterlake.warehouse import employees
 from rosterlake.warehouse.store import AUDIT_LOG, FACT, Warehouse
 
+# How long rows are kept: seven years of employee history and a quarter of audit log.
 HISTORY_RETENTION_DAYS = 2555
 AUDIT_RETENTION_DAYS = 90
 

@@ -69,6 +69,7 @@ def test_days_build_on_each_other_and_a_failed_gate_holds_back_the_mart(spark, i
     assert rows_of(warehouse.read(store.FACT), "last_name") == [("Reid",), ("Stone",)]
     results = warehouse.read(store.RULE_RESULTS)
     assert results.count() == 54
+    assert report.failed_rules == ["unique on dim_departments.department_id"]
     assert rows_of(results.where("status = 'warn'"), "column_name") == [("department_id",)]
     assert warehouse.failures.of_rule(store.DEPARTMENTS, "unique", "department_id").count() == 1
 
