@@ -8,7 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -99,6 +99,11 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _find_job(name: str) -> Callable:
     module, _, function = name.partition(".")
     try:
@@ -118,9 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         if timed:
-            sub.add_argument(
-                "--clock", type=datetime.fromisoformat, default=utc_now(), help="UTC; default: now"
-            )
+            sub.add_argument("--clock", type=_utc_time, default=utc_now(), help="UTC; default: now")
         return sub
 
     daily = command(_daily, "input", "warehouse", timed=True)

@@ -153,7 +153,7 @@ def append_once(
 def replace_dates(
     table: StoredTable, rows: DataFrame, column: str, first: date, last: date
 ) -> None:
-    """Make the table hold exactly ``rows`` for the dates ``first`` through ``last``.
+    """Make an existing table hold exactly ``rows`` for the dates ``first`` through ``last``.
 
     Rows of other dates stay, and ``rows`` of other dates are not loaded. If the table is partitioned,
     it must be by ``column``.
@@ -161,9 +161,6 @@ def replace_dates(
     if last < first:
         raise ValueError(f"The range from {first} to {last} is empty")
     in_range = is_true(F.col(column).between(first, last))
-    if not table.exists():
-        table.replace(rows.where(in_range))
-        return
     days = [(first + timedelta(days=offset),) for offset in range((last - first).days + 1)]
     touched = table.partitions_of(inline_rows(table.spark, days, f"{column} date"))
     table.replace(table.read(touched).where(~in_range).unionByName(rows.where(in_range)), touched)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -35,6 +36,12 @@ from rosterlake.warehouse.store import Warehouse
 _INCREMENTAL = (store.CURRENT, store.SNAPSHOT, store.FACT)
 
 
+def _staged(spark: SparkSession, runs: Sequence[tuple[Run, DataFrame]]) -> list[tuple[Run, DataFrame]]:
+    """Each run with its staging batch. A batch needs no stored state, so all are made side by side."""
+    batches = run_together(spark, *[partial(models.stage, extract) for _, extract in runs])
+    return [(run, batch) for (run, _), batch in zip(runs, batches)]
+
+
 def employees_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's current record, kept by merging every daily extract into a stored table.
 
@@ -42,12 +49,9 @@ def employees_current(spark: SparkSession, data_dir: str) -> DataFrame:
     dates it could not read.
     """
     warehouse = new_warehouse(spark)
-    for run, extract in daily_runs(spark, data_dir, at_least_one=True):
-        batch, _ = run_together(
-            spark,
-            partial(models.stage, extract),
-            partial(models.report_unreadable_dates, run, extract),
-        )
+    runs = daily_runs(spark, data_dir, at_least_one=True)
+    run_together(spark, *[partial(models.report_unreadable_dates, *run) for run in runs])
+    for run, batch in _staged(spark, runs):
         models.load_current(warehouse, run, batch)
     return warehouse.read(store.CURRENT)
 
@@ -55,16 +59,16 @@ def employees_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def employees_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows as ``employees_current``, kept by deleting each day's ids and inserting its rows."""
     warehouse = new_warehouse(spark)
-    for run, extract in daily_runs(spark, data_dir, at_least_one=True):
-        models.load_snapshot(warehouse, run, models.stage(extract))
+    for run, batch in _staged(spark, daily_runs(spark, data_dir, at_least_one=True)):
+        models.load_snapshot(warehouse, run, batch)
     return warehouse.read(store.SNAPSHOT)
 
 
 def fact_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only history fact: all current rows at first, then each day's own records."""
     warehouse = new_warehouse(spark)
-    for run, extract in daily_runs(spark, data_dir, at_least_one=True):
-        models.load_current(warehouse, run, models.stage(extract))
+    for run, batch in _staged(spark, daily_runs(spark, data_dir, at_least_one=True)):
+        models.load_current(warehouse, run, batch)
         models.load_fact(warehouse, run)
     return warehouse.read(store.FACT)
 
@@ -130,8 +134,8 @@ def quality_gate(spark: SparkSession, data_dir: str, gate: Gate = Gate()) -> Dat
     """The gate's verdict on the current table after each daily run. Only a pass loads the fact."""
     warehouse = new_warehouse(spark)
     verdicts = []
-    for run, extract in daily_runs(spark, data_dir):
-        models.load_current(warehouse, run, models.stage(extract))
+    for run, batch in _staged(spark, daily_runs(spark, data_dir)):
+        models.load_current(warehouse, run, batch)
         verdict = gate.verdict(warehouse.read(store.CURRENT)).first()
         if verdict.passed:
             models.load_fact(warehouse, run)
@@ -154,9 +158,9 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             for name in _INCREMENTAL
         )
 
-    runs = daily_runs(spark, data_dir, at_least_one=True)
-    for run, extract in runs:
-        _load_incremental_tables(warehouse, run, extract)
+    runs = _staged(spark, daily_runs(spark, data_dir, at_least_one=True))
+    for run, batch in runs:
+        _load_incremental_tables(warehouse, run, batch)
     before = stored_ids()
     last_run, newest = runs[-1]
     _load_incremental_tables(warehouse, Run.for_date(last_run.execution_date, full_refresh=True), newest)
@@ -176,9 +180,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _load_incremental_tables(warehouse: Warehouse, run: Run, extract: DataFrame) -> None:
-    batch = models.stage(extract)
-
+def _load_incremental_tables(warehouse: Warehouse, run: Run, batch: DataFrame) -> None:
     def current_then_fact() -> None:
         models.load_current(warehouse, run, batch)
         models.load_fact(warehouse, run)

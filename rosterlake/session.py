@@ -16,6 +16,8 @@ from rosterlake.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
+_MAX_JOBS_AT_ONCE = 8
+
 
 def get_session(app_name: str = "rosterlake") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
@@ -72,6 +74,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """
     if len(jobs) <= 1:
         return [job() for job in jobs]
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(min(len(jobs), _MAX_JOBS_AT_ONCE)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -85,7 +85,8 @@ def load_list_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Replace each schema's lists by the newest acceptable of the uploaded ``files``.
 
     The lists go to the tables ``departments`` and ``job_titles``. A malformed file is stored whole
-    with the reason and leaves the earlier list in place. Files for other lists are ignored.
+    with the reason and leaves the earlier list in place. Files for other lists are ignored. Between
+    calls, the later call wins.
     """
     list_name = F.col("list_name")
     reason = F.coalesce(

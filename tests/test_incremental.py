@@ -84,6 +84,12 @@ def test_replacing_dates_spares_their_neighbours_and_empties_dates_without_rows(
     assert rows_of(table.read()) == [(None, "old"), (days[1], "old"), (days[2], "new"), (days[4], "old")]
 
 
+def test_replacing_dates_does_not_create_a_table_that_would_pass_for_fully_loaded(frame, table):
+    day = date(2022, 1, 31)
+    with pytest.raises(FileNotFoundError):
+        incremental.replace_dates(table, frame([(day,)], "day date"), "day", day, day)
+
+
 def test_retention_keeps_the_cutoff_and_does_nothing_the_second_time(spark, frame, tmp_path):
     kept = [(datetime(2022, 9, 3, 6),), (datetime(2030, 1, 1),)]
     expired = [(datetime(2022, 9, 3, 5, 59, 59),), (datetime(2020, 1, 1),), (None,)]

@@ -152,7 +152,7 @@ def test_a_rejected_upload_leaves_the_earlier_list_and_an_empty_one_clears_it(fr
 
 def test_the_command_line_loads_backfills_and_purges(spark, inbox, warehouse, capsys):
     def run(*words):
-        main([*words, "--warehouse", warehouse.folder, "--clock", "2024-03-02T06:00"], spark)
+        main([*words, "--warehouse", warehouse.folder, "--clock", "2024-03-02T07:00+01:00"], spark)
         return capsys.readouterr().out
 
     deliver(inbox, SECOND, [record(1, 10, "Stone", "2023-01-01"), record(2, 11, "Moss", SECOND)])
@@ -160,7 +160,7 @@ def test_the_command_line_loads_backfills_and_purges(spark, inbox, warehouse, ca
 
     write_inputs(inbox, employee_feed=[(*record(3, 12, "Late", FIRST), "hub", datetime(2024, 3, 2))])
     run("backfill", "--input", str(inbox), "--first", str(FIRST), "--last", str(FIRST))
-    assert warehouse.row_count(store.FACT) == 3
+    assert rows_of(warehouse.read(store.FACT), "loaded_at") == [(datetime(2024, 3, 2, 6),)] * 3
 
     assert store.FACT in run("purge", "--history-days", "30")
     assert rows_of(warehouse.read(store.FACT), "last_name") == [("Late",), ("Moss",)]
