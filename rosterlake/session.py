@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,8 +18,12 @@ from rosterlake.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_JOBS_AT_ONCE = 8
 
+Stage = tuple[Folder, str]
+_open_stages: ContextVar[list[Stage] | None] = ContextVar("open_stages", default=None)
+
 
 def get_session(app_name: str = "rosterlake") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
@@ -53,15 +59,46 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a scan of it.
 
-    The result survives the loss of executors and has no lineage. Being Parquet, it also has a true
-    size, so in a join Spark broadcasts it if it is small and otherwise can split skewed partitions.
-    Like Spark's own checkpoints, it is removed at the end only if the session cleans checkpoints.
+    The result survives the loss of executors and has no lineage, so the shuffle files that led to it
+    are released at once. Being Parquet, it also has a true size, so in a join Spark broadcasts it if
+    it is small and otherwise can split skewed partitions.
+
+    Within ``temporary_stages`` it is removed when the block ends. Otherwise, like Spark's own
+    checkpoints, it is removed at the end of the application if the session cleans checkpoints.
     """
+    return _store(df, _open_stages.get())
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove, when the block ends, whatever ``materialize`` has written in it."""
+    stages: list[Stage] = []
+    token = _open_stages.set(stages)
+    try:
+        yield
+    finally:
+        _open_stages.reset(token)
+        for folder, name in stages:
+            folder.discard(name)
+
+
+def condense(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove whatever it materialized on the way."""
+    outer = _open_stages.get()
+    with temporary_stages():
+        return _store(compute(), outer)
+
+
+def _store(df: DataFrame, stages: list[Stage] | None) -> DataFrame:
     spark = df.sparkSession
+    if spark.conf.get(_RELEASE_SETTING, None) is None:
+        spark.conf.set(_RELEASE_SETTING, "true")
     shared = Folder(spark, shared_folder(spark))
     name = shared.new_name("stages")
     df.write.parquet(shared.locate(name))
-    if spark.conf.get(CLEANUP_SETTING, "false").lower() == "true":
+    if stages is not None:
+        stages.append((shared, name))
+    elif spark.conf.get(CLEANUP_SETTING, "false").lower() == "true":
         shared.discard(name, on_exit=True)
     return spark.read.schema(df.schema).parquet(shared.locate(name))
 
@@ -75,5 +112,5 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     if len(jobs) <= 1:
         return [job() for job in jobs]
     with ThreadPoolExecutor(min(len(jobs), _MAX_JOBS_AT_ONCE)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

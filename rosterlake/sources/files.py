@@ -20,6 +20,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The full path of an entry, with its file system's scheme."""
+        return self._fs.makeQualified(self._resolve(name)).toUri().toString()
+
     def exists(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._fs.exists(self._resolve(name))
@@ -38,12 +42,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):

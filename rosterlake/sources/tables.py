@@ -249,7 +249,7 @@ class StoredTable:
                 kept | added,
                 load_id or latest.last_load,
             )
-            self._folder.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)))
+            self._folder.publish(_commit_name(commit.number), json.dumps(asdict(commit)).encode())
             self._known = commit
             self._own_replaced.update(filter(self._folder.is_own, replaced))
 
