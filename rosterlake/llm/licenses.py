@@ -12,14 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.columns import any_of
 from rosterlake.llm.license_templates import FALLBACK_LICENSE, TEMPLATES
 from rosterlake.session import materialize
 
 UNRECOGNISED = "NOASSERTION"
 MAX_TEMPLATE_BYTES = 4 << 20
 
-# Every notice has one of these in lower case.
-_CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "permission", "redistribut")
+# Every notice has one of these in lower case, wherever its lines are wrapped.
+_CUES = ("licens", "licenc", "copyright", "reserved", "domain", "permission", "redistribut")
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:-[\w.-]+|\.(?:txt|md|rst|lesser))?$"
 # A line that is empty but for comment marks.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;!%-]*\n"
@@ -75,7 +76,7 @@ def scan_licenses(
 
 
 def _has_cue(text: Column) -> Column:
-    return text.rlike("|".join(_CUES))
+    return any_of(map(text.contains, _CUES))
 
 
 def _list_files(files: DataFrame) -> DataFrame:
