@@ -1,7 +1,7 @@
 """Chains of parent references, which may dangle, loop or be very long.
 
-Each pass at least doubles the distance covered (Wyllie's pointer jumping), so a chain of a million
-links takes at most about twenty. A pass works only on the nodes that are not finished, never lists a
+Each pass quadruples the distance covered (Wyllie's pointer jumping), so a chain of a million
+links takes about ten. A pass works only on the nodes that are not finished, never lists a
 node's ancestors or descendants, and is written to the shared folder.
 """
 
@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.ordered import running
 from rosterlake.operators.shaping import union_all
-from rosterlake.operators.skew import hot_key_rows, salted_join
+from rosterlake.operators.skew import salted_join
 from rosterlake.session import materialize
 
-
-def _hops(state: DataFrame, rows: int) -> int:
-    """The joins in one pass. On few rows they cost less than the passes that they save."""
-    return 1 if rows > hot_key_rows(state.sparkSession) else 5
+# The joins in one pass.
+_HOPS = 3
 
 
 def follow_chains(df: DataFrame, node: str, parent: str) -> DataFrame:
@@ -70,7 +68,7 @@ def follow_chains(df: DataFrame, node: str, parent: str) -> DataFrame:
 def _climb(climbing: DataFrame, state: DataFrame, rows: int) -> DataFrame:
     """Move each node's pointer on to wherever the node that it points at has got to."""
     ahead = state.selectExpr("node as top_id", "struct(top_id, depth, outcome) as ahead")
-    for _ in range(_hops(state, rows)):
+    for _ in range(_HOPS):
         climbing = salted_join(climbing, ahead, ["top_id"], "left", max_rows=rows).selectExpr(
             "node",
             "parent",
@@ -121,8 +119,7 @@ def _sum_subtrees(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     finished: list[DataFrame] = []
     reach, rows, receivers_before = 1, links.count(), math.inf
     while True:
-        hops = _hops(state, rows)
-        passed = materialize(_hand_up(state, reach, hops, rows))
+        passed = materialize(_hand_up(state, reach, rows))
         busy = F.expr("received or up is not null")
         rows, receivers, unsettled = passed.agg(
             F.count_if(busy),
@@ -135,17 +132,17 @@ def _sum_subtrees(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             return outside, passed.where("received") if receivers else None
         finished.append(passed.where(~busy))
         state, receivers_before = passed.where(busy).drop("received"), receivers
-        reach *= hops + 1
+        reach *= _HOPS + 1
 
 
-def _hand_up(state: DataFrame, reach: int, hops: int, rows: int) -> DataFrame:
-    """Add each node's figures to the nodes that are 1 to ``hops`` times ``reach`` steps above it.
+def _hand_up(state: DataFrame, reach: int, rows: int) -> DataFrame:
+    """Add each node's figures to the nodes that are 1 to ``_HOPS`` times ``reach`` steps above it.
 
     A node has ``received`` if figures came to it from the full distance.
     """
     above = state.selectExpr("node as up", "up as next_up", "least as next_least")
     walked = state.selectExpr("*", "array(node) as stops")
-    for hop in range(1, hops + 1):
+    for hop in range(1, _HOPS + 1):
         further = f"struct(next_least.node, next_least.steps + {hop * reach} as steps)"
         walked = salted_join(walked, above, ["up"], "left", max_rows=rows).selectExpr(
             "* except (stops, least, up, next_up, next_least)",
@@ -163,7 +160,7 @@ def _hand_up(state: DataFrame, reach: int, hops: int, rows: int) -> DataFrame:
             F.expr("sum(size) as size"),
             F.expr("sum(total) as total"),
             F.expr(f"max(height + hop * {reach}L) as height"),
-            F.expr(f"max(hop) = {hops} as received"),
+            F.expr(f"max(hop) = {_HOPS} as received"),
         )
         .where("least is not null")
     )

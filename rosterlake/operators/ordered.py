@@ -28,16 +28,14 @@ def _split(
     hot = find_hot_keys(df, keys)
     if hot is None:
         return df, None
-    is_heavy = hot.includes_row()
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.where(is_heavy)
-        .withColumn(_SLICE, scatter(df))
+        hot.attach(df.withColumn(_SLICE, scatter(df)), "left_semi")
         .repartitionByRange(slices, *keys, *order, _SLICE)
         .withColumn(_SLICE, F.spark_partition_id())
     )
     # Range bounds are sampled anew by each job, so the numbering is fixed by storing it.
-    return df.where(~is_heavy), materialize(ranged)
+    return hot.attach(df, "left_anti"), materialize(ranged)
 
 
 def running(

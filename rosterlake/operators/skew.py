@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import sql_name
+from rosterlake.session import materialize_counted
 
 HOT_KEY_ROWS_SETTING = "spark.rosterlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Keys beyond the heaviest 10,000 hold under 0.01% of the rows each and take the ordinary path.
-_MAX_HOT_KEYS = 10_000
+# At 16 bytes each, this many heavy keys are safe to broadcast. More are looked up by a shuffle join,
+# whose skewed partitions adaptive execution splits.
+_BROADCAST_KEYS = 2_000_000
+_PARTS = "_parts"
 _SALT = "_salt"
 
 
@@ -38,19 +41,18 @@ def scatter(df: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heavy keys of a table, heaviest first, each with the number of parts that make it light."""
+    """All heavy keys of a table, as a stored table of ``_hash`` and the ``_parts`` that make it light."""
 
     hash_sql: str
-    parts_by_hash: dict[int, int]
+    table: DataFrame
 
-    def includes_row(self) -> Column:
-        """Whether a row's key is heavy."""
-        return F.expr(f"{self.hash_sql} in ({', '.join(f'{key}L' for key in self.parts_by_hash)})")
+    def attach(self, df: DataFrame, how: str) -> DataFrame:
+        """Join rows to the heavy keys: ``left_semi`` gives the heavy rows, ``left_anti`` the light."""
+        return df.join(self.table, F.expr(f"{self.hash_sql} = _hash"), how).drop("_hash")
 
-    def parts_of_row(self) -> Column:
-        """The number of parts of a row's key, which is 1 for a light key."""
-        entries = ", ".join(f"{key}L, {parts}L" for key, parts in self.parts_by_hash.items())
-        return F.when(self.includes_row(), F.expr(f"map({entries})[{self.hash_sql}]")).otherwise(1)
+    def with_parts(self, df: DataFrame) -> DataFrame:
+        """Add ``_parts``, which is 1 for a light key."""
+        return self.attach(df, "left").fillna({_PARTS: 1})
 
 
 def find_hot_keys(
@@ -58,7 +60,7 @@ def find_hot_keys(
 ) -> HotKeys | None:
     """The keys with over ``spark.rosterlake.hotKeyRows`` rows, each counted ``fan_out`` times, if any.
 
-    This runs one pre-aggregated count over the key columns, unless ``df`` is known to have at most
+    This runs one pre-aggregated count over the key columns, unless each key is known to have at most
     ``max_rows`` rows and that is too few for a heavy key. Without keys, all rows share one.
     """
     part_rows = max(hot_key_rows(df.sparkSession) // fan_out, 1)
@@ -67,10 +69,10 @@ def find_hot_keys(
     # The casts give a key the same hash in a table that holds it with another type.
     typed = [f"try_cast({sql_name(key)} as {df.schema[key].dataType.simpleString()})" for key in keys]
     hash_sql = f"xxhash64({', '.join(typed) or 0})"
-    counts = df.groupBy(F.expr(f"{hash_sql} as hash")).count().where(F.col("count") > part_rows)
-    heaviest = counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    parts = {key: math.ceil(rows / part_rows) for key, rows in heaviest}
-    return HotKeys(hash_sql, parts) if parts else None
+    counts = df.groupBy(F.expr(f"{hash_sql} as _hash")).count().where(F.col("count") > part_rows)
+    parts = F.ceil(F.col("count") / part_rows).alias(_PARTS)
+    heavy, size = materialize_counted(counts.select("_hash", parts))
+    return HotKeys(hash_sql, F.broadcast(heavy) if size <= _BROADCAST_KEYS else heavy) if size else None
 
 
 def key_join(
@@ -108,11 +110,12 @@ def salted_join(
     The rows of each heavy key, null included, are dealt into parts, and only that key's rows of
     ``right`` are repeated for each part. Adaptive execution cannot do this when ``right`` comes
     straight from an aggregate or a window, as it usually does. ``fan_out`` is roughly how many rows
-    one row of a heavy key goes on to produce, and ``max_rows`` a known bound on ``left``.
+    one row of a heavy key goes on to produce, and ``max_rows`` a known bound on a key's rows.
     """
     hot = find_hot_keys(left, keys, fan_out, max_rows)
     if hot is None:
         return key_join(left, right, keys, how, nulls_match=nulls_match)
-    dealt = left.withColumn(_SALT, F.pmod(scatter(left), hot.parts_of_row()))
-    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.parts_of_row() - 1)))
-    return key_join(dealt, repeated, [*keys, _SALT], how, nulls_match=nulls_match).drop(_SALT)
+    dealt = hot.with_parts(left.withColumn(_SALT, scatter(left))).withColumn(_SALT, F.pmod(_SALT, _PARTS))
+    repeated = hot.with_parts(right).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1)))
+    joined = key_join(dealt.drop(_PARTS), repeated.drop(_PARTS), [*keys, _SALT], how, nulls_match=nulls_match)
+    return joined.drop(_SALT)

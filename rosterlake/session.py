@@ -11,7 +11,8 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlake.sources.files import Folder
 
@@ -69,6 +70,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, _open_stages.get())
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which are counted as they are written."""
+    written = Observation()
+    return materialize(df.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """Remove, when the block ends, whatever ``materialize`` has written in it."""

@@ -43,6 +43,12 @@ def test_a_salted_join_spreads_even_identical_rows(spark):
     assert max(sizes) <= 32_000 / 3
 
 
+def test_every_heavy_key_is_split_however_many_there_are(skewed_spark):
+    rows = skewed_spark.range(12_000 * 7 + 6).selectExpr("id div 7 as key")
+    parts = skew.find_hot_keys(rows, ["key"]).with_parts(rows.distinct())
+    assert rows_of(parts.groupBy("_parts").count()) == [(1, 1), (2, 12_000)]
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle_too(spark):
     latest = latest_per_key(spark.range(99).selectExpr("id div 9 as key", "id"), ["key"], ["id"])
     tree = physical_plan(latest).split("\n\n")[0]
