@@ -3,9 +3,10 @@
 A *spelling* is a first name, last name and birth date under which an id appears.
 
 A *slip* is a character added, lost, replaced or swapped with its neighbour. Candidates are spellings
-that agree but for a slip in one name, a wrong day, month or year of birth, or both. Texts that are one
-slip apart become equal when a character is deleted, so candidates meet on a hash. Each is paired only
-with the best attested spelling of that hash, which connects all of them without listing all pairs.
+that agree but for slips in both names, or for a slip in one and a wrong day, month or year of birth.
+Texts that are one slip apart become equal when a character is deleted, so candidates meet on a hash.
+Each is paired only with the best attested spelling of that hash, which connects all of them without
+listing all pairs.
 
 Scores follow Fellegi and Sunter ("A Theory for Record Linkage", 1969) and need no labels: the
 records within an id show how one person's fields vary, and unrelated ids show how often fields agree
@@ -38,24 +39,21 @@ _ASSUMED_FOR_STRANGERS = {"same": 1, "slip": 1, "close": 1, "different": 97}
 # Where day, month and year start among the digits of a birth date, and how long they are.
 _DATE_PARTS = ((1, 2), (3, 2), (5, 4))
 
-# An id is a placeholder for many people if it has more spellings than this and its most frequent
-# spelling makes up less than this share of its records.
-_SHARED_ID_SPELLINGS = 10
-_SHARED_ID_SHARE = 0.1
-
 _ACCENTED = [c for c in map(chr, range(0xC0, 0x250)) if len(unicodedata.normalize("NFD", c)) > 1]
 _UNACCENTED = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
 
 Tally = Counter[tuple[str, str]]
 
 
-def match_people(records: DataFrame) -> DataFrame:
+def match_people(records: DataFrame, max_spellings: int = 10, usual_share: float = 0.1) -> DataFrame:
     """Pairs of ids from raw employee records, with the ``score`` from 0 to 1 that they are one person.
 
     Each pair comes once, the smaller id first, with its best matching spellings and the fields that
-    they ``differ_in``. ``shared_id`` marks pairs in which an id stands for many people.
+    they ``differ_in``. ``shared_id`` marks pairs in which an id stands for many people: it has over
+    ``max_spellings`` spellings, and the most frequent makes up less than ``usual_share`` of its records.
+    Such ids are scored like any other, but say nothing about how one person's fields vary.
     """
-    spellings = _spellings(records)
+    spellings = _spellings(records, max_spellings, usual_share)
     people = spellings.where((F.col("spelling") == F.col("usual")) & ~F.col("shared"))
     population = max(people.count(), 2)
     candidates, within_ids, strangers = run_together(
@@ -90,7 +88,7 @@ def _plain(name: str) -> Column:
     return F.regexp_replace(F.lower(unaccented), r"[^\p{L}\p{N}]+", "").alias(name)
 
 
-def _spellings(records: DataFrame) -> DataFrame:
+def _spellings(records: DataFrame, max_spellings: int, usual_share: float) -> DataFrame:
     """Each id's complete spellings with their ``records``, its ``usual`` one and if it is ``shared``."""
     born = parse_day_first_date("date_of_birth")
     digits = F.dayofmonth(born) * 1_000_000 + F.month(born) * 10_000 + F.year(born)
@@ -105,9 +103,7 @@ def _spellings(records: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("records"))
     ).where(all_of(F.col("spelling")[name] != "" for name in FIELDS))
 
-    shared = (F.count("*") > _SHARED_ID_SPELLINGS) & (
-        F.max("records") < F.sum("records") * _SHARED_ID_SHARE
-    )
+    shared = (F.count("*") > max_spellings) & (F.max("records") < F.sum("records") * usual_share)
     ids = counted.groupBy("employee_id").agg(
         F.max(F.struct("records", "spelling"))["spelling"].alias("usual"), shared.alias("shared")
     )
@@ -142,7 +138,7 @@ def _pair_with_leaders(members: DataFrame, leaders: DataFrame, keys: list[str])
 
 
 def _deletion_variants(members: DataFrame) -> DataFrame:
-    """Hashes of each spelling, with at most one character deleted, that another id has too."""
+    """Hashes of each spelling, with at most one character deleted from a field, that another id has too."""
 
     def varying(text: Column, *fixed: Column) -> Column:
         return F.struct(F.xxhash64(*fixed).alias("fixed"), text.alias("text"))
@@ -155,10 +151,17 @@ def _deletion_variants(members: DataFrame) -> DataFrame:
         *[varying(last, first, date) for date in blurred],
     ]
     opened = members.select("records", "member", F.inline(F.array(*views)))
-    variants = (
-        materialize(_held_by_several_ids(opened, "fixed"))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
-        .selectExpr("records", "member", "xxhash64(fixed, overlay(text, '', at, 1)) as variant")
+    # Last names are varied on top of first names only where those already meet, not in all combinations.
+    first_names = members.select("records", "member", F.inline(F.array(varying(first, born))))
+    both_names = _shared_deletions(first_names).selectExpr(
+        "records", "member", "variant as fixed", "member.spelling.last_name as text"
+    )
+    return _shared_deletions(materialize(_held_by_several_ids(opened, "fixed").unionByName(both_names)))
+
+
+def _shared_deletions(views: DataFrame) -> DataFrame:
+    variants = views.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("text") + 1))).selectExpr(
+        "records", "member", "xxhash64(fixed, overlay(text, '', at, 1)) as variant"
     )
     return _held_by_several_ids(variants, "variant")
 

@@ -162,6 +162,7 @@ def test_matching_finds_planted_duplicates_and_little_else(any_spark):
     rows += [(n, *slips[n % 5](*people[n])) for n in range(200, 400)]
     rows += [(1000 + n, *slips[n % 5](*people[n])) for n in range(100)]
     rows += [(2000 + n, *slips[4](*slips[n % 4](*people[n]))) for n in range(100, 120)]
+    rows += [(3000 + n, *slips[1](*slips[2 + n % 2](*people[n]))) for n in range(120, 150)]
     rows += [(-1, *person) for person in people[500:]] + [(None, *people[0]), (7, None, "", "?")]
 
     schema = "employee_id long, first_name string, last_name string, date_of_birth string"
@@ -169,6 +170,9 @@ def test_matching_finds_planted_duplicates_and_little_else(any_spark):
     proposed = {pair[:2] for pair in pairs if not pair.shared_id}
     likely = {pair[:2] for pair in pairs if not pair.shared_id and pair.score > 0.5}
     planted = {(n, 1000 + n) for n in range(100)} | {(n, 2000 + n) for n in range(100, 120)}
+    both_names = {(n, 3000 + n) for n in range(120, 150)}
+    planted |= both_names
     assert planted <= proposed
+    assert len(likely & both_names) >= 0.9 * len(both_names)
     assert len(likely & planted) >= 0.9 * max(len(planted), len(likely))
     assert all(pair.shared_id == (pair.employee_id == -1) for pair in pairs)
