@@ -133,15 +133,33 @@ def outages(events: DataFrame) -> DataFrame:
 
 
 def missed_days(events: DataFrame) -> DataFrame:
-    """Each stretch of days between two successful builds of a table on which it had none."""
-    built = events_of(events, MODEL_END).select(*TABLE, day_of("event_timestamp").alias("day")).distinct()
-    day_before = F.lag("day").over(Window.partitionBy(*TABLE).orderBy("day"))
-    return built.select(
-        *TABLE,
-        F.date_add(day_before, 1).alias("first_missed"),
-        F.date_sub("day", 1).alias("last_missed"),
-        (F.datediff("day", day_before) - 1).alias("days"),
-    ).where("days > 0")
+    """Each stretch of days on which a table had no successful build.
+
+    A table is due on every day from its first logged attempt to the log's last day, so one that failed
+    at first, is still failing or never succeeded shows those days too.
+    """
+    day, day_before = day_of("event_timestamp"), F.col("day_before")
+    after_the_log = F.date_add(events.agg(F.max(day)).scalar(), 1)
+    built = F.sort_array(F.collect_set(F.when(F.col("event_type") == MODEL_END, day)))
+    tables = (
+        events_of(events, MODEL_START, MODEL_END, ERROR)
+        .groupBy(*TABLE)
+        .agg(built.alias("built"), F.date_sub(F.min(day), 1).alias("before_the_first"))
+    )
+    bounds = F.arrays_zip(
+        F.array_prepend("built", F.col("before_the_first")), F.array_append("built", after_the_log)
+    )
+    return (
+        tables.select(*TABLE, bounds.alias("bounds"))
+        .select(*TABLE, F.inline("bounds").alias("day_before", "day_after"))
+        .select(
+            *TABLE,
+            F.date_add(day_before, 1).alias("first_missed"),
+            F.date_sub("day_after", 1).alias("last_missed"),
+            (F.datediff("day_after", day_before) - 1).alias("days"),
+        )
+        .where("days > 0")
+    )
 
 
 def row_count_drift(events: DataFrame, loads: int = 7, max_percentage: int = 20) -> DataFrame:

@@ -87,11 +87,17 @@ GROUP BY schema_name, model_name, recovered_at
 """
 
 MISSED_DAYS = """
-WITH built AS (
-    SELECT DISTINCT schema_name, model_name, event_timestamp::DATE AS day
-    FROM audit_events WHERE event_type = 'MODEL_END')
-SELECT schema_name, model_name, a.day + 1 AS first_missed, min(b.day) - 1 AS last_missed,
-       (last_missed - a.day)::INT AS days
-FROM built a JOIN built b USING (schema_name, model_name) WHERE b.day > a.day
-GROUP BY schema_name, model_name, a.day HAVING days > 0
+WITH attempts AS (
+    SELECT schema_name, model_name, event_type, event_timestamp::DATE AS day FROM audit_events
+    WHERE event_type IN ('MODEL_START', 'MODEL_END', 'ERROR') AND model_name IS NOT NULL),
+missed AS (
+    SELECT schema_name, model_name,
+           unnest(generate_series(first_day, (SELECT max(event_timestamp)::DATE FROM audit_events),
+                                  INTERVAL 1 DAY))::DATE AS day
+    FROM (SELECT schema_name, model_name, min(day) AS first_day FROM attempts GROUP BY ALL)
+    EXCEPT SELECT schema_name, model_name, day FROM attempts WHERE event_type = 'MODEL_END')
+SELECT schema_name, model_name, min(day) AS first_missed, max(day) AS last_missed, count(*)::INT AS days
+FROM (SELECT *, day - (row_number() OVER (PARTITION BY schema_name, model_name ORDER BY day))::INT AS stretch
+      FROM missed)
+GROUP BY schema_name, model_name, stretch
 """

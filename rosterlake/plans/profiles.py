@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import midnight, parse_iso_date, whole_seconds
 from rosterlake.operators import profiling, quantiles, sketches
-from rosterlake.operators.compare import run_calendar
 from rosterlake.operators.shaping import union_all
 from rosterlake.plans.common import labelled
 from rosterlake.session import run_together
 from rosterlake.sources.inputs import read_input
 from rosterlake.warehouse import employees
-from rosterlake.warehouse.catch_up import extract_dates
 
 LARGE_TABLES = ("employee_feed", "job_assignments", "pay_entries")
 
@@ -72,19 +70,17 @@ def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each extract, the rows that staging removes and the change since the extract before."""
-    raw = read_input(spark, data_dir, "employee_extracts").select("extract_date", "employee_id")
-    layers = profiling.compare_row_counts(raw, raw.distinct(), ["extract_date"])
-    earlier = raw.groupBy(F.col("extract_date").alias("previous_day")).count()
-    return (
-        layers.join(run_calendar(spark, extract_dates(raw), "extract_date"), "extract_date")
-        .join(earlier, "previous_day", "left")
-        .select(
-            "extract_date",
-            F.col("first_rows").alias("raw_rows"),
-            F.col("second_rows").alias("staged_rows"),
-            "row_diff",
-            (F.col("first_rows") - F.col("count")).alias("previous_diff"),
-        )
+    extracts = read_input(spark, data_dir, "employee_extracts")
+    days = (
+        extracts.groupBy("extract_date", "employee_id")
+        .count()
+        .groupBy("extract_date")
+        .agg(F.sum("count").alias("raw_rows"), F.count("*").alias("staged_rows"))
+    )
+    # The window has one row per day.
+    previous = F.lag("raw_rows").over(Window.orderBy("extract_date"))
+    return days.withColumns(
+        {"row_diff": F.col("raw_rows") - F.col("staged_rows"), "previous_diff": F.col("raw_rows") - previous}
     )
 
 

@@ -294,11 +294,15 @@ def source_freshness(
 
 
 def quality_trend_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing or unreadable values per sender, month and column, and the change from month to month."""
+    """Missing or unreadable values per sender, month and column, and the change from month to month.
+
+    A record that was delivered more than once counts once.
+    """
     feed = employees.typed(read_input(spark, data_dir, "employee_feed"))
-    monthly = null_profile(
-        feed.withColumn("month", month_of("received_at")), employees.COLUMNS, ["source_system", "month"]
-    )
+    filled = [F.when(F.col(name).isNotNull(), True).alias(name) for name in employees.COLUMNS]
+    month = month_of("received_at").alias("month")
+    records = feed.select(employees.TIE_BREAK, "source_system", month, *filled)
+    monthly = null_profile(records.distinct(), employees.COLUMNS, ["source_system", "month"])
     in_order = Window.partitionBy("source_system", "column_name").orderBy("month")
     follows = F.lag("month").over(in_order) == F.add_months("month", -1)
     change = F.col("null_percentage") - F.lag("null_percentage").over(in_order)

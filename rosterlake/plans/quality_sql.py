@@ -283,7 +283,7 @@ WITH monthly AS (
            {percentage("row_count - filled", "row_count")} AS null_percentage
     FROM (SELECT source_system, date_trunc('month', received_at)::DATE AS month,
                  count(*) AS row_count, {_FILLED_COUNTS}
-          FROM {typed("employee_feed")} GROUP BY 1, 2)
+          FROM {typed("(SELECT DISTINCT * FROM employee_feed)")} GROUP BY 1, 2)
     UNPIVOT (filled FOR column_name IN ({EMPLOYEE})))
 SELECT m.*, m.null_percentage > 5 AS over_limit,
        (m.null_percentage - p.null_percentage)::DECIMAL(5, 2) AS change_points
