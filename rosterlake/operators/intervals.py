@@ -51,6 +51,26 @@ def span_problems(spans: DataFrame, keys: Sequence[str], tie_break: str) -> Data
     return found.where(F.col("problem").isNotNull()).unionByName(empty, allowMissingColumns=True)
 
 
+def unbroken_spells(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's longest stretches of covered days: ``spell`` from 1, ``start_date`` and ``end_date``.
+
+    Spans that overlap or adjoin are joined and empty ones are ignored. They are first reduced to one per
+    key and start, so a key's window is bounded by the calendar.
+    """
+    start, until = F.col("start_date"), F.col("_before.end")
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    begins = F.col("_before").isNull() | (~F.col("_before.open") & (until < start))
+    return (
+        spans.where(_lasts())
+        .groupBy(*keys, start)
+        .agg(F.max(_reach()).alias("_reach"))
+        .withColumn("_before", F.max("_reach").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("spell", F.count_if(begins).over(in_order))
+        .groupBy(*keys, "spell")
+        .agg(F.min(start).alias("start_date"), F.max("_reach")["end"].alias("end_date"))
+    )
+
+
 def outside_spans(facts: DataFrame, spans: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """The facts whose key has no span on their ``day``. Facts without key or day pass.
 

@@ -13,7 +13,7 @@ from rosterlake.functions.text import full_name
 from rosterlake.operators import hierarchy, quantiles
 from rosterlake.operators.clusters import cluster_by_shared_values
 from rosterlake.operators.dedupe import look_up
-from rosterlake.operators.intervals import month_end_census, span_on
+from rosterlake.operators.intervals import month_end_census, span_on, unbroken_spells
 from rosterlake.operators.shaping import union_all
 from rosterlake.operators.skew import salted_join
 from rosterlake.plans.common import REPORT_DATE, new_table, newest_extract
@@ -89,6 +89,38 @@ def workforce_age_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("employees") / everyone)
 
 
+def hire_cohort_retention(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+    """Of the spells of employment that began in each year, how many lasted to each anniversary.
+
+    Assignments that overlap or adjoin form one spell. ``spells`` counts those whose anniversary has come
+    by ``today``, ``rehires`` those of them that are not the employee's first, and ``retained`` those that
+    still held on that day.
+    """
+    spells = unbroken_spells(read_input(spark, data_dir, "job_assignments"), employees.KEY)
+    last_day = F.least(F.date_sub("end_date", 1), F.lit(today))
+    kinds = spells.where(F.col("start_date") <= today).groupBy(
+        F.year("start_date").alias("cohort_year"),
+        completed_years("start_date", F.lit(today)).alias("observed"),
+        completed_years("start_date", last_day).alias("served"),
+        (F.col("spell") > 1).alias("rehired"),
+    )
+
+    def spells_with(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))
+
+    return (
+        kinds.count()
+        .withColumn("years", F.explode(F.sequence(F.lit(0), "observed")))
+        .groupBy("cohort_year", "years")
+        .agg(
+            F.sum("count").alias("spells"),
+            spells_with("rehired").alias("rehires"),
+            spells_with("years <= served").alias("retained"),
+        )
+        .withColumn("retention_rate", F.col("retained") / F.col("spells"))
+    )
+
+
 def pay_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay after restatements by cost center and year, with subtotals, a total and hourly rates."""
     lines = restated_lines(

@@ -120,3 +120,26 @@ connected(employee_id, reached) AS (
     SELECT employee_id, other FROM connected JOIN links ON one = reached)
 SELECT employee_id, min(reached) AS cluster_id, count(*) AS cluster_size FROM connected GROUP BY 1
 """
+
+COHORT_RETENTION = """
+WITH held AS (
+    SELECT DISTINCT employee_id, start_date, coalesce(end_date, DATE 'infinity') AS end_date
+    FROM job_assignments WHERE end_date IS NULL OR end_date > start_date),
+starts AS (
+    SELECT DISTINCT a.employee_id, a.start_date FROM held a ANTI JOIN held b
+    ON a.employee_id = b.employee_id AND b.start_date < a.start_date AND a.start_date <= b.end_date),
+ends AS (
+    SELECT a.employee_id, a.end_date FROM held a ANTI JOIN held b
+    ON a.employee_id = b.employee_id AND b.start_date <= a.end_date AND a.end_date < b.end_date),
+spells AS (
+    SELECT start_date, min(end_date) AS end_date,
+           start_date > min(start_date) OVER (PARTITION BY employee_id) AS rehired
+    FROM starts JOIN ends USING (employee_id) WHERE end_date > start_date GROUP BY employee_id, start_date),
+anniversaries AS (
+    SELECT *, make_date(year(start_date) + years, month(start_date), 1) + day(start_date)::INT - 1 AS day
+    FROM (SELECT *, unnest(range(2023 - year(start_date))) AS years FROM spells))
+SELECT year(start_date)::INT AS cohort_year, years::INT AS years, count(*) AS spells,
+       count(*) FILTER (rehired) AS rehires, count(*) FILTER (day < end_date) AS retained,
+       retained / count(*) AS retention_rate
+FROM anniversaries WHERE day <= DATE '2022-09-05' GROUP BY 1, 2
+"""
