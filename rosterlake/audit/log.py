@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.context import Run
 from rosterlake.functions.keys import strict_hash
-from rosterlake.operators.incremental import append_unseen
-from rosterlake.session import run_together
+from rosterlake.operators.incremental import append_unseen, delete_insert_into
+from rosterlake.session import materialize, run_together
 from rosterlake.sources.literals import inline_rows
 from rosterlake.sources.tables import StoredTable
 
@@ -44,11 +44,11 @@ def _event(
     return (*subject, run.now(), STATUS_OF_EVENT[event_type], row_count, millis, run.started_at)
 
 
-def as_log_rows(events: DataFrame) -> DataFrame:
+def as_log_rows(events: DataFrame, *extra: str) -> DataFrame:
     """Events in the log's shape: with a ``log_id``, null if a part of it is, and ``created_at``."""
     log_id = strict_hash("event_type", "model_name", "invocation_id", "event_timestamp")
     return events.select(
-        log_id.alias("log_id"), *EVENT_COLUMNS, F.col("event_timestamp").alias("created_at")
+        log_id.alias("log_id"), *EVENT_COLUMNS, F.col("event_timestamp").alias("created_at"), *extra
     )
 
 
@@ -60,6 +60,7 @@ class AuditLog:
 
     def create(self, run: Run) -> None:
         """Start the log with an ``INIT`` event, unless it exists."""
+        self.table.recover()
         if not self.table.exists():
             self._append(run, [_event(run, INIT, "audit_log", 0, 0)])
 
@@ -107,7 +108,17 @@ class AuditLog:
         """Add events that were logged elsewhere, once each however often they are offered."""
         append_unseen(self.table, as_log_rows(events.distinct()), EVENT_COLUMNS)
 
+    def reload(self, events: DataFrame) -> None:
+        """Replace the stored events that have these events' ids, and add the others.
+
+        Identical events count once, and one without an id matches nothing. Any further columns are added
+        to the log and stay in it.
+        """
+        extra = [name for name in events.columns if name not in (*EVENT_COLUMNS, "log_id", "created_at")]
+        rows = materialize(as_log_rows(events.distinct(), *extra))
+        delete_insert_into(self.table, rows, ["log_id"], add_columns=True)
+
     def _append(self, run: Run, events: list[tuple]) -> None:
         if events and run.target != UNLOGGED_TARGET:
             rows = inline_rows(self.table.spark, events, _EVENT_SCHEMA)
-            self.table.append(as_log_rows(rows).coalesce(1))
+            self.table.append(as_log_rows(rows).coalesce(1), add_columns=True)

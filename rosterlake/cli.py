@@ -12,14 +12,14 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from rosterlake.context import DEFAULT_EXECUTION_DATE, utc_now
+from rosterlake.context import DEFAULT_TARGET, utc_now
 from rosterlake.quality.gate import Gate
 from rosterlake.session import get_session
 from rosterlake.sources.inputs import read_input
 from rosterlake.streaming.employees import CurrentEmployees, EmployeeFact, EmployeeHistory
 from rosterlake.streaming.monitors import BuildWatch, FreshnessMonitor, QualityMonitor
 from rosterlake.streaming.pay import DepartmentCheck, PayslipTotals
-from rosterlake.warehouse import store, upkeep
+from rosterlake.warehouse import checks, store, upkeep
 from rosterlake.warehouse.daily import load_day
 from rosterlake.warehouse.store import Warehouse
 
@@ -35,8 +35,12 @@ STREAMS = {
 }
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.target)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load one execution date, or resume its load after a stop."""
+    """Load one execution date, resume its load after a stop, or release it under a looser gate."""
     report = load_day(
         spark,
         args.date,
@@ -51,16 +55,28 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(asdict(report), indent=2))
 
 
+def _rules(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the stored tables against their declared rules, and print the result of each."""
+    report = checks.check_rules(_warehouse(spark, args), args.clock, args.tables or None)
+    print(json.dumps([row.asDict() for row in sorted(report.collect())], indent=2))
+
+
+def _freshness(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print how old the newest landed record is."""
+    source = checks.check_freshness(_warehouse(spark, args), args.clock).first()
+    print(json.dumps(source.asDict(), indent=2, default=str))
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload a range of record dates in the fact table from the feed."""
-    fact = Warehouse(spark, args.warehouse).table(store.FACT)
+    fact = _warehouse(spark, args).table(store.FACT)
     feed = read_input(spark, args.input, "employee_feed")
     upkeep.backfill(fact, feed, args.first, args.last, args.clock)
 
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop expired rows, and print the folders that the purged tables no longer use."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     upkeep.enforce_retention(warehouse, args.clock, args.history_days, args.audit_days)
     for name in (store.FACT, store.AUDIT_LOG):
         for folder in warehouse.table(name).unused_folders():
@@ -69,8 +85,9 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a table's small files, and print the folders that it no longer uses."""
-    table = Warehouse(spark, args.warehouse).table(args.table)
-    table.compact()
+    table = _warehouse(spark, args).table(args.table)
+    table.recover()
+    table.replace(table.read().hint("rebalance"))
     for folder in table.unused_folders():
         print(folder)
 
@@ -78,15 +95,15 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _lists(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load uploaded department and job title lists."""
     files = read_input(spark, args.input, "reference_files")
-    upkeep.load_list_files(Warehouse(spark, args.warehouse), files)
+    upkeep.load_list_files(_warehouse(spark, args), files)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job on a folder of arriving Parquet files."""
     kind, options = STREAMS[args.name], {}
     if kind is DepartmentCheck:
-        options["departments"] = Warehouse(spark, args.warehouse).read(store.DEPARTMENTS)
-    job = kind(spark, f"{args.warehouse}/streams/{args.name}", **options)
+        options["departments"] = _warehouse(spark, args).read(store.DEPARTMENTS)
+    job = kind(spark, _warehouse(spark, args).locate(f"streams/{args.name}"), **options)
     job.start(args.input, args.files_per_batch, args.every).awaitTermination()
 
 
@@ -122,18 +139,22 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(handler=handler)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
+        if "warehouse" in folders:
+            sub.add_argument("--target", default=DEFAULT_TARGET, help="the schema to use; ci logs nothing")
         if timed:
             sub.add_argument("--clock", type=_utc_time, default=utc_now(), help="UTC; default: now")
         return sub
 
     daily = command(_daily, "input", "warehouse", timed=True)
-    daily.add_argument("--date", type=date.fromisoformat, default=DEFAULT_EXECUTION_DATE)
+    daily.add_argument("--date", type=date.fromisoformat, required=True)
     daily.add_argument("--full-refresh", action="store_true")
     daily.add_argument("--invocation-id", help="a new id loads a finished date again")
-    daily.add_argument("--target", default="dev", help="runs for ci are not logged")
     daily.add_argument("--max-null-percentage", type=float, default=Gate.max_null_percentage)
     daily.add_argument("--min-rows", type=int, default=Gate.min_rows)
 
+    command(_rules, "warehouse", timed=True).add_argument("tables", nargs="*", help="default: all")
+    command(_freshness, "warehouse", timed=True)
+
     backfill = command(_backfill, "input", "warehouse", timed=True)
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from rosterlake.functions.dates import timestamp_literal
 
 DEFAULT_EXECUTION_DATE = date(2022, 9, 1)
+DEFAULT_TARGET = "dev"
 SCHEDULED_HOUR = 6
 
 
@@ -30,14 +31,16 @@ class Run:
     """What a job may know about the run that it is part of.
 
     Plans take the time from here instead of ``current_timestamp()``, so a retried task or a
-    restarted run writes the same values as the first attempt.
+    restarted run writes the same values as the first attempt. Runs that offer the same delivery share a
+    ``load_id``, and a table takes it only once.
     """
 
     execution_date: date
     started_at: datetime
     invocation_id: str
-    schema_name: str = "dev"
-    target: str = "dev"
+    load_id: str
+    schema_name: str = DEFAULT_TARGET
+    target: str = DEFAULT_TARGET
     full_refresh: bool = False
     _created: float = field(default_factory=time.monotonic, init=False, repr=False, compare=False)
 
@@ -48,24 +51,20 @@ class Run:
         *,
         started_at: datetime | None = None,
         invocation_id: str | None = None,
-        schema_name: str = "dev",
-        target: str = "dev",
+        schema_name: str | None = None,
+        target: str = DEFAULT_TARGET,
         full_refresh: bool = False,
     ) -> Run:
-        """The scheduled run for a date.
+        """The scheduled run for a date, by default in the schema that is named after its target.
 
         The default id follows from the other arguments, so starting the same run again resumes it.
         Pass a new ``invocation_id`` to load a date a second time.
         """
+        schema_name = schema_name or target
         name = f"{schema_name}/{target}/{execution_date}/{'full' if full_refresh else 'daily'}"
-        return cls(
-            execution_date,
-            started_at or scheduled_start(execution_date),
-            invocation_id or str(uuid.uuid5(uuid.NAMESPACE_OID, name)),
-            schema_name,
-            target,
-            full_refresh,
-        )
+        run_id = invocation_id or str(uuid.uuid5(uuid.NAMESPACE_OID, name))
+        started_at = started_at or scheduled_start(execution_date)
+        return cls(execution_date, started_at, run_id, run_id, schema_name, target, full_refresh)
 
     @property
     def clock(self) -> Column:

@@ -21,7 +21,7 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.trim(text) == ""
 
 
-def label_of(code: ColumnOrName, labels: Mapping[Any, str]) -> Column:
+def label_of(code: ColumnOrName, labels: Mapping[Any, Any]) -> Column:
     """The label of a code; null for a code that has none."""
     code = as_column(code)
     return F.coalesce(*[F.when(code == value, label) for value, label in labels.items()])

@@ -47,17 +47,29 @@ def build_history(records: DataFrame, keys: Sequence[str], tie_break: str) -> Da
 
 
 def splice(history: DataFrame, records: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
-    """The history as if ``records`` had been there from the start.
+    """The versions that must change for a history to be as if ``records`` had always been there.
 
-    A late record splits the version that it falls in. Versions that end before their key's earliest
-    new record cannot change, so they are not sorted again and need not be in ``history`` at all.
+    A late record splits the version that it falls in. ``change_type`` tells whether a version is
+    ``inserted``, ``replaced`` by another record or ``shortened``, and ``old_valid_to`` and the old
+    tie-break what it was before. Versions that end before their key's earliest new record cannot
+    change, so they are not sorted again and need not be in ``history`` at all.
     """
     earliest = materialize(records.groupBy(*keys).agg(F.min("valid_from").alias("_earliest")))
-    affected = F.col("_earliest").isNotNull() & _not_ended_at(F.col("_earliest"))
-    marked = key_join(history, earliest, keys, "left")
-    reopened = marked.where(affected).drop("_earliest", "valid_to")
-    rebuilt = build_history(reopened.unionByName(records), keys, tie_break)
-    return marked.where(~affected).drop("_earliest").unionByName(rebuilt)
+    affected = key_join(history, earliest, keys).where(_not_ended_at(F.col("_earliest")))
+    stored = affected.withColumn("_old", F.struct(tie_break, "valid_to")).drop("_earliest", "valid_to")
+    offers = stored.unionByName(_versions(records, keys, tie_break), allowMissingColumns=True)
+    rivals = offers.repartition(*keys).withColumn(
+        "_old", F.max("_old").over(Window.partitionBy(*keys, "valid_from"))
+    )
+    old = F.col("_old")
+    change = (
+        F.when(old.isNull(), "inserted")
+        .when(F.col(tie_break) != old[tie_break], "replaced")
+        .when(~F.col("valid_to").eqNullSafe(old["valid_to"]), "shortened")
+    )
+    described = {"change_type": change, f"old_{tie_break}": old[tie_break], "old_valid_to": old["valid_to"]}
+    rebuilt = build_history(rivals, keys, tie_break).withColumns(described)
+    return rebuilt.where(F.col("change_type").isNotNull()).drop("_old")
 
 
 def splice_into(
@@ -67,38 +79,30 @@ def splice_into(
     tie_break: str,
     *,
     load_id: str | None = None,
-) -> None:
-    """``splice`` records into a stored history, which is created if it is absent.
+) -> DataFrame | None:
+    """``splice`` records into a stored history and return the changes, or create it if it is absent.
 
-    Partition the table by the period of ``valid_to``. The periods that ended before the earliest of
-    the records are then neither read nor rewritten.
+    Partition the table by the period of ``valid_to``. Periods that ended before the earliest record are
+    then not read, and only those that hold a version that changes are rewritten.
     """
-    if not table.exists():
+    if table.has_load(load_id) or not table.exists():
         table.replace(build_history(records, keys, tie_break), load_id=load_id)
-    elif not table.has_load(load_id) and (earliest := records.agg(F.min("valid_from")).first()[0]):
-        touched = table.partitions_of(table.read().where(_not_ended_at(timestamp_literal(earliest))))
-        table.replace(splice(table.read(touched), records, keys, tie_break), touched, load_id=load_id)
-
-
-def touched_versions(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], tie_break: str
-) -> DataFrame:
-    """The versions that a splice ``inserted``, ``replaced`` by another record, or ``shortened``."""
-    version, old_tie_break = [*keys, "valid_from"], f"old_{tie_break}"
-    earlier = before.select(
-        *version, F.col(tie_break).alias(old_tie_break), F.col("valid_to").alias("old_valid_to")
-    )
-    change = (
-        F.when(F.col(old_tie_break).isNull(), "inserted")
-        .when(F.col(tie_break) != F.col(old_tie_break), "replaced")
-        .when(~F.col("valid_to").eqNullSafe(F.col("old_valid_to")), "shortened")
-    )
-    values = [tie_break, "valid_to", old_tie_break, "old_valid_to"]
-    return (
-        after.join(earlier, version, "left")
-        .select(*version, change.alias("change_type"), *values)
-        .where(F.col("change_type").isNotNull())
-    )
+        return None
+    changes = materialize(splice(_reachable_versions(table, records), records, keys, tie_break))
+    version = [*keys, "valid_from"]
+    outdated = changes.where("change_type != 'inserted'").withColumn("valid_to", F.col("old_valid_to"))
+    touched = table.partitions_of(outdated)
+    kept = key_join(table.read(touched), outdated.select(*version), version, "left_anti")
+    table.replace(kept.unionByName(changes.select(*kept.columns)), touched, load_id=load_id)
+    return changes
+
+
+def _reachable_versions(table: StoredTable, records: DataFrame) -> DataFrame:
+    if table.partition_by is None:
+        return table.read()
+    (first,) = table.partitions_of(records.agg(F.min("valid_from").alias("valid_to")))
+    period = table.partition_by.column
+    return table.scan().where(F.col(period).isNull() | (F.col(period) >= first)).drop(period)
 
 
 def as_of(history: DataFrame, moment: datetime) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,8 @@ class RepeatedKeyError(ValueError):
 def require_unique_keys(batch: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``RepeatedKeyError`` if a key without nulls occurs more than once."""
     repeated = batch.where(all_present(keys)).groupBy(*keys).count().where("count > 1")
-    total, example = repeated.agg(F.count("*"), F.min(F.struct(*keys))).first()
-    if total:
-        raise RepeatedKeyError(f"The batch repeats {total} key(s), such as {example.asDict()}")
+    if examples := repeated.orderBy(*keys).take(1):
+        raise RepeatedKeyError(f"The batch repeats keys, such as {examples[0].asDict()}")
 
 
 def merge(
@@ -54,11 +54,16 @@ def merge(
     return kept.unionByName(winners).unionByName(batch.where(~keyed))
 
 
-def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def delete_insert(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], *, unique_keys: bool = False
+) -> DataFrame:
     """Drop every row whose key the batch holds, then add the whole batch.
 
-    A key may have any number of rows on either side. A key with a null in it matches nothing.
+    A key may have any number of rows on either side; if it is known to have one, ``unique_keys`` saves
+    the search for heavy keys. A key with a null in it matches nothing.
     """
+    if unique_keys:
+        return key_join(target, batch.select(*keys), keys, "left_anti").unionByName(batch)
     return salted_join(target, batch.select(*keys).distinct(), keys, "left_anti").unionByName(batch)
 
 
@@ -72,58 +77,37 @@ def apply_batch(
     batch: DataFrame,
     strategy: Callable[[DataFrame, DataFrame], DataFrame],
     *,
+    add_columns: bool = False,
     full_refresh: bool = False,
     load_id: str | None = None,
 ) -> None:
     """Store ``strategy(stored rows, batch)``; on a first load or full refresh, just the batch.
 
-    Batch columns that the table lacks are ignored.
+    Batch columns that the table lacks are ignored, unless ``add_columns`` widens it. Columns that the
+    batch lacks stay, and are null in its rows.
     """
     if table.has_load(load_id):
         return
     if full_refresh or not table.exists():
         table.replace(batch, load_id=load_id)
         return
-    touched = table.partitions_of(batch)
-    table.replace(strategy(table.read(touched), batch.to(table.schema)), touched, load_id=load_id)
+    touched, schema = table.partitions_of(batch), table.schema_for(batch, add_columns)
+    table.replace(strategy(table.read(touched).to(schema), batch.to(schema)), touched, load_id=load_id)
 
 
 def merge_into(
-    table: StoredTable,
-    batch: DataFrame,
-    keys: Sequence[str],
-    newer_by: Sequence[str] = (),
-    *,
-    full_refresh: bool = False,
-    load_id: str | None = None,
+    table: StoredTable, batch: DataFrame, keys: Sequence[str], newer_by: Sequence[str] = (), **options
 ) -> None:
-    """``merge`` a batch into a stored table, refusing a batch that repeats a key."""
+    """``merge`` a batch into a stored table, refusing one that repeats a key. Options: ``apply_batch``."""
     require_unique_keys(batch, keys)
-    apply_batch(
-        table,
-        batch,
-        lambda stored, rows: merge(stored, rows, keys, newer_by),
-        full_refresh=full_refresh,
-        load_id=load_id,
-    )
+    apply_batch(table, batch, partial(merge, keys=keys, newer_by=newer_by), **options)
 
 
 def delete_insert_into(
-    table: StoredTable,
-    batch: DataFrame,
-    keys: Sequence[str],
-    *,
-    full_refresh: bool = False,
-    load_id: str | None = None,
+    table: StoredTable, batch: DataFrame, keys: Sequence[str], *, unique_keys: bool = False, **options
 ) -> None:
-    """``delete_insert`` a batch into a stored table. Readers see both halves or neither."""
-    apply_batch(
-        table,
-        batch,
-        lambda stored, rows: delete_insert(stored, rows, keys),
-        full_refresh=full_refresh,
-        load_id=load_id,
-    )
+    """``delete_insert`` a batch into a stored table, as one load. Options: ``apply_batch``."""
+    apply_batch(table, batch, partial(delete_insert, keys=keys, unique_keys=unique_keys), **options)
 
 
 def append_unseen(
@@ -160,6 +144,7 @@ def replace_dates(
     """
     if last < first:
         raise ValueError(f"The range from {first} to {last} is empty")
+    table.recover()
     in_range = is_true(F.col(column).between(first, last))
     days = [(first + timedelta(days=offset),) for offset in range((last - first).days + 1)]
     touched = table.partitions_of(inline_rows(table.spark, days, f"{column} date"))
@@ -171,6 +156,7 @@ def purge_expired(table: StoredTable, column: str, now: datetime, days: int) ->
 
     Only partitions that hold an expired row are read in full and rewritten.
     """
+    table.recover()
     dated, cutoff = F.col(column), timestamp_literal(now - timedelta(days=days))
     touched = table.partitions_of(table.read().where(dated.isNull() | (dated < cutoff)))
     if touched != []:

@@ -51,9 +51,9 @@ def unreadable_columns(parsers: Parsers) -> Column:
     return names_where(_unreadable(parsers))
 
 
-def count_unreadable(df: DataFrame, parsers: Parsers) -> DataFrame:
-    """One row with the number of unreadable texts in each column."""
-    return df.agg(*[F.count_if(bad).alias(name) for name, bad in _unreadable(parsers).items()])
+def unreadable_counts(parsers: Parsers) -> list[Column]:
+    """Aggregates: the number of unreadable texts in each column, under its name."""
+    return [F.count_if(bad).alias(name) for name, bad in _unreadable(parsers).items()]
 
 
 def _unreadable(parsers: Parsers) -> dict[str, Column]:

@@ -9,6 +9,9 @@ present        ``updated_at`` after its start      close it and open another at
 present        ``updated_at`` not after its start  no change, even if attributes differ
 present        absent                              with hard deletes, close it at the run's clock
 =============  ==================================  ================================================
+
+Each version also keeps its ``state``, which tells why it was closed, and ``opened_at``, the clock of
+the run that opened it.
 """
 
 from __future__ import annotations
@@ -22,15 +25,17 @@ from rosterlake.functions.columns import all_present
 from rosterlake.functions.keys import surrogate_key
 from rosterlake.sources.tables import Partitioning, StoredTable
 
-# Partitioned this way, a history's closed versions are written once and never again.
-OPEN = "open"
-BY_OPEN_OR_CLOSED = Partitioning(f"if(valid_to is null, '{OPEN}', 'closed')")
+OPEN, SUPERSEDED, DELETED = "open", "superseded", "deleted"
+BOOKKEEPING = ("opened_at", "state")
+
+# Partitioned this way, closed versions are written once, and superseded ones are never read by a run.
+BY_STATE = Partitioning("state", "state")
 
 
 def _identified(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    times = ("updated_at", "valid_from", "valid_to")
+    last = ("updated_at", "valid_from", "valid_to", *BOOKKEEPING)
     scd_id = surrogate_key(*keys, "valid_from").alias("scd_id")
-    return versions.select(*[name for name in versions.columns if name not in times], scd_id, *times)
+    return versions.select(*[name for name in versions.columns if name not in last], scd_id, *last)
 
 
 def _checked(source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,10 +45,14 @@ def _checked(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     return source.withColumn("updated_at", F.when(complete, F.col("updated_at")).otherwise(refusal))
 
 
-def first_snapshot(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _opening(valid_from: Column, clock: Column) -> dict[str, Column]:
+    no_end = F.lit(None).cast("timestamp_ntz")
+    return {"valid_from": valid_from, "opened_at": clock, "valid_to": no_end, "state": F.lit(OPEN)}
+
+
+def first_snapshot(source: DataFrame, keys: Sequence[str], clock: Column) -> DataFrame:
     """A new history in which every source row is an open version."""
-    bounds = {"valid_from": F.col("updated_at"), "valid_to": F.lit(None).cast("timestamp_ntz")}
-    return _identified(_checked(source, keys).withColumns(bounds), keys)
+    return _identified(_checked(source, keys).withColumns(_opening(F.col("updated_at"), clock)), keys)
 
 
 def advance_open_versions(
@@ -60,10 +69,11 @@ def advance_open_versions(
     is right only if it is a full extract. A version never closes before it starts.
     """
     values = [name for name in source.columns if name not in keys]
-    is_open = F.col("valid_to").isNull()
-    held = history.where(is_open).select(*keys, F.struct(*values, "valid_from").alias("_held"))
+    state, version = F.col("state"), F.struct(*values, "valid_from", "opened_at")
+    held = history.where(state == OPEN).select(*keys, version.alias("_held"))
     offered = _checked(source, keys).select(*keys, F.struct(*values).alias("_offered"))
-    closed = history.where(~is_open).groupBy(*keys).agg(F.max("valid_to").alias("_closed_at"))
+    # The latest end of a key without an open version is always that of a deleted one.
+    closed = history.where(state == DELETED).groupBy(*keys).agg(F.max("valid_to").alias("_closed_at"))
 
     old, new = F.col("_held"), F.col("_offered")
     advances = new["updated_at"] > old["valid_from"]
@@ -72,11 +82,13 @@ def advance_open_versions(
         closes_at = closes_at.when(new.isNull(), F.greatest(clock, old["valid_from"]))
     overlaps_closed = old.isNull() & (new["updated_at"] < F.col("_closed_at"))
     opens_at = F.when(overlaps_closed, clock).otherwise(new["updated_at"])
-    opened = new.withField("valid_from", opens_at).withField(
-        "valid_to", F.lit(None).cast("timestamp_ntz")
-    )
+    opened = new
+    for name, value in _opening(opens_at, clock).items():
+        opened = opened.withField(name, value)
+    new_state = F.when(closes_at.isNull(), OPEN).when(advances, SUPERSEDED).otherwise(DELETED)
     versions = F.array(
-        old.withField("valid_to", closes_at), F.when(old.isNull() | advances, opened)
+        old.withField("valid_to", closes_at).withField("state", new_state),
+        F.when(old.isNull() | advances, opened),
     )
     return _identified(
         offered.join(closed, list(keys), "left")
@@ -98,22 +110,25 @@ def snapshot_into(
 ) -> None:
     """Take one snapshot into a stored history. Its closes and inserts appear together.
 
-    The table must be partitioned by ``BY_OPEN_OR_CLOSED``.
+    The table must be partitioned by ``BY_STATE``.
     """
-    if table.partition_by != BY_OPEN_OR_CLOSED:
+    if table.partition_by != BY_STATE:
         raise ValueError(f"The history at {table.path} is not partitioned into open and closed")
+    if table.has_load(load_id):
+        return
     if not table.exists():
-        table.replace(first_snapshot(source, keys), load_id=load_id)
+        table.replace(first_snapshot(source, keys, clock), load_id=load_id)
         return
     versions = advance_open_versions(table.read(), source, keys, clock, hard_deletes=hard_deletes)
     table.replace(versions, [OPEN], load_id=load_id)
 
 
 def absences(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each time a key was deleted from a history: ``deleted_at``, and ``returned_at`` if it came back."""
-    in_order = Window.partitionBy(*keys).orderBy("valid_from", F.asc_nulls_last("valid_to"))
-    return history.select(
-        *keys,
-        F.col("valid_to").alias("deleted_at"),
-        F.lead("valid_from").over(in_order).alias("returned_at"),
-    ).where("deleted_at is not null and deleted_at is distinct from returned_at")
+    """Each time a key was deleted from a history: ``deleted_at``, and ``returned_at`` if it came back.
+
+    These are the bounds of the versions, so a record that was dated ahead can return before its end.
+    """
+    by_run = Window.partitionBy(*keys).orderBy("opened_at", F.col("state") == OPEN, "valid_from")
+    followed = history.withColumn("returned_at", F.lead("valid_from").over(by_run))
+    deleted = followed.where(F.col("state") == DELETED)
+    return deleted.select(*keys, F.col("valid_to").alias("deleted_at"), "returned_at")

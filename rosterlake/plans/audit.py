@@ -12,14 +12,15 @@ from rosterlake.context import Run
 from rosterlake.plans.common import daily_runs, new_warehouse
 from rosterlake.sources.inputs import read_input
 from rosterlake.warehouse import models, store
+from rosterlake.warehouse.store import Warehouse
 
 
 def audit_log_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log that daily rebuilds of the raw table and both dimensions leave behind.
 
-    The last day is then built once more for the ``ci`` target, which is never logged.
+    The last day is then built once more for the ``ci`` target, in its own schema and without a log.
     """
-    warehouse = new_warehouse(spark)
+    logged = new_warehouse(spark)
     departments = read_input(spark, data_dir, "departments")
     job_titles = read_input(spark, data_dir, "job_titles")
     runs = daily_runs(spark, data_dir)
@@ -28,6 +29,7 @@ def audit_log_run(spark: SparkSession, data_dir: str) -> DataFrame:
         for run, extract in runs[-1:]
     ]
     for run, extract in runs + trial:
+        warehouse = Warehouse(spark, logged.folder, run.schema_name)
         warehouse.build(
             run,
             {
@@ -36,7 +38,7 @@ def audit_log_run(spark: SparkSession, data_dir: str) -> DataFrame:
                 store.JOB_TITLES: partial(models.load_job_titles, warehouse, run, job_titles),
             },
         )
-    return warehouse.audit.read()
+    return logged.audit.read()
 
 
 def audit_log_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,9 +92,10 @@ def scd2_late_arrival_repair(
     earlier = F.col("received_at") < timestamp_literal(stored_until)
     table = new_table(spark, "employee_history", by_period("valid_to", "year"))
     history.splice_into(table, employees.dated(feed.where(earlier)), KEY, TIE_BREAK)
-    stored = table.version
-    history.splice_into(table, employees.dated(feed.where(~earlier)), KEY, TIE_BREAK)
-    return history.touched_versions(*table.rewritten_since(stored), KEY, TIE_BREAK)
+    changes = history.splice_into(table, employees.dated(feed.where(~earlier)), KEY, TIE_BREAK)
+    return changes.select(
+        *KEY, "valid_from", "change_type", TIE_BREAK, "valid_to", f"old_{TIE_BREAK}", "old_valid_to"
+    )
 
 
 def history_as_known_at(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from rosterlake.operators.incremental import (
     purge_expired,
 )
 from rosterlake.operators.shaping import union_all
+from rosterlake.operators.skew import key_join
 from rosterlake.plans.common import REPORT_TIME, daily_runs, labelled, new_table
 from rosterlake.session import materialize, run_together
 from rosterlake.sources.inputs import read_input
@@ -49,14 +51,12 @@ def incremental_merge_newer_only(
 def _merge_feed(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime], newer_by: Sequence[str]
 ) -> DataFrame:
-    batch_no = sum(
-        ((F.col("received_at") >= timestamp_literal(cutoff)).cast("int") for cutoff in cutoffs),
-        F.lit(1),
-    )
-    feed = read_input(spark, data_dir, "employee_feed")
+    feed = read_input(spark, data_dir, "employee_feed").where(employees.is_usable())
     table = new_table(spark, "employees_merged")
-    for number in range(1, len(cutoffs) + 2):
-        batch = employees.latest(feed.where((batch_no == number) & employees.is_usable())).select(
+    for number, (since, until) in enumerate(pairwise([None, *sorted(cutoffs), None]), start=1):
+        arrived = feed.where(F.col("received_at") >= timestamp_literal(since)) if since else feed
+        arrived = arrived.where(F.col("received_at") < timestamp_literal(until)) if until else arrived
+        batch = employees.latest(arrived).select(
             *employees.KEY,
             *employees.ATTRIBUTES,
             parse_iso_date("record_date").alias("record_date"),
@@ -114,15 +114,20 @@ def retention_purge(
     history_days: int = HISTORY_RETENTION_DAYS,
     audit_days: int = AUDIT_RETENTION_DAYS,
 ) -> DataFrame:
-    """Month by month, what is left of stored employee history and audit events after retention."""
+    """Month by month, what is left of stored employee history and audit events after retention.
+
+    The tables are written in this run, so the files that held expired rows are removed as well.
+    """
 
     def purge(name: str, rows: DataFrame, column: str, period: Period, days: int) -> DataFrame:
         table = new_table(spark, name, by_period(column, period))
         table.replace(rows)
-        before = labelled(table.read().select(column), table_name=name, kept=False)
+        month = month_of(column).alias("month")
+        before = materialize(table.read().groupBy(month).agg(F.count("*").alias("rows_before")))
         purge_expired(table, column, now, days)
-        after = labelled(table.read().select(column), table_name=name, kept=True)
-        return before.unionByName(after).withColumnRenamed(column, "dated_at")
+        oldest = F.min(column).alias("oldest_kept")
+        after = table.read().groupBy(month).agg(F.count("*").alias("rows_after"), oldest)
+        return labelled(key_join(before, after, ["month"], "left"), table_name=name)
 
     history = read_input(spark, data_dir, "employee_feed").withColumn(
         "dated_at", midnight(parse_iso_date("record_date"))
@@ -133,12 +138,4 @@ def retention_purge(
         partial(purge, "employee_history", history, "dated_at", "year", history_days),
         partial(purge, "audit_log", events, "event_timestamp", "month", audit_days),
     )
-    return (
-        union_all(states)
-        .groupBy("table_name", month_of("dated_at").alias("month"))
-        .agg(
-            F.count_if(~F.col("kept")).alias("rows_before"),
-            F.count_if("kept").alias("rows_after"),
-            F.min(F.when(F.col("kept"), F.col("dated_at"))).alias("oldest_kept"),
-        )
-    )
+    return union_all(states).fillna({"rows_after": 0})

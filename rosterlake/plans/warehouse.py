@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.audit.log import MODEL_END
 from rosterlake.context import Run
 from rosterlake.functions.dates import timestamp_literal
+from rosterlake.functions.text import label_of
 from rosterlake.operators.compare import differing_fields
 from rosterlake.operators.history import look_up_versions
-from rosterlake.operators.profiling import compare_row_counts
+from rosterlake.operators.profiling import compare_row_counts, per_column
 from rosterlake.operators.shaping import union_all
-from rosterlake.operators.snapshots import absences
+from rosterlake.operators.snapshots import BOOKKEEPING, absences
 from rosterlake.plans.common import (
     REPORT_DATE,
     REPORT_TIME,
@@ -25,11 +28,11 @@ from rosterlake.plans.common import (
     new_warehouse,
 )
 from rosterlake.quality.gate import Gate
-from rosterlake.session import run_together
+from rosterlake.session import materialize, run_together
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.literals import inline_rows
 from rosterlake.sources.tables import by_period
-from rosterlake.warehouse import employees, models, store, upkeep
+from rosterlake.warehouse import daily, employees, models, seeds, store, upkeep
 from rosterlake.warehouse.catch_up import scheduled_clock
 from rosterlake.warehouse.store import Warehouse
 
@@ -38,7 +41,7 @@ _INCREMENTAL = (store.CURRENT, store.SNAPSHOT, store.FACT)
 
 def _staged(spark: SparkSession, runs: Sequence[tuple[Run, DataFrame]]) -> list[tuple[Run, DataFrame]]:
     """Each run with its staging batch. A batch needs no stored state, so all are made side by side."""
-    batches = run_together(spark, *[partial(models.stage, extract) for _, extract in runs])
+    batches = run_together(spark, *[partial(models.stage, run, extract) for run, extract in runs])
     return [(run, batch) for (run, _), batch in zip(runs, batches)]
 
 
@@ -49,9 +52,7 @@ def employees_current(spark: SparkSession, data_dir: str) -> DataFrame:
     dates it could not read.
     """
     warehouse = new_warehouse(spark)
-    runs = daily_runs(spark, data_dir, at_least_one=True)
-    run_together(spark, *[partial(models.report_unreadable_dates, *run) for run in runs])
-    for run, batch in _staged(spark, runs):
+    for run, batch in _staged(spark, daily_runs(spark, data_dir, at_least_one=True)):
         models.load_current(warehouse, run, batch)
     return warehouse.read(store.CURRENT)
 
@@ -75,6 +76,10 @@ def fact_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 history from daily full extracts, which closes on leaving and reopens on return."""
+    return _snapshot_history(spark, data_dir).drop(*BOOKKEEPING)
+
+
+def _snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     for run, extract in daily_runs(spark, data_dir, at_least_one=True):
         models.load_scd(warehouse, run, extract)
@@ -83,7 +88,7 @@ def employee_scd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the snapshot history lost each employee, and when it took them up again, if it did."""
-    return absences(employee_scd(spark, data_dir), employees.KEY)
+    return absences(_snapshot_history(spark, data_dir), employees.KEY)
 
 
 def scd2_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +166,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = _staged(spark, daily_runs(spark, data_dir, at_least_one=True))
     for run, batch in runs:
         _load_incremental_tables(warehouse, run, batch)
-    before = stored_ids()
+    before = materialize(stored_ids())
     last_run, newest = runs[-1]
     _load_incremental_tables(warehouse, Run.for_date(last_run.execution_date, full_refresh=True), newest)
 
@@ -207,3 +212,99 @@ def history_backfill(
     fact.replace(upkeep.fact_rows(known, loaded_until))
     upkeep.backfill(fact, feed, first, last, now)
     return fact.read()
+
+
+def warehouse_separate_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each target's tables and audit log hold after loading side by side into one warehouse.
+
+    ``prod`` loads every extract, ``dev`` the newest and ``ci``, which logs nothing, the earliest.
+    """
+    folder, runs = new_warehouse(spark).folder, daily_runs(spark, data_dir)
+    scope = daily.Scope([store.FACT], rules=False, skip_existing=False)
+
+    def load_and_measure(target: str, extracts: Sequence[tuple[Run, DataFrame]]) -> DataFrame:
+        for run, extract in extracts:
+            inputs = {daily.EXTRACT: extract}
+            daily.load_day(spark, run.execution_date, inputs, folder, target=target, gate=None, scope=scope)
+        return labelled(_stored_and_logged(Warehouse(spark, folder, target)), target=target)
+
+    loads = {"prod": runs, "dev": runs[-1:], "ci": runs[:1]}
+    return union_all(run_together(spark, *[partial(load_and_measure, *load) for load in loads.items()]))
+
+
+def _stored_and_logged(warehouse: Warehouse) -> DataFrame:
+    names = (store.RAW, store.CURRENT, store.FACT)
+    sizes = (F.count("*").alias("row_count"), F.count_distinct("employee_id").alias("employees"))
+    stored = [
+        labelled(warehouse.read(name).agg(*sizes), table_name=name)
+        for name in names
+        if warehouse.table(name).exists()
+    ]
+    ends = warehouse.audit.read().where((F.col("event_type") == MODEL_END) & F.col("model_name").isin(*names))
+    logged = ends.selectExpr("model_name as table_name", "1L as builds_logged", "row_count as rows_logged")
+    figures = ("row_count", "employees", "builds_logged", "rows_logged")
+    schema = ", ".join(["table_name string", *[f"{figure} bigint" for figure in figures]])
+    zeros = inline_rows(warehouse.spark, [(name, 0, 0, 0, 0) for name in names], schema)
+    totals = [F.sum(figure).alias(figure) for figure in figures]
+    return union_all([zeros, *stored, logged]).groupBy("table_name").agg(*totals)
+
+
+def warehouse_gate_release(
+    spark: SparkSession, data_dir: str, gate: Gate = Gate(), looser: Gate = Gate(15)
+) -> DataFrame:
+    """The record of daily runs in which a day that the gate holds is run again under a ``looser`` one.
+
+    The first day is then requested once more, which the load refuses because later ones are complete.
+    """
+    warehouse, runs = new_warehouse(spark), daily_runs(spark, data_dir)
+    scope = daily.Scope([store.FACT], rules=False)
+
+    def load(run: Run, extract: DataFrame, limit: Gate) -> daily.RunReport:
+        inputs = {daily.EXTRACT: extract}
+        return daily.load_day(spark, run.execution_date, inputs, warehouse.folder, gate=limit, scope=scope)
+
+    for run, extract in runs:
+        if not load(run, extract, gate).gate_passed:
+            load(run, extract, looser)
+    if len(runs) > 1:
+        with suppress(daily.OutOfOrderError):
+            load(*runs[0], gate)
+
+    def rows_in(name: str) -> Column:
+        return F.max(F.when(F.col("table_name") == name, F.col("row_count")))
+
+    record = daily.completed_runs(warehouse).groupBy("execution_date", "outcome")
+    return record.agg(rows_in(store.CURRENT).alias("current_rows"), rows_in(store.FACT).alias("fact_rows"))
+
+
+def seed_length_check(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+    """For each text column of the two lists, its longest value and how many exceed the declared length.
+
+    The lists are stored, checked and built into dimensions as in a daily run. No row is dropped or cut.
+    """
+    warehouse, run = new_warehouse(spark), Run.for_date(day)
+    run_together(
+        spark,
+        partial(models.load_departments, warehouse, run, read_input(spark, data_dir, "departments")),
+        partial(models.load_job_titles, warehouse, run, read_input(spark, data_dir, "job_titles")),
+    )
+    seeds.check_lengths(warehouse)
+
+    def measure(list_name: str, dimension: str) -> DataFrame:
+        limits = seeds.declared_lengths(list_name)
+        sizes = per_column(
+            warehouse.read(dimension), list(limits), [], longest="max(length({0}))", dimension_rows="count(*)"
+        )
+        return labelled(sizes, list_name=list_name, declared_length=label_of("column_name", limits))
+
+    column = ["list_name", "column_name"]
+    measured = measure("departments", store.DEPARTMENTS).union(measure("job_titles", store.JOB_TITLES))
+    overlong = warehouse.read(store.OVERLONG_VALUES).groupBy(*column).count()
+    return measured.join(overlong, column, "left").select(
+        *column,
+        "declared_length",
+        "longest",
+        F.coalesce("count", F.lit(0)).alias("overlong_rows"),
+        F.when(F.col("count") > 0, "warn").otherwise("pass").alias("status"),
+        "dimension_rows",
+    )

@@ -59,11 +59,17 @@ WHERE opened
 """
 
 ABSENCES = f"""
-WITH history AS ({SNAPSHOT_HISTORY})
-SELECT employee_id, valid_to AS deleted_at,
-       lead(valid_from) OVER (PARTITION BY employee_id ORDER BY snapshot_loaded_at) AS returned_at
-FROM history
-QUALIFY deleted_at < coalesce(returned_at, 'infinity')
+WITH history AS ({SNAPSHOT_HISTORY}),
+followed AS (
+    SELECT *, lead(valid_from) OVER by_run AS returned_at, lead(snapshot_loaded_at) OVER by_run AS next_run
+    FROM history WINDOW by_run AS (PARTITION BY employee_id ORDER BY snapshot_loaded_at)),
+absent AS (
+    SELECT employee_id, extract_date
+    FROM (SELECT DISTINCT employee_id FROM history), (SELECT DISTINCT extract_date FROM employee_extracts)
+    EXCEPT SELECT employee_id, extract_date FROM {DAILY_RECORDS})
+SELECT f.employee_id, valid_to AS deleted_at, returned_at
+FROM followed f SEMI JOIN absent a ON a.employee_id = f.employee_id
+ AND a.extract_date > f.snapshot_loaded_at AND a.extract_date < coalesce(f.next_run, 'infinity')
 """
 
 HISTORY_AGAINST_EXTRACTS = f"""
@@ -164,3 +170,63 @@ WHERE employee_id IS NOT NULL AND record_date IS NOT NULL
   AND (backfilled OR received_at < '2022-08-15 06:00')
 QUALIFY row_number() OVER (PARTITION BY employee_id, record_date ORDER BY source_seq DESC) = 1
 """
+
+
+def _target(name: str, days: str, logs: bool) -> str:
+    return f"""
+    WITH employee_extracts AS (FROM every_extract WHERE {days}),
+    staged AS {CURRENT_AFTER_EACH_RUN},
+    appended AS (FROM staged WHERE run_day IN (record_date, (SELECT min(run_day) FROM staged))),
+    after_run AS (
+        SELECT 'employees_raw' AS table_name, extract_date AS run_day, employee_id FROM employee_extracts
+        UNION ALL SELECT 'employees_current', run_day, employee_id FROM staged
+        UNION ALL SELECT 'fact_employee_history', r.run_day, employee_id
+                  FROM {RUN_DAYS} r JOIN appended a ON a.run_day <= r.run_day)
+    SELECT '{name}' AS target, table_name, count(*) FILTER (run_day = {NEWEST_DAY}) AS row_count,
+           count(DISTINCT employee_id) FILTER (run_day = {NEWEST_DAY}) AS employees,
+           count(DISTINCT run_day) FILTER ({logs}) AS builds_logged,
+           count(run_day) FILTER ({logs}) AS rows_logged
+    FROM (VALUES ('employees_raw'), ('employees_current'), ('fact_employee_history')) t(table_name)
+    LEFT JOIN after_run USING (table_name) GROUP BY table_name"""
+
+
+TARGET_CONTENTS = "WITH every_extract AS (FROM employee_extracts)\n" + union_all(
+    _target("prod", "true", logs=True),
+    _target("dev", "extract_date = (SELECT max(extract_date) FROM every_extract)", logs=True),
+    _target("ci", "extract_date = (SELECT min(extract_date) FROM every_extract)", logs=False),
+)
+
+RELEASED_RUNS = f"""
+WITH gates AS (
+    SELECT *, CASE WHEN passed THEN 'loaded' WHEN null_count * 100 <= row_count * 15 THEN 'released'
+                   ELSE 'held' END AS outcome
+    FROM ({GATE_VERDICTS})),
+staged AS (FROM {CURRENT_AFTER_EACH_RUN} SEMI JOIN gates ON run_day = execution_date AND outcome <> 'held'),
+opening AS (FROM staged WHERE run_day = (SELECT min(run_day) FROM staged)),
+fact AS (
+    SELECT run_day FROM opening
+    UNION ALL
+    SELECT s.run_day FROM staged s
+    ANTI JOIN opening o ON o.employee_id IS NOT DISTINCT FROM s.employee_id AND o.record_date = s.record_date
+    WHERE s.record_date = s.run_day)
+SELECT execution_date, outcome, row_count AS current_rows,
+       (SELECT count(*) FROM fact WHERE run_day <= execution_date) AS fact_rows
+FROM gates
+"""
+
+
+def _lengths(list_name: str, column: str, limit: int) -> str:
+    return f"""
+    SELECT '{list_name}' AS list_name, '{column}' AS column_name, {limit} AS declared_length,
+           max(length({column}))::INT AS longest, count(*) FILTER (length({column}) > {limit}) AS overlong_rows,
+           if(overlong_rows > 0, 'warn', 'pass') AS status, count(*) AS dimension_rows
+    FROM {list_name}"""
+
+
+LIST_VALUE_LENGTHS = union_all(
+    _lengths("departments", "department_name", 100),
+    _lengths("departments", "department_code", 10),
+    _lengths("departments", "cost_center", 20),
+    _lengths("job_titles", "job_title", 100),
+    _lengths("job_titles", "job_family", 50),
+)

@@ -14,6 +14,11 @@ from rosterlake.functions.dates import exact_seconds
 from rosterlake.operators.dedupe import latest_per_key
 
 
+def newest_record(moment: ColumnOrName) -> Column:
+    """Aggregate: ``newest_record_at``, by which a source is graded."""
+    return F.max(moment).cast("timestamp_ntz").alias("newest_record_at")
+
+
 @dataclass(frozen=True)
 class Freshness:
     """The ages above which a source's newest record is a warning and an error."""
@@ -35,8 +40,7 @@ class Freshness:
         self, df: DataFrame, moment: ColumnOrName, checked_at: Column, by: Sequence[str] = ()
     ) -> DataFrame:
         """Grade each group by its newest ``moment``. ``checked_at`` may depend on the group."""
-        newest = F.max(moment).cast("timestamp_ntz").alias("newest_record_at")
-        sources = df.groupBy(*by).agg(checked_at.alias("checked_at"), newest)
+        sources = df.groupBy(*by).agg(checked_at.alias("checked_at"), newest_record(moment))
         return self.grade(sources, F.col("checked_at"))
 
 

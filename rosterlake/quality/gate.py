@@ -15,6 +15,13 @@ from rosterlake.quality.rules import ERROR, Rule
 from rosterlake.quality.suite import failures_of
 
 
+def emptiest_column(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: the ``worst_column``, first by name of those with most nulls, and its ``filled`` rows."""
+    filled = [F.struct(F.count(name).alias("filled"), F.lit(name).alias("name")) for name in columns]
+    worst = F.array_min(F.array(*filled))
+    return [worst["name"].alias("worst_column"), worst["filled"].alias("filled")]
+
+
 @dataclass(frozen=True)
 class Gate:
     """Passes a table with enough rows, no column of too many nulls, and no error among ``rules``."""
@@ -33,19 +40,19 @@ class Gate:
 
         Of columns with equally many nulls, the alphabetically first is named.
         """
-        filled = [
-            F.struct(F.count(name).alias("filled"), F.lit(name).alias("name"))
-            for name in columns or df.columns
-        ]
-        counts = df.agg(F.count("*").alias("row_count"), F.array_min(F.array(*filled)).alias("worst"))
+        counts = df.agg(F.count("*").alias("row_count"), *emptiest_column(columns or df.columns))
+        return self.judge(counts, df)
+
+    def judge(self, counts: DataFrame, df: DataFrame) -> DataFrame:
+        """``verdict`` for a table whose ``row_count`` and ``emptiest_column`` are known already."""
         rows = F.col("row_count")
-        nulls = rows - F.col("worst.filled")
+        nulls = rows - F.col("filled")
         passed = self.passes(rows, nulls)
         if blocking := [rule for rule in self.rules if rule.severity == ERROR]:
             passed &= row_count(failures_of(df, blocking)).scalar() == 0
         return counts.select(
             rows,
-            F.col("worst.name").alias("worst_column"),
+            "worst_column",
             nulls.alias("null_count"),
             percentage(nulls, rows).alias("null_percentage"),
             passed.alias("passed"),

@@ -16,7 +16,7 @@ from rosterlake.sources.literals import inline_rows
 from rosterlake.sources.tables import Partitioning, StoredTable
 
 _RULE = ("table_name", "column_name", "rule_name")
-_BY_RULE = Partitioning("concat_ws('.', rule_name, column_name)")
+_BY_RULE = Partitioning("rule", "concat_ws('.', rule_name, column_name)")
 
 
 def _describe(rule: Rule, columns: Sequence[str]) -> Column:

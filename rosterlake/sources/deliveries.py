@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.sources.literals import as_schema
@@ -21,16 +24,25 @@ class DeliveryError(ValueError):
 
 
 def read_delivery(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The declared columns of a folder of Parquet files that share one schema.
+    """The declared columns of a folder of Parquet files. It is refused if any file with rows lacks one.
 
-    Spark would read a missing column as nulls, so a delivery that lacks one is refused here.
+    Spark reads a missing column as nulls. So the executors go through every file, and the schemas of
+    those that have no value in some column tell whether it is missing or merely empty.
     """
     schema = as_schema(schema)
-    delivered = spark.read.parquet(path).columns
-    missing = [name for name in schema.names if name not in delivered]
-    if missing:
-        raise DeliveryError(f"The delivery at {path} lacks {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+
+    def require_columns(place: str) -> None:
+        delivered = spark.read.parquet(place).columns
+        if missing := [name for name in schema.names if name not in delivered]:
+            raise DeliveryError(f"The delivery at {place} lacks {', '.join(missing)}")
+
+    rows = spark.read.schema(schema).parquet(path)
+    fewest_values = F.array_min(F.array(*map(F.count, schema.names)))
+    files = rows.groupBy("_metadata.file_path").agg(fewest_values.alias("values"))
+    require_columns(path)
+    for suspect in files.where("values = 0").collect():
+        require_columns(unquote(suspect.file_path))
+    return rows
 
 
 def read_csv_list(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -53,19 +53,23 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):
             raise FileExistsError(f"Another writer has created {self.locate(name)}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry to a name that is not in use."""
+        target = self._resolve(new_name)
+        if not self._fs.exists(target.getParent()):
+            self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._resolve(name), target):
+            raise OSError(f"Cannot rename {self.locate(name)} to {self.locate(new_name)}")
+
     def new_name(self, parent: str) -> str:
         """An unused name under ``parent``, which this object may later discard."""
         name = f"{parent}/{uuid.uuid4().hex}"
         self._issued.add(name)
         return name
 
-    def is_own(self, name: str) -> bool:
-        """Whether the entry, or the folder that it is in, was named by this object's ``new_name``."""
-        return name in self._issued or name.rpartition("/")[0] in self._issued
-
     def discard(self, name: str, *, on_exit: bool = False) -> None:
-        """Remove one of this object's own entries, now or when the application ends."""
-        if not self.is_own(name):
+        """Remove an entry that this object's ``new_name`` gave, now or when the application ends."""
+        if name not in self._issued:
             raise PermissionError(f"{self.locate(name)} was not made here and is not removed")
         if on_exit:
             self._fs.deleteOnExit(self._resolve(name))

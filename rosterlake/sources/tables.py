@@ -1,22 +1,19 @@
-"""Parquet tables whose loads appear whole or not at all.
+"""Plain Parquet tables that are loaded by writing aside and then moving the files into place.
 
 Spark cannot overwrite a folder that the same job reads, and an overwrite that fails leaves nothing
-behind. So each load goes to a new folder under ``data/``, and a small numbered file under
-``_commits/`` then names the folders that make up the table. Until that file exists, readers see the
-earlier state. One application writes a table at a time.
+behind. So a load is written under ``_staged/`` and published by renames only once it is complete. The
+table is an ordinary, possibly partitioned folder that any Parquet reader can open. One application
+writes it at a time, and as with Spark's own overwrites, a scan must not span a load that replaces rows.
 """
 
 from __future__ import annotations
 
 import json
-import threading
-from collections import Counter
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,60 +22,61 @@ from rosterlake.functions.dates import Period
 from rosterlake.sources.files import Folder
 from rosterlake.sources.literals import inline_rows
 
-_PARTITION = "table_partition"
+_DESCRIPTION, _PENDING = "_table.json", "_pending.json"
+_STAGED, _REPLACED = "_staged", "_replaced"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Partitioning(NamedTuple):
-    """An SQL expression that tells each row's partition.
+    """A partition column and the SQL expression that gives it, which may be just that column.
 
     If it is ``fine``, with more than a dozen or so values, rows are shuffled together by partition
     before they are written. Otherwise every task would leave a tiny file in every partition.
     """
 
+    column: str
     expression: str
     fine: bool = False
 
 
 def by_period(column: str, period: Period) -> Partitioning:
-    """A partitioning by the year, month or day of a date or time column."""
+    """A partitioning by the first day of the year, month or day of a column, as ``<column>_<period>``."""
     day = f"date({sql_name(column)})"
-    return Partitioning(day if period == "day" else f"trunc({day}, '{period}')", period != "year")
+    expression = day if period == "day" else f"trunc({day}, '{period}')"
+    return Partitioning(f"{column}_{period}", expression, fine=period != "year")
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
     """A partitioning into equal buckets, for tables that small batches update by key."""
-    return Partitioning(f"pmod(xxhash64(string({sql_name(column)})), {buckets})", fine=True)
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """One state of a table. Number 0 is the table that does not exist yet."""
-
-    number: int = 0
-    schema: dict | None = None
-    partition_by: Partitioning | None = None
-    partition_of_folder: dict[str, str | None] = field(default_factory=dict)
-    last_load: str | None = None
+    return Partitioning(f"{column}_bucket", f"pmod(xxhash64(string({sql_name(column)})), {buckets})", True)
 
 
 class StoredTable:
-    """The table at ``path``, which need not exist yet.
-
-    Loads that change only some partitions leave the files of the others alone. A table keeps the
-    partitioning that it was made with.
+    """The table at ``path``, which need not exist yet. It keeps the partitioning that it was made with.
 
     A write may carry a ``load_id``. Writing again under the table's latest id does nothing, which
-    makes a restarted run or a replayed stream batch safe.
+    makes a restarted run or a replayed stream batch safe. With a ``name``, every load leaves the table
+    readable as ``spark.table(name)``. ``measures`` are the aggregates that ``figures`` reports.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Partitioning | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Partitioning | None = None,
+        *,
+        name: str | None = None,
+        measures: Sequence[Column] = (),
     ) -> None:
         self.spark = spark
+        self.name = name
         self._folder = Folder(spark, path)
-        self._lock = threading.RLock()
-        self._known = _Commit(partition_by=partition_by)
-        self._own_replaced: set[str] = set()
+        self._new_partitioning = partition_by
+        self._measures = measures
+        self._observed: Observation | None = None
+        # This object's latest load, and the entries that hold nothing but what it wrote.
+        self._own_load: str | None = None
+        self._own_entries: set[str] = set()
 
     @property
     def path(self) -> str:
@@ -88,189 +86,187 @@ class StoredTable:
     @property
     def partition_by(self) -> Partitioning | None:
         """How the table is partitioned, if it is."""
-        return self._latest().partition_by
+        fields = self._describe().get("partition_by", self._new_partitioning)
+        return fields and Partitioning(*fields)
 
     @property
     def schema(self) -> StructType:
-        """The table's columns."""
-        if not self.exists():
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        return StructType.fromJson(self._known.schema)
-
-    @property
-    def version(self) -> int:
-        """The number of loads so far."""
-        return self._latest().number
+        """The table's columns, without a derived partition column."""
+        return self._schema("columns")
 
     def exists(self) -> bool:
-        """Whether any load has been committed."""
-        return self.version > 0
+        """Whether any load has been published."""
+        return self._folder.exists(_DESCRIPTION) or self._folder.exists(_PENDING)
 
     def has_load(self, load_id: str | None) -> bool:
-        """Whether ``load_id`` is the latest named load."""
-        return load_id is not None and self._latest().last_load == load_id
+        """For a writer: whether ``load_id`` is the latest named load, after ``recover``."""
+        self.recover()
+        return load_id is not None and self._describe().get("load_id") == load_id
 
-    def partitions_of(self, rows: DataFrame) -> list[str] | None:
+    def partitions_of(self, rows: DataFrame) -> list | None:
         """The partitions that ``rows`` fall in; ``None``, meaning all, if there is no partitioning."""
-        if self.partition_by is None:
+        if (partition_by := self.partition_by) is None:
             return None
-        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as of now. Later loads do not change the result."""
-        return self._scan(self._folders(partitions))
-
-    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that loads after ``version`` took out, and those that they put in.
-
-        Rows that were merely copied along are in both. Partitions that were left alone are not read.
+        return [row[0] for row in rows.selectExpr(partition_by.expression).distinct().collect()]
+
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows of the table, or of some of its partitions."""
+        rows = self._files()
+        if partitions is not None:
+            column = F.col(self.partition_by.column)
+            values = [value for value in partitions if value is not None]
+            rows = rows.where(column.isin(values) | (column.isNull() & F.lit(None in partitions)))
+        return rows.select(*map(sql_name, self.schema.names))
+
+    def scan(self) -> DataFrame:
+        """The rows with their partition column.
+
+        The plan states how that column is derived, so Spark also prunes for a filter that fixes the
+        column behind it, such as one day of a table that is partitioned by month.
         """
-        then, now = set(self._read_commit(version).partition_of_folder), set(self._folders(None))
-        return self._scan(then - now), self._scan(now - then)
+        if (partition_by := self.partition_by) is None:
+            return self._files()
+        return self._files().where(f"{sql_name(partition_by.column)} <=> ({partition_by.expression})")
+
+    def register(self) -> None:
+        """Make the table readable by its name in this session."""
+        if self.name and self.exists():
+            self.scan().createOrReplaceTempView(sql_name(self.name))
+
+    def figures(self) -> DataFrame:
+        """One row with the table's ``measures``. They cost no scan if this object has just written it all."""
+        measured = self.read().agg(*self._measures)
+        if self._observed is not None and self._describe()["staged"] == self._own_load:
+            return inline_rows(self.spark, [self._observed.get.values()], measured.schema)
+        return inline_rows(self.spark, measured.collect(), measured.schema)
 
     def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        *,
-        load_id: str | None = None,
+        self, rows: DataFrame, partitions: Collection | None = None, *, load_id: str | None = None
     ) -> None:
-        """Swap the whole table, or only ``partitions``, for ``rows`` in one step.
+        """Swap the whole table, or only ``partitions``, for ``rows``.
 
         ``rows`` may be derived from the table itself. Those outside ``partitions`` are added.
         """
         if self.has_load(load_id):
             return
-        if partitions is not None and self.exists():
-            rows = rows.to(self.schema)
-        replaced = self._folders(partitions)
-        self._commit(rows.schema, replaced, self._write(rows), load_id)
+        if partitions is not None:
+            rows = rows.to(self.schema_for(rows, add_columns=True))
+        self._load(rows, partitions, load_id)
 
-    def append(
-        self, rows: DataFrame, *, add_columns: bool = False, load_id: str | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, *, add_columns: bool = False, load_id: str | None = None) -> None:
         """Add rows, matching columns by name. A column that they lack is null in them.
 
         Columns that the table lacks are ignored, unless ``add_columns`` widens it. Widening rewrites
         nothing: earlier files simply read as null there.
         """
-        if self.has_load(load_id):
-            return
-        if self.exists():
-            stored = self.schema
-            new = [column for column in rows.schema if column.name not in stored.names]
-            rows = rows.to(StructType(stored.fields + new) if add_columns else stored)
-        self._commit(rows.schema, [], self._write(rows), load_id)
+        if not self.has_load(load_id):
+            self._load(rows.to(self.schema_for(rows, add_columns)), [], load_id)
+
+    def schema_for(self, rows: DataFrame, add_columns: bool) -> StructType:
+        """The columns that the table has once it has taken ``rows``."""
+        if not self.exists():
+            return rows.schema
+        stored = self.schema
+        new = [column for column in rows.schema.toNullable() if column.name not in stored.names]
+        return StructType(stored.fields + new) if add_columns else stored
 
     def truncate_if_exists(self) -> bool:
         """Empty the table but keep its columns. Returns whether there was a table to empty.
 
         The latest load is forgotten with its rows, so it can be made again.
         """
+        self.recover()
         existed = self.exists()
         if existed:
-            self._commit(self.schema, self._folders(None), {}, f"truncate-{self.version}")
+            self._load(inline_rows(self.spark, [], self.schema), None, "truncated")
         return existed
 
-    def compact(self) -> None:
-        """Rewrite the partitions that frequent appends have scattered over several folders."""
-        counts = Counter(self._latest().partition_of_folder.values())
-        scattered = [partition for partition, folders in counts.items() if folders > 1]
-        if scattered:
-            self.replace(self.read(scattered).hint("rebalance"), scattered)
+    def recover(self) -> None:
+        """Finish the renames of a writer that stopped in the middle of them."""
+        if self._folder.exists(_PENDING):
+            self._move_into_place(json.loads(self._folder.read_text(_PENDING)))
 
     def unused_folders(self) -> list[str]:
-        """The data folders that are no longer, or never became, part of the table.
-
-        They may be removed once no reader or writer is using them.
-        """
-        live = set(self._folders(None))
-        unused = []
-        for load in (f"data/{name}" for name in self._folder.entries("data")):
-            parts = set(self._partition_folders(load)) or {load}
-            unused += parts - live if parts & live else [load]
-        return sorted(map(self._folder.locate, unused))
-
-    def discard_own_unused(self) -> None:
-        """Remove the folders that this very object wrote and has since replaced.
-
-        The state before the latest one is spared, as a reader may still be scanning it.
-        """
-        in_use, previous = self._folders(None), self.version - 1
-        if previous > 0:
-            in_use += self._read_commit(previous).partition_of_folder
-        for name in self._own_replaced.difference(in_use):
-            self._folder.discard(name)
-            self._own_replaced.remove(name)
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return inline_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder.locate, folders))
-
-    def _partition(self) -> Column:
-        label = f"string({self.partition_by.expression})"
-        return F.expr(f"if({label} != '', {label}, 'none') as {_PARTITION}")
-
-    def _folders(self, partitions: Collection[str] | None) -> list[str]:
-        folders = self._latest().partition_of_folder
-        return [name for name in folders if partitions is None or folders[name] in partitions]
-
-    def _partition_folders(self, load: str) -> dict[str, str | None]:
-        names = [name for name in self._folder.entries(load) if name.startswith(_PARTITION)]
-        return {f"{load}/{name}": unquote(name.partition("=")[2]) for name in names}
-
-    def _write(self, rows: DataFrame) -> dict[str, str | None]:
-        load = self._folder.new_name("data")
-        if self.partition_by is None:
-            rows.write.parquet(self._folder.locate(load))
-            return {load: None}
-        labelled = rows.select("*", self._partition())
-        if self.partition_by.fine:
-            # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
-            labelled = labelled.hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(self._folder.locate(load))
-        return self._partition_folders(load)
-
-    def _commit(
-        self,
-        schema: StructType,
-        replaced: Collection[str],
-        added: dict[str, str | None],
-        load_id: str | None,
-    ) -> None:
-        with self._lock:
-            latest, replaced = self._latest(), set(replaced)
-            kept = {k: v for k, v in latest.partition_of_folder.items() if k not in replaced}
-            commit = _Commit(
-                latest.number + 1,
-                schema.toNullable().jsonValue(),
-                latest.partition_by,
-                kept | added,
-                load_id or latest.last_load,
-            )
-            self._folder.publish(_commit_name(commit.number), json.dumps(asdict(commit)).encode())
-            self._known = commit
-            self._own_replaced.update(filter(self._folder.is_own, replaced))
-
-    def _latest(self) -> _Commit:
-        """The newest commit. They are numbered without gaps, so a few probes find it."""
-        with self._lock:
-            number, step = self._known.number, 1
-            while step:
-                if self._folder.exists(_commit_name(number + step)):
-                    number, step = number + step, step * 2
-                else:
-                    step //= 2
-            if number > self._known.number:
-                self._known = self._read_commit(number)
-            return self._known
-
-    def _read_commit(self, number: int) -> _Commit:
-        fields = json.loads(self._folder.read_text(_commit_name(number)))
-        partition_by = fields.pop("partition_by")
-        return _Commit(**fields, partition_by=partition_by and Partitioning(*partition_by))
-
-
-def _commit_name(number: int) -> str:
-    return f"_commits/{number:012d}.json"
+        """What failed loads left, and the files of earlier runs that were replaced. They may be removed."""
+        names = [f"{area}/{name}" for area in (_REPLACED, _STAGED) for name in self._folder.entries(area)]
+        return [] if self._folder.exists(_PENDING) else sorted(map(self._folder.locate, names))
+
+    def _describe(self) -> dict:
+        for name in (_PENDING, _DESCRIPTION):
+            if self._folder.exists(name):
+                return json.loads(self._folder.read_text(name))
+        return {}
+
+    def _schema(self, which: str) -> StructType:
+        if not (description := self._describe()):
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return StructType.fromJson(description[which])
+
+    def _files(self) -> DataFrame:
+        if self._folder.exists(_PENDING):
+            raise BlockingIOError(f"A load of {self.path} is being published; if it stopped, run it again")
+        return self.spark.read.schema(self._schema("stored_columns")).parquet(self.path)
+
+    def _load(self, rows: DataFrame, partitions: Collection | None, load_id: str | None) -> None:
+        staged, partition_by = self._folder.new_name(_STAGED), self.partition_by
+        stored, observed = rows, None
+        if partition_by:
+            stored = rows.withColumn(partition_by.column, F.expr(partition_by.expression))
+            if partition_by.fine:
+                # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
+                stored = stored.hint("rebalance", partition_by.column)
+        if self._measures and partitions is None:
+            stored = stored.observe(observed := Observation(), *self._measures)
+        writer = stored.write.partitionBy(partition_by.column) if partition_by else stored.write
+        writer.parquet(self._folder.locate(f"{staged}/new"))
+        description = {
+            "columns": rows.schema.toNullable().jsonValue(),
+            "stored_columns": stored.schema.toNullable().jsonValue(),
+            "partition_by": partition_by,
+            "load_id": load_id or self._describe().get("load_id"),
+            "staged": staged,
+        }
+        self._publish(description, partitions)
+        self._observed = observed
+        self.register()
+
+    def _publish(self, description: dict, partitions: Collection | None) -> None:
+        """Swap in a complete load. Replaced files are removed only if this very object wrote them."""
+        staged = description["staged"]
+        if self._describe().get("staged") != self._own_load:
+            self._own_entries = set()
+        present, arriving = self._data_entries("."), self._data_entries(f"{staged}/new")
+        replaced = present
+        if partitions is not None:
+            labels = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+            replaced = {name for name in present if unquote(name.partition("=")[2]) in labels}
+
+        own_aside, other_aside = f"{staged}/old", staged.replace(_STAGED, _REPLACED, 1)
+        description["set_aside"] = {
+            name: f"{own_aside if name in self._own_entries else other_aside}/{name}"
+            for name in replaced | ({_DESCRIPTION} if self.exists() else set())
+        }
+        self._folder.publish(_PENDING, json.dumps(description).encode())
+        self._move_into_place(description)
+        self._folder.discard(staged)
+        self._own_load = staged
+        self._own_entries -= replaced
+        self._own_entries |= {_DESCRIPTION, *(arriving - (present - replaced))}
+
+    def _move_into_place(self, description: dict) -> None:
+        """Each step can be repeated, so a writer that stops here is continued by the next."""
+        folder, new = self._folder, f"{description['staged']}/new"
+        for name, aside in description["set_aside"].items():
+            if not folder.exists(aside):
+                folder.move(name, aside)
+        present = self._data_entries(".")
+        for entry in self._data_entries(new):
+            if entry not in present:
+                folder.move(f"{new}/{entry}", entry)
+                continue
+            for name in self._data_entries(f"{new}/{entry}"):
+                folder.move(f"{new}/{entry}/{name}", f"{entry}/{name}")
+        folder.move(_PENDING, _DESCRIPTION)
+
+    def _data_entries(self, name: str) -> set[str]:
+        return {entry for entry in self._folder.entries(name) if entry.startswith("part-") or "=" in entry}

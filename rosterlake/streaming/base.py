@@ -1,7 +1,8 @@
 """What all streaming jobs share: a file source, a checkpoint, and tables loaded exactly once.
 
 After a stop, Spark offers the unfinished batch again under the same number. Every write carries that
-number as its load id, so a table that already has the batch ignores it and the others catch up.
+number and the checkpoint's query id as its load id, so a table that already has the batch ignores it,
+the others catch up, and the batches of a new checkpoint are never mistaken for old ones.
 
 Records come up to a year late and none may be dropped, so no watermark applies. State that grows
 with the data therefore lives in the stored tables, where a batch reads only the partitions that it
@@ -15,25 +16,27 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterlake.session import temporary_stages
 from rosterlake.sources.inputs import SCHEMAS
 from rosterlake.sources.tables import Partitioning, StoredTable
 
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
+
 
 class StreamJob(ABC):
     """A job that keeps tables under ``folder`` in step with a stream of one input table's files."""
 
     source: str
     output_mode = "append"
+    batches_per_fold = 24
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self._tables: list[StoredTable] = []
 
     def table(self, name: str, partition_by: Partitioning | None = None) -> StoredTable:
         """Open one of the job's tables."""
-        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", partition_by))
-        return self._tables[-1]
+        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, before it is cut into batches."""
@@ -43,6 +46,9 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, load_id: str) -> None:
         """Bring the tables up to date with one batch. Storing it again must change nothing."""
 
+    def fold(self) -> None:
+        """Upkeep that is too costly for every batch. It runs every so many, and after a drain."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's stored output as of now."""
@@ -73,9 +79,13 @@ class StreamJob(ABC):
     def drain(self, input_folder: str, files_per_batch: int = 1000) -> DataFrame:
         """Process all files not yet seen and return the result."""
         self.start(input_folder, files_per_batch).awaitTermination()
+        with temporary_stages():
+            self.fold()
         return self.result()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        self.store(batch, f"batch-{number}")
-        for table in self._tables:
-            table.discard_own_unused()
+        query_id = self.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+        with temporary_stages():
+            self.store(batch, f"{query_id}/{number}")
+            if (number + 1) % self.batches_per_fold == 0:
+                self.fold()

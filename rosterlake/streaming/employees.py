@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import Period, day_of
 from rosterlake.functions.text import full_name
+from rosterlake.operators.dedupe import latest_per_key
 from rosterlake.operators.history import splice_into
 from rosterlake.operators.incremental import append_once, apply_batch, merge
-from rosterlake.session import materialize, run_together
-from rosterlake.sources.tables import Partitioning, by_hash, by_period
+from rosterlake.session import materialize_counted, run_together
+from rosterlake.sources.tables import Partitioning, by_period
 from rosterlake.streaming.base import StreamJob
 from rosterlake.warehouse import employees
 from rosterlake.warehouse.employees import ATTRIBUTES, COLUMNS, KEY, TIE_BREAK
@@ -48,20 +50,35 @@ class _FeedJob(StreamJob):
 class CurrentEmployees(_FeedJob):
     """Each employee's latest typed record. An older record never overwrites a newer one.
 
-    With ``buckets``, a batch rewrites only the buckets of its employees. That pays when batches
-    hold fewer employees than there are buckets.
+    A batch only appends its own winners to the table ``recent``, so its cost does not grow with the
+    staff. They count in ``result`` at once, and are folded into the full table on a fixed schedule.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
-        partition_by = by_hash("employee_id", buckets) if buckets else None
-        super().__init__(spark, folder, "employees_current", partition_by)
+    _NEWER = ("record_date", TIE_BREAK)
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, "employees_current", None)
+        self.recent = self.table("recent")
 
     def load(self, records: DataFrame, load_id: str) -> None:
-        def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            return merge(stored, batch, KEY, newer_by=["record_date", TIE_BREAK])
+        winners = employees.typed(employees.latest(records)).select(*COLUMNS, TIE_BREAK)
+        self.recent.append(winners, load_id=load_id)
+
+    def fold(self) -> None:
+        self.recent.recover()
+        if self.recent.exists():
+            winners, count = materialize_counted(self._recent_winners())
+            if count or not self.target.exists():
+                apply_batch(self.target, winners, partial(merge, keys=KEY, newer_by=self._NEWER))
+                self.recent.truncate_if_exists()
+
+    def result(self) -> DataFrame:
+        if not self.target.exists():
+            return self._recent_winners()
+        return merge(self.target.read(), self._recent_winners(), KEY, self._NEWER)
 
-        newest = employees.typed(employees.latest(records)).select(*COLUMNS, TIE_BREAK)
-        apply_batch(self.target, materialize(newest), upsert, load_id=load_id)
+    def _recent_winners(self) -> DataFrame:
+        return latest_per_key(self.recent.read(), KEY, self._NEWER)
 
 
 class EmployeeFact(_FeedJob):
@@ -83,7 +100,7 @@ class EmployeeHistory(_FeedJob):
     """Type 2 history in which a late record splits the version that it falls in.
 
     Versions are kept by the ``period`` in which they end, so a batch rewrites only the open versions
-    and the periods since its oldest record.
+    and the periods in which it splits or replaces a version.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = "month") -> None:

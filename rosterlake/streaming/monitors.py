@@ -13,9 +13,12 @@ from rosterlake.audit.reports import BUILD, TIME_LIMIT, attempt_outcomes, events
 from rosterlake.context import utc_now
 from rosterlake.functions.columns import any_of
 from rosterlake.functions.dates import Period, day_of, midnight, parse_iso_date, period_of, timestamp_literal
+from rosterlake.operators.incremental import delete_insert_into
+from rosterlake.operators.skew import key_join
 from rosterlake.quality.freshness import Freshness
 from rosterlake.quality.gate import Gate
 from rosterlake.quality.rules import not_empty_string, not_null, positive_value
+from rosterlake.session import materialize
 from rosterlake.sources.tables import by_period
 from rosterlake.streaming.base import StreamJob
 from rosterlake.warehouse.employees import NAMES
@@ -95,7 +98,7 @@ class BuildWatch(StreamJob):
     """The outcome of every build attempt. One stays ``TIMED_OUT`` until its end or error arrives.
 
     Events are kept by ``period``. An end or error is also kept under the period ``limit`` before it,
-    so each period holds all that its starts can match and is paired again only when it gains an event.
+    so each period holds all that its starts can match. Only builds that gain an event are paired again.
     """
 
     source = "audit_events"
@@ -122,9 +125,11 @@ class BuildWatch(StreamJob):
 
     def store(self, batch: DataFrame, load_id: str) -> None:
         self.events.append(batch, load_id=load_id)
-        periods = self.events.partitions_of(batch)
-        paired = attempt_outcomes(self.events.read(periods), self.limit, [*BUILD, "period"])
-        self.outcomes.replace(paired, periods, load_id=load_id)
+        keys = [*BUILD, "period"]
+        builds = materialize(batch.select(*keys).distinct())
+        touched = key_join(self.events.read(self.events.partitions_of(builds)), builds, keys, "left_semi")
+        paired = materialize(attempt_outcomes(touched, self.limit, keys))
+        delete_insert_into(self.outcomes, paired, keys, load_id=load_id)
 
     def result(self) -> DataFrame:
         return self.outcomes.read().drop("period")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import Period
 from rosterlake.operators.dedupe import look_up
-from rosterlake.operators.incremental import append_once
+from rosterlake.operators.incremental import append_once, apply_batch, merge
 from rosterlake.operators.shaping import union_all
+from rosterlake.operators.skew import key_join
 from rosterlake.session import materialize, run_together
 from rosterlake.sources.tables import by_period
 from rosterlake.streaming.base import StreamJob
@@ -20,7 +21,7 @@ from rosterlake.warehouse.pay import PAYSLIP, on_a_payslip, payslip_totals
 class PayslipTotals(StreamJob):
     """Each payslip's totals in its highest revision, in whatever order its lines arrive.
 
-    The distinct lines are kept, and the totals of each ``period`` that a batch touches are redone.
+    The distinct lines are kept, and only the payslips that a batch touches are totalled again.
     """
 
     source = "pay_entries"
@@ -44,8 +45,10 @@ class PayslipTotals(StreamJob):
     def _restate(self, batch: DataFrame, load_id: str) -> None:
         lines = batch.select("entry_id", *PAYSLIP, "revision", "amount_cents")
         append_once(self.lines, lines, "entry_id", load_id=load_id)
-        periods = self.totals.partitions_of(batch)
-        self.totals.replace(payslip_totals(self.lines.read(periods)), periods, load_id=load_id)
+        payslips = materialize(batch.select(*PAYSLIP).distinct())
+        stored = self.lines.read(self.lines.partitions_of(payslips))
+        totals = materialize(payslip_totals(key_join(stored, payslips, PAYSLIP, "left_semi")))
+        apply_batch(self.totals, totals, partial(merge, keys=PAYSLIP), load_id=load_id)
 
 
 class DepartmentCheck(StreamJob):

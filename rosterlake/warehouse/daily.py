@@ -5,47 +5,75 @@ The input folder holds::
     extracts/extract_date=YYYY-MM-DD/   Parquet files with the day's full extract
     lists/departments.csv               the department list, a file or a folder of files
     lists/job_titles.csv                the job title list
+
+A list that is not there is taken from the schema's newest accepted upload.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlake.audit.stamps import with_load_stamp
-from rosterlake.context import Run
-from rosterlake.functions.dates import parse_iso_date
+from rosterlake.context import DEFAULT_TARGET, Run
 from rosterlake.operators.snapshots import OPEN
 from rosterlake.quality.freshness import Freshness
 from rosterlake.quality.gate import Gate
-from rosterlake.quality.suite import run_suite
-from rosterlake.session import run_together
+from rosterlake.session import temporary_stages
 from rosterlake.sources.deliveries import read_csv_list, read_delivery
+from rosterlake.sources.files import Folder
 from rosterlake.sources.inputs import SCHEMAS
 from rosterlake.sources.literals import inline_rows
-from rosterlake.warehouse import models, store
-from rosterlake.warehouse.rules import table_rules
+from rosterlake.warehouse import employees, models, seeds, store
+from rosterlake.warehouse.checks import check_rules
 from rosterlake.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
+EXTRACT = "extract"
+LOADED, RELEASED, HELD = "loaded", "released", "held"
 RUN_SCHEMA = (
-    "execution_date date, table_name string, row_count bigint, gate_passed boolean, "
-    "invocation_id string"
+    "execution_date date, table_name string, row_count bigint, gate_passed boolean, outcome string, "
+    "invocation_id string, load_id string"
 )
 
+# An input folder, or the frames ``extract``, ``departments`` and ``job_titles`` by name.
+Inputs = str | Mapping[str, DataFrame]
+
+
+class OutOfOrderError(ValueError):
+    """A date lies before the newest completed run, so loading it would roll the tables back."""
+
+
+@dataclass(frozen=True)
+class Scope:
+    """Which ``tables`` a run builds besides the raw and the current one, and whether it checks ``rules``.
+
+    With ``skip_existing``, an employee who already has a fact row of the day gets no second one.
+    """
+
+    tables: Collection[str] = store.MODELS
+    rules: bool = True
+    skip_existing: bool = True
+
 
 @dataclass(frozen=True)
 class RunReport:
     """How a daily load went. Of the history, ``row_counts`` counts only the open versions."""
 
+    outcome: str
     freshness: str
     unreadable_dates: dict[str, int]
     gate_passed: bool
+    overlong_values: int
     failed_rules: list[str]
     row_counts: dict[str, int]
 
@@ -55,117 +83,150 @@ def read_extract(spark: SparkSession, input_folder: str, day: date) -> DataFrame
     return read_delivery(spark, f"{input_folder}/extracts/extract_date={day}", models.RAW_SCHEMA)
 
 
-def read_list(spark: SparkSession, input_folder: str, name: str) -> DataFrame:
-    """The delivered list ``departments`` or ``job_titles``, with its declared types."""
-    return read_csv_list(spark, f"{input_folder}/lists/{name}.csv", SCHEMAS[name])
+def completed_runs(warehouse: Warehouse) -> DataFrame:
+    """The latest finished run of each date, with a row per table."""
+    table = warehouse.table(store.COMPLETED_RUNS)
+    return table.read() if table.exists() else inline_rows(warehouse.spark, [], RUN_SCHEMA)
 
 
 def load_day(
     spark: SparkSession,
     execution_date: date,
-    input_folder: str,
+    inputs: Inputs,
     warehouse_folder: str,
     *,
-    gate: Gate = Gate(),
+    target: str = DEFAULT_TARGET,
+    gate: Gate | None = Gate(),
     freshness: Freshness = Freshness(),
+    scope: Scope = Scope(),
     **run_options,
 ) -> RunReport:
-    """Load one execution date into the warehouse, building on what earlier runs stored.
+    """Load one execution date into the target's own schema, building on what earlier runs stored there.
 
-    A stale source is only reported. A failed gate keeps staging but holds back the mart and the
-    rules. ``run_options`` are those of ``Run.for_date``, such as ``full_refresh``. After a stop, call
-    this again with the same arguments.
+    A stale source is only reported. A failed gate keeps staging but holds back the mart and the rules;
+    loading the date again with a looser gate releases it and leaves staging as it is. A date before the
+    newest completed one is refused. ``run_options`` are those of ``Run.for_date``, such as
+    ``full_refresh``. After a stop, call this again with the same arguments.
     """
-    run = Run.for_date(execution_date, **run_options)
-    warehouse = Warehouse(spark, warehouse_folder)
-
-    def land() -> None:
-        models.load_raw(warehouse, run, read_extract(spark, input_folder, execution_date))
-
-    counts = warehouse.build(run, {store.RAW: land})
-    raw = warehouse.read(store.RAW)
-    staged, status, unreadable = run_together(
-        spark,
-        partial(_build_staging, warehouse, run, raw),
-        partial(_report_freshness, run, raw, freshness),
-        partial(models.report_unreadable_dates, run, raw),
-    )
-    counts |= staged
-
-    verdict = gate.verdict(warehouse.read(store.CURRENT)).first()
-    failed_rules = []
-    if verdict.passed:
-        counts |= _build_mart(warehouse, run, input_folder)
-        failed_rules = check_rules(warehouse, run)
-    else:
-        logger.warning("The gate holds back the mart on %s: %s", execution_date, verdict.asDict())
-
-    counts |= {name: warehouse.row_count(name) for name in store.MODELS if name not in counts}
-    _record_run(warehouse, run, counts, verdict.passed)
-    return RunReport(status, unreadable, verdict.passed, failed_rules, counts)
-
-
-def load_employees(warehouse: Warehouse, run: Run, extract: DataFrame) -> None:
-    """The short daily load: the current table and then the fact, audited but without a gate."""
-
-    def merge_extract() -> None:
-        models.load_current(warehouse, run, models.stage(extract))
-
-    counts = warehouse.build(run, {store.CURRENT: merge_extract})
-    counts |= warehouse.build(run, {store.FACT: partial(models.load_fact, warehouse, run)})
-    _record_run(warehouse, run, counts, gate_passed=None)
-
-
-def check_rules(warehouse: Warehouse, run: Run) -> list[str]:
-    """Run the declared rules as warnings, store their results and failures, and name those that fail."""
-    rules = table_rules(run.started_at.date())
-    tables = {name: warehouse.table(name) for name in rules}
-    existing = {name: table.read() for name, table in tables.items() if table.exists()}
-    report = run_suite(existing, rules, warehouse.failures)
+    run = Run.for_date(execution_date, target=target, **run_options)
+    warehouse = Warehouse(spark, warehouse_folder, run.schema_name)
+    return run_load(warehouse, run, inputs, gate=gate, freshness=freshness, scope=scope)
+
+
+def run_load(
+    warehouse: Warehouse,
+    run: Run,
+    inputs: Inputs,
+    *,
+    gate: Gate | None = Gate(),
+    freshness: Freshness = Freshness(),
+    scope: Scope = Scope(),
+) -> RunReport:
+    """``load_day`` for a given run and an open warehouse."""
+    earlier = _earlier_run(warehouse, run.execution_date)
+    if earlier and earlier.load_id == run.load_id:
+        run = replace(run, invocation_id=str(uuid.uuid5(uuid.NAMESPACE_OID, earlier.invocation_id)))
+    read = partial(_read_input, warehouse, run, inputs)
+    wanted = {store.RAW, store.CURRENT, *scope.tables}
+
+    def build(loads: Mapping[str, Callable[[], None]]) -> dict[str, int]:
+        with temporary_stages():
+            return warehouse.build(run, {name: load for name, load in loads.items() if name in wanted})
+
+    counts = build({store.RAW: lambda: models.load_raw(warehouse, run, read(EXTRACT))})
+    source = _report_source(warehouse, run, freshness)
+    counts |= build(_staging_loads(warehouse, run))
+    if store.SCD in counts:
+        counts[store.SCD] = warehouse.table(store.SCD).read([OPEN]).count()
+
+    passed = gate is None or _passes(warehouse, run, gate)
+    overlong, failed_rules = 0, []
+    if passed:
+        counts |= build(
+            {
+                store.DEPARTMENTS: lambda: models.load_departments(warehouse, run, read("departments")),
+                store.JOB_TITLES: lambda: models.load_job_titles(warehouse, run, read("job_titles")),
+                store.FACT: lambda: models.load_fact(warehouse, run, skip_existing=scope.skip_existing),
+            }
+        )
+        if wanted & {store.DEPARTMENTS, store.JOB_TITLES} and (overlong := seeds.check_lengths(warehouse)):
+            logger.warning("%d list values are longer than declared", overlong)
+        failed_rules = _report_rules(warehouse, run) if scope.rules else []
+
+    outcome = HELD if not passed else RELEASED if earlier and earlier.outcome != LOADED else LOADED
+    counts |= {name: warehouse.row_count(name) for name in sorted(wanted - set(counts))}
+    _record_run(warehouse, run, counts, outcome)
+    unreadable = {name: source[name] for name in employees.DATE_PARSERS}
+    return RunReport(outcome, source.status, unreadable, passed, overlong, failed_rules, counts)
+
+
+def _earlier_run(warehouse: Warehouse, day: date) -> Row | None:
+    """The record of a finished run for the same day, if there is one."""
+    warehouse.table(store.COMPLETED_RUNS).recover()
+    newest = completed_runs(warehouse).orderBy(F.desc("execution_date")).first()
+    if newest and newest.execution_date > day:
+        raise OutOfOrderError(f"{newest.execution_date} is loaded already; use a backfill for {day}")
+    return newest if newest and newest.execution_date == day else None
+
+
+def _read_input(warehouse: Warehouse, run: Run, inputs: Inputs, name: str) -> DataFrame:
+    if isinstance(inputs, Mapping):
+        return inputs[name]
+    if name == EXTRACT:
+        return read_extract(warehouse.spark, inputs, run.execution_date)
+    if warehouse.table(name).exists() and not Folder(warehouse.spark, inputs).exists(f"lists/{name}.csv"):
+        uploaded = warehouse.read(name).where(F.col("schema_name") == run.schema_name)
+        if not uploaded.isEmpty():
+            return uploaded
+    return read_csv_list(warehouse.spark, f"{inputs}/lists/{name}.csv", SCHEMAS[name])
+
+
+def _report_source(warehouse: Warehouse, run: Run, freshness: Freshness) -> Row:
+    source = freshness.grade(warehouse.table(store.RAW).figures(), run.clock).first()
+    if source.status != "pass":
+        logger.warning("On %s the newest record is of %s", run.execution_date, source.newest_record_at)
+    return source
+
+
+def _staging_loads(warehouse: Warehouse, run: Run) -> dict[str, Callable[[], None]]:
+    """The loads that read the raw table. The first to need the staging batch computes it."""
+    raw, lock = warehouse.read(store.RAW), Lock()
+    stage = cache(lambda: models.stage(run, raw))
+
+    def batch() -> DataFrame:
+        with lock:
+            return stage()
+
+    return {
+        store.SCD: lambda: models.load_scd(warehouse, run, raw),
+        store.CURRENT: lambda: models.load_current(warehouse, run, batch()),
+        store.SNAPSHOT: lambda: models.load_snapshot(warehouse, run, batch()),
+    }
+
+
+def _passes(warehouse: Warehouse, run: Run, gate: Gate) -> bool:
+    current = warehouse.table(store.CURRENT)
+    verdict = gate.judge(current.figures(), current.read()).first()
+    if not verdict.passed:
+        logger.warning("The gate holds back the mart on %s: %s", run.execution_date, verdict.asDict())
+    return verdict.passed
+
+
+def _report_rules(warehouse: Warehouse, run: Run) -> list[str]:
+    """Run the declared rules as warnings, add their results to the history, and name those that fail."""
+    report = check_rules(warehouse, run.started_at)
+    stamped = with_load_stamp(report, run).coalesce(1)
+    warehouse.table(store.RULE_RESULTS).append(stamped, load_id=run.invocation_id)
     results = report.collect()
-    stamped = with_load_stamp(inline_rows(warehouse.spark, results, report.schema), run)
-    warehouse.table(store.RULE_RESULTS).append(stamped.coalesce(1), load_id=run.invocation_id)
     failed = sorted(f"{r.rule_name} on {r.table_name}.{r.column_name}" for r in results if r.failures)
     if failed:
         logger.warning("On %s, %d of %d rules fail", run.execution_date, len(failed), len(results))
     return failed
 
 
-def _report_freshness(run: Run, raw: DataFrame, freshness: Freshness) -> str:
-    source = freshness.check(raw, parse_iso_date("record_date"), run.clock).first()
-    if source.status != "pass":
-        logger.warning("On %s the newest record is of %s", run.execution_date, source.newest_record_at)
-    return source.status
-
-
-def _build_staging(warehouse: Warehouse, run: Run, raw: DataFrame) -> dict[str, int]:
-    batch = models.stage(raw)
-    counts = warehouse.build(
-        run,
-        {
-            store.SCD: partial(models.load_scd, warehouse, run, raw),
-            store.CURRENT: partial(models.load_current, warehouse, run, batch),
-            store.SNAPSHOT: partial(models.load_snapshot, warehouse, run, batch),
-        },
-    )
-    return counts | {store.SCD: warehouse.table(store.SCD).read([OPEN]).count()}
-
-
-def _build_mart(warehouse: Warehouse, run: Run, input_folder: str) -> dict[str, int]:
-    read = partial(read_list, warehouse.spark, input_folder)
-    return warehouse.build(
-        run,
-        {
-            store.DEPARTMENTS: lambda: models.load_departments(warehouse, run, read("departments")),
-            store.JOB_TITLES: lambda: models.load_job_titles(warehouse, run, read("job_titles")),
-            store.FACT: lambda: models.load_fact(warehouse, run, skip_existing=True),
-        },
-    )
-
-
-def _record_run(
-    warehouse: Warehouse, run: Run, counts: dict[str, int], gate_passed: bool | None
-) -> None:
-    rows = [(run.execution_date, name, n, gate_passed, run.invocation_id) for name, n in counts.items()]
-    done = inline_rows(warehouse.spark, rows, RUN_SCHEMA).coalesce(1)
-    warehouse.table(store.COMPLETED_RUNS).append(done, load_id=run.invocation_id)
+def _record_run(warehouse: Warehouse, run: Run, counts: dict[str, int], outcome: str) -> None:
+    shared = (outcome != HELD, outcome, run.invocation_id, run.load_id)
+    rows = [(run.execution_date, name, count, *shared) for name, count in counts.items()]
+    others = completed_runs(warehouse).where(F.col("execution_date") != run.execution_date)
+    record = others.unionByName(inline_rows(warehouse.spark, rows, RUN_SCHEMA))
+    warehouse.table(store.COMPLETED_RUNS).replace(record.coalesce(1))

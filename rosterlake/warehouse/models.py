@@ -1,13 +1,13 @@
 """How one run loads each table of the warehouse.
 
-Every load is recorded under the run's invocation id, so repeating it within a run changes nothing.
+Every load is recorded under the run's load id, so offering the same delivery again changes nothing.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlake.audit.stamps import with_load_stamp
@@ -15,12 +15,13 @@ from rosterlake.context import Run
 from rosterlake.functions.dates import midnight, parse_iso_date
 from rosterlake.functions.text import full_name, label_of
 from rosterlake.operators.incremental import delete_insert_into, merge_into
-from rosterlake.operators.shaping import conform, count_unreadable
+from rosterlake.operators.shaping import conform, unreadable_counts
 from rosterlake.operators.skew import key_join
 from rosterlake.operators.snapshots import snapshot_into
-from rosterlake.session import materialize, run_together
+from rosterlake.session import materialize_counted, run_together
 from rosterlake.sources.inputs import EMPLOYEE_FIELDS, SCHEMAS
 from rosterlake.warehouse import employees
+from rosterlake.warehouse.seeds import store_list
 from rosterlake.warehouse.store import (
     CURRENT,
     DEPARTMENTS,
@@ -51,20 +52,22 @@ LEVEL_DESCRIPTIONS = {
 
 def load_raw(warehouse: Warehouse, run: Run, extract: DataFrame) -> None:
     """Replace the raw table by the day's extract, with nothing parsed, trimmed or dropped."""
-    warehouse.table(RAW).replace(conform(extract, RAW_SCHEMA), load_id=run.invocation_id)
+    warehouse.table(RAW).replace(conform(extract, RAW_SCHEMA), load_id=run.load_id)
 
 
-def stage(raw: DataFrame) -> DataFrame:
-    """The day's staging batch, computed once for the checks and loads that read it."""
-    return materialize(employees.staging_batch(raw))
+def stage(run: Run, raw: DataFrame) -> DataFrame:
+    """The day's staging batch, computed once for the loads that read it.
 
-
-def report_unreadable_dates(run: Run, raw: DataFrame) -> dict[str, int]:
-    """Log and return how many texts of each date column staging will turn into null."""
-    counts = count_unreadable(raw, employees.DATE_PARSERS).first().asDict()
-    level = logging.WARNING if any(counts.values()) else logging.INFO
-    logger.log(level, "Unreadable dates in the extract of %s: %s", run.execution_date, counts)
-    return counts
+    The same pass counts the dates that it turns into null, and they are logged.
+    """
+    seen = Observation()
+    batch, rows = materialize_counted(
+        employees.staging_batch(raw.observe(seen, *unreadable_counts(employees.DATE_PARSERS)))
+    )
+    if rows:
+        level = logging.WARNING if any(seen.get.values()) else logging.INFO
+        logger.log(level, "Unreadable dates in the extract of %s: %s", run.execution_date, seen.get)
+    return batch
 
 
 def load_current(warehouse: Warehouse, run: Run, batch: DataFrame) -> None:
@@ -74,7 +77,7 @@ def load_current(warehouse: Warehouse, run: Run, batch: DataFrame) -> None:
         batch,
         employees.KEY,
         full_refresh=run.full_refresh,
-        load_id=run.invocation_id,
+        load_id=run.load_id,
     )
 
 
@@ -84,8 +87,9 @@ def load_snapshot(warehouse: Warehouse, run: Run, batch: DataFrame) -> None:
         warehouse.table(SNAPSHOT),
         batch,
         employees.KEY,
+        unique_keys=True,
         full_refresh=run.full_refresh,
-        load_id=run.invocation_id,
+        load_id=run.load_id,
     )
 
 
@@ -101,7 +105,7 @@ def load_scd(warehouse: Warehouse, run: Run, raw: DataFrame) -> None:
         midnight(parse_iso_date("record_date")).alias("updated_at"),
     )
     set_aside = with_load_stamp(employees.unusable(raw), run)
-    history, load_id = warehouse.table(SCD), run.invocation_id
+    history, load_id = warehouse.table(SCD), run.load_id
     run_together(
         warehouse.spark,
         lambda: warehouse.table(SCD_QUARANTINE).append(set_aside, load_id=load_id),
@@ -117,16 +121,18 @@ def load_fact(warehouse: Warehouse, run: Run, *, skip_existing: bool = False) ->
     With ``skip_existing``, an employee who already has a fact row of that date gets no second one.
     """
     fact = warehouse.table(FACT)
+    if fact.has_load(run.load_id):
+        return
     rows = warehouse.read(CURRENT).withColumn("loaded_at", run.clock)
     if run.full_refresh or not fact.exists():
-        fact.replace(rows, load_id=run.invocation_id)
+        fact.replace(rows, load_id=run.load_id)
         return
     of_the_day = F.col("record_date") == F.lit(run.execution_date)
     rows = rows.where(of_the_day)
     if skip_existing:
-        stored = fact.read().where(of_the_day).select(*employees.KEY)
+        stored = fact.scan().where(of_the_day).select(*employees.KEY)
         rows = key_join(rows, stored, employees.KEY, "left_anti", nulls_match=True)
-    fact.append(rows, load_id=run.invocation_id)
+    fact.append(rows, load_id=run.load_id)
 
 
 def department_dimension(departments: DataFrame, run: Run) -> DataFrame:
@@ -143,12 +149,12 @@ def job_title_dimension(job_titles: DataFrame, run: Run) -> DataFrame:
 
 
 def load_departments(warehouse: Warehouse, run: Run, departments: DataFrame) -> None:
-    """Replace the department dimension."""
-    rows = department_dimension(departments, run)
-    warehouse.table(DEPARTMENTS).replace(rows, load_id=run.invocation_id)
+    """Store the department list and rebuild its dimension from it."""
+    rows = department_dimension(store_list(warehouse, run, "departments", departments), run)
+    warehouse.table(DEPARTMENTS).replace(rows, load_id=run.load_id)
 
 
 def load_job_titles(warehouse: Warehouse, run: Run, job_titles: DataFrame) -> None:
-    """Replace the job title dimension."""
-    rows = job_title_dimension(job_titles, run)
-    warehouse.table(JOB_TITLES).replace(rows, load_id=run.invocation_id)
+    """Store the job title list and rebuild its dimension from it."""
+    rows = job_title_dimension(store_list(warehouse, run, "job_titles", job_titles), run)
+    warehouse.table(JOB_TITLES).replace(rows, load_id=run.load_id)

@@ -1,18 +1,25 @@
-"""The warehouse folder: its tables, its audit log and its stored rule failures."""
+"""One schema of a warehouse folder: its tables, its audit log and its stored rule failures."""
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlake.audit.log import AuditLog
-from rosterlake.context import Run
-from rosterlake.operators.snapshots import BY_OPEN_OR_CLOSED
+from rosterlake.context import DEFAULT_TARGET, Run
+from rosterlake.functions.dates import parse_iso_date
+from rosterlake.operators.shaping import unreadable_counts
+from rosterlake.operators.snapshots import BY_STATE
+from rosterlake.quality.freshness import newest_record
+from rosterlake.quality.gate import emptiest_column
 from rosterlake.quality.suite import FailureStore
 from rosterlake.sources.tables import StoredTable, by_period
+from rosterlake.warehouse import employees
 
 logger = logging.getLogger(__name__)
 
@@ -25,26 +32,50 @@ JOB_TITLES = "dim_job_titles"
 FACT = "fact_employee_history"
 MODELS = (RAW, SCD, CURRENT, SNAPSHOT, DEPARTMENTS, JOB_TITLES, FACT)
 
+SEEDS = {"departments": "seed_departments", "job_titles": "seed_job_titles"}
+OVERLONG_VALUES = "overlong_list_values"
 AUDIT_LOG = "audit_log"
 SCD_QUARANTINE = "employee_scd_quarantine"
 RULE_RESULTS = "rule_results"
 COMPLETED_RUNS = "completed_runs"
+TABLES = (*MODELS, *SEEDS.values(), OVERLONG_VALUES, AUDIT_LOG, SCD_QUARANTINE, RULE_RESULTS, COMPLETED_RUNS)
 
-_PARTITIONING = {SCD: BY_OPEN_OR_CLOSED, FACT: by_period("record_date", "year")}
+_PARTITIONING = {SCD: BY_STATE, FACT: by_period("record_date", "year")}
 
 
 class Warehouse:
-    """The tables under one folder. It holds no state that is not stored there."""
+    """The tables under ``<folder>/<schema_name>``, also known to Spark as ``<schema_name>_<table>``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema_name: str = DEFAULT_TARGET) -> None:
+        if not re.fullmatch(r"\w+", schema_name, re.ASCII):
+            raise ValueError(f"A schema name has only letters, digits and underscores: {schema_name!r}")
         self.spark = spark
         self.folder = str(folder)
+        self.schema_name = schema_name
+        self._tables: dict[str, StoredTable] = {}
         self.audit = AuditLog(self.table(AUDIT_LOG))
-        self.failures = FailureStore(spark, f"{self.folder}/rule_failures")
+        self.failures = FailureStore(spark, self.locate("rule_failures"))
+
+    def locate(self, name: str) -> str:
+        """The path of something that belongs to this schema."""
+        return f"{self.folder}/{self.schema_name}/{name}"
 
     def table(self, name: str) -> StoredTable:
         """The table of that name, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", _PARTITIONING.get(name))
+        if name not in self._tables:
+            self._tables[name] = StoredTable(
+                self.spark,
+                self.locate(name),
+                _PARTITIONING.get(name),
+                name=f"{self.schema_name}_{name}",
+                measures=_measures(name),
+            )
+        return self._tables[name]
+
+    def register(self) -> None:
+        """Make the stored tables readable by name in a session that has not loaded them."""
+        for name in TABLES:
+            self.table(name).register()
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
@@ -53,21 +84,22 @@ class Warehouse:
     def row_count(self, name: str) -> int:
         """The rows in a table; 0 if it does not exist."""
         table = self.table(name)
-        return table.read().count() if table.exists() else 0
+        return table.figures().first().row_count if table.exists() else 0
 
     def build(self, run: Run, loads: Mapping[str, Callable[[], None]]) -> dict[str, int]:
         """Run the loads of independent tables side by side, under audit, and return the row counts.
 
         When a stopped run is started again, the tables that it had finished are left alone.
         """
+        if run.schema_name != self.schema_name:
+            raise ValueError(f"A run for {run.schema_name} cannot build tables of {self.schema_name}")
 
         def load_and_count(name: str) -> int:
             loads[name]()
             return self.row_count(name)
 
         def is_finished(name: str) -> bool:
-            loaded = self.table(name).has_load(run.invocation_id)
-            return loaded and self.audit.has_finished(run, name)
+            return self.table(name).has_load(run.load_id) and self.audit.has_finished(run, name)
 
         self.audit.create(run)
         finished = {name: self.row_count(name) for name in loads if is_finished(name)}
@@ -75,3 +107,13 @@ class Warehouse:
             logger.info("Run %s has already built %s", run.invocation_id, ", ".join(finished))
         pending = {name: partial(load_and_count, name) for name in loads if name not in finished}
         return finished | self.audit.around(run, pending)
+
+
+def _measures(name: str) -> list[Column]:
+    """What the daily load needs to know of a table, which is taken while the table is written."""
+    measures = [F.count("*").alias("row_count")]
+    if name == RAW:
+        measures += [newest_record(parse_iso_date("record_date")), *unreadable_counts(employees.DATE_PARSERS)]
+    if name == CURRENT:
+        measures += emptiest_column(employees.COLUMNS)
+    return measures

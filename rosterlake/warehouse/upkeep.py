@@ -18,9 +18,10 @@ from rosterlake.operators.incremental import (
 )
 from rosterlake.operators.skew import salted_join
 from rosterlake.session import materialize, run_together
-from rosterlake.sources.list_files import ListColumn, parse_files, rejection_reason
+from rosterlake.sources.list_files import parse_files, rejection_reason
 from rosterlake.sources.tables import StoredTable
 from rosterlake.warehouse import employees
+from rosterlake.warehouse.seeds import LIST_COLUMNS
 from rosterlake.warehouse.store import AUDIT_LOG, FACT, Warehouse
 
 # How long rows are kept: seven years of employee history and a quarter of audit log.
@@ -29,24 +30,6 @@ AUDIT_RETENTION_DAYS = 90
 
 REJECTED_LIST_FILES = "rejected_list_files"
 
-# The declared columns of the two lists that may be uploaded.
-LIST_COLUMNS = {
-    "departments": (
-        ListColumn("department_id", "int"),
-        ListColumn("department_name", max_length=100),
-        ListColumn("department_code", max_length=10),
-        ListColumn("cost_center", max_length=20),
-        ListColumn("is_active", "boolean"),
-    ),
-    "job_titles": (
-        ListColumn("job_title_id", "int"),
-        ListColumn("job_title", max_length=100),
-        ListColumn("job_level", "int"),
-        ListColumn("job_family", max_length=50),
-        ListColumn("is_management", "boolean"),
-    ),
-}
-
 
 def fact_rows(feed: DataFrame, loaded_at: datetime) -> DataFrame:
     """A fact row for every employee and record date in the feed, late records included."""

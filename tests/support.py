@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rosterlake.sources.inputs import SCHEMAS
 
@@ -87,3 +89,16 @@ def physical_plan(df: DataFrame) -> str:
     """What ``explain("formatted")`` prints."""
     utils = df.sparkSession._jvm.PythonSQLUtils
     return utils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def watching_writes(inspect: Callable[[str], object]) -> Iterator[None]:
+    """Hand the plan of every frame that is written as Parquet to ``inspect``."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer, *args, **options):
+        inspect(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", inspect_and_write):
+        yield

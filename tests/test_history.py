@@ -1,5 +1,6 @@
 """Type 2 history, on hand-worked cases. All names are made up."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from rosterlake.functions.dates import timestamp_literal
 from rosterlake.operators import history, snapshots
 from rosterlake.sources.tables import StoredTable, by_period
-from tests.support import rows_of
+from tests.support import rows_of, watching_writes
 
 KEY = ["id"]
 RECORDS = "id int, name string, seq int, valid_from timestamp_ntz"
@@ -24,7 +25,7 @@ def take_snapshots(spark, frame, tmp_path):
     """Snapshot each source in turn, at 06:00 from 11 March on, and return the history."""
 
     def take(sources, **options):
-        table = StoredTable(spark, tmp_path, snapshots.BY_OPEN_OR_CLOSED)
+        table = StoredTable(spark, tmp_path, snapshots.BY_STATE)
         for day, rows in enumerate(sources, start=11):
             source = frame(rows, "id int, name string, updated_at timestamp_ntz")
             snapshots.snapshot_into(table, source, KEY, timestamp_literal(march(day, 6)), **options)
@@ -63,6 +64,23 @@ def test_deleted_keys_close_at_the_clock_and_return_without_overlap(take_snapsho
     ]
 
 
+def test_returns_after_records_that_were_dated_ahead_are_listed(take_snapshots):
+    first = [(1, "same date", march(30)), (2, "earlier date", march(30))]
+    third = [(1, "same date", march(30)), (2, "earlier date", march(13))]
+    assert rows_of(snapshots.absences(take_snapshots([first, [], third], hard_deletes=True), KEY)) == [
+        (1, march(30), march(30)),
+        (2, march(30), march(13, 6)),
+    ]
+
+
+def test_a_snapshot_does_not_read_superseded_versions(take_snapshots):
+    plans = []
+    with watching_writes(plans.append):
+        take_snapshots([[(1, "a", march(day))] for day in (1, 2, 3)])
+    assert sorted(re.findall(r"PartitionFilters: .*= (\w+)\)", plans[-1])) == ["deleted", "open"]
+    assert plans[-1].count("Location:") == 2
+
+
 @pytest.mark.parametrize("row", [(None, "no key", march(1)), (1, "no time", None)])
 def test_a_row_that_cannot_be_placed_fails_the_snapshot(take_snapshots, row):
     with pytest.raises(PySparkException, match="lacks its key or updated_at"):
@@ -87,15 +105,17 @@ def test_a_late_record_splits_its_version_however_often_it_comes(frame, table):
     ]
 
 
-def test_a_splice_leaves_the_periods_before_its_earliest_record_alone(spark, frame, tmp_path):
+def test_a_splice_rewrites_only_the_periods_of_versions_that_change(spark, frame, tmp_path):
     table = StoredTable(spark, tmp_path, by_period("valid_to", "day"))
-    stored = [(1, name, day, march(day)) for name, day in zip("abcd", (1, 2, 4, 8))]
+    stored = [(1, name, day, march(day)) for name, day in zip("abcde", (1, 2, 4, 8, 9))]
     history.splice_into(table, frame(stored, RECORDS), KEY, "seq")
-    history.splice_into(table, frame([(1, "late", 9, march(4))], RECORDS), KEY, "seq")
+    files = set(table.read().inputFiles())
+    changes = history.splice_into(table, frame([(1, "late", 20, march(3)), stored[3]], RECORDS), KEY, "seq")
     history.splice_into(table, frame([], RECORDS), KEY, "seq")
-    removed, added = table.rewritten_since(1)
-    assert (rows_of(removed, "name"), rows_of(added, "name")) == ([("c",), ("d",)], [("d",), ("late",)])
-    assert table.read().count() == 4
+    assert rows_of(changes, "name", "change_type") == [("b", "shortened"), ("late", "inserted")]
+    rewritten = files - set(table.read().inputFiles())
+    assert [file.split("/")[-2] for file in rewritten] == ["valid_to_day=2024-03-04"]
+    assert table.read().count() == 6
 
 
 @pytest.mark.parametrize(("day", "names"), [(1, []), (3, [("b",)]), (4, [("c",)])])

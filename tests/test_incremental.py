@@ -51,6 +51,18 @@ def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, frame, tmp_path):
     assert rows_of(table.read(), "id", "version") == [(n, 1 + (n == 7)) for n in range(40)]
 
 
+@pytest.mark.parametrize("partitioning", [None, by_hash("id", 4)])
+@pytest.mark.parametrize("load", [incremental.merge_into, incremental.delete_insert_into])
+def test_a_keyed_load_adds_a_column_only_if_asked_to(spark, frame, tmp_path, load, partitioning):
+    table, wider = StoredTable(spark, tmp_path, partitioning), "id int, grade string"
+    load(table, frame([(n,) for n in range(5)], "id int"), KEY)
+    load(table, frame([(1, "ignored")], wider), KEY)
+    assert table.read().columns == ["id"]
+    load(table, frame([(2, "b"), (3, "c")], wider), KEY, add_columns=True)
+    load(table, frame([(3,)], "id int"), KEY)
+    assert rows_of(table.read()) == [(0, None), (1, None), (2, "b"), (3, None), (4, None)]
+
+
 def test_a_full_refresh_discards_earlier_rows(frame, table):
     incremental.merge_into(table, frame([(1, 1, "a")], SCHEMA), KEY)
     incremental.merge_into(table, frame([(2, 1, "b")], SCHEMA), KEY, full_refresh=True)
@@ -99,4 +111,5 @@ def test_retention_keeps_the_cutoff_and_does_nothing_the_second_time(spark, fram
     files = set(table.read().inputFiles())
     incremental.purge_expired(table, "at", datetime(2022, 9, 5, 6), days=2)
     assert rows_of(table.read()) == kept
+    assert rows_of(spark.read.parquet(*map(str, tmp_path.rglob("part-*.parquet"))), "at") == kept
     assert set(table.read().inputFiles()) == files

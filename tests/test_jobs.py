@@ -24,7 +24,7 @@ from rosterlake.plans import (
     workforce,
     workforce_sql,
 )
-from tests.support import assert_matches_sql, physical_plan, sample_data
+from tests.support import assert_matches_sql, physical_plan, sample_data, watching_writes
 
 SQL_OF_JOB = {
     warehouse.warehouse_full_refresh: warehouse_sql.FULL_REFRESH_EFFECT,
@@ -39,6 +39,9 @@ SQL_OF_JOB = {
     warehouse.dim_departments: warehouse_sql.DEPARTMENT_DIMENSION,
     warehouse.dim_job_titles: warehouse_sql.JOB_TITLE_DIMENSION,
     warehouse.quality_gate: warehouse_sql.GATE_VERDICTS,
+    warehouse.warehouse_separate_targets: warehouse_sql.TARGET_CONTENTS,
+    warehouse.warehouse_gate_release: warehouse_sql.RELEASED_RUNS,
+    warehouse.seed_length_check: warehouse_sql.LIST_VALUE_LENGTHS,
     incremental.incremental_merge: incremental_sql.LAST_MERGED_RECORDS,
     incremental.incremental_merge_newer_only: incremental_sql.NEWEST_MERGED_RECORDS,
     incremental.incremental_delete_insert: incremental_sql.RESTATED_PAY_LINES,
@@ -100,6 +103,7 @@ SQL_OF_JOB = {
     workforce.employee_directory: workforce_sql.DIRECTORY,
     workforce.headcount_monthly: workforce_sql.MONTH_END_HEADCOUNTS,
     workforce.workforce_age_tenure: workforce_sql.AGE_AND_TENURE_BANDS,
+    workforce.hire_cohort_retention: workforce_sql.COHORT_RETENTION,
     workforce.pay_cost_rollup: workforce_sql.PAY_COSTS,
     workforce.salary_bands: workforce_sql.SALARY_QUARTILES,
     workforce.reporting_chain_check: workforce_sql.CHAIN_ENDS,
@@ -124,23 +128,29 @@ RUN_COLUMNS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "GlobalLimit")
 
 
+def assert_scalable(plan):
+    assert not [name for name in UNSCALABLE_OPERATORS if name in plan]
+
+
 def check(job, session, data_dir):
     result = job(session, data_dir)
-    plan = physical_plan(result)
-    assert not [name for name in UNSCALABLE_OPERATORS if name in plan]
+    assert_scalable(physical_plan(result))
     assert_matches_sql(result.drop(*RUN_COLUMNS.get(job, [])), SQL_OF_JOB[job], data_dir)
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark, skewed_spark, awkward_data, empty_data):
-    """The selected cases, run several at a time because none of them fills the machine."""
+    """The selected cases, run several at a time because none of them fills the machine.
+
+    The plan of every frame that a job writes on the way is checked like that of its result.
+    """
     settings = {
         "sample": (spark, sample_data("sf0.001")),
         "awkward": (skewed_spark, awkward_data),
         "empty": (spark, empty_data),
     }
     cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    with ThreadPoolExecutor(5) as pool:
+    with watching_writes(assert_scalable), ThreadPoolExecutor(5) as pool:
         yield {
             (case["job"], case["data"]): pool.submit(check, case["job"], *settings[case["data"]])
             for case in cases

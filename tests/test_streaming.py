@@ -3,10 +3,12 @@
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rosterlake.session import shared_folder
 from rosterlake.sources.inputs import SCHEMAS, read_input
 from rosterlake.sources.tables import StoredTable
 from rosterlake.streaming.employees import CurrentEmployees, EmployeeFact, EmployeeHistory
@@ -15,8 +17,10 @@ from rosterlake.streaming.pay import DepartmentCheck, PayslipTotals
 from tests.awkward import awkward_tables, write_table
 from tests.support import rows_of
 
+FEED = SCHEMAS["employee_feed"]
+
 OPTIONS_OF_JOB = {
-    CurrentEmployees: {"buckets": 3},
+    CurrentEmployees: {},
     EmployeeFact: {},
     EmployeeHistory: {},
     PayslipTotals: {},
@@ -34,14 +38,14 @@ def stored_tables(spark, folder):
 
 def die_after_one_commit(patch):
     """Let one table take the batch, and then stop everything."""
-    commit, tickets = StoredTable._commit, iter([True])
+    commit, tickets = StoredTable._publish, iter([True])
 
     def commit_and_die(*args):
         if next(tickets, False):
             commit(*args)
         raise InterruptedError("stopped by the test")
 
-    patch.setattr(StoredTable, "_commit", commit_and_die)
+    patch.setattr(StoredTable, "_publish", commit_and_die)
 
 
 @pytest.mark.parametrize("kind", OPTIONS_OF_JOB)
@@ -67,6 +71,26 @@ def test_batches_and_restarts_do_not_change_any_table(spark, awkward_data, tmp_p
     assert stored_tables(spark, output) == stored_tables(spark, tmp_path / "at once")
 
 
+def test_a_new_checkpoint_loses_no_batch(spark, tmp_path):
+    for number in (1, 2):
+        write_table(tmp_path / f"inbox{number}" / "0.parquet", FEED, [record(number, "2022-09-01")])
+        result = EmployeeFact(spark, tmp_path / "job").drain(tmp_path / f"inbox{number}")
+        (tmp_path / "job" / "_checkpoint").rename(tmp_path / f"former checkpoint {number}")
+    assert rows_of(result, "source_seq") == [(1,), (2,)]
+
+
+def test_a_running_stream_folds_on_schedule_and_leaves_no_stages(spark, tmp_path):
+    for number in range(1, 4):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", FEED, [record(number, "2022-09-01")])
+    stages = set(Path(shared_folder(spark)).glob("stages/*"))
+    job = CurrentEmployees(spark, tmp_path / "job")
+    job.batches_per_fold = 2
+    job.start(tmp_path / "inbox", files_per_batch=1).awaitTermination()
+    assert (job.target.read().count(), job.recent.read().count()) == (1, 1)
+    assert rows_of(job.result(), "source_seq") == [(3,)]
+    assert set(Path(shared_folder(spark)).glob("stages/*")) == stages
+
+
 def test_a_timed_out_attempt_is_corrected_when_its_end_arrives_in_the_next_month(spark, tmp_path):
     began = datetime(2022, 5, 31, 23, 30)
 

@@ -1,5 +1,6 @@
 """Stored tables, deliveries and the shared folder."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,21 +9,56 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rosterlake.session import materialize, run_together, shared_folder
+from rosterlake.session import condense, materialize, run_together, shared_folder, temporary_stages
 from rosterlake.sources.deliveries import DeliveryError, read_csv_list, read_delivery
 from rosterlake.sources.files import Folder
 from rosterlake.sources.tables import Partitioning, StoredTable, by_period
-from tests.support import rows_of
+from tests.awkward import write_table
+from tests.support import physical_plan, rows_of
 
 SCHEMA = "id int, name string"
+BY_NAME = Partitioning("name", "name")
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, frame, table):
     table.replace(frame([(1, "a"), (2, "b")], SCHEMA))
-    earlier = table.read()
     table.replace(table.read().where("id = 2"))
     assert rows_of(StoredTable(spark, table.path).read()) == [(2, "b")]
-    assert rows_of(earlier) == [(1, "a"), (2, "b")]
+    assert rows_of(spark.read.parquet(table.path)) == [(2, "b")]
+
+
+def test_spark_reads_a_table_by_name_and_prunes_it_by_day(spark, frame, tmp_path):
+    january, february = date(2022, 1, 9), date(2022, 2, 9)
+    table = StoredTable(spark, tmp_path, by_period("day", "month"), name="visits")
+    table.replace(frame([(1, january), (2, february), (3, None)], "id int, day date"))
+    table.replace(frame([(4, february)], "id int, day date"), [date(2022, 2, 1)])
+    for rows in (spark.table("visits"), spark.read.parquet(table.path)):
+        assert rows_of(rows, "id", "day") == [(1, january), (3, None), (4, february)]
+    plan = physical_plan(spark.sql("select id from visits where day = date '2022-02-09'"))
+    assert re.search(r"PartitionFilters: .*day_month\S* <?=>? 2022-02-01", plan)
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_writer_that_stops_between_renames_is_continued(spark, frame, tmp_path, monkeypatch, renames):
+    StoredTable(spark, tmp_path, BY_NAME).replace(frame([(1, "a"), (2, "b")], SCHEMA))
+    move, tickets = Folder.move, iter(range(renames))
+
+    def load():
+        rows = frame([(3, "a"), (4, "b"), (5, "c")], SCHEMA)
+        StoredTable(spark, tmp_path).replace(rows, ["a"], load_id="second")
+
+    def move_or_stop(*args):
+        if next(tickets, None) is None:
+            raise InterruptedError
+        move(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", move_or_stop)
+        load()
+    with pytest.raises(BlockingIOError):
+        StoredTable(spark, tmp_path).read()
+    load()
+    assert rows_of(StoredTable(spark, tmp_path).read()) == [(2, "b"), (3, "a"), (4, "b"), (5, "c")]
 
 
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append])
@@ -36,7 +72,7 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, frame, table, write):
 
 def test_a_load_is_not_repeated_even_after_a_restart(spark, frame, table):
     table.append(frame([(1, "a")], SCHEMA), load_id="first")
-    table.compact()
+    table.replace(table.read())
     restarted = StoredTable(spark, table.path)
     restarted.append(frame([(1, "a")], SCHEMA), load_id="first")
     restarted.append(frame([(1, "a")], SCHEMA), load_id="second")
@@ -83,21 +119,22 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark, frame, tmp_
 
 def test_partitions_may_have_any_name(spark, frame, tmp_path):
     rows = [(1, "a/b=c%"), (2, "[x]*{y}"), (3, " é")]
-    table = StoredTable(spark, tmp_path, Partitioning("name"))
+    table = StoredTable(spark, tmp_path, BY_NAME)
     table.replace(frame(rows, SCHEMA))
     assert [rows_of(table.read([name]))[0] for _, name in rows] == rows
 
 
-def test_only_the_objects_own_superseded_loads_are_discarded(spark, frame, table):
-    table.replace(frame([(0, "by someone else")], SCHEMA))
-    writer, states = StoredTable(spark, table.path), [table.read()]
-    for number in (1, 2, 3):
-        writer.replace(frame([(number, "own")], SCHEMA))
-        states.append(writer.read())
-    assert len(writer.unused_folders()) == 3
-    writer.discard_own_unused()
-    assert len(writer.unused_folders()) == 2
-    assert [states[number].first().id for number in (0, 2, 3)] == [0, 2, 3]
+def test_only_the_files_that_the_object_wrote_itself_are_removed(spark, frame, tmp_path):
+    other, writer = (StoredTable(spark, tmp_path, BY_NAME) for _ in range(2))
+    other.replace(frame([(0, "a")], SCHEMA))
+    for number in (1, 2):
+        writer.replace(frame([(number, "a")], SCHEMA))
+    other.append(frame([(3, "a")], SCHEMA))
+    writer.replace(frame([(4, "a")], SCHEMA))
+    on_disk = spark.read.parquet(*map(str, tmp_path.rglob("part-*.parquet")))
+    assert rows_of(on_disk, "id") == [(0,), (2,), (3,), (4,)]
+    listed = spark.read.parquet(*writer.unused_folders(), recursiveFileLookup=True)
+    assert rows_of(listed, "id") == [(0,), (2,), (3,)]
 
 
 def test_a_folder_refuses_to_remove_what_it_did_not_make(spark, tmp_path):
@@ -107,18 +144,6 @@ def test_a_folder_refuses_to_remove_what_it_did_not_make(spark, tmp_path):
     assert (tmp_path / "precious").exists()
 
 
-def test_compaction_rewrites_only_scattered_partitions(spark, frame, tmp_path):
-    table = StoredTable(spark, tmp_path, Partitioning("name"))
-    table.append(frame([(1, "a"), (2, "b")], SCHEMA))
-    table.append(frame([(3, "a")], SCHEMA))
-    untouched = table.read(["b"]).inputFiles()
-    table.compact()
-    assert len(table.read(["a"]).inputFiles()) == 1
-    assert table.read(["b"]).inputFiles() == untouched
-    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "a")]
-    assert len(table.unused_folders()) == 2
-
-
 def test_a_delivery_that_lacks_a_column_is_refused(spark, frame, tmp_path):
     path = str(tmp_path / "delivery")
     frame([(1, True)], "id int, spare boolean").write.parquet(path)
@@ -127,6 +152,16 @@ def test_a_delivery_that_lacks_a_column_is_refused(spark, frame, tmp_path):
         read_delivery(spark, path, SCHEMA)
 
 
+@pytest.mark.parametrize("short", ["a b%.parquet", "z b%.parquet"])
+def test_a_delivery_with_one_short_file_is_refused_but_not_one_with_an_empty_column(spark, tmp_path, short):
+    write_table(tmp_path / "m.parquet", SCHEMA, [(1, "a")])
+    write_table(tmp_path / "n n%.parquet", SCHEMA, [(2, None)])
+    assert read_delivery(spark, str(tmp_path), SCHEMA).count() == 2
+    write_table(tmp_path / short, "id int", [(3,)])
+    with pytest.raises(DeliveryError, match="lacks name"):
+        read_delivery(spark, str(tmp_path), SCHEMA)
+
+
 def test_a_csv_list_keeps_quotes_line_breaks_and_spaces(spark, tmp_path):
     (tmp_path / "list.csv").write_text('id,name\n1," a ""b"",\nc "\n2,')
     rows = read_csv_list(spark, str(tmp_path / "list.csv"), SCHEMA)
@@ -148,6 +183,21 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_temporary_stages_go_and_a_condensed_result_stays(spark):
+    def stages():
+        return set(Path(shared_folder(spark)).glob("stages/*"))
+
+    def two_stages():
+        first, second = run_together(spark, *[lambda: materialize(spark.range(2))] * 2)
+        return first.union(second)
+
+    before = stages()
+    with temporary_stages():
+        assert condense(two_stages).count() == 4
+        assert len(stages() - before) == 1
+    assert stages() == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

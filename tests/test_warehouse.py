@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from rosterlake.cli import main
 from rosterlake.context import Run
 from rosterlake.plans import audit, records
+from rosterlake.quality.gate import Gate
 from rosterlake.sources.deliveries import DeliveryError
 from rosterlake.sources.inputs import SCHEMAS, read_input
-from rosterlake.warehouse import daily, models, store, upkeep
+from rosterlake.warehouse import checks, daily, models, store, upkeep
 from rosterlake.warehouse.store import Warehouse
 from tests.awkward import DEPARTMENT_HEADER, JOB_TITLE_HEADER, write_inputs, write_table
 from tests.support import rows_of
@@ -78,6 +80,86 @@ def test_days_build_on_each_other_and_a_failed_gate_holds_back_the_mart(spark, i
     assert warehouse.row_count(store.SCD) == 2
 
 
+def files_of(warehouse):
+    return sorted(Path(warehouse.locate("")).rglob("*"))
+
+
+def test_a_held_day_is_released_and_an_older_one_refused(spark, inbox, warehouse):
+    def load(day, limit):
+        scope = daily.Scope([store.SCD, store.FACT], rules=False)
+        return daily.load_day(spark, day, str(inbox), warehouse.folder, gate=Gate(limit), scope=scope).outcome
+
+    def recorded():
+        runs = daily.completed_runs(warehouse).where(F.col("table_name").isin(store.CURRENT, store.FACT))
+        return rows_of(runs.where(F.col("execution_date") == SECOND), "table_name", "row_count", "outcome")
+
+    deliver(inbox, FIRST, [record(1, 10, "Stone", FIRST)])
+    deliver(inbox, SECOND, [record(2, 10, "Lake", SECOND), record(3, None, "Moss", SECOND)])
+    assert [load(FIRST, 5), load(SECOND, 5), load(SECOND, 30)] == ["loaded", "held", "held"]
+    assert recorded() == [(store.CURRENT, 2, "held"), (store.FACT, 1, "held")]
+    assert [load(SECOND, 50), load(SECOND, 50)] == ["released"] * 2
+    assert recorded() == [(store.CURRENT, 2, "released"), (store.FACT, 3, "released")]
+    assert warehouse.audit.read().select("invocation_id").distinct().count() == 5
+
+    files = files_of(warehouse)
+    with pytest.raises(daily.OutOfOrderError):
+        load(FIRST, 5)
+    assert files_of(warehouse) == files
+
+
+def test_a_ci_run_has_its_own_tables_and_logs_nothing(spark, inbox, warehouse):
+    deliver(inbox, FIRST, [record(1, 10, "Stone", FIRST)])
+    deliver(inbox, SECOND, [record(2, 11, "Lake", SECOND)])
+    scope = daily.Scope([store.FACT], rules=False)
+    daily.load_day(spark, SECOND, str(inbox), warehouse.folder, scope=scope)
+    files = files_of(warehouse)
+    daily.load_day(spark, FIRST, str(inbox), warehouse.folder, target="ci", scope=scope)
+    assert files_of(warehouse) == files
+    assert rows_of(spark.table("ci_fact_employee_history"), "last_name") == [("Stone",)]
+    assert not Warehouse(spark, warehouse.folder, "ci").table(store.AUDIT_LOG).exists()
+
+    session = spark.newSession()
+    Warehouse(session, warehouse.folder).register()
+    assert rows_of(session.table("dev_fact_employee_history"), "last_name") == [("Lake",)]
+
+
+def test_overlong_list_values_are_reported_and_kept(spark, frame, inbox, warehouse):
+    fitting, overlong = "😀" * 10, "L" * 10 + " "
+    lines = [DEPARTMENT_HEADER, f"1,Kilns,{fitting},,", f"2,Looms,{overlong},,"]
+    (inbox / "lists" / "departments.csv").write_text("\n".join(lines), encoding="utf-8")
+    (inbox / "lists" / "job_titles.csv").unlink()
+    upload = (1, "dev", "job_titles", f"{JOB_TITLE_HEADER}\n7,Weaver,1,Looms,false")
+    upkeep.load_list_files(warehouse, frame([upload], SCHEMAS["reference_files"]))
+    deliver(inbox, FIRST, [record(1, 10, "Stone", FIRST)])
+    scope = daily.Scope([store.DEPARTMENTS, store.JOB_TITLES], rules=False)
+    assert daily.load_day(spark, FIRST, str(inbox), warehouse.folder, scope=scope).overlong_values == 1
+    assert rows_of(warehouse.read(store.OVERLONG_VALUES)) == [("departments", "department_code", 10, overlong)]
+    assert rows_of(warehouse.read(store.DEPARTMENTS), "department_code") == [(overlong,), (fitting,)]
+    assert rows_of(warehouse.read(store.JOB_TITLES), "job_title") == [("Weaver",)]
+
+
+def test_checks_find_damage_in_a_stored_table_without_a_load(spark, frame, warehouse, capsys):
+    def run(*words):
+        main([*words, "--warehouse", warehouse.folder, "--clock", "2024-03-02T06:00"], spark)
+        return json.loads(capsys.readouterr().out)
+
+    assert run("freshness")["status"] == "error"
+    extract = {daily.EXTRACT: frame([record(1, 10, "Stone", FIRST)], models.RAW_SCHEMA)}
+    daily.load_day(spark, FIRST, extract, warehouse.folder, scope=daily.Scope([], rules=False))
+    before = checks.check_rules(warehouse, datetime(2024, 3, 1))
+    warehouse.read(store.CURRENT).write.mode("append").parquet(warehouse.table(store.CURRENT).path)
+    assert [rule["rule_name"] for rule in run("rules", store.CURRENT) if rule["failures"]] == ["unique"]
+    assert rows_of(before.select("status").distinct()) == [("pass",)]
+    assert run("freshness")["status"] == "warn"
+
+
+def test_the_log_keeps_a_column_that_a_keyed_load_added(spark, awkward_data, warehouse):
+    warehouse.audit.reload(read_input(spark, awkward_data, "audit_events").withColumn("origin", F.lit("old")))
+    warehouse.build(Run.for_date(FIRST, invocation_id="later"), {"nothing": lambda: None})
+    origins = warehouse.audit.read().select(F.col("invocation_id") == "later", "origin").distinct()
+    assert rows_of(origins) == [(False, "old"), (True, None)]
+
+
 def test_a_delivery_without_a_column_is_logged_and_changes_nothing(spark, frame, inbox, warehouse):
     landed = [record(1, 10, "Stone", FIRST)]
     models.load_raw(warehouse, Run.for_date(FIRST), frame(landed, models.RAW_SCHEMA))
@@ -90,16 +172,22 @@ def test_a_delivery_without_a_column_is_logged_and_changes_nothing(spark, frame,
 
 def test_a_stopped_run_resumes_without_losing_or_doubling_rows(spark, frame, warehouse, monkeypatch):
     def load(run, extract):
-        daily.load_employees(Warehouse(spark, warehouse.folder), run, extract)
+        scope = daily.Scope([store.FACT], rules=False, skip_existing=False)
+        inputs = {daily.EXTRACT: extract}
+        daily.run_load(Warehouse(spark, warehouse.folder), run, inputs, gate=None, scope=scope)
+
+    def fail_while_merging(warehouse, run, batch, load_current=models.load_current):
+        load_current(warehouse, run, batch.withColumn("last_name", F.raise_error("stop").cast("string")))
 
     load(Run.for_date(FIRST), frame([record(1, None, "Stone", FIRST)], models.RAW_SCHEMA))
     run, extract = Run.for_date(SECOND), frame([record(2, None, "Lake", SECOND)], models.RAW_SCHEMA)
-    with pytest.raises(PySparkException):
-        load(run, extract.withColumn("last_name", F.raise_error("stop").cast("string")))
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(models, "load_current", fail_while_merging)
+        load(run, extract)
     assert warehouse.row_count(store.CURRENT) == 1
 
-    def load_fact_and_stop(*args, load_fact=models.load_fact):
-        load_fact(*args)
+    def load_fact_and_stop(*args, load_fact=models.load_fact, **options):
+        load_fact(*args, **options)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
