@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -20,9 +22,14 @@ ID_TYPE = np.dtype("<u4")
 # The more text is looked up at once, the fewer of its words are distinct.
 LOOKUP_BYTES = 6 << 20
 
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 64 << 20
 _WORDS_AT_ONCE = 1024
 _SPACING_PROBE = " It's  a\ttest,\n\n(of 2 \r\nkinds)\x0b- !\x0cend "
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,:;!?")]*#$%&'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+
+Encode = Callable[[list[str]], list]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,9 +40,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordCache:
     """What ``compute`` gave for the words seen so far. When it is full, only the latest words stay."""
 
-    def __init__(
-        self, compute: Callable[[list[str]], list], kind: pa.DataType, max_bytes: int = _CACHE_BYTES
-    ) -> None:
+    def __init__(self, compute: Encode, kind: pa.DataType, max_bytes: int = _CACHE_BYTES) -> None:
         self._compute, self._max_bytes = compute, max_bytes
         self._words, self._values = pa.array([], pa.string()), pa.array([], kind)
 
@@ -57,8 +62,9 @@ class WordCache:
         return values.take(coded.indices), split.offsets.to_numpy()
 
     def _learn(self, words: pa.Array) -> None:
+        spelt = words.to_numpy(zero_copy_only=False).tolist()
         computed = [
-            pa.array(self._compute(words.slice(start, _WORDS_AT_ONCE).to_pylist()), self._values.type)
+            pa.array(self._compute(spelt[start : start + _WORDS_AT_ONCE]), self._values.type)
             for start in range(0, len(words), _WORDS_AT_ONCE)
         ]
         self._words = pa.concat_arrays([self._words, words])
@@ -96,7 +102,7 @@ def ids_as_binary(ids: Lists) -> pa.Array:
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> tuple[Callable[[list[str]], list], WordCache | None]:
+def _load(definition: str) -> tuple[Encode, WordCache | None]:
     """A worker's tokenizer, and its cache if words can be encoded apart. Both outlive a task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -108,5 +114,40 @@ def _load(definition: str) -> tuple[Callable[[list[str]], list], WordCache | Non
 
     whole, *words = encode_all([_SPACING_PROBE, *_SPACING_PROBE.split()])
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    by_words = whole == sum(words, []) and all(token.split() == [token] for token in added)
-    return encode_all, WordCache(encode_all, pa.list_(pa.uint32())) if by_words else None
+    if whole != sum(words, []) or any(token.split() != [token] for token in added):
+        return encode_all, None
+
+    encode_words = _plain_words_first(tokenizer, encode_all)
+    probes = [_LETTERS, _LETTERS + _MARKS, *(word + mark for word in ("Zaz", "Été") for mark in _MARKS)]
+    looks_plain = any(set(token) <= set(_LETTERS + _MARKS) for token in added)
+    if looks_plain or encode_words(probes) != encode_all(probes):
+        encode_words = encode_all
+    return encode_all, WordCache(encode_words, pa.list_(pa.uint32()))
+
+
+def _plain_words_first(tokenizer: Tokenizer, encode_all: Encode) -> Encode:
+    """Like ``encode_all``, but a run of Latin letters before closing marks goes straight to the model.
+
+    Normalizing and splitting a word costs twice as much as finding its tokens, and for such words it
+    comes down to respelling each letter.
+    """
+
+    def respell(letter: str) -> str:
+        text = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else [(text, None)]
+        return "".join(part for part, _ in parts)
+
+    spelling, tokenize = {ord(letter): respell(letter) for letter in _LETTERS}, tokenizer.model.tokenize
+    ending = lru_cache(maxsize=4096)(lambda marks: encode_all([marks])[0])
+
+    def encode(words: list[str]) -> list[list[int]]:
+        matches = list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(encode_all([word for word, plain in zip(words, matches) if not plain]))
+        return [
+            [token.id for token in tokenize(plain[1].translate(spelling))] + ending(plain[2])
+            if plain
+            else next(others)
+            for plain in matches
+        ]
+
+    return encode
