@@ -35,6 +35,7 @@ FIELDS = ("first_name", "last_name", "date_of_birth")
 # The ways in which two values can agree, with the pairs that are assumed before any is seen.
 _ASSUMED_FOR_ONE_PERSON = {"same": 17, "slip": 1, "close": 1, "different": 1}
 _ASSUMED_FOR_STRANGERS = {"same": 1, "slip": 1, "close": 1, "different": 97}
+_STRANGER_DEALS = 3
 
 # Where day, month and year start among the digits of a birth date, and how long they are.
 _DATE_PARTS = ((1, 2), (3, 2), (5, 4))
@@ -206,10 +207,14 @@ def _own_pairs(spellings: DataFrame) -> DataFrame:
 
 
 def _stranger_pairs(people: DataFrame, population: int) -> DataFrame:
-    """One pair from each hash bucket, which is all that its people have in common."""
-    bucket = F.pmod(F.xxhash64("employee_id"), F.lit(population // 2))
-    draw = F.hash("employee_id")
-    ends = people.groupBy(bucket).agg(
+    """One pair from each hash bucket, which is all that its people have in common.
+
+    Near agreements are rare among strangers, so people are dealt several times to see enough of them.
+    """
+    bucket = F.pmod(F.xxhash64("deal", "employee_id"), F.lit(population // 2))
+    draw = F.hash("deal", "employee_id")
+    dealt = people.withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(_STRANGER_DEALS))))
+    ends = dealt.groupBy("deal", bucket).agg(
         F.min_by("spelling", draw).alias("one"),
         F.max_by("spelling", draw).alias("other"),
         F.count("*").alias("size"),
