@@ -98,11 +98,10 @@ def condense(compute: Callable[[], DataFrame]) -> DataFrame:
 
 def _store(df: DataFrame, stages: list[Stage] | None) -> DataFrame:
     spark = df.sparkSession
-    if spark.conf.get(_RELEASE_SETTING, None) is None:
-        spark.conf.set(_RELEASE_SETTING, "true")
     shared = Folder(spark, shared_folder(spark))
     name = shared.new_name("stages")
-    df.write.parquet(shared.locate(name))
+    with _releasing_shuffles(spark):
+        df.write.parquet(shared.locate(name))
     if stages is not None:
         stages.append((shared, name))
     elif spark.conf.get(CLEANUP_SETTING, "false").lower() == "true":
@@ -110,6 +109,19 @@ def _store(df: DataFrame, stages: list[Stage] | None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(shared.locate(name))
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, unless the session has its own setting."""
+    if spark.conf.get(_RELEASE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RELEASE_SETTING)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once and return their results in order.
 
