@@ -218,7 +218,8 @@ FROM gates
 def _lengths(list_name: str, column: str, limit: int) -> str:
     return f"""
     SELECT '{list_name}' AS list_name, '{column}' AS column_name, {limit} AS declared_length,
-           max(length({column}))::INT AS longest, count(*) FILTER (length({column}) > {limit}) AS overlong_rows,
+           max(length({column}))::INT AS longest,
+           count(*) FILTER (length({column}) > {limit}) AS overlong_rows,
            if(overlong_rows > 0, 'warn', 'pass') AS status, count(*) AS dimension_rows
     FROM {list_name}"""
 
