@@ -82,8 +82,8 @@ def _has_cue(text: Column) -> Column:
 def _list_files(files: DataFrame) -> DataFrame:
     """Each file's directory, whether it is a licence file, and the passages that may state a licence.
 
-    These are its lines and paragraphs with a cue, and all of a licence file. Files with the same
-    passages get the same 256-bit key, so a header that a million files share is scored once.
+    These are its sentences, lines and paragraphs with a cue, and all of a licence file. Files with the
+    same passages get the same 256-bit key, so a header that a million files share is scored once.
     """
     steps = F.filter(F.split(F.col("path").cast("string"), "/"), lambda step: ~step.isin("", "."))
     parted = files.select("doc_id", "path", steps.alias("steps"), F.col("text").cast("string").alias("text"))
@@ -98,7 +98,9 @@ def _list_files(files: DataFrame) -> DataFrame:
     )
 
     text = F.col("text")
-    pieces = F.filter(F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK)), _has_cue)
+    lines = F.filter(F.split(text, "\n"), _has_cue)
+    sentences = F.flatten(F.transform(lines, lambda line: F.split(line, r"\. ")))
+    pieces = F.concat(lines, F.filter(F.concat(sentences, F.split(text, _PARAGRAPH_BREAK)), _has_cue))
     whole = F.when(F.col("governs"), F.array(text)).otherwise(F.array())
     passages = F.when(_has_cue(text) | F.col("governs"), F.array_distinct(F.concat(pieces, whole)))
     return located.select("doc_id", "path", "directory", "governs", passages.alias("passages")).withColumn(
