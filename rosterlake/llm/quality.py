@@ -27,9 +27,12 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 SAMPLE_ROWS = 1000
 
-# Everyday English insults.
+# Everyday insults in English, French, German and Spanish.
 INSULTS = (
-    "clown cretin disgusting dumb fool idiot imbecile jerk loser moron pathetic scum stupid trash worthless"
+    "clown cretin disgusting dumb fool idiot imbecile jerk loser moron pathetic scum stupid trash worthless "
+    "abruti bouffon connard crétin débile imbécile minable ordure salaud stupide "
+    "abschaum blödmann depp dumm dummkopf mistkerl schwachkopf trottel versager vollidiot "
+    "basura cretino escoria estúpido idiota imbécil inútil payaso perdedor tonto"
 ).split()
 
 _SAMPLE_FRACTION = 0.25
