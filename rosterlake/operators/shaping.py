@@ -56,6 +56,11 @@ def unreadable_counts(parsers: Parsers) -> list[Column]:
     return [F.count_if(bad).alias(name) for name, bad in _unreadable(parsers).items()]
 
 
+def count_unreadable(df: DataFrame, parsers: Parsers) -> DataFrame:
+    """One row with the number of unreadable texts in each column."""
+    return df.agg(*unreadable_counts(parsers))
+
+
 def _unreadable(parsers: Parsers) -> dict[str, Column]:
     return {name: F.col(name).isNotNull() & parse(name).isNull() for name, parse in parsers.items()}
 
