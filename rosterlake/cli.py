@@ -104,7 +104,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if kind is DepartmentCheck:
         options["departments"] = _warehouse(spark, args).read(store.DEPARTMENTS)
     job = kind(spark, _warehouse(spark, args).locate(f"streams/{args.name}"), **options)
-    job.start(args.input, args.files_per_batch, args.every).awaitTermination()
+    if args.every:
+        job.start(args.input, args.files_per_batch, args.every).awaitTermination()
+    else:
+        job.drain(args.input, args.files_per_batch)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
