@@ -11,6 +11,7 @@ copies, and an empty table gives an empty result at every stage.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from rosterlake.llm.jobs import packing_plan, read_table
 from rosterlake.llm.line_dedup import drop_repeated_lines
 from rosterlake.llm.near_dedup import drop_near_duplicates
 from rosterlake.llm.quality import drop_low_quality
-from rosterlake.session import condense
+from rosterlake.session import condense, get_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = condense(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and plan its training sequences.")
+    parser.add_argument("--input", required=True, metavar="FOLDER")
+    parser.add_argument("--output", required=True, metavar="FOLDER")
+    arguments = parser.parse_args()
+    run(get_session("corpus pipeline"), arguments.input).write.parquet(arguments.output)
