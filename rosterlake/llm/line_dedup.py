@@ -131,7 +131,7 @@ class EditJoin:
             for row, other in zip(later[likely].tolist(), earlier[likely].tolist()):
                 if row not in matched and within_edits(lines[row], lines[other], self.max_edits):
                     matched.add(row)
-        return [rows["member"].take(pa.array(sorted(matched), pa.int64()))]
+        return rows.select(["group", "member"]).take(pa.array(sorted(matched), pa.int64())).columns
 
 
 def find_repeated_lines(docs: DataFrame, method: EditJoin = EditJoin()) -> DataFrame:
@@ -184,7 +184,9 @@ def _rewrite(docs: DataFrame, method: EditJoin) -> DataFrame:
     numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     # As a generator's output, the kept lines are worked out once however often they are used.
     kept = F.explode(F.array(F.transform(numbers, lambda number: F.get("lines", number))))
-    return rows.withColumn("kept", kept).withColumn("text", F.coalesce(F.array_join("kept", "\n"), "row.text"))
+    return rows.withColumn("kept", kept).withColumn(
+        "text", F.coalesce(F.array_join("kept", "\n"), "row.text")
+    )
 
 
 def _repeats(docs: DataFrame, method: EditJoin) -> DataFrame:
@@ -199,12 +201,12 @@ def _repeats(docs: DataFrame, method: EditJoin) -> DataFrame:
     exact = lines.join(originals, _DIGEST).where(F.struct(*_PLACE) != F.col("original")).select(*_PLACE)
 
     tiling = Tiling(_with_texts(condense(lambda: _candidates(distinct)), docs))
-    schema = "member struct<doc_id: long, line_no: int>"
+    schema = "group long, member struct<doc_id: long, line_no: int>"
     near = tiling.first_pass(method.match_tiles, schema)
     if tiling.has_crowds():
         near = materialize(near)
-        unmatched = tiling.crowded().join(near, "member", "left_anti")
-        near = near.unionByName(tiling.second_pass(unmatched, method.match_tiles, schema))
+        unmatched = tiling.crowded().join(near.select("member"), "member", "left_anti")
+        near = near.unionByName(tiling.later_passes(unmatched, method.match_tiles, schema, F.lit(True)))
     marked = exact.withColumn("exact", F.lit(True)).union(near.select("member.*", F.lit(False)))
     return marked.groupBy(*_PLACE).agg(F.max("exact").alias("exact"))
 
@@ -260,11 +262,15 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     sole = F.struct(
         F.col("first_doc").alias("doc_id"), F.col("first_line").alias("line_no"), F.lit(True).alias("offers")
     )
-    return hits.select("group", F.inline(F.when(F.col("shared"), F.array(prober)).otherwise(F.array(prober, sole))))
+    return hits.select(
+        "group", F.inline(F.when(F.col("shared"), F.array(prober)).otherwise(F.array(prober, sole)))
+    )
 
 
 def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = candidates.groupBy("doc_id").agg(F.collect_set(F.struct("group", "line_no", "offers")).alias("wanted"))
+    wanted = candidates.groupBy("doc_id").agg(
+        F.collect_set(F.struct("group", "line_no", "offers")).alias("wanted")
+    )
     split = docs.join(wanted, "doc_id").select(
         "doc_id", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines")
     )
@@ -272,7 +278,12 @@ def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     return (
         split.select("doc_id", F.inline(filled))
         .where(F.col("text").isNotNull())
-        .select("group", F.struct(*_PLACE).alias("member"), "offers", F.make_valid_utf8(F.trim("text")).alias("text"))
+        .select(
+            "group",
+            F.struct(*_PLACE).alias("member"),
+            "offers",
+            F.make_valid_utf8(F.trim("text")).alias("text"),
+        )
     )
 
 

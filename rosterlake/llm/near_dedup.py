@@ -28,6 +28,7 @@ from rosterlake.llm.tasks import Columns, map_texts, whole_text
 from rosterlake.llm.tiles import Tiling
 from rosterlake.llm.words import STEP, Lists, mix, shingle_sets, word_hashes
 from rosterlake.operators.clusters import contract_to_stars
+from rosterlake.operators.shaping import union_all
 from rosterlake.session import condense, materialize
 
 _LOWER_CASE = bytes(range(256)).lower()
@@ -169,15 +170,21 @@ def _confirmed_trees(tiling: Tiling, method: MinMaxHash) -> DataFrame:
         return trees
     trees = materialize(trees)
     # Members that reached their leader are connected already, so only the others need to look further.
-    strays = tiling.crowded().join(trees.where("root != group"), ["group", "member"], "left_semi")
-    hopeful = strays.join(_loners(tiling.crowded(), method), "member", "left_anti")
-    return trees.unionByName(tiling.second_pass(hopeful, method.span_tiles, _TREES))
+    linkable = _linkable(tiling.crowded(), method)
+    strays = linkable.join(trees.where("root != group"), ["group", "member"], "left_semi")
+    unsettled = tiling.crowded().join(strays, ["group", "member"], "left_semi")
+    return trees.unionByName(
+        tiling.later_passes(unsettled, method.span_tiles, _TREES, F.expr("root = group"))
+    )
 
 
-def _loners(members: DataFrame, method: MinMaxHash) -> DataFrame:
-    """The members with so many shingles that no other member has that they cannot be linked.
+def _linkable(members: DataFrame, method: MinMaxHash) -> DataFrame:
+    """The ``group`` and ``member`` of those that share enough shingles with anyone to have a link.
 
-    This settles, in linear time, a crowd of different texts that merely share a template.
+    A member's private shingles, which no other has, count against it in every pair. So does the room
+    that a partner, which is no smaller than the group's smallest member, has beyond the shared ones.
+    This settles in linear time a crowd of texts that merely share a template, and the copies that were
+    edited too heavily.
     """
 
     def shingles(texts: pa.Array) -> Columns:
@@ -185,14 +192,26 @@ def _loners(members: DataFrame, method: MinMaxHash) -> DataFrame:
         return sets.sizes, pa.LargeListArray.from_arrays(sets.offsets, sets.values.view(np.int64))
 
     texts = members.select("member", "text").distinct()
-    holders = (
-        map_texts(texts, shingles, "size long, shingles array<long>", keep=["member"])
-        .select("member", "size", F.explode("shingles").alias("shingle"))
+    sets = materialize(map_texts(texts, shingles, "size long, shingles array<long>", keep=["member"]))
+    private = (
+        sets.select("member", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("member").alias("member"), F.min("size").alias("size"), F.count("*").alias("holders"))
+        .agg(F.min("member").alias("member"), F.count("*").alias("holders"))
+        .where("holders = 1")
+    )
+    size, shared = F.col("size"), F.col("shared")
+    counts = (
+        union_all([sets.select("member", "size"), private.select("member", "holders")])
+        .groupBy("member")
+        .agg(F.min(size).alias("size"), (F.sum(size) - F.count("holders")).alias("shared"))
+        .where(method.reaches(shared, size))
     )
-    private = holders.where("holders = 1").groupBy("member", "size").count()
-    return private.where(~method.reaches(F.col("size") - F.col("count"), F.col("size"))).select("member")
+    hopeful = materialize(members.select("group", "member").join(counts, "member"))
+    smallest = materialize(hopeful.groupBy("group").agg(F.min(size).alias("smallest")))
+    least_union = size + F.greatest(F.col("smallest") - shared, F.lit(0))
+    return hopeful.join(smallest, "group").where(
+        method.reaches(shared, least_union)
+    ).select("group", "member")
 
 
 def _intersections(sets: Lists, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Comparing the texts within candidate groups of any size, in tasks of bounded size.
 
 A crowded group is dealt into parts. The first pass compares each part within itself and with the
-group's leader, which settles a group of copies in linear time. The second pass takes only the members
-that are still unsettled past every part, so no comparison that could matter is left out. Pairs exist
-only as arrays inside a task, which returns at most one row per member.
+group's leader, which settles a group of copies in linear time. Later passes take only the members that
+are still unsettled past ever more parts, until they have seen them all, so no comparison that could
+matter is left out. Pairs exist only as arrays inside a task, which returns at most one row per member.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.tasks import SLICE_BYTES, Columns, cuts, map_batches, whole_groups
 from rosterlake.llm.words import Lists
-from rosterlake.session import materialize
+from rosterlake.operators.shaping import union_all
+from rosterlake.session import materialize, materialize_counted
 
 PART_BYTES_SETTING = "spark.rosterlake.tilePartBytes"
 DEFAULT_PART_BYTES = 4 << 20
 
 # Every text counts as at least this many bytes, which also bounds the rows of a part.
 _LEAST_WEIGHT = 4096
+# Each later pass reaches this many times as many parts as those before it.
+_GROWTH = 16
 _TILE = ("group", "row_part", "column_part")
 
 Compare = Callable[[pa.RecordBatch, np.ndarray], Columns]
@@ -44,11 +47,11 @@ class Tiling:
         groups = self._members.groupBy("group").agg(
             self._parts().alias("parts"), F.min(F.when(F.col("offers"), F.col("member"))).alias("leader")
         )
-        self._crowds = materialize(groups.where("parts > 1"))
+        self._crowds, self._crowd_count = materialize_counted(groups.where("parts > 1"))
 
     def has_crowds(self) -> bool:
         """Whether any group was dealt into parts. If not, the first pass is complete."""
-        return not self._crowds.isEmpty()
+        return self._crowd_count > 0
 
     def crowded(self) -> DataFrame:
         """The members of the groups that were dealt into parts."""
@@ -61,24 +64,42 @@ class Tiling:
         dealt = self._members.join(self._crowds, "group", "left").withColumn("row_part", F.explode(parts))
         return _map_tiles(dealt.withColumns({"column_part": F.lit(0), "asks": F.lit(True)}), compare, schema)
 
-    def second_pass(self, unsettled: DataFrame, compare: Compare, schema: str) -> DataFrame:
-        """Compare some rows of ``crowded()`` with all offers of their groups."""
+    def later_passes(self, unsettled: DataFrame, compare: Compare, schema: str, settles: Column) -> DataFrame:
+        """Compare some rows of ``crowded()`` with the offers of their groups, the leader among them.
+
+        A ``member`` of a ``group`` looks no further once it has a result for which ``settles`` holds.
+        """
+        results, first, last = [], 0, _GROWTH
         unsettled = materialize(unsettled)
-        sizes = materialize(unsettled.groupBy("group").agg(self._parts().alias("row_parts")))
-        asking = unsettled.join(sizes, "group").select(
-            "*",
-            _own_part("row_parts").alias("row_part"),
-            F.explode(_every_part("parts")).alias("column_part"),
-            F.lit(True).alias("asks"),
+        while True:
+            results.append(materialize(_map_tiles(self._crossing(unsettled, first, last), compare, schema)))
+            waiting = unsettled.where(F.col("parts") > last)
+            if self._crowds.where(F.col("parts") > last).isEmpty():
+                return union_all(results)
+            unsettled = materialize(
+                waiting.join(results[-1].where(settles), ["group", "member"], "left_anti")
+            )
+            first, last = last, last * _GROWTH
+
+    def _crossing(self, unsettled: DataFrame, first: int, last: int) -> DataFrame:
+        """The tiles in which the unsettled members meet the parts from ``first`` up to ``last``."""
+        crowds = materialize(unsettled.groupBy(*self._crowds.columns).agg(self._parts().alias("row_parts")))
+        columns = F.sequence(F.lit(first), F.least("parts", F.lit(last)) - 1)
+        asking = (
+            unsettled.select(*self._members.columns)
+            .join(crowds, "group")
+            .withColumns({"asks": F.lit(True), "offers": F.lit(False), "row_part": _own_part("row_parts")})
+            .withColumn("column_part", F.explode(columns))
         )
-        offered = self.crowded().where("offers").join(sizes, "group")
-        offering = offered.select(
-            "*",
-            F.explode(_every_part("row_parts")).alias("row_part"),
-            _own_part("parts").alias("column_part"),
-            F.lit(False).alias("asks"),
+        leads, own = F.col("member") == F.col("leader"), _own_part("parts")
+        offering = (
+            self._members.join(crowds, "group")
+            .where(F.col("offers") & (leads | own.between(first, last - 1)))
+            .withColumn("asks", leads)
+            .withColumn("row_part", F.explode(_every_part("row_parts")))
+            .withColumn("column_part", F.explode(F.when(leads, columns).otherwise(F.array(own))))
         )
-        return _map_tiles(asking.unionByName(offering).withColumn("offers", ~F.col("asks")), compare, schema)
+        return asking.unionByName(offering)
 
     def _parts(self) -> Column:
         return F.least(F.ceil(F.sum("weight") / self._part_bytes), F.count("*"))

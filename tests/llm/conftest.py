@@ -30,8 +30,8 @@ def corpus(frame):
 
 @pytest.fixture
 def small_tiles(spark):
-    """Tiles of about eight rows and Arrow batches of five, so that small groups are crowded."""
-    settings = {PART_BYTES_SETTING: str(8 * 4096), "spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
+    """Tiles of about four rows and Arrow batches of five, so that small groups are crowded."""
+    settings = {PART_BYTES_SETTING: str(4 * 4096), "spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from rosterlake.llm.near_dedup import MinMaxHash, drop_near_duplicates, near_duplicate_groups
+from rosterlake.llm.tiles import Tiling
 from tests.llm.support import odd_rows, prose, reword, shingles_of
 from tests.support import in_order, rows_of
 
@@ -55,6 +56,25 @@ def test_crowded_groups_lose_no_link(corpus, small_tiles):
     assert rows_of(near_duplicate_groups(corpus(rows), MinMaxHash(0.85))) == brute_force(rows, 85)
 
 
+def test_copies_and_shared_templates_need_no_comparisons_across_parts(corpus, small_tiles, monkeypatch):
+    words = prose(1, 140).split()
+
+    def edited(seed, changes):
+        places = {seed % 20 + 25 * change for change in range(changes)}
+        return " ".join(f"own{seed}" if place in places else word for place, word in enumerate(words, -5))
+
+    def count_and_compare(tiling, unsettled, *args, compare=Tiling.later_passes):
+        counts.append(unsettled.select("member").distinct().count())
+        return compare(tiling, unsettled, *args)
+
+    templated = [f"{edited(0, 0)} {prose(seed + 2, 40)}" for seed in range(30)]
+    rows = list(enumerate([edited(0, 0), *[edited(seed, 3) for seed in range(40)], *templated]))
+    counts = []
+    monkeypatch.setattr(Tiling, "later_passes", count_and_compare)
+    assert rows_of(near_duplicate_groups(corpus(rows), MinMaxHash(0.85))) == brute_force(rows, 85)
+    assert counts == [0]
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(corpus):
     text = prose(2, 100)
     docs = corpus([(3, text), (3, text), (4, reword(text, 0, 1)), (5, None), (None, text), (None, text)])
