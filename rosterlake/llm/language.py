@@ -109,7 +109,9 @@ def bundle(grams: np.ndarray, weights: np.ndarray, dimensions: int) -> np.ndarra
     """
     bound = np.zeros((len(grams), dimensions // 64), np.uint64)
     for position in range(_GRAM):
-        letters, which = np.unique((grams >> position * _LETTER_BITS) % (1 << _LETTER_BITS), return_inverse=True)
+        letters, which = np.unique(
+            (grams >> position * _LETTER_BITS) % (1 << _LETTER_BITS), return_inverse=True
+        )
         counters = (letters[:, None] * dimensions + np.arange(dimensions // 64)).astype(np.uint64)
         bound ^= np.roll(mix(counters * STEP), position, axis=1)[which]
 

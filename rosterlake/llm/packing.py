@@ -117,7 +117,9 @@ class Packer:
         added = StructType.fromDDL(PLACEMENT)
         pieces = pieces.drop(*added.names)
         rows = materialize(
-            pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), F.xxhash64("*").alias("lot"))
+            pieces.select(
+                F.struct("*").alias("row"), F.col("length").cast("long"), F.xxhash64("*").alias("lot")
+            )
         )
         schema = StructType([*rows.schema.fields, *added.fields])
         placed = self._pass(rows, F.col("lot"), rows.count(), 0, schema)
@@ -156,7 +158,7 @@ class Packer:
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """The training rows for packed pieces with their ids: ``sequence_id``, ``ids`` and ``segments``.
 
-    ``segments`` lists the ``offset``, ``length``, ``doc_id`` and ``piece`` of each piece, for attention masks.
+    ``segments`` lists each piece's ``offset``, ``length``, ``doc_id`` and ``piece``, for attention masks.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     return (

@@ -80,7 +80,9 @@ def whole_groups(
             rows = batch if rows is None else pa.concat_batches([rows, batch])
         if rows is not None and rows.num_rows:
             values = np.stack([rows[key].to_numpy() for key in keys])
-            offsets = np.flatnonzero(np.r_[True, (values[:, 1:] != values[:, :-1]).any(axis=0), batch is None])
+            offsets = np.flatnonzero(
+                np.r_[True, (values[:, 1:] != values[:, :-1]).any(axis=0), batch is None]
+            )
             yield rows, offsets
             rows = rows.slice(offsets[-1])
 

@@ -52,4 +52,11 @@ def shingles_of(text: str | None) -> set[tuple[str, ...]]:
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """The odd texts, a very long one, a repeated row, a row without an id and a negative id."""
     repeated = (50, prose(50, 30))
-    return [*enumerate(ODD_TEXTS), (40, prose(40, 150_000)), repeated, repeated, (None, prose(60, 30)), (-7, "b a")]
+    return [
+        *enumerate(ODD_TEXTS),
+        (40, prose(40, 150_000)),
+        repeated,
+        repeated,
+        (None, prose(60, 30)),
+        (-7, "b a"),
+    ]

@@ -30,7 +30,10 @@ def test_items_of_all_sizes_whole_edited_and_scattered(corpus, frame, percent, b
     items = [(size, prose(size, size)) for size in (5, 6, 9, 14, 19, 24, 40, 70, 130, 400, 900, 1500)]
     passages = [reword(text, seed, seed * size // 60) for size, text in items for seed in range(9)]
     passages += [text.replace(" ", f" {prose(0, 300)} ", 1) for _, text in items]
-    docs = [(n, f"{prose(2000 + n, 50 * n)} ({passage.upper()}), {prose(n, 3)}") for n, passage in enumerate(passages)]
+    docs = [
+        (n, f"{prose(2000 + n, 50 * n)} ({passage.upper()}), {prose(n, 3)}")
+        for n, passage in enumerate(passages)
+    ]
     method = Containment(percent / 100, block_bytes=block_bytes)
     expected = brute_force(docs, items, percent)
     assert 40 < len(expected) < len(docs)
@@ -41,13 +44,24 @@ def test_items_of_all_sizes_whole_edited_and_scattered(corpus, frame, percent, b
 
 def test_odd_rows_on_both_sides(corpus, frame):
     ending = " ".join(prose(40, 150_000).split()[-12:])
-    items = [(1, ending), (1, ending), (2, None), (3, ""), (4, "ONE!"), (5, "line"), (None, prose(50, 9)), (6, prose(60, 30))]
+    items = [
+        (1, ending),
+        (1, ending),
+        (2, None),
+        (3, ""),
+        (4, "ONE!"),
+        (5, "line"),
+        (None, prose(50, 9)),
+        (6, prose(60, 30)),
+    ]
     leaks = find_leaks(corpus(odd_rows()), frame(items, ITEMS))
     assert rows_of(leaks, "doc_id", "item_id") == [(None, 6), (3, 4), (40, 1), (50, None), (50, None)]
     assert "Exchange" not in physical_plan(leaks)
     clean = drop_contaminated(corpus(odd_rows()), frame(items, ITEMS))
     assert clean.columns == corpus([]).columns
-    assert rows_of(clean.where("doc_id between 0 and 1"), "text", "item_id") == [(None, "item_id"), ("", "item_id")]
+    assert rows_of(clean.where("doc_id between 0 and 1"), "text", "item_id") == [
+        (None, "item_id"), ("", "item_id")
+    ]
 
 
 def test_empty_tables(corpus, frame):

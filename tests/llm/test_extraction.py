@@ -17,15 +17,19 @@ LINKS = "".join(f'<li><a href="/{n}">{prose(n, 12)}, more, still more</a>' for n
     [
         "<header>{noise}</header><nav>{links}</nav><article>{a}{b}</article><footer>{noise}</footer>",
         "<div><ul>{links}</ul></div><div><div>{a}{b}</div><div>Short teaser</div></div>",
-        '<div class="post">{a}<div class="ad-slot">{noise}</div>{b}</div><div id="readerComments">{noise}</div>',
+        '<div class="post">{a}<div class="ad-slot">{noise}</div>{b}</div>'
+        '<div id="readerComments">{noise}</div>',
         "<article>{a}<aside>{noise}</aside><form>{noise}</form><ul>{links}</ul>{b}</article><div>{c}</div>",
         '<main><article><section>{a}</section><section>{b}</section></article><ol class="comment-list">'
         "<li><article>{noise}{noise}</article></ol></main>",
-        '<form><div class="layout sidebar-left"><main>{a}{b}</main><div role="complementary">{noise}</div></div></form>',
-        '<body class="nav-open"><div class="has-sidebar"><div class="x"><div>{a}</div></div><div class="x">{b}</div></div>',
+        '<form><div class="layout sidebar-left"><main>{a}{b}</main>'
+        '<div role="complementary">{noise}</div></div></form>',
+        '<body class="nav-open"><div class="has-sidebar">'
+        '<div class="x"><div>{a}</div></div><div class="x">{b}</div></div>',
         "<table><tr><td><ul>{links}</ul><td>{a}{b}<tr><td>Imprint</table>",
         '<div>{a}<div hidden>{noise}</div><p style="display: none">x</p><svg><text>y</text></svg>{b}</div>',
-        "<title>a < b</title><script>if (a<b) t='</p><p>x'</script><!-- <p>no</p> -->{a}<style>p>b{{}}</style>{b}",
+        "<title>a < b</title><script>if (a<b) t='</p><p>x'</script>"
+        "<!-- <p>no</p> -->{a}<style>p>b{{}}</style>{b}",
     ],
 )
 def test_only_the_article_is_kept(layout):
@@ -35,8 +39,9 @@ def test_only_the_article_is_kept(layout):
 
 def test_blocks_keep_their_order_and_are_decoded_once():
     html = (
-        "<ARTICLE><header><h1>Fish &amp; chips</h1></header>Lead<p><b>Un<i>closed</i>\n  bold<br><p>1 < 2 &amp;lt; "
-        '&#233;&#x41;<p><a title="a > b" href=/x>A link</a></p><ul><li>One<li>Two</ul>Tail<p> </p></article>'
+        "<ARTICLE><header><h1>Fish &amp; chips</h1></header>Lead<p><b>Un<i>closed</i>\n  bold<br>"
+        '<p>1 < 2 &amp;lt; &#233;&#x41;<p><a title="a > b" href=/x>A link</a></p>'
+        "<ul><li>One<li>Two</ul>Tail<p> </p></article>"
     )
     assert main_text(html).split("\n") == [
         "Fish & chips", "Lead", "Unclosed bold", "1 < 2 &lt; éA", "A link", "One", "Two", "Tail",

@@ -34,7 +34,9 @@ def test_held_out_accuracy(spark):
 def test_odd_rows_and_ties(corpus):
     russian = "съешь же ещё этих мягких булок"
     training = [(1, prose(1, 300), "xb"), (2, prose(1, 300), "xa"), (3, russian, "ru")]
-    model = train_languages(corpus([*training, (4, "123", "digits"), (5, None, "none"), (6, "abc", None)], LABELLED))
+    model = train_languages(
+        corpus([*training, (4, "123", "digits"), (5, None, "none"), (6, "abc", None)], LABELLED)
+    )
     assert model.languages == ("ru", "xa", "xb")
 
     rows = [*odd_rows(), (100, "12 + 34 = ² …"), (101, russian.upper())]

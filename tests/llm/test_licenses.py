@@ -19,7 +19,10 @@ def commented(text):
 
 def test_notices_are_told_apart(corpus):
     cases = [
-        *[(key, f"/* Copyright 2019 Jo Example\n *\n{commented(text)}\n */\nint x;") for key, text in TEMPLATES],
+        *[
+            (key, f"/* Copyright 2019 Jo Example\n *\n{commented(text)}\n */\nint x;")
+            for key, text in TEMPLATES
+        ],
         ("MIT", f"{prose(1, 100_000)}\n{MIT}\n{prose(2, 50)}"),
         ("MIT", f"{prose(3, 80)}. {MIT} {prose(4, 80)}."),
         ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -29,7 +32,9 @@ def test_notices_are_told_apart(corpus):
         *[(None, text) for text in ODD_TEXTS],
     ]
     files = corpus([(number, f"r/{number}.c", text) for number, (_, text) in enumerate(cases)], FILES)
-    assert rows_of(scan_licenses(files), "doc_id", "license") == [(n, key) for n, (key, _) in enumerate(cases)]
+    assert rows_of(scan_licenses(files), "doc_id", "license") == [
+        (n, key) for n, (key, _) in enumerate(cases)
+    ]
 
 
 def test_the_nearest_licence_file_is_inherited(corpus):
@@ -60,7 +65,9 @@ def test_a_top_level_licence_covers_all_and_no_step_leaves_the_jvm(corpus, monke
     monkeypatch.setattr(licenses, "materialize", lambda df: plans.append(physical_plan(df)) or store(df))
     result = scan_licenses(corpus([(1, "LICENSE", MIT), (2, "x", ""), (3, "a/b/x", "")], FILES))
     assert rows_of(result, "license") == [("MIT",)] * 3
-    assert plans and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join([*plans, physical_plan(result)]))
+    assert plans and not re.search(
+        "Python|Pandas|Arrow|Cartesian|NestedLoop", "".join([*plans, physical_plan(result)])
+    )
 
 
 def test_empty_table(corpus):

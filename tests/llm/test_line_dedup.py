@@ -6,7 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rosterlake.llm.line_dedup import EditJoin, dedup_lines, drop_repeated_lines, find_repeated_lines, within_edits
+from rosterlake.llm.line_dedup import (
+    EditJoin,
+    dedup_lines,
+    drop_repeated_lines,
+    find_repeated_lines,
+    within_edits,
+)
 from tests.llm.support import odd_rows, prose
 from tests.support import in_order, rows_of
 

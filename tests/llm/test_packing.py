@@ -41,9 +41,9 @@ def sequences_of(placed, capacity):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.integers(1, 24).flatmap(lambda top: st.tuples(st.just(top), st.lists(st.integers(1, top), min_size=1, max_size=8))))
-def test_the_optimum_lies_between_the_bound_and_best_fit(case):
-    capacity, lengths = case
+@given(st.integers(1, 24), st.data())
+def test_the_optimum_lies_between_the_bound_and_best_fit(capacity, data):
+    lengths = data.draw(st.lists(st.integers(1, capacity), min_size=1, max_size=8))
     bins, _ = best_fit_decreasing(np.array(lengths), capacity)
     bound = lower_bound(np.array(lengths), capacity)
     assert math.ceil(sum(lengths) / capacity) <= bound <= fewest_bins(lengths, capacity) <= bins.max() + 1
@@ -75,7 +75,13 @@ def test_exchanges_save_sequences_and_ignore_the_input_layout(frame):
 def test_odd_documents_are_cut_packed_and_assembled_whole(corpus, encoder, whole_ids):
     rows = [*odd_rows(), (100, "a " * 4095), (101, "a " * 4096)]
     expected = [
-        (doc_id, start // 4096, start, len(ids[start : start + 4096]), np.array(ids[start : start + 4096], "<u4").tobytes())
+        (
+            doc_id,
+            start // 4096,
+            start,
+            len(ids[start : start + 4096]),
+            np.array(ids[start : start + 4096], "<u4").tobytes(),
+        )
         for doc_id, ids in ((doc_id, whole_ids(text)) for doc_id, text in rows)
         for start in range(0, len(ids), 4096)
     ]

@@ -11,7 +11,9 @@ ITEM = prose(99, 25)
 
 def write_tables(folder, frame, docs):
     docs.write.parquet(str(folder / "documents.parquet"))
-    frame([(1, ITEM), (2, None)], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    frame([(1, ITEM), (2, None)], "item_id long, text string").write.parquet(
+        str(folder / "benchmark.parquet")
+    )
     return str(folder)
 
 

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm import quality
 from rosterlake.llm.jobs import quality_verdicts, read_table
-from rosterlake.llm.quality import Batch, Rule, assess_quality, drop_low_quality, first_rejections, order_rules
+from rosterlake.llm.quality import (
+    Batch,
+    Rule,
+    assess_quality,
+    drop_low_quality,
+    first_rejections,
+    order_rules,
+)
 from tests.llm.support import odd_rows, prose, words_of
 from tests.support import in_order, physical_plan, rows_of, sample_data
 
@@ -27,7 +34,9 @@ def plain_measures(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "é# ", "a b c d ", "\n", "\r", " "])).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(["a ", "é# ", "a b c d ", "\n", "\r", " "])).map("".join), min_size=1)
+)
 def test_measures_equal_their_definitions(texts):
     batch = Batch(pa.array(["skipped", *texts]).slice(1))
     measured = zip(*[batch[measure] for measure in quality.BASE_MEASURES.values()])
@@ -59,7 +68,9 @@ def test_each_kind_of_junk_has_its_rule(corpus):
     # Made up for the test: one deliberately spoilt text for each rule.
     junk = {
         "symbols": " | ".join(words),
-        "repeated_lines": "\n".join(f"{' '.join(words[n : n + 12])}\nx\n{n}\nx\nx\nx\nx" for n in range(0, 60, 12)),
+        "repeated_lines": "\n".join(
+            f"{' '.join(words[n : n + 12])}\nx\n{n}\nx\nx\nx\nx" for n in range(0, 60, 12)
+        ),
         "stutter": " ".join(word for word in words for _ in range(3)),
         "shouting": " ".join(words).upper(),
         "few_letters": " ".join(str(number**3) for number in range(60)),
@@ -83,7 +94,12 @@ def test_rules_are_ordered_by_rejection_per_cost():
 
         return Rule(name, rejects)
 
-    rules = [rule("idle", 0, ""), rule("dear", 3_000_000, "abc"), rule("covered", 100_000, "a"), rule("cheap", 50_000, "ab")]
+    rules = [
+        rule("idle", 0, ""),
+        rule("dear", 3_000_000, "abc"),
+        rule("covered", 100_000, "a"),
+        rule("cheap", 50_000, "ab"),
+    ]
     steps = order_rules(pa.array(list("abcd")), rules)
     assert [(step.rule.name, step.selectivity) for step in steps] == [
         ("cheap", 0.5), ("dear", 0.5), ("idle", 0), ("covered", 0),

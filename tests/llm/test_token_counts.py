@@ -39,7 +39,9 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(corpus):
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
     rows = [(doc_id, text) for doc_id, text in odd_rows() if "x" * 100 not in (text or "")]
     encodings = [(doc_id, tokenizer.encode(text or "")) for doc_id, text in rows]
-    expected = [(doc_id, len(set(found.word_ids)), len(found), found.ids.count(0)) for doc_id, found in encodings]
+    expected = [
+        (doc_id, len(set(found.word_ids)), len(found), found.ids.count(0)) for doc_id, found in encodings
+    ]
     assert rows_of(count_tokens(corpus(rows), vocabulary)) == in_order(expected)
 
 

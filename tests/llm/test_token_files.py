@@ -8,7 +8,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rosterlake.llm.range_coder import MAX_ID, decode_ids, encode_ids
-from rosterlake.llm.token_files import CorruptBlockError, pack_block, read_token_files, unpack_block, write_token_files
+from rosterlake.llm.token_files import (
+    CorruptBlockError,
+    pack_block,
+    read_token_files,
+    unpack_block,
+    write_token_files,
+)
 from rosterlake.llm.tokens import Encoder, tokenizer_file
 from rosterlake.llm.words import Lists
 from tests.llm.support import ODD_TEXTS, odd_rows, prose
@@ -58,7 +64,7 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     assert [ids.tolist() for ids in Encoder(path, 9).encode(pa.array(texts))] == expected
 
 
-def test_files_hold_all_documents_in_order_across_shards_and_blocks(spark, corpus, encoder, whole_ids, tmp_path):
+def test_documents_keep_their_order_across_shards_and_blocks(spark, corpus, encoder, whole_ids, tmp_path):
     rows = [*odd_rows(), (50, "a tie"), *[(900 - 7 * n, prose(n, n)) for n in range(60)]]
     expected, start = [], 0
     for doc_id, text in in_order((doc_id, text or "") for doc_id, text in rows):
@@ -73,7 +79,7 @@ def test_files_hold_all_documents_in_order_across_shards_and_blocks(spark, corpu
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     blocks = spark.read.parquet(str(tmp_path / "blocks"))
     assert blocks.count() > blocks.select("shard").distinct().count() > 3
-    assert [tuple(row) for row in read_token_files(spark, str(tmp_path)).orderBy("start").collect()] == expected
+    assert read_token_files(spark, str(tmp_path)).orderBy("start").collect() == expected
 
 
 def test_empty_table(spark, corpus, encoder, tmp_path):

@@ -9,7 +9,9 @@ from rosterlake.llm.tasks import cuts, whole_groups
 from rosterlake.llm.words import shingle_sets, word_hashes
 from tests.llm.support import shingles_of, words_of
 
-WORDS = st.sampled_from(["a", "b", "é", "\x00", "abcdefgh", "abcdefghi", "abcdefgh" * 3, " ", "\n", "\t ", "\xa0"])
+WORDS = st.sampled_from(
+    ["a", "b", "é", "\x00", "abcdefgh", "abcdefghi", "abcdefgh" * 3, " ", "\n", "\t ", "\xa0"]
+)
 TEXTS = st.lists(st.lists(WORDS, max_size=40).map("".join), min_size=1, max_size=6)
 
 
