@@ -133,7 +133,9 @@ def test_overlong_list_values_are_reported_and_kept(spark, frame, inbox, warehou
     deliver(inbox, FIRST, [record(1, 10, "Stone", FIRST)])
     scope = daily.Scope([store.DEPARTMENTS, store.JOB_TITLES], rules=False)
     assert daily.load_day(spark, FIRST, str(inbox), warehouse.folder, scope=scope).overlong_values == 1
-    assert rows_of(warehouse.read(store.OVERLONG_VALUES)) == [("departments", "department_code", 10, overlong)]
+    assert rows_of(warehouse.read(store.OVERLONG_VALUES)) == [
+        ("departments", "department_code", 10, overlong)
+    ]
     assert rows_of(warehouse.read(store.DEPARTMENTS), "department_code") == [(overlong,), (fitting,)]
     assert rows_of(warehouse.read(store.JOB_TITLES), "job_title") == [("Weaver",)]
 
