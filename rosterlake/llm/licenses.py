@@ -146,14 +146,18 @@ def _best_templates(notices: DataFrame, postings: DataFrame, threshold: float) -
     passage = ["notice_key", "passage"]
     passages = notices.select("notice_key", F.posexplode("passages").alias("passage", "text"))
     terms = _term_weights(passages, passage).join(F.broadcast(postings), "term", "left")
-    terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
-    lengths = terms.groupBy(*passage).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+    # A passage's product with itself, under a template of no licence, gives its length in the same pass.
+    itself = F.struct(F.lit(-1).alias("template"), F.expr("string(null) as license"), weight.alias("unit"))
+    postings = F.array_append(F.coalesce("postings", F.array()), itself)
     products = (
-        terms.select(*passage, "weight", F.inline("postings"))
+        terms.select(*passage, weight.alias("weight"), F.inline(postings))
         .groupBy(*passage, "template", "license")
         .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
     )
-    scored = products.join(lengths, passage).withColumn("score", F.round(F.expr("product / length"), 6))
+    square = F.max(F.when(F.col("license").isNull(), F.col("product"))).over(Window.partitionBy(*passage))
+    cosine = F.round(F.col("product") / F.sqrt(square), 6)
+    scored = products.withColumn("score", cosine).where(F.col("license").isNotNull())
     ranked = F.struct(F.col("license") == FALLBACK_LICENSE, -F.col("score"), "license", "score")
     best = scored.where(F.col("score") >= threshold).groupBy("notice_key").agg(F.min(ranked).alias("best"))
     return best.select("notice_key", "best.license", "best.score")
