@@ -57,6 +57,7 @@ _PARAGRAPH_CHARS = 25
 _STRAY_PARAGRAPH_CHARS = 80
 _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
+_SIBLING_POINTS = 10
 _LINK_LIST_DENSITY = 0.5
 
 
@@ -76,10 +77,13 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def declared(self) -> bool:
+        return self.tag in ("article", "main") or bool(_CONTENT_NAME.search(self.names))
+
     @property
     def score(self) -> float:
-        declared = self.tag in ("article", "main") or _CONTENT_NAME.search(self.names)
-        return (self.points + (_CONTENT_BONUS if declared and self.points else 0)) * (1 - self.link_density)
+        return self.points and (self.points + _CONTENT_BONUS * self.declared) * (1 - self.link_density)
 
 
 class _Page:
@@ -123,6 +127,8 @@ class _Page:
             return
         if tag == "a":
             self._close("a")
+            if "href" not in source.lower():
+                return
         if tag in _BLOCKS:
             self._close("p")
             while self._open[-1][1].tag in _ENDS.get(tag, "").split():
@@ -159,21 +165,23 @@ def main_text(html: str) -> str:
     for element, text, link_chars in blocks:
         element.chars += len(text)
         element.link_chars += link_chars
+    for element in reversed(page.elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+    for element, text, link_chars in blocks:
         points = min(len(text) / _PARAGRAPH_CHARS, 1) + text.count(",") + min(len(text) // 100, 3)
-        ancestor = element.parent if element.tag in _PARAGRAPHS else element
+        points *= 1 - link_chars / len(text)
+        ancestor = element.parent if _is_paragraph(element, text) else element
         for share in _LEVEL_SHARES:
             if ancestor is not None:
                 ancestor.points += share * points
                 ancestor = ancestor.parent
-    for element in reversed(page.elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
 
-    best = max(page.elements, key=lambda element: element.points and element.score)
+    best = max(page.elements, key=lambda element: element.score)
     if best.score <= 0:
         return ""
     best = best.article or best
-    least = _SIBLING_SHARE * best.score
+    least = max(_SIBLING_SHARE * best.score, _SIBLING_POINTS)
     while best.parent is not None and best.parent.chars == best.chars and best.tag != "article":
         best = best.parent
     for element in page.elements:
@@ -223,13 +231,21 @@ def _settle_furniture(elements: list[_Element]) -> None:
         element.furniture |= element.parent.furniture
 
 
-def _continues(sibling: _Element, best: _Element, least_score: float) -> bool:
+def _is_paragraph(element: _Element, text: str) -> bool:
+    """Whether a block's element is a paragraph, or a nested ``div`` with just one long block."""
+    if element.tag == "div":
+        nested = element.parent.parent is not None
+        return element.chars == len(text) >= _STRAY_PARAGRAPH_CHARS and nested and not element.declared
+    return element.tag in _PARAGRAPHS
+
+
+def _continues(sibling: _Element, best: _Element, least_points: float) -> bool:
     """Whether a sibling of the best container belongs to the same article."""
     if sibling.link_density > _LINK_LIST_DENSITY / 2:
         return False
     if best.tag in ("article", "main"):
-        return sibling.tag == "h1" or (sibling.tag == best.tag and sibling.points >= least_score)
+        return sibling.tag == "h1" or (sibling.tag == best.tag and sibling.points >= least_points)
     if sibling.tag in _PARAGRAPHS:
         return sibling.tag in _HEADINGS or sibling.chars >= _STRAY_PARAGRAPH_CHARS
     alike = (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names or best.tag == "section")
-    return bool(alike) or sibling.score >= least_score
+    return bool(alike) or sibling.points >= least_points

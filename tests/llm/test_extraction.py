@@ -26,6 +26,8 @@ LINKS = "".join(f'<li><a href="/{n}">{prose(n, 12)}, more, still more</a>' for n
         '<div role="complementary">{noise}</div></div></form>',
         '<body class="nav-open"><div class="has-sidebar">'
         '<div class="x"><div>{a}</div></div><div class="x">{b}</div></div>',
+        "<div><div>Read, enjoy</div><div><a name=top>{a}{b}</div>"
+        "<div>Terms, privacy, imprint</div></div>",
         "<table><tr><td><ul>{links}</ul><td>{a}{b}<tr><td>Imprint</table>",
         '<div>{a}<div hidden>{noise}</div><p style="display: none">x</p><svg><text>y</text></svg>{b}</div>',
         "<title>a < b</title><script>if (a<b) t='</p><p>x'</script>"
@@ -48,6 +50,12 @@ def test_blocks_keep_their_order_and_are_decoded_once():
     ]
 
 
+def test_paragraphs_may_be_divs():
+    blocks = [f"{FIRST}, {SECOND}, {THIRD}", "Short."]
+    html = f"<ul>{LINKS}</ul><div><div>{blocks[0]}</div><div>{blocks[1]}</div></div><div>Imprint</div>"
+    assert main_text(html).split("\n") == blocks
+
+
 def test_the_first_of_two_equal_containers_wins():
     side = "<div><h2>x</h2><div><p>{}</p><p>{}</p></div></div>"
     assert main_text(side.format(FIRST, SECOND) + side.format(SECOND, FIRST)) == f"x\n{FIRST}\n{SECOND}"
