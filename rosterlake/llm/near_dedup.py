@@ -151,9 +151,26 @@ def _stars(docs: DataFrame, sketches: DataFrame, method: MinMaxHash) -> DataFram
         F.lit(True).alias("offers"),
         "text",
     )
-    links = copies.unionByName(_confirmed_trees(Tiling(with_texts), method).drop("group"))
-    edges = links.where("member != root").selectExpr("member as high", "root as low")
-    return contract_to_stars(edges).withColumnRenamed("high", "doc_id")
+    return _merge_trees(copies.unionByName(_confirmed_trees(Tiling(with_texts), method).drop("group")))
+
+
+def _merge_trees(links: DataFrame) -> DataFrame:
+    """Follow links from a ``member`` to a smaller ``root`` on to the smallest id of their component.
+
+    Most members are leaves that nothing points at. They only tie their roots together, so the iterative
+    contraction sees just the roots, however many copies hang from them.
+    """
+    by_member = links.where("member != root").groupBy(F.col("member").alias("doc_id"))
+    members = materialize(by_member.agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
+    ties = materialize(
+        members.select(F.explode("roots").alias("high"), F.col("root").alias("low")).distinct()
+    )
+    roots = ties.select(F.col("high").alias("doc_id")).distinct()
+    inner = members.join(roots, "doc_id", "left_semi").selectExpr("doc_id as high", "root as low")
+    stars = contract_to_stars(ties.where("high != low").unionByName(inner))
+
+    leaves = members.join(roots, "doc_id", "left_anti").join(stars, F.col("root") == F.col("high"), "left")
+    return leaves.selectExpr("doc_id", "coalesce(low, root) as low").union(stars.select("high", "low"))
 
 
 def _candidate_groups(sketches: DataFrame) -> DataFrame:
@@ -209,9 +226,8 @@ def _linkable(members: DataFrame, method: MinMaxHash) -> DataFrame:
     hopeful = materialize(members.select("group", "member").join(counts, "member"))
     smallest = materialize(hopeful.groupBy("group").agg(F.min(size).alias("smallest")))
     least_union = size + F.greatest(F.col("smallest") - shared, F.lit(0))
-    return hopeful.join(smallest, "group").where(
-        method.reaches(shared, least_union)
-    ).select("group", "member")
+    linkable = hopeful.join(smallest, "group").where(method.reaches(shared, least_union))
+    return linkable.select("group", "member")
 
 
 def _intersections(sets: Lists, left: np.ndarray, right: np.ndarray) -> np.ndarray:
