@@ -104,7 +104,7 @@ class BuildWatch(StreamJob):
     source = "audit_events"
 
     def __init__(
-        self, spark: SparkSession, folder: str, period: Period = "day", limit: timedelta = TIME_LIMIT
+        self, spark: SparkSession, folder: str, period: Period = "month", limit: timedelta = TIME_LIMIT
     ) -> None:
         if limit > timedelta(days=1):
             raise ValueError("The limit must be at most one day")
