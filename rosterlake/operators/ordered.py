@@ -28,14 +28,13 @@ def _split(
     hot = find_hot_keys(df, keys)
     if hot is None:
         return df, None
+    light, heavy = df.where(F.lit(False)), df.withColumn(_SLICE, scatter(df))
+    if keys:
+        light, heavy = hot.attach(df, "left_anti"), hot.attach(heavy, "left_semi")
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        hot.attach(df.withColumn(_SLICE, scatter(df)), "left_semi")
-        .repartitionByRange(slices, *keys, *order, _SLICE)
-        .withColumn(_SLICE, F.spark_partition_id())
-    )
+    ranged = heavy.repartitionByRange(slices, *keys, *order, _SLICE)
     # Range bounds are sampled anew by each job, so the numbering is fixed by storing it.
-    return hot.attach(df, "left_anti"), materialize(ranged)
+    return light, materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
 def running(
