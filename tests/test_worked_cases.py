@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from rosterlake.plans import audit, history, incremental, quality, workforce
+from rosterlake.plans import audit, history, incremental, profiles, quality, workforce
 from tests.awkward import write_inputs
 from tests.support import rows_of, watching_writes
 
@@ -27,6 +27,11 @@ def record(seq, employee_id, dated, received, sender="hub", last_name="Moss"):
     return (seq, employee_id, "Ada", last_name, "1-2-1980", None, f"2022-05-{dated:02}", sender, arrival)
 
 
+def extracted(seq, day, employee_id, dated=1, last_name="Moss", born="1-2-1980", hired=None):
+    """An extract row for a day of June that is dated on a day of May."""
+    return (seq, date(2022, 6, day), employee_id, "Ada", last_name, born, hired, f"2022-05-{dated:02}")
+
+
 def event(run_id, kind, minutes, model="fact"):
     began = datetime(2022, 5, 1)
     return (run_id, kind, model, "live", began + timedelta(minutes=minutes), None, None, None, began)
@@ -168,6 +173,112 @@ def test_spells_join_and_leap_day_anniversaries_fall_in_march(run):
     ]
 
 
+def test_year_end_names_as_known_then_and_now(run):
+    in_time, too_late = datetime(2022, 1, 1, 5, 59), datetime(2022, 1, 1, 6)
+    rows = [
+        *[(1, 1, "Moss", "2021-12-31", in_time)] * 2,
+        (2, 1, "moss", "2021-12-31", too_late),
+        (3, 2, None, "2021-01-01", in_time),
+        (4, 2, None, "2021-06-01", too_late),
+        (5, 3, "Lake", "2021-06-01", too_late),
+        (6, 4, "Park", "2022-01-01", in_time),
+    ]
+    feed = [(seq, who, "Ada", name, None, None, dated, "hub", at) for seq, who, name, dated, at in rows]
+    compared = run(history.history_as_known_at, employee_feed=feed)
+    assert rows_of(compared, "employee_id", "then_source_seq", "now_source_seq", "verdict") == [
+        (1, 1, 2, "restated"),
+        (2, 3, 4, "confirmed"),
+        (3, None, 5, "unknown_then"),
+    ]
+
+
+def test_changes_between_extracts_that_skip_days(run):
+    extracts = [
+        *[extracted(1, 1, 1), extracted(2, 1, 2), extracted(3, 1, None)],
+        *[extracted(4, 3, 1), extracted(5, 3, 1, last_name=None), extracted(6, 3, 2, dated=32)],
+        *[extracted(7, 9, 1, dated=2, last_name=None), extracted(8, 9, 2), extracted(9, 9, 3)],
+    ]
+    assert rows_of(run(history.extract_change_capture, employee_extracts=extracts)) == [
+        (date(2022, 6, 3), 1, "changed", "last_name", True),
+        (date(2022, 6, 3), 2, "left", None, False),
+        (date(2022, 6, 9), 1, "changed", "record_date", False),
+        (date(2022, 6, 9), 2, "returned", None, False),
+        (date(2022, 6, 9), 3, "joined", None, False),
+    ]
+
+
+def test_null_ids_are_staged_as_one_row(run):
+    extracts = [extracted(seq, 1, who) for seq, who in enumerate([1, 1, None, None])] + [extracted(9, 5, 1)]
+    assert rows_of(run(profiles.compare_row_counts, employee_extracts=extracts)) == [
+        (JUNE, 4, 2, 2, None),
+        (date(2022, 6, 5), 1, 1, 0, -3),
+    ]
+
+
+def test_feed_and_extract_agree_on_dates_by_value(run):
+    feed = [
+        record(1, 1, 1, 1), *[record(2, 2, 1, 1)] * 2, record(3, 2, 1, 1, last_name=None), record(4, 3, 1, 1)
+    ]
+    extracts = [extracted(1, 2, 1, 2, born="01-02-1980"), extracted(2, 2, 2, born="?"), extracted(3, 2, 4)]
+    extracts.append(extracted(4, 1, 3))
+    compared = run(history.feed_extract_reconciliation, employee_feed=feed, employee_extracts=extracts)
+    assert rows_of(compared) == [
+        (1, "match", None, MAY, date(2022, 5, 2)),
+        (2, "differs", "last_name,date_of_birth", MAY, MAY),
+        (3, "only_feed", None, MAY, None),
+        (4, "only_extract", None, None, MAY),
+    ]
+
+
+def test_bands_change_on_the_anniversary(run):
+    extracts = [
+        extracted(1, 1, 1, born="1-6-1950"),
+        extracted(2, 1, 1, born="1-6-1982", hired="2017-06-01 23:00:00"),
+        extracted(3, 1, 2, born="2-6-1982", hired="2017-06-02 00:00:00"),
+        extracted(4, 1, 3, born="2-6-2022"),
+        extracted(5, 1, 4, born=None, hired="soon"),
+        extracted(6, 1, None),
+    ]
+    assert rows_of(run(workforce.workforce_age_tenure, employee_extracts=extracts)) == [
+        (JUNE, None, None, 2, 0.5),
+        (JUNE, 30, 0, 1, 0.25),
+        (JUNE, 40, 5, 1, 0.25),
+    ]
+
+
+def test_a_salary_on_the_fence_is_no_outlier(run):
+    paid = [(7, salary) for salary in (-6, 10, 10, 20, 35, None)] + [(8, 1), (None, 2)]
+    assignments = [(n, 1, 1, title, None, salary, MAY, None) for n, (title, salary) in enumerate(paid)]
+    titles = [(7, "Runner", 1, "Kilns", False)] * 2 + [(8, name, 1, "Kilns", False) for name in "ab"]
+    assert rows_of(run(workforce.salary_bands, job_assignments=assignments, job_titles=titles)) == [
+        (None, None, 2, 1.25, 1.5, 1.75, 0, 0),
+        ("Kilns", 1, 5, 10, 10, 20, 1, 0),
+    ]
+
+
+def test_pay_lines_get_the_version_that_starts_on_their_day(run):
+    feed = [record(1, 1, 2, 9), *[record(2, 1, 5, 9)] * 2, record(3, 1, 5, 1)]
+    paid = [(1, 1, 1), (2, 1, 4), (3, 1, 5), (3, 1, 5), (4, None, 5), (5, 2, 5)]
+    entries = [
+        (
+            entry, who, 1, date(2022, 5, day), 0, None, 1, None, None, datetime(2022, 6, 1)
+        ) for entry, who, day in paid
+    ]
+    named = run(history.scd2_as_of_lookup, employee_feed=feed, pay_entries=entries)
+    assert rows_of(named, "entry_id", "source_seq") == [(1, None), (2, 1), (3, 3), (4, None), (5, None)]
+
+
+def test_only_a_strictly_later_record_replaces_a_merged_one(run):
+    feed = [
+        record(1, 1, 5, 9),
+        record(2, 2, 5, 9),
+        record(3, 1, 5, 99),
+        *[record(4, 2, 6, 99, last_name=None)] * 2,
+    ]
+    merged = run(incremental.incremental_merge_newer_only, employee_feed=feed)
+    assert rows_of(merged, "source_seq", "last_name", "batch_no") == [(1, "Moss", 2), (4, None, 3)]
+
+
 def test_the_bounds_of_a_merged_batch_reach_the_scan(run):
     plans = []
     with watching_writes(plans.append):
