@@ -72,7 +72,7 @@ class StoredTable:
         self.name = name
         self._folder = Folder(spark, path)
         self._new_partitioning = partition_by
-        self._measures = measures
+        self.measures = measures
         self._observed: Observation | None = None
         # This object's latest load, and the entries that hold nothing but what it wrote.
         self._own_load: str | None = None
@@ -135,7 +135,7 @@ class StoredTable:
 
     def figures(self) -> DataFrame:
         """One row with the table's ``measures``. They cost no scan if this object has just written it all."""
-        measured = self.read().agg(*self._measures)
+        measured = self.read().agg(*self.measures)
         if self._observed is not None and self._describe()["staged"] == self._own_load:
             return inline_rows(self.spark, [self._observed.get.values()], measured.schema)
         return inline_rows(self.spark, measured.collect(), measured.schema)
@@ -215,8 +215,8 @@ class StoredTable:
             if partition_by.fine:
                 # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
                 stored = stored.hint("rebalance", partition_by.column)
-        if self._measures and partitions is None:
-            stored = stored.observe(observed := Observation(), *self._measures)
+        if self.measures and partitions is None:
+            stored = stored.observe(observed := Observation(), *self.measures)
         writer = stored.write.partitionBy(partition_by.column) if partition_by else stored.write
         writer.parquet(self._folder.locate(f"{staged}/new"))
         description = {
