@@ -10,6 +10,8 @@ unchanged, and close to its old place.
    for every length. Only hashes are shuffled.
 3. The lines of the buckets that were hit are fetched and verified by banded bit-parallel edit distance,
    in tiles of bounded size. One earlier match is enough, so no pairs are produced.
+4. Lines that fill in one template share a segment without matching. The argument holds for any cut, so
+   such a crowd is joined again under cuts that give each segment a share of what its lines differ in.
 """
 
 from __future__ import annotations
@@ -21,13 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.tasks import Columns, cuts
+from rosterlake.llm.tasks import Columns, cuts, map_groups
 from rosterlake.llm.tiles import Tiling
 from rosterlake.llm.words import Lists, ranges
-from rosterlake.session import condense, materialize
+from rosterlake.operators.shaping import union_all
+from rosterlake.session import condense, materialize, materialize_counted
 
 _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest", "second_digest"]
+_MATCHES = "group long, member struct<doc_id: long, line_no: int>"
+_CODE_POINT_BITS = 21
 _LETTER_CLASSES = 64
 _PAIRS_AT_ONCE = 1 << 15
 
@@ -66,18 +71,40 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
+def telling_cut(lines: list[str], segments: int) -> list[int]:
+    """The bounds of segments that each tell some lines of one length apart about equally well.
+
+    A column is worth the collision entropy that it adds to the columns before it, so fixed text is worth
+    next to nothing even where it is shifted. The count starts afresh before it runs out of lines to split.
+    """
+    points = _code_points(lines).reshape(len(lines), len(lines[0]))
+    gains = np.zeros(points.shape[1])
+    classes, known = np.zeros(len(lines), np.int64), 0.0
+    for column in np.flatnonzero((points != points[0]).any(axis=0)):
+        extended = classes << _CODE_POINT_BITS | points[:, column]
+        _, classes, sizes = np.unique(extended, return_inverse=True, return_counts=True)
+        bits = -np.log2(np.square(sizes / len(lines)).sum())
+        gains[column], known = bits - known, bits
+        if 4 * len(sizes) > len(lines):
+            classes, known = np.zeros_like(classes), 0.0
+    inner = (np.cumsum(gains) - gains / 2).searchsorted(gains.sum() * np.arange(1, segments) / segments)
+    return [0, *sorted(inner.tolist()), len(gains)]
+
+
 @dataclass(frozen=True)
 class EditJoin:
     """Which lines count as repeats. Lengths are in code points, without the spaces around a line.
 
     Lines shorter than ``min_length``, such as a closing brace, are left alone. Two lines of at least
     ``min_near_length`` match if at most ``max_edits`` insertions, deletions and substitutions lie between
-    them. Lines in between match only if they are equal.
+    them. Lines in between match only if they are equal. A crowded bucket is cut anew up to ``recuts``
+    times before the rest of it is compared in full, which changes the cost and never the result.
     """
 
     max_edits: int = 2
     min_length: int = 10
     min_near_length: int = 30
+    recuts: int = 2
 
     def __post_init__(self) -> None:
         if self.max_edits < 0 or self.min_length < 1:
@@ -108,6 +135,27 @@ class EditJoin:
                     keys.append(F.xxhash64(length_class, F.lit(before), segment))
         return keys
 
+    def fitted_keys(self, shifted: bool) -> Column:
+        """Hashes of the substrings of ``text`` that can be a segment of a ``group``'s line of a ``length``.
+
+        The segments lie between ``bounds``. They are taken in place, or if ``shifted`` wherever the edits
+        before and after the first surviving one can have moved it.
+        """
+        surplus = F.length("text") - F.col("length")
+        keys = []
+        for before in range(self.max_edits + 1):
+            start, stop = F.col("bounds")[before], F.col("bounds")[before + 1]
+            for shift in range(-before, before + 1) if shifted else [0]:
+                segment = F.substring("text", start + (shift + 1), stop - start)
+                fits = F.abs(surplus - shift) <= self.max_edits - before
+                keys.append(F.when(fits, F.xxhash64("group", "length", F.lit(before), segment)))
+        return F.array_compact(F.array(*keys))
+
+    def fit_cut(self, rows: pa.RecordBatch) -> Columns:
+        """The ``group`` and ``length`` of some lines, and the ``bounds`` of their telling cut."""
+        bounds = telling_cut(rows["text"].to_pylist(), self.max_edits + 1)
+        return rows["group"][:1], rows["length"][:1], [bounds]
+
     def match_tiles(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Columns:
         """The asking members that are close to an earlier member on offer in their tile."""
         lines = rows["text"].to_pylist()
@@ -200,17 +248,58 @@ def _repeats(docs: DataFrame, method: EditJoin) -> DataFrame:
     originals = distinct.where("copies > 1").select(*_DIGEST, F.struct(*_PLACE).alias("original"))
     exact = lines.join(originals, _DIGEST).where(F.struct(*_PLACE) != F.col("original")).select(*_PLACE)
 
-    tiling = Tiling(_with_texts(condense(lambda: _candidates(distinct)), docs))
-    schema = "group long, member struct<doc_id: long, line_no: int>"
-    near = tiling.first_pass(method.match_tiles, schema)
-    if tiling.has_crowds():
-        near = materialize(near)
-        unmatched = tiling.crowded().join(near.select("member"), "member", "left_anti")
-        near = near.unionByName(tiling.later_passes(unmatched, method.match_tiles, schema, F.lit(True)))
+    near = _near_repeats(Tiling(_with_texts(condense(lambda: _candidates(distinct)), docs)), method)
     marked = exact.withColumn("exact", F.lit(True)).union(near.select("member.*", F.lit(False)))
     return marked.groupBy(*_PLACE).agg(F.max("exact").alias("exact"))
 
 
+def _near_repeats(tiling: Tiling, method: EditJoin) -> DataFrame:
+    """Each ``member`` that is close to an earlier one of its ``group``."""
+    found, recuts = [], 0
+    while tiling.has_crowds():
+        found.append(materialize(tiling.first_pass(method.match_tiles, _MATCHES)))
+        unmatched = tiling.crowded().join(union_all(found).select("member"), "member", "left_anti")
+        stubborn, count = materialize_counted(
+            tiling.overflowing(unmatched).where(F.lit(recuts < method.recuts))
+        )
+        rest = unmatched.join(stubborn, "group", "left_anti")
+        found.append(tiling.later_passes(rest, method.match_tiles, _MATCHES, F.lit(True)))
+        if not count:
+            return union_all(found)
+        offered = tiling.crowded().where("offers").join(stubborn, "group", "left_semi")
+        asking = unmatched.join(stubborn, "group", "left_semi")
+        tiling, recuts = Tiling(_recut(tiling, offered, asking, method)), recuts + 1
+    return union_all([*found, tiling.first_pass(method.match_tiles, _MATCHES)])
+
+
+def _recut(tiling: Tiling, offered: DataFrame, asking: DataFrame, method: EditJoin) -> DataFrame:
+    """Smaller groups in which each asking line still meets every earlier offered line that is close to it.
+
+    Each length in a group gets its own cut, fitted to one part's worth of its lines.
+    """
+    texts = offered.select("member", "text").union(asking.select("member", "text")).distinct()
+    index, length = ["group", "length"], F.length("text")
+    offered = offered.withColumn("length", length)
+    fitted = map_groups(
+        tiling.one_part(offered, index), index, method.fit_cut, "group long, length int, bounds array<int>"
+    )
+    lengths = F.explode(F.sequence(length - method.max_edits, length + method.max_edits))
+    lines = offered.unionByName(asking.withColumn("length", lengths).withColumn("offers", F.lit(False)))
+    keys = F.when(F.col("offers"), method.fitted_keys(False)).otherwise(method.fitted_keys(True))
+    entries = materialize(
+        lines.join(materialize(fitted), index).select(F.explode(keys).alias("group"), "member", "offers")
+    )
+    first_offered = F.min(F.when(F.col("offers"), F.col("member")))
+    last_asking = F.max(F.when(~F.col("offers"), F.col("member")))
+    hit = entries.groupBy("group").agg((first_offered < last_asking).alias("hit")).where("hit")
+    return (
+        entries.join(materialize(hit), "group", "left_semi")
+        .groupBy("group", "member")
+        .agg(F.max("offers").alias("offers"))
+        .join(texts, "member")
+    )
+
+
 def _distinct_lines(lines: DataFrame, method: EditJoin) -> DataFrame:
     """Each line's digest, ``copies``, first place, and the keys of its ``segments`` and other ``probes``."""
     length, own = F.col("length"), F.col("own")
@@ -287,9 +376,13 @@ def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _code_points(lines: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
+
+
 def _histograms(lines: list[str]) -> np.ndarray:
     """How many characters of each line fall in each of a few classes."""
-    points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
+    points = _code_points(lines)
     cells = Lists.of(points, np.array([len(line) for line in lines])).owners() * _LETTER_CLASSES
     counts = np.bincount(cells + points % _LETTER_CLASSES, minlength=len(lines) * _LETTER_CLASSES)
     return counts.astype(np.int32).reshape(len(lines), _LETTER_CLASSES)

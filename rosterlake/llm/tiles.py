@@ -57,6 +57,16 @@ class Tiling:
         """The members of the groups that were dealt into parts."""
         return self._members.join(self._crowds, "group")
 
+    def overflowing(self, rows: DataFrame) -> DataFrame:
+        """Each ``group`` in which some rows of ``crowded()`` fill more than one part by themselves."""
+        return rows.groupBy("group").agg(self._parts().alias("parts")).where("parts > 1").select("group")
+
+    def one_part(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """About one part's worth of some rows of ``crowded()`` for each value of the keys, and never none."""
+        dealt = rows.groupBy(*keys).agg(self._parts().alias("parts"), F.min("member").alias("leader"))
+        chosen = (_own_part("parts") == 0) | (F.col("member") == F.col("leader"))
+        return rows.drop("parts", "leader").join(materialize(dealt), keys).where(chosen)
+
     def first_pass(self, compare: Compare, schema: str) -> DataFrame:
         """Compare the members of each part with each other and with their leader."""
         leads = F.col("member") == F.col("leader")
