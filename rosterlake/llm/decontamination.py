@@ -13,7 +13,6 @@ document must hit, and how large the document must be. Candidates are verified o
 from __future__ import annotations
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -27,11 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.tasks import Columns, filter_texts, map_batches, slices, whole_text
-from rosterlake.llm.words import Lists, ranges, shingle_sets, word_hashes
+from rosterlake.llm.words import PUNCTUATION_AS_SPACE, Lists, ranges, shingle_sets, word_hashes
 from rosterlake.operators.ordered import running
 from rosterlake.session import materialize
 
-_PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _MATCHES = "doc_id long, item_id long, n_shared long, containment double"
 
 
@@ -59,7 +57,7 @@ class Containment:
 
     def sets(self, texts: pa.Array) -> Lists:
         """The shingle set of each text."""
-        return shingle_sets(word_hashes(pc.utf8_lower(texts), _PUNCTUATION_AS_SPACE), self.width)
+        return shingle_sets(word_hashes(pc.utf8_lower(texts), PUNCTUATION_AS_SPACE), self.width)
 
     def needed(self, size: int) -> int:
         """How many of an item's ``size`` shingles a document must have."""

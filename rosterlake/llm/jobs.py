@@ -11,11 +11,13 @@ from rosterlake.llm.language import identify_languages, train_languages
 from rosterlake.llm.line_dedup import dedup_lines
 from rosterlake.llm.near_dedup import MinMaxHash, near_duplicate_groups
 from rosterlake.llm.packing import Packer
-from rosterlake.llm.quality import assess_quality
+from rosterlake.llm.quality import Rule, assess_quality, prose_rules
 from rosterlake.llm.token_counts import count_tokens, read_vocabulary
 from rosterlake.llm.token_files import read_token_files, write_token_files
 from rosterlake.llm.tokens import Encoder, tokenizer_file
+from rosterlake.llm.word_lists import learn_insults
 from rosterlake.session import new_folder
+from rosterlake.sources.files import Folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -45,9 +47,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> tuple[Rule, ...]:
+    """The rules for running text, with the insults that the folder's ``labels`` teach if it has any."""
+    if not Folder(spark, data_dir).exists("labels.parquet"):
+        return prose_rules()
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return prose_rules(learn_insults(docs, labels))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict. The rejecting rule depends on timings and is left out."""
-    return assess_quality(read_table(spark, data_dir, "documents")).drop("rejected_by")
+    docs = read_table(spark, data_dir, "documents")
+    return assess_quality(docs, quality_rules(spark, data_dir)).drop("rejected_by")
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

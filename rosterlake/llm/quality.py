@@ -8,7 +8,6 @@ named for a rejection, never whether a document is kept.
 
 from __future__ import annotations
 
-import re
 import string
 import time
 from collections.abc import Callable, Mapping, Sequence
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.tasks import Columns, filter_texts, map_texts, whole_text
+from rosterlake.llm.word_lists import WordList
 from rosterlake.llm.words import STEP, Lists, is_space, ranges, windows, word_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -152,14 +152,11 @@ def above(name: str, part: Measure, percent: int, whole: Measure) -> Rule:
 
 def listed_words(name: str, words: Sequence[str], per_thousand: int = 5) -> Rule:
     """The rule that rejects a text that is dense in listed words and has two or more different ones."""
-    pattern = rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b"
+    listed = WordList(words)
 
     def rejects(batch: Batch) -> np.ndarray:
-        found = pc.count_substring_regex(batch.texts, pattern).to_numpy().astype(np.int64)
-        dense = (found > 1) & (1000 * found >= per_thousand * batch[n_words])
-        for row in np.flatnonzero(dense):
-            dense[row] = len({word.lower() for word in re.findall(pattern, batch.texts[row].as_py())}) > 1
-        return dense
+        found = listed.find(batch.texts)
+        return (found.count(found.changes()) > 1) & (1000 * found.sizes >= per_thousand * batch[n_words])
 
     return Rule(name, rejects)
 
@@ -177,16 +174,22 @@ BASE_RULES = (
     above("repeated_passages", n_repeat_words, 30, n_words),
 )
 
-PROSE_RULES = (
-    above("symbols", n_symbols, 25, n_words),
-    above("repeated_lines", n_dup_lines, 50, n_lines),
-    above("stutter", n_stutters, 30, n_words),
-    above("shouting", n_capitals, 35, word_chars),
-    above("few_letters", n_non_letters, 45, word_chars),
-    above("short_words", n_words, 50, word_chars),
-    above("long_words", word_chars, 1500, n_words),
-    listed_words("insults", INSULTS),
-)
+
+def prose_rules(more_insults: Sequence[str] = ()) -> tuple[Rule, ...]:
+    """The rules for running text, with further words for the list of insults."""
+    return (
+        above("symbols", n_symbols, 25, n_words),
+        above("repeated_lines", n_dup_lines, 50, n_lines),
+        above("stutter", n_stutters, 30, n_words),
+        above("shouting", n_capitals, 35, word_chars),
+        above("few_letters", n_non_letters, 45, word_chars),
+        above("short_words", n_words, 50, word_chars),
+        above("long_words", word_chars, 1500, n_words),
+        listed_words("insults", [*INSULTS, *more_insults]),
+    )
+
+
+PROSE_RULES = prose_rules()
 
 
 @dataclass(frozen=True)
