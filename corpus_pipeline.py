@@ -2,7 +2,7 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All
 but the last return the columns of ``docs``. ``sf_dir`` is the folder with ``documents.parquet`` and
-``benchmark.parquet``.
+``benchmark.parquet``, and ``labels.parquet`` if the quality rules are to learn further insults.
 
 Null and empty texts leave at the first stage. Texts of any length are processed whole, nulls in other
 columns and extra columns are passed on, rows that repeat an id are reduced to one with the near
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.llm.decontamination import drop_contaminated
-from rosterlake.llm.jobs import packing_plan, read_table
+from rosterlake.llm.jobs import packing_plan, quality_rules, read_table
 from rosterlake.llm.line_dedup import drop_repeated_lines
 from rosterlake.llm.near_dedup import drop_near_duplicates
 from rosterlake.llm.quality import drop_low_quality
@@ -27,7 +27,7 @@ from rosterlake.session import condense, get_session
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty texts among them."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, quality_rules(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
