@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.tasks import Columns, cuts, map_groups
 from rosterlake.llm.tiles import Tiling
-from rosterlake.llm.words import Lists, ranges
+from rosterlake.llm.words import Lists, mix, ranges
 from rosterlake.operators.shaping import union_all
 from rosterlake.session import condense, materialize, materialize_counted
 
@@ -77,7 +77,7 @@ def telling_cut(lines: list[str], segments: int) -> list[int]:
     A column is worth the collision entropy that it adds to the columns before it, so fixed text is worth
     next to nothing even where it is shifted. The count starts afresh before it runs out of lines to split.
     """
-    points = _code_points(lines).reshape(len(lines), len(lines[0]))
+    points = _code_points(lines).values.reshape(len(lines), len(lines[0]))
     gains = np.zeros(points.shape[1])
     classes, known = np.zeros(len(lines), np.int64), 0.0
     for column in np.flatnonzero((points != points[0]).any(axis=0)):
@@ -166,13 +166,15 @@ class EditJoin:
         offered, asking = np.flatnonzero(offers[order]), np.flatnonzero(asks[order])
         firsts = offered.searchsorted(offsets[tiles[asking]])
         counts = offered.searchsorted(asking) - firsts
-        histograms = _histograms(lines)
+        histograms, parities = _histograms(lines), _pair_parities(lines)[order]
 
         matched = set()
         for start, stop in cuts(counts, _PAIRS_AT_ONCE):
-            later = order[np.repeat(asking[start:stop], counts[start:stop])]
-            earlier = order[offered[ranges(firsts[start:stop], counts[start:stop])]]
-            # An edit adds at most one character and removes at most one, which rules out most pairs.
+            later = np.repeat(asking[start:stop], counts[start:stop])
+            earlier = offered[ranges(firsts[start:stop], counts[start:stop])]
+            # An edit adds at most one character and two adjacent pairs, and removes at most as many.
+            likely = np.bitwise_count(parities[later] ^ parities[earlier]) <= 4 * self.max_edits
+            later, earlier = order[later[likely]], order[earlier[likely]]
             change = histograms[later] - histograms[earlier]
             likely = np.abs(change).sum(axis=1) + np.abs(change.sum(axis=1)) <= 2 * self.max_edits
             likely &= (keys[:, later] != keys[:, earlier]).any(axis=0)
@@ -376,13 +378,24 @@ def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _code_points(lines: list[str]) -> np.ndarray:
-    return np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
+def _code_points(lines: list[str]) -> Lists:
+    points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
+    return Lists.of(points, np.array([len(line) for line in lines]))
+
+
+def _pair_parities(lines: list[str]) -> np.ndarray:
+    """For each line, a bit for each of 64 classes of adjacent characters that it has an odd number of.
+
+    What two lines have in common cancels out, however long it is.
+    """
+    points = _code_points([f"\n{line}" for line in lines])
+    pairs = points.values.astype(np.uint64) << _CODE_POINT_BITS | np.roll(points.values, -1)
+    return np.bitwise_xor.reduceat(np.uint64(1) << (mix(pairs) & 63), points.offsets[:-1])
 
 
 def _histograms(lines: list[str]) -> np.ndarray:
     """How many characters of each line fall in each of a few classes."""
     points = _code_points(lines)
-    cells = Lists.of(points, np.array([len(line) for line in lines])).owners() * _LETTER_CLASSES
-    counts = np.bincount(cells + points % _LETTER_CLASSES, minlength=len(lines) * _LETTER_CLASSES)
+    cells = points.owners() * _LETTER_CLASSES + points.values % _LETTER_CLASSES
+    counts = np.bincount(cells, minlength=len(lines) * _LETTER_CLASSES)
     return counts.astype(np.int32).reshape(len(lines), _LETTER_CLASSES)

@@ -11,8 +11,10 @@ from rosterlake.llm.line_dedup import (
     dedup_lines,
     drop_repeated_lines,
     find_repeated_lines,
+    telling_cut,
     within_edits,
 )
+from rosterlake.llm.tiles import Tiling
 from tests.llm.support import odd_rows, prose
 from tests.support import in_order, rows_of
 
@@ -73,6 +75,39 @@ def test_a_crowded_bucket_loses_no_match(corpus, small_tiles):
     assert rows_of(find_repeated_lines(corpus(rows))) == expected
 
 
+def test_a_telling_cut_shares_out_the_field_of_a_template():
+    rng = random.Random(0)
+    lines = [f"Your parcel has the number {rng.getrandbits(48):012x}. Keep it safe." for _ in range(1000)]
+    assert telling_cut(lines, 3) == [0, 31, 35, 54]
+    assert telling_cut(["same", "same"], 2) == [0, 0, 4]
+    assert telling_cut([""], 2) == [0, 0, 0]
+
+
+@pytest.mark.parametrize("max_edits", [2, 3])
+def test_new_cuts_lose_no_match_between_lengths(corpus, small_tiles, max_edits):
+    rng = random.Random(max_edits)
+    fields = [f"{rng.getrandbits(64):x}"[: rng.randint(10, 14)] for _ in range(40)]
+    typed = [mistype(field, rng, rng.randint(0, max_edits)) for field in fields for _ in range(4)]
+    rows = list(enumerate(f"This message was sent to you under number {field}" for field in typed))
+    method = EditJoin(max_edits, recuts=1)
+    assert rows_of(find_repeated_lines(corpus(rows), method)) == brute_force(rows, method)
+
+
+def test_a_template_with_unique_fields_is_not_compared_in_full(corpus, small_tiles, monkeypatch):
+    compared, later_passes = [], Tiling.later_passes
+
+    def watch(tiling, unsettled, *arguments):
+        compared.append(unsettled.count())
+        return later_passes(tiling, unsettled, *arguments)
+
+    monkeypatch.setattr(Tiling, "later_passes", watch)
+    rng = random.Random(0)
+    rows = [(n, f"This message was sent to you under number {rng.getrandbits(80):020x}") for n in range(200)]
+    rows.append((200, f"{rows[77][1][:-1]}!"))
+    assert rows_of(find_repeated_lines(corpus(rows))) == [(200, 0, False)]
+    assert sum(compared) < 20
+
+
 def test_texts_keep_their_other_lines(corpus):
     notice = "Subscribe to our newsletter for weekly updates"
     rows = [
