@@ -6,8 +6,8 @@ unchanged, and close to its old place.
 
 1. Equal lines collapse to their first occurrence, before any shuffle where they share a task.
 2. Each distinct line indexes its segments and probes with the few substrings that could match one.
-   Lengths within an eighth of each other share one cut, so a line probes one or two indexes, not one
-   for every length. Only hashes are shuffled.
+   Lengths within an eighth of each other share one cut, so a line probes two or three indexes, not one
+   for every length. Only hashes are shuffled, and Bloom filters hold back most that meet no other.
 3. The lines of the buckets that were hit are fetched and verified by banded bit-parallel edit distance,
    in tiles of bounded size. One earlier match is enough, so no pairs are produced.
 4. Lines that fill in one template share a segment without matching. The argument holds for any cut, so
@@ -16,25 +16,36 @@ unchanged, and close to its old place.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.tasks import Columns, cuts, map_groups
+from rosterlake.llm.key_filter import broadcast_filter
+from rosterlake.llm.tasks import Columns, cuts, map_batches, map_groups, slices, whole_text
 from rosterlake.llm.tiles import Tiling
-from rosterlake.llm.words import Lists, mix, ranges
+from rosterlake.llm.words import STEP, Lists, mix, ranges
 from rosterlake.operators.shaping import union_all
 from rosterlake.session import condense, materialize, materialize_counted
 
 _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest", "second_digest"]
 _MATCHES = "group long, member struct<doc_id: long, line_no: int>"
+_ENTRIES = "group long, doc_id long, line_no int, offers boolean"
 _CODE_POINT_BITS = 21
 _LETTER_CLASSES = 64
 _PAIRS_AT_ONCE = 1 << 15
+_STEP_INVERSE = np.uint64(pow(int(STEP), -1, 1 << 64))
+# The segments in each half of a line fall into at most this many zones.
+_ZONES = 12
+# A new cut takes about the cube of its edits in probes for a line. This many cost as much as meeting a part.
+_PROBES_PER_PART = 500
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
@@ -46,6 +57,9 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     distance = abs(len(first) - len(second))
     if distance > limit:
         return False
+    for _ in range(2):
+        shared = len(commonprefix([first, second]))
+        first, second = first[shared:][::-1], second[shared:][::-1]
     width = 2 * limit + 1
     band, last_diagonal = (1 << width) - 1, 1 << (limit + len(first) - len(second))
     falls = (1 << limit) - 1
@@ -96,44 +110,85 @@ class EditJoin:
     """Which lines count as repeats. Lengths are in code points, without the spaces around a line.
 
     Lines shorter than ``min_length``, such as a closing brace, are left alone. Two lines of at least
-    ``min_near_length`` match if at most ``max_edits`` insertions, deletions and substitutions lie between
-    them. Lines in between match only if they are equal. A crowded bucket is cut anew up to ``recuts``
-    times before the rest of it is compared in full, which changes the cost and never the result.
+    ``min_near_length`` match if the insertions, deletions and substitutions between them are at most
+    ``edit_percent`` of the shorter one's length, or ``max_edits`` if that is more. Lines in between match
+    only if they are equal. A crowded bucket is cut anew up to ``recuts`` times before the rest of it is
+    compared in full, which changes the cost and never the result.
     """
 
     max_edits: int = 2
     min_length: int = 10
     min_near_length: int = 30
     recuts: int = 2
+    edit_percent: int = 5
 
     def __post_init__(self) -> None:
         if self.max_edits < 0 or self.min_length < 1:
             raise ValueError("max_edits must be at least 0 and min_length at least 1")
         if self.min_near_length < max(self.min_length, 6 * (self.max_edits + 1)):
             raise ValueError("min_near_length must reach min_length and allow 6 characters per segment")
-
-    def length_class(self, length: Column) -> Column:
-        """The length rounded down to its leading bits. A class is at least ``2 * max_edits`` wide."""
-        least_bits = max(2 * self.max_edits - 1, 0).bit_length()
-        bits = F.greatest(F.floor(F.log2(length + 0.5)) - 3, F.lit(least_bits)).cast("int")
-        return length - length % F.call_function("shiftleft", F.lit(1), bits)
-
-    def segment_keys(self, length_class: Column, shifted: bool) -> list[Column]:
-        """Hashes of the segments of ``line`` under a class's cut, in place or at every other useful shift.
-
-        The first segment that survives in a near copy has no more edits before it than segments, and
-        the same holds after it. So each is placed from the nearer end and moves at most that far.
+        if not 0 <= self.edit_percent <= 12:
+            raise ValueError("edit_percent must be from 0 to 12, to allow about 6 characters per segment")
+
+    def edits(self, length: np.ndarray | int) -> np.ndarray:
+        """The edits allowed between lines of which the shorter has this length."""
+        return np.maximum(length * self.edit_percent // 100, self.max_edits)
+
+    def edits_column(self, length: Column) -> Column:
+        """``edits`` for a column of lengths."""
+        share = F.floor(length.cast("long") * self.edit_percent / 100)
+        return F.greatest(share, F.lit(self.max_edits)).cast("int")
+
+    def length_classes(self, shortest: int, longest: int) -> Iterator[tuple[int, int]]:
+        """The first and last length of the classes in a range. Those of a class share their leading bits."""
+        while shortest <= longest:
+            width = 1 << max(shortest.bit_length() - 4, max(2 * self.max_edits - 1, 0).bit_length())
+            shortest += width - shortest % width
+            yield shortest - width, shortest - 1
+
+    def layout(self, low: int, high: int, shifted: bool) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """A class's segment size, and each substring's distance from an end, zone and if it is in place.
+
+        Some segment that survives in a near copy has no more edits before it than segments, and the same
+        holds after it. So each is placed from the nearer end and moves at most that far. Even zones count
+        from the start and odd ones from the end. The segments of a zone share their probes, which keeps
+        those of a long line in proportion to its length.
         """
-        size = F.floor(length_class / (self.max_edits + 1)).cast("int")
-        keys = []
-        for before in range(self.max_edits + 1):
-            after = self.max_edits - before
-            start = size * before if before <= after else F.col("length") - size * (after + 1)
-            for shift in range(-min(before, after), min(before, after) + 1):
-                if shifted == (shift != 0):
-                    segment = F.substring("line", start + (shift + 1), size)
-                    keys.append(F.xxhash64(length_class, F.lit(before), segment))
-        return keys
+        segments = int(self.edits(high)) + 1
+        size, numbers = low // segments, np.arange(segments)
+        ranks = numbers // 2
+        zones = ranks // (ranks[-1] // _ZONES + 1) * 2 + numbers % 2
+        if not shifted:
+            return size, ranks * size, zones, np.ones(segments, bool)
+        zones, firsts, held = np.unique(zones, return_index=True, return_counts=True)
+        first, last = ranks[firsts], ranks[firsts] + held - 1
+        counts = last * (size + 1) - first * (size - 1) + 1
+        distances = ranges(first * (size - 1), counts)
+        inside = (distances >= size * first.repeat(counts)) & (distances <= size * last.repeat(counts))
+        return size, distances, zones.repeat(counts), inside & (distances % size == 0)
+
+    def segment_keys(self, lines: pa.Array, shifted: bool) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each class: the positions of some lines, a row of hashes for each, and which are its own.
+
+        The hashes are of a line's own segments, or if ``shifted`` of all that can be a close line's segment.
+        """
+        points = _code_points(lines.to_pylist())
+        lengths, count = points.sizes, len(points.values)
+        sums = np.zeros(count + 1, np.uint64)
+        np.cumsum(np.full(count, STEP).cumprod() * points.values, out=sums[1:])
+        inverses = np.full(count, _STEP_INVERSE).cumprod()
+        reach = self.edits(lengths) if shifted else 0
+        shortest, longest = np.maximum(lengths - reach, self.min_near_length), lengths + reach
+        for low, high in self.length_classes(int(shortest.min()), int(longest.max())):
+            rows = np.flatnonzero((shortest <= high) & (longest >= low))
+            if len(rows):
+                size, distances, zones, in_place = self.layout(low, high, shifted)
+                length = lengths[rows, None]
+                starts = np.where(zones % 2, length - size - distances, distances)
+                starts += points.offsets[rows, None]
+                salts = mix((2 * _ZONES * low + zones).astype(np.uint64))
+                keys = mix((sums[size:][starts] - sums[starts]) * inverses[starts] + salts)
+                yield rows, keys, in_place & ((length >= low) & (length <= high))
 
     def fitted_keys(self, shifted: bool) -> Column:
         """Hashes of the substrings of ``text`` that can be a segment of a ``group``'s line of a ``length``.
@@ -141,19 +196,23 @@ class EditJoin:
         The segments lie between ``bounds``. They are taken in place, or if ``shifted`` wherever the edits
         before and after the first surviving one can have moved it.
         """
-        surplus = F.length("text") - F.col("length")
-        keys = []
-        for before in range(self.max_edits + 1):
-            start, stop = F.col("bounds")[before], F.col("bounds")[before + 1]
-            for shift in range(-before, before + 1) if shifted else [0]:
-                segment = F.substring("text", start + (shift + 1), stop - start)
-                fits = F.abs(surplus - shift) <= self.max_edits - before
-                keys.append(F.when(fits, F.xxhash64("group", "length", F.lit(before), segment)))
-        return F.array_compact(F.array(*keys))
+        surplus, edits = F.length("text") - F.col("length"), F.array_size("bounds") - 2
+
+        def keys(before: Column) -> Column:
+            start, stop = F.get("bounds", before), F.get("bounds", before + 1)
+            shifts = F.sequence(-before, before) if shifted else F.array(F.lit(0))
+            return F.transform(
+                F.filter(shifts, lambda shift: F.abs(surplus - shift) <= edits - before),
+                lambda shift: F.xxhash64(
+                    "group", "length", before, F.substring("text", start + shift + 1, stop - start)
+                ),
+            )
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), edits), keys))
 
     def fit_cut(self, rows: pa.RecordBatch) -> Columns:
         """The ``group`` and ``length`` of some lines, and the ``bounds`` of their telling cut."""
-        bounds = telling_cut(rows["text"].to_pylist(), self.max_edits + 1)
+        bounds = telling_cut(rows["text"].to_pylist(), int(self.edits(rows["length"][0].as_py())) + 1)
         return rows["group"][:1], rows["length"][:1], [bounds]
 
     def match_tiles(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Columns:
@@ -167,19 +226,21 @@ class EditJoin:
         firsts = offered.searchsorted(offsets[tiles[asking]])
         counts = offered.searchsorted(asking) - firsts
         histograms, parities = _histograms(lines), _pair_parities(lines)[order]
+        edits = self.edits(np.array([len(line) for line in lines]))[order]
 
         matched = set()
         for start, stop in cuts(counts, _PAIRS_AT_ONCE):
             later = np.repeat(asking[start:stop], counts[start:stop])
             earlier = offered[ranges(firsts[start:stop], counts[start:stop])]
+            limits = np.minimum(edits[later], edits[earlier])
             # An edit adds at most one character and two adjacent pairs, and removes at most as many.
-            likely = np.bitwise_count(parities[later] ^ parities[earlier]) <= 4 * self.max_edits
-            later, earlier = order[later[likely]], order[earlier[likely]]
+            likely = np.bitwise_count(parities[later] ^ parities[earlier]) <= 4 * limits
+            later, earlier, limits = order[later[likely]], order[earlier[likely]], limits[likely]
             change = histograms[later] - histograms[earlier]
-            likely = np.abs(change).sum(axis=1) + np.abs(change.sum(axis=1)) <= 2 * self.max_edits
+            likely = np.abs(change).sum(axis=1) + np.abs(change.sum(axis=1)) <= 2 * limits
             likely &= (keys[:, later] != keys[:, earlier]).any(axis=0)
-            for row, other in zip(later[likely].tolist(), earlier[likely].tolist()):
-                if row not in matched and within_edits(lines[row], lines[other], self.max_edits):
+            for row, other, limit in zip(*(values[likely].tolist() for values in (later, earlier, limits))):
+                if row not in matched and within_edits(lines[row], lines[other], limit):
                     matched.add(row)
         return rows.select(["group", "member"]).take(pa.array(sorted(matched), pa.int64())).columns
 
@@ -246,11 +307,11 @@ def _repeats(docs: DataFrame, method: EditJoin) -> DataFrame:
         .where(F.length(F.left("line", F.lit(method.min_length))) == method.min_length)
         .withColumns({"digest": F.xxhash64("line"), "second_digest": F.xxhash64(F.lit(1), "line")})
     )
-    distinct = materialize(_distinct_lines(lines, method))
-    originals = distinct.where("copies > 1").select(*_DIGEST, F.struct(*_PLACE).alias("original"))
+    originals = materialize(_originals(lines))
     exact = lines.join(originals, _DIGEST).where(F.struct(*_PLACE) != F.col("original")).select(*_PLACE)
 
-    near = _near_repeats(Tiling(_with_texts(condense(lambda: _candidates(distinct)), docs)), method)
+    candidates = condense(lambda: _candidates(condense(lambda: _entries(lines, method))))
+    near = _near_repeats(Tiling(_with_texts(candidates, docs)), method)
     marked = exact.withColumn("exact", F.lit(True)).union(near.select("member.*", F.lit(False)))
     return marked.groupBy(*_PLACE).agg(F.max("exact").alias("exact"))
 
@@ -261,8 +322,9 @@ def _near_repeats(tiling: Tiling, method: EditJoin) -> DataFrame:
     while tiling.has_crowds():
         found.append(materialize(tiling.first_pass(method.match_tiles, _MATCHES)))
         unmatched = tiling.crowded().join(union_all(found).select("member"), "member", "left_anti")
+        pays = F.pow(method.edits_column(F.length("text")), 3) <= _PROBES_PER_PART * F.col("parts")
         stubborn, count = materialize_counted(
-            tiling.overflowing(unmatched).where(F.lit(recuts < method.recuts))
+            tiling.overflowing(unmatched.where(pays)).where(F.lit(recuts < method.recuts))
         )
         rest = unmatched.join(stubborn, "group", "left_anti")
         found.append(tiling.later_passes(rest, method.match_tiles, _MATCHES, F.lit(True)))
@@ -285,7 +347,8 @@ def _recut(tiling: Tiling, offered: DataFrame, asking: DataFrame, method: EditJo
     fitted = map_groups(
         tiling.one_part(offered, index), index, method.fit_cut, "group long, length int, bounds array<int>"
     )
-    lengths = F.explode(F.sequence(length - method.max_edits, length + method.max_edits))
+    edits = method.edits_column(length)
+    lengths = F.explode(F.sequence(length - edits, length + edits))
     lines = offered.unionByName(asking.withColumn("length", lengths).withColumn("offers", F.lit(False)))
     keys = F.when(F.col("offers"), method.fitted_keys(False)).otherwise(method.fitted_keys(True))
     entries = materialize(
@@ -302,60 +365,72 @@ def _recut(tiling: Tiling, offered: DataFrame, asking: DataFrame, method: EditJo
     )
 
 
-def _distinct_lines(lines: DataFrame, method: EditJoin) -> DataFrame:
-    """Each line's digest, ``copies``, first place, and the keys of its ``segments`` and other ``probes``."""
-    length, own = F.col("length"), F.col("own")
-    shortest = F.greatest(length - method.max_edits, F.lit(method.min_near_length))
-    classed = lines.withColumn("length", F.length("line")).withColumns(
-        {
-            "own": method.length_class(length),
-            "lower": method.length_class(shortest),
-            "upper": method.length_class(length + method.max_edits),
-        }
-    )
-    classed = classed.withColumn("other", F.coalesce(F.nullif("lower", "own"), F.nullif("upper", "own")))
-    shifted = method.segment_keys(own, True)
-    foreign = [*method.segment_keys(F.col("other"), False), *method.segment_keys(F.col("other"), True)]
-    probes = F.when(F.col("other").isNull(), F.array(*shifted)).otherwise(F.array(*shifted, *foreign))
-    is_long = length >= method.min_near_length
-    first = F.struct(
-        *_PLACE,
-        F.when(is_long, F.array(*method.segment_keys(own, False))).alias("segments"),
-        F.when(is_long, probes).alias("probes"),
-    )
+def _originals(lines: DataFrame) -> DataFrame:
+    """The digest of each line that occurs more than once, and the place of its ``original``."""
     return (
-        classed.select(*_DIGEST, first.alias("first"))
-        .groupBy(*_DIGEST)
-        .agg(F.min("first").alias("first"), F.count("*").alias("copies"))
-        .select(*_DIGEST, "copies", "first.*")
+        lines.groupBy(*_DIGEST)
+        .agg(F.min(F.struct(*_PLACE)).alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
     )
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """The places of the lines that meet another in a bucket, with its key and whether they are indexed."""
-    # The line number is meaningful only in a bucket of one line.
-    index = materialize(
-        distinct.select(*_PLACE, F.explode("segments").alias("group"))
-        .groupBy("group")
-        .agg(
-            F.min("doc_id").alias("first_doc"),
-            F.min("line_no").alias("first_line"),
-            (F.count("*") > 1).alias("shared"),
-        )
-    )
-    probes = distinct.select(
-        *_PLACE,
-        F.array_size("segments").alias("own"),
-        F.posexplode(F.concat("segments", "probes")).alias("probe", "group"),
-    ).select(*_PLACE, "group", (F.col("probe") < F.col("own")).alias("offers"))
-    hits = probes.join(index, "group").where("if(offers, shared, first_doc <= doc_id)")
-    prober = F.struct(*_PLACE, "offers")
-    sole = F.struct(
-        F.col("first_doc").alias("doc_id"), F.col("first_line").alias("line_no"), F.lit(True).alias("offers")
+def _entries(lines: DataFrame, method: EditJoin) -> DataFrame:
+    """The probes of the distinct lines that may hit another's segment, and the segments that may be hit."""
+    distinct = materialize(
+        lines.where(F.length("line") >= method.min_near_length)
+        .groupBy("digest", "line")
+        .agg(F.min(F.struct(*_PLACE)).alias("first"))
+        .select("first.*", (method.edits_column(F.length("line")) + 1).alias("segments"), whole_text("line"))
     )
-    return hits.select(
-        "group", F.inline(F.when(F.col("shared"), F.array(prober)).otherwise(F.array(prober, sole)))
+    expected = distinct.agg(F.sum("segments")).first()[0] or 0
+    indexed = broadcast_filter(distinct, partial(_indexed_keys, method), expected)
+    hits = map_batches(distinct, partial(_hits, method, indexed, True), _ENTRIES)
+    probes, count = materialize_counted(hits)
+    indexed.destroy()
+    probed = broadcast_filter(probes.select("group"), _probed_keys, 4 * count)
+    segments = materialize(map_batches(distinct, partial(_hits, method, probed, False), _ENTRIES))
+    probed.destroy()
+    return probes.union(segments)
+
+
+def _indexed_keys(method: EditJoin, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for part in slices(batches):
+        yield np.concatenate([keys.ravel() for _, keys, _ in method.segment_keys(part["line"], False)])
+
+
+def _probed_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (batch["group"].to_numpy().view(np.uint64) for batch in batches)
+
+
+def _hits(
+    method: EditJoin, others: Broadcast, probing: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    for part in slices(batches):
+        doc_ids, numbers = (part[name].to_numpy() for name in _PLACE)
+        found = []
+        for rows, keys, own in method.segment_keys(part["line"], probing):
+            hit = others.value.may_have(keys)
+            if probing:
+                hit[own] = others.value.may_have(keys[own], twice=True)
+            found.append((np.repeat(rows, hit.sum(axis=1)), keys[hit]))
+        rows, keys = map(np.concatenate, zip(*found))
+        yield keys.view(np.int64), doc_ids[rows], numbers[rows], np.full(len(rows), not probing)
+
+
+def _candidates(entries: DataFrame) -> DataFrame:
+    """The places of the lines that meet another in a bucket, with its key and whether they are indexed.
+
+    Near copies meet in many buckets. Of those with the same lines, one is enough.
+    """
+    members = materialize(entries.groupBy("group", *_PLACE).agg(F.max("offers").alias("offers")))
+    place = F.struct(*_PLACE)
+    buckets = members.groupBy("group").agg(
+        (F.min(F.when(F.col("offers"), place)) < F.max(place)).alias("hit"),
+        *[F.bit_xor(F.xxhash64(F.lit(name), place, "offers")).alias(name) for name in _DIGEST],
     )
+    needed = buckets.where("hit").groupBy(*_DIGEST).agg(F.min("group").alias("group"))
+    return members.join(materialize(needed.select("group")), "group", "left_semi")
 
 
 def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,12 +37,15 @@ def mistype(line, rng, edits):
 
 
 def brute_force(rows, method):
+    def limit(*lines):
+        return max(method.max_edits, min(map(len, lines)) * method.edit_percent // 100)
+
     seen, repeats = set(), []
     for doc_id, text in sorted(rows):
         for line_no, line in enumerate(line.strip(" ") for line in text.split("\n")):
             near = (
                 min(len(line), len(other)) >= method.min_near_length
-                and within_edits(line, other, method.max_edits)
+                and within_edits(line, other, limit(line, other))
                 for other in seen
             )
             if len(line) >= method.min_length and (line in seen or any(near)):
@@ -67,6 +71,35 @@ def test_edits_anywhere_in_lines_of_every_length(corpus, max_edits):
     assert rows_of(find_repeated_lines(corpus(rows), method)) == brute_force(rows, method)
 
 
+def test_a_replaced_word_is_a_near_repeat_in_a_long_line_only(corpus):
+    lines = [f"{prose(n, n)} {word} {prose(-n - 1, n)}" for n in (4, 12, 40, 900) for word in ("it", "seven")]
+    assert rows_of(find_repeated_lines(corpus(list(enumerate(lines))))) == [(n, 0, False) for n in (3, 5, 7)]
+
+
+@pytest.mark.parametrize("method", [EditJoin(), EditJoin(0), EditJoin(edit_percent=12)])
+def test_probes_meet_a_segment_after_all_the_edits_allowed(method):
+    def keys(line, shifted):
+        return {key for _, found, _ in method.segment_keys(pa.array([line]), shifted) for key in found.flat}
+
+    rng = random.Random(0)
+    for length in [*range(36, 300), *range(300, 4000, 97)]:
+        line, edits = prose(length, length)[:length], int(method.edits(length))
+        step = length // edits
+        spread = "".join(f"{line[n * step :][:step]}#" for n in range(edits)) + line[edits * step :]
+        for other in (mistype(line, rng, edits), "#" * edits + line, line + "#" * edits, spread):
+            assert keys(line, False) & keys(other, True)
+            assert len(other) < length or keys(other, False) & keys(line, True)
+
+
+def test_new_cuts_lose_no_match_between_long_lines(corpus, small_tiles):
+    rng = random.Random(0)
+    fields = [f"{rng.getrandbits(160):x}" for _ in range(20)]
+    typed = [mistype(field, rng, rng.randint(0, 8)) for field in fields for _ in range(3)]
+    rows = list(enumerate(f"{prose(0, 14)} {field}" for field in typed))
+    method = EditJoin(recuts=1)
+    assert rows_of(find_repeated_lines(corpus(rows), method)) == brute_force(rows, method)
+
+
 def test_a_crowded_bucket_loses_no_match(corpus, small_tiles):
     rng = random.Random(0)
     rows = [(doc_id, f"Thank you for your order, number {rng.randrange(10**5):05}") for doc_id in range(150)]
@@ -130,7 +163,9 @@ def test_texts_keep_their_other_lines(corpus):
 def test_odd_rows_stay_and_a_very_long_line_is_compared_whole(corpus):
     long_line = prose(40, 150_000)
     extra = [(70, f"{long_line[:-1]}#"), (71, f"{long_line[:-5]}%%%%%"), (72, prose(60, 30))]
-    expected = [(*row, 0, 0) for row in [*odd_rows(), *extra[1:]]] + [(70, "", 0, 1)]
+    too_many = len(long_line) // 20 + 1
+    extra.append((73, long_line[:-too_many] + "@" * too_many))
+    expected = [(*row, 0, 0) for row in [*odd_rows(), *extra[2:]]] + [(70, "", 0, 1), (71, "", 0, 1)]
     assert rows_of(dedup_lines(corpus([*odd_rows(), *extra]))) == in_order(expected)
 
 
