@@ -17,13 +17,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.llm.decontamination import drop_contaminated
+from rosterlake.llm.decontamination import Containment, drop_contaminated
 from rosterlake.llm.jobs import packing_plan, quality_rules, read_table
 from rosterlake.llm.line_dedup import drop_repeated_lines
 from rosterlake.llm.near_dedup import drop_near_duplicates
 from rosterlake.llm.quality import drop_low_quality
 from rosterlake.session import condense, get_session
 
+LEAKED_PASSAGE_WORDS = 13
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty texts among them."""
@@ -47,8 +49,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or 13 consecutive words of one.
+
+    Parts count because removing repeated lines can leave a document with only some lines of an item.
+    """
+    method = Containment(passage_words=LEAKED_PASSAGE_WORDS)
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), method)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

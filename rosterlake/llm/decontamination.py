@@ -8,6 +8,9 @@ equal to the containment, whatever the document's length.
 As in an LSH ensemble (Zhu and others, 2016), the indexed sets are partitioned by size, and each
 partition's search is tuned to its bounds: how many min-hashes its items keep, how many of them a
 document must hit, and how large the document must be. Candidates are verified on the full sets.
+
+A verbatim part of an item can stay under any share of the whole. To find those too, every passage of a
+given number of words is indexed under its item, and a document's passages are looked up exactly.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.tasks import Columns, filter_texts, map_batches, slices, whole_text
-from rosterlake.llm.words import PUNCTUATION_AS_SPACE, Lists, ranges, shingle_sets, word_hashes
+from rosterlake.llm.words import PUNCTUATION_AS_SPACE, Lists, ranges, shingle_sets, windows, word_hashes
 from rosterlake.operators.ordered import running
 from rosterlake.session import materialize
 
@@ -41,6 +44,9 @@ class Containment:
     with case and ASCII punctuation ignored. An item keeps up to ``sketch_size`` min-hashes, and the
     search overlooks a leak with a probability of at most ``miss_rate``. The benchmark is broadcast in
     blocks of ``block_bytes`` of text, plus at most one item, and each block takes one pass.
+
+    With ``passage_words``, an item has also leaked into a document that has so many consecutive words of
+    it, on one line or several, whatever their share of the item.
     """
 
     threshold: float = 0.8
@@ -48,16 +54,19 @@ class Containment:
     sketch_size: int = 64
     miss_rate: float = 1e-9
     block_bytes: int = 16 << 20
+    passage_words: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must be in (0, 1]")
         if (1 - self.threshold) ** self.sketch_size > self.miss_rate:
             raise ValueError("sketch_size is too small for this threshold and miss_rate")
+        if self.passage_words is not None and self.passage_words < self.width:
+            raise ValueError("passage_words must be at least width")
 
-    def sets(self, texts: pa.Array) -> Lists:
-        """The shingle set of each text."""
-        return shingle_sets(word_hashes(pc.utf8_lower(texts), PUNCTUATION_AS_SPACE), self.width)
+    def words(self, texts: pa.Array) -> Lists:
+        """The hashes of each text's words."""
+        return word_hashes(pc.utf8_lower(texts), PUNCTUATION_AS_SPACE)
 
     def needed(self, size: int) -> int:
         """How many of an item's ``size`` shingles a document must have."""
@@ -77,11 +86,36 @@ class Containment:
         return (kept, hits) if hits else (min(may_lack + 1, self.sketch_size), 1)
 
 
+class _Postings:
+    """The items that have each of some hashes."""
+
+    def __init__(self, items: Lists) -> None:
+        order = np.argsort(items.values)
+        self._hashes, self._owners = items.values[order], items.owners()[order]
+        self._maybe = np.zeros(1 << max(16, (8 * len(order)).bit_length()), bool)
+        self._maybe[self._slots(self._hashes)] = True
+
+    def hits(self, documents: Lists) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each document with any of the hashes: its position, their items, and the hits on each."""
+        places = np.flatnonzero(self._maybe[self._slots(documents.values)])
+        starts = self._hashes.searchsorted(documents.values[places])
+        counts = self._hashes.searchsorted(documents.values[places], "right") - starts
+        places, starts, counts = (values[counts > 0] for values in (places, starts, counts))
+        bounds = places.searchsorted(documents.offsets)
+        for row in np.flatnonzero(np.diff(bounds)):
+            own = slice(bounds[row], bounds[row + 1])
+            yield row, *np.unique(self._owners[ranges(starts[own], counts[own])], return_counts=True)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._maybe) - 1)
+
+
 class ItemIndex:
-    """The min-hashes of some benchmark items, and their full sets for verification."""
+    """The min-hashes and passages of some benchmark items, and their full sets for verification."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, method: Containment) -> None:
-        self._ids, self._method, self._items = ids, method, method.sets(texts)
+        words = method.words(texts)
+        self._ids, self._method, self._items = ids, method, shingle_sets(words, method.width)
         sizes = self._items.sizes
         kept, self._hits, self._least_size = np.zeros((3, len(sizes)), np.int64)
         partitions = np.frexp(sizes)[1]
@@ -94,37 +128,34 @@ class ItemIndex:
         # The sets are sorted by hash, so their first values are their min-hashes.
         kept = np.minimum(kept, sizes)
         sketches = Lists.of(self._items.values[ranges(self._items.offsets[:-1], kept)], kept)
-        order = np.argsort(sketches.values)
-        self._hashes, self._owners = sketches.values[order], sketches.owners()[order]
-        self._maybe = np.zeros(1 << max(16, (8 * len(order)).bit_length()), bool)
-        self._maybe[self._slots(self._hashes)] = True
+        self._sketches, self._passages = _Postings(sketches), None
+        if method.passage_words:
+            self._passages = _Postings(windows(words, method.passage_words).distinct())
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
         """For each leak: the text's position, the item's id, the shared shingles and the containment."""
-        documents = self._method.sets(texts)
+        words = self._method.words(texts)
+        documents, quoted = shingle_sets(words, self._method.width), set(self._quotations(words))
         found = []
-        for row, item in self._candidates(documents):
+        for row, item in sorted(quoted.union(self._candidates(documents))):
             document, shingles = documents[row], self._items[item]
             shared = np.count_nonzero(document.take(document.searchsorted(shingles), mode="clip") == shingles)
-            if shared >= self._method.needed(len(shingles)):
+            if (row, item) in quoted or shared >= self._method.needed(len(shingles)):
                 found.append((row, item, shared))
         rows, items, shared = np.array(found, np.int64).reshape(-1, 3).T
         return rows, self._ids.take(items), shared, shared / self._items.sizes[items]
 
     def _candidates(self, documents: Lists) -> Iterator[tuple[int, int]]:
-        places = np.flatnonzero(self._maybe[self._slots(documents.values)])
-        starts = self._hashes.searchsorted(documents.values[places])
-        counts = self._hashes.searchsorted(documents.values[places], "right") - starts
-        places, starts, counts = (values[counts > 0] for values in (places, starts, counts))
-        bounds, sizes = places.searchsorted(documents.offsets), documents.sizes
-        for row in np.flatnonzero(np.diff(bounds)):
-            own = slice(bounds[row], bounds[row + 1])
-            items, hits = np.unique(self._owners[ranges(starts[own], counts[own])], return_counts=True)
+        sizes = documents.sizes
+        for row, items, hits in self._sketches.hits(documents):
             for item in items[(hits >= self._hits[items]) & (sizes[row] >= self._least_size[items])]:
                 yield row, item
 
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.view(np.int64) & (len(self._maybe) - 1)
+    def _quotations(self, words: Lists) -> Iterator[tuple[int, int]]:
+        if self._passages is not None:
+            for row, items, _ in self._passages.hits(windows(words, self._method.passage_words).distinct()):
+                for item in items:
+                    yield row, item
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, method: Containment = Containment()) -> DataFrame:

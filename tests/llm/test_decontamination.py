@@ -42,6 +42,14 @@ def test_items_of_all_sizes_whole_edited_and_scattered(corpus, frame, percent, b
     assert {row.doc_id for row in clean.collect()} == {n for n, _ in docs} - {row[0] for row in expected}
 
 
+def test_a_passage_from_anywhere_in_an_item_is_a_leak(corpus, frame):
+    item = "\n".join(prose(seed, 10) for seed in range(6))
+    parts = [item.split()[start : start + count] for count in (13, 12) for start in range(48)]
+    docs = corpus([(n, f"before ({', '.join(part).upper()}) after") for n, part in enumerate(parts)])
+    leaks = find_leaks(docs, frame([(7, item), (8, None)], ITEMS), Containment(passage_words=13))
+    assert rows_of(leaks) == [(n, 7, 9, 9 / 56) for n in range(48)]
+
+
 def test_odd_rows_on_both_sides(corpus, frame):
     ending = " ".join(prose(40, 150_000).split()[-12:])
     items = [

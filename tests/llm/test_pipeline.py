@@ -9,9 +9,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(99, 25)
 
 
-def write_tables(folder, frame, docs):
+def write_tables(folder, frame, docs, item=ITEM):
     docs.write.parquet(str(folder / "documents.parquet"))
-    frame([(1, ITEM), (2, None)], "item_id long, text string").write.parquet(
+    frame([(1, item), (2, None)], "item_id long, text string").write.parquet(
         str(folder / "benchmark.parquet")
     )
     return str(folder)
@@ -46,5 +46,12 @@ def test_stages_take_effect_in_turn(spark, corpus, frame, whole_ids, tmp_path):
     assert rows_of(tokens) == [(doc_id, len(whole_ids(text))) for doc_id, text in final]
 
 
+def test_an_item_that_lost_a_repeated_line_is_still_a_leak(spark, frame, tmp_path):
+    item = "\n".join(prose(seed, 20) for seed in (90, 91, 92))
+    texts = [*(f"{prose(n, 100)} {item} {prose(10 + n, 100)}" for n in range(2)), prose(2, 100)]
+    docs = frame([(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)], DOCUMENTS)
+    assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, frame, docs, item)), "doc_id") == [(2,)]
+
+
 def test_empty_table(spark, frame, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, frame, frame([], DOCUMENTS))).collect() == []
