@@ -150,13 +150,20 @@ def above(name: str, part: Measure, percent: int, whole: Measure) -> Rule:
     return Rule(name, lambda batch: 100 * batch[part] > percent * batch[whole])
 
 
-def listed_words(name: str, words: Sequence[str], per_thousand: int = 5) -> Rule:
-    """The rule that rejects a text that is dense in listed words and has two or more different ones."""
+def listed_words(name: str, words: Sequence[str], per_thousand: int = 5, certain: Sequence[str] = ()) -> Rule:
+    """The rule that rejects a text that is dense in listed words and has two or more different ones.
+
+    Of the listed words that are ``certain``, one is enough if it is repeated. A word can well be meant
+    literally twice, so just two of it must be ten times as dense.
+    """
     listed = WordList(words)
+    certain_hashes = listed.find(pa.array(certain, pa.string())).values
 
     def rejects(batch: Batch) -> np.ndarray:
-        found = listed.find(batch.texts)
-        return (found.count(found.changes()) > 1) & (1000 * found.sizes >= per_thousand * batch[n_words])
+        found, least = listed.find(batch.texts), per_thousand * batch[n_words]
+        hits = found.count(np.isin(found.values, certain_hashes))
+        repeated = (hits > 2) | ((hits == 2) & (1000 * hits >= 10 * least))
+        return (repeated | (found.count(found.changes()) > 1)) & (1000 * found.sizes >= least)
 
     return Rule(name, rejects)
 
@@ -185,7 +192,7 @@ def prose_rules(more_insults: Sequence[str] = ()) -> tuple[Rule, ...]:
         above("few_letters", n_non_letters, 45, word_chars),
         above("short_words", n_words, 50, word_chars),
         above("long_words", word_chars, 1500, n_words),
-        listed_words("insults", [*INSULTS, *more_insults]),
+        listed_words("insults", [*INSULTS, *more_insults], certain=INSULTS),
     )
 
 

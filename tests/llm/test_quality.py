@@ -86,6 +86,14 @@ def test_each_kind_of_junk_has_its_rule(corpus):
     assert rows_of(kept, "doc_id", "kept", "`a.b`") == [(20, "kept", "a.b")]
 
 
+def test_repeats_of_one_insult_count_unless_it_is_learned():
+    # Made up for the test: "zorp" stands for a learned insult.
+    cases = [("loser", 4, 180), ("trash", 2, 21), ("trash", 1, 21), ("loser", 3, 900), ("zorp", 4, 180)]
+    texts = pa.array([f"{word} " * times + prose(5, length) for word, times, length in cases])
+    rules = {rule.name: rule for rule in quality.prose_rules(["zorp"])}
+    assert rules["insults"].rejects(Batch(texts)).tolist() == [True, True, False, False, False]
+
+
 def test_rules_are_ordered_by_rejection_per_cost():
     def rule(name, work, rejected):
         def rejects(batch):
