@@ -5,12 +5,13 @@ Words are compared in lower case, and punctuation separates them like white spac
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.tasks import whole_text
@@ -19,6 +20,9 @@ from rosterlake.session import materialize, temporary_stages
 
 # The Latin-1 signs and the General Punctuation block: curly quotes, dashes, guillemets and the like.
 _WIDE_PUNCTUATION = r"\x{A0}-\x{BF}\x{2000}-\x{206F}"
+_STEM_LENGTH = 5
+# How likely chance alone may be to make any word or stem stand out.
+_FALSE_ALARM = 0.01
 
 
 class WordList:
@@ -53,6 +57,9 @@ def learn_insults(
     of the clean ones, and it is in ``odds`` times as many toxic ones. Toxic documents that have it between
     the same neighbours count once, so a crowd of copies teaches no more than one of them.
 
+    Few labels cannot show that a word is so rare. So it is also listed if they do not speak against that,
+    and it has those odds beyond chance, alone or pooled with the words that share its first five letters.
+
     Null ids and labels are ignored, an id with both labels is toxic, null and empty texts have no words,
     and texts of any length are read whole. Empty tables, or too few labels to be sure, give no words.
     """
@@ -62,15 +69,47 @@ def learn_insults(
     with temporary_stages():
         sample = materialize(docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id"))
         most_clean = clean_share * sample.where("not toxic").count()
-        if most_clean < 1:
+        settings, clean_counts = _evidence(sample)
+        settings, clean_counts = materialize(settings), materialize(clean_counts)
+        words = materialize(_tally(settings, clean_counts, F.col("word")))
+        count, all_toxic, all_clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+        if not all_toxic or not all_clean:
             return []
-        clean = F.coalesce("clean", F.lit(0)) + 1
-        marks = _evidence(sample).where((clean <= most_clean) & (F.col("toxic") >= odds * clean))
+        stem, clean = F.substring("word", 1, _STEM_LENGTH), F.col("clean")
+        stands_out = _stands_out(odds, all_toxic / (all_toxic + all_clean), 2 * count)
+        stems = _tally(settings, clean_counts, stem).where(stands_out).select(F.col("word").alias("stem"))
+        rare = (clean + 1 <= most_clean) & (F.col("toxic") >= odds * (clean + 1))
+        may_be_rare = clean <= most_clean + 3 * math.sqrt(most_clean)
+        marks = (
+            words.where("toxic > 0")
+            .join(stems, stem == F.col("stem"), "left")
+            .where(rare | (may_be_rare & (stands_out | F.col("stem").isNotNull())))
+        )
         return [row.word for row in marks.orderBy(F.desc("toxic"), "word").take(max_words)]
 
 
-def _evidence(sample: DataFrame) -> DataFrame:
-    """Each ``word`` of the toxic documents, with its number of ``toxic`` settings and ``clean`` documents."""
+def _stands_out(odds: int, toxic_share: float, trials: int) -> Column:
+    """Whether a tally has the odds, and by Chernoff's bound does not owe them to chance in so many trials."""
+    toxic, clean = F.col("toxic"), F.col("clean") + 1
+    surprise = sum(
+        seen * F.log(seen / ((toxic + clean) * share))
+        for seen, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
+    )
+    least_odds = odds * max(1, toxic_share / (1 - toxic_share))
+    return F.col("spread") & (toxic >= least_odds * clean) & (surprise >= math.log(trials / _FALSE_ALARM))
+
+
+def _tally(settings: DataFrame, clean_counts: DataFrame, key: Column) -> DataFrame:
+    """Each key as ``word``, with its ``toxic`` settings, if they ``spread`` over documents, and ``clean``."""
+    toxic = settings.groupBy(key.alias("word")).agg(
+        F.count_distinct("setting").alias("toxic"), (F.min("doc_id") < F.max("doc_id")).alias("spread")
+    )
+    clean = clean_counts.groupBy(key.alias("word")).agg(F.sum("clean").alias("clean"))
+    return toxic.join(clean, "word", "full").fillna(0)
+
+
+def _evidence(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A ``setting`` for each ``word`` of each toxic document, and each word's count of ``clean`` ones."""
     split = F.split(F.lower("text"), rf"[\s\p{{Punct}}{_WIDE_PUNCTUATION}]+")
     worded = sample.select("doc_id", "toxic", F.explode(F.array(F.array_remove(split, ""))).alias("words"))
     settings = F.transform(
@@ -85,11 +124,9 @@ def _evidence(sample: DataFrame) -> DataFrame:
         .select("doc_id", F.inline(settings))
         .groupBy("doc_id", "word")
         .agg(F.min("setting").alias("setting"))
-        .groupBy("word")
-        .agg(F.count_distinct("setting").alias("toxic"))
     )
     clean = worded.where("not toxic").select(F.explode(F.array_distinct("words")).alias("word"))
-    return toxic.join(clean.groupBy("word").agg(F.count("*").alias("clean")), "word", "left")
+    return toxic, clean.groupBy("word").agg(F.count("*").alias("clean"))
 
 
 def _bare_words(texts: pa.Array) -> Lists:

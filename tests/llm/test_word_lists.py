@@ -45,5 +45,21 @@ def test_learned_words_catch_held_out_toxic_documents_in_every_language(spark):
     assert max(kept[1, True], kept[1, False]) < 0.25
 
 
+def test_a_few_hundred_labels_teach_insults_outside_english(spark):
+    def tables(size):
+        return [read_table(spark, sample_data(size), name) for name in ("documents", "labels")]
+
+    def kept_shares(docs, labels):
+        judged = assess_quality(docs.where("lang != 'en'"), rules).where("not base_failed")
+        labelled = judged.join(labels.where("quality = 1"), "doc_id")
+        return dict(labelled.groupBy("toxic").agg(F.avg(F.col("kept").cast("int"))).collect())
+
+    (docs, labels), (other_docs, other_labels) = tables("sf0.01"), tables("sf0.1")
+    rules = prose_rules(learn_insults(docs, labels))
+    unseen = other_docs.join(docs, "text", "left_anti")
+    for kept in (kept_shares(docs, labels), kept_shares(unseen, other_labels)):
+        assert kept[0] > 0.98 and kept[1] < 0.35
+
+
 def test_empty_tables(corpus):
     assert learn_insults(corpus([]), corpus([], LABELS)) == []
