@@ -109,11 +109,12 @@ def telling_cut(lines: list[str], segments: int) -> list[int]:
 class EditJoin:
     """Which lines count as repeats. Lengths are in code points, without the spaces around a line.
 
-    Lines shorter than ``min_length``, such as a closing brace, are left alone. Two lines of at least
-    ``min_near_length`` match if the insertions, deletions and substitutions between them are at most
-    ``edit_percent`` of the shorter one's length, or ``max_edits`` if that is more. Lines in between match
-    only if they are equal. A crowded bucket is cut anew up to ``recuts`` times before the rest of it is
-    compared in full, which changes the cost and never the result.
+    A line shorter than ``min_length`` is a repeat if it has a letter or digit and an earlier document has
+    it too, so a closing brace is left alone. Two lines of at least ``min_near_length`` match if the
+    insertions, deletions and substitutions between them are at most ``edit_percent`` of the shorter one's
+    length, or ``max_edits`` if that is more. Lines in between match only if they are equal. A crowded
+    bucket is cut anew up to ``recuts`` times before the rest of it is compared in full, which changes the
+    cost and never the result.
     """
 
     max_edits: int = 2
@@ -130,6 +131,14 @@ class EditJoin:
         if not 0 <= self.edit_percent <= 12:
             raise ValueError("edit_percent must be from 0 to 12, to allow about 6 characters per segment")
 
+    def is_long(self, line: Column) -> Column:
+        """Whether a line reaches ``min_length``."""
+        return F.length(F.left(F.trim(line), F.lit(self.min_length))) == self.min_length
+
+    def is_compared(self, line: Column) -> Column:
+        """Whether a line can be a repeat at all."""
+        return self.is_long(line) | line.rlike(r"[\p{L}\p{N}]")
+
     def edits(self, length: np.ndarray | int) -> np.ndarray:
         """The edits allowed between lines of which the shorter has this length."""
         return np.maximum(length * self.edit_percent // 100, self.max_edits)
@@ -272,9 +281,12 @@ def dedup_lines(docs: DataFrame, method: EditJoin = EditJoin()) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, method: EditJoin = EditJoin()) -> DataFrame:
     """The rows with all their columns and the text that ``dedup_lines`` gives.
 
-    A document that loses every line long enough to be compared has nothing of its own and is dropped.
+    A document that loses every line of ``min_length`` has nothing of its own and is dropped. So is one
+    with only shorter lines that loses all that have a letter or digit.
     """
-    has_own = F.exists("kept", lambda line: F.length(F.trim(line)) >= method.min_length)
+    has_own = F.exists("kept", method.is_long) | (
+        ~F.exists("lines", method.is_long) & F.exists("kept", method.is_compared)
+    )
     remaining = _rewrite(docs, method).where(F.col("kept").isNull() | has_own)
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -304,11 +316,16 @@ def _repeats(docs: DataFrame, method: EditJoin) -> DataFrame:
     lines = (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("line", F.trim("line"))
-        .where(F.length(F.left("line", F.lit(method.min_length))) == method.min_length)
+        .where(method.is_compared(F.col("line")))
         .withColumns({"digest": F.xxhash64("line"), "second_digest": F.xxhash64(F.lit(1), "line")})
     )
     originals = materialize(_originals(lines))
-    exact = lines.join(originals, _DIGEST).where(F.struct(*_PLACE) != F.col("original")).select(*_PLACE)
+    exact = (
+        lines.withColumn("is_long", method.is_long(F.col("line")))
+        .join(originals, _DIGEST)
+        .where("doc_id != original.doc_id or (is_long and line_no != original.line_no)")
+        .select(*_PLACE)
+    )
 
     candidates = condense(lambda: _candidates(condense(lambda: _entries(lines, method))))
     near = _near_repeats(Tiling(_with_texts(candidates, docs)), method)

@@ -160,6 +160,12 @@ def test_texts_keep_their_other_lines(corpus):
     assert rows_of(remaining, "doc_id", "kept") == [(doc_id, "kept") for doc_id in (1, 2, 4, 5, 6)]
 
 
+def test_short_lines_with_a_word_go_if_an_earlier_document_has_them(corpus):
+    rows = [(n, f"Share\n{prose(n, 9)}\n}}\n 分享 ") for n in range(5)] + [(5, "Share\nMine"), (6, "Share")]
+    expected = [rows[0], *[(n, f"{prose(n, 9)}\n}}") for n in range(1, 5)], (5, "Mine")]
+    assert rows_of(drop_repeated_lines(corpus(rows)), "doc_id", "text") == expected
+
+
 def test_odd_rows_stay_and_a_very_long_line_is_compared_whole(corpus):
     long_line = prose(40, 150_000)
     extra = [(70, f"{long_line[:-1]}#"), (71, f"{long_line[:-5]}%%%%%"), (72, prose(60, 30))]
