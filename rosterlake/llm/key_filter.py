@@ -19,6 +19,8 @@ from rosterlake.llm.words import mix
 _KEYS_PER_WORD = 2
 _MOST_WORDS = 1 << 23
 _SHARD_BITS = 5
+# Words with up to five bits set, of which a key's last bits choose one.
+_MASKS = np.bitwise_or.reduce(1 << (mix(np.arange(5 << 14, dtype=np.uint64)).reshape(5, -1) & 63))
 
 
 class KeyFilter:
@@ -38,7 +40,7 @@ class KeyFilter:
     def may_have(self, keys: np.ndarray, twice: bool = False) -> np.ndarray:
         """Which keys may have been added, or added ``twice`` or more."""
         masks = _masks(mix(keys) if twice else keys)
-        return self.words[self._slots(keys)] & masks == masks
+        return self.words.take(self._slots(keys)) & masks == masks
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys >> self._shift).view(np.int64)
@@ -70,7 +72,4 @@ def broadcast_filter(
 
 
 def _masks(keys: np.ndarray) -> np.ndarray:
-    masks = np.uint64(1) << (keys & 63)
-    for shift in (6, 12, 18, 24):
-        masks |= np.uint64(1) << (keys >> shift & 63)
-    return masks
+    return _MASKS.take(keys.view(np.int64) & (len(_MASKS) - 1))

@@ -4,7 +4,8 @@
 If a line is cut into one segment more than the edits allowed, a near copy holds one of the segments
 unchanged, and close to its old place.
 
-1. Equal lines collapse to their first occurrence, before any shuffle where they share a task.
+1. Equal lines collapse to their first occurrence, before any shuffle where they share a task. Lines
+   that begin or end alike are compared next, which settles most near copies, so that they need not probe.
 2. Each distinct line indexes its segments and probes with the few substrings that could match one.
    Lengths within an eighth of each other share one cut, so a line probes two or three indexes, not one
    for every length. Only hashes are shuffled, and Bloom filters hold back most that meet no other.
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from os.path import commonprefix
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.key_filter import broadcast_filter
-from rosterlake.llm.tasks import Columns, cuts, map_batches, map_groups, slices, whole_text
+from rosterlake.llm.tasks import SLICE_BYTES, Columns, cuts, map_batches, map_groups, slices, whole_text
 from rosterlake.llm.tiles import Tiling
 from rosterlake.llm.words import STEP, Lists, mix, ranges
 from rosterlake.operators.shaping import union_all
@@ -41,6 +42,7 @@ _ENTRIES = "group long, doc_id long, line_no int, offers boolean"
 _CODE_POINT_BITS = 21
 _LETTER_CLASSES = 64
 _PAIRS_AT_ONCE = 1 << 15
+_END_LENGTH = 24
 _STEP_INVERSE = np.uint64(pow(int(STEP), -1, 1 << 64))
 # The segments in each half of a line fall into at most this many zones.
 _ZONES = 12
@@ -183,9 +185,9 @@ class EditJoin:
         """
         points = _code_points(lines.to_pylist())
         lengths, count = points.sizes, len(points.values)
-        sums = np.zeros(count + 1, np.uint64)
-        np.cumsum(np.full(count, STEP).cumprod() * points.values, out=sums[1:])
-        inverses = np.full(count, _STEP_INVERSE).cumprod()
+        sums, (powers, inverses) = np.zeros(count + 1, np.uint64), _powers(max(count, SLICE_BYTES))
+        np.multiply(powers[:count], points.values, out=sums[1:])
+        np.cumsum(sums, out=sums)
         reach = self.edits(lengths) if shifted else 0
         shortest, longest = np.maximum(lengths - reach, self.min_near_length), lengths + reach
         for low, high in self.length_classes(int(shortest.min()), int(longest.max())):
@@ -195,8 +197,12 @@ class EditJoin:
                 length = lengths[rows, None]
                 starts = np.where(zones % 2, length - size - distances, distances)
                 starts += points.offsets[rows, None]
-                salts = mix((2 * _ZONES * low + zones).astype(np.uint64))
-                keys = mix((sums[size:][starts] - sums[starts]) * inverses[starts] + salts)
+                keys = sums[size:].take(starts)
+                keys -= sums.take(starts)
+                keys *= inverses.take(starts)
+                keys += mix((2 * _ZONES * low + zones).astype(np.uint64))
+                keys ^= keys >> 32
+                keys *= STEP
                 yield rows, keys, in_place & ((length >= low) & (length <= high))
 
     def fitted_keys(self, shifted: bool) -> Column:
@@ -319,16 +325,17 @@ def _repeats(docs: DataFrame, method: EditJoin) -> DataFrame:
         .where(method.is_compared(F.col("line")))
         .withColumns({"digest": F.xxhash64("line"), "second_digest": F.xxhash64(F.lit(1), "line")})
     )
-    originals = materialize(_originals(lines))
-    exact = (
-        lines.withColumn("is_long", method.is_long(F.col("line")))
-        .join(originals, _DIGEST)
-        .where("doc_id != original.doc_id or (is_long and line_no != original.line_no)")
-        .select(*_PLACE)
-    )
-
-    candidates = condense(lambda: _candidates(condense(lambda: _entries(lines, method))))
-    near = _near_repeats(Tiling(_with_texts(candidates, docs)), method)
+    ends = [F.xxhash64(end("line", F.lit(_END_LENGTH))) for end in (F.left, F.right)]
+    hashed = lines.select(*_PLACE, *_DIGEST, F.length("line").alias("length"), F.array(*ends).alias("ends"))
+    judged = condense(lambda: _mark_copies(materialize(hashed), method))
+    exact = judged.where("copy").select(*_PLACE)
+
+    firsts = judged.where(~F.col("copy") & (F.col("length") >= method.min_near_length))
+    settled = condense(lambda: _settled_by_ends(firsts, docs, method))
+    # Rows with the same id can have different lines in one place.
+    copies = judged.groupBy(*_PLACE).agg(F.min("copy").alias("copy")).where("copy").select(*_PLACE)
+    candidates = condense(lambda: _candidates(condense(lambda: _entries(docs, copies, settled, method))))
+    near = settled.union(_near_repeats(Tiling(_with_texts(candidates, docs)), method))
     marked = exact.withColumn("exact", F.lit(True)).union(near.select("member.*", F.lit(False)))
     return marked.groupBy(*_PLACE).agg(F.max("exact").alias("exact"))
 
@@ -382,27 +389,59 @@ def _recut(tiling: Tiling, offered: DataFrame, asking: DataFrame, method: EditJo
     )
 
 
-def _originals(lines: DataFrame) -> DataFrame:
-    """The digest of each line that occurs more than once, and the place of its ``original``."""
-    return (
+def _mark_copies(lines: DataFrame, method: EditJoin) -> DataFrame:
+    """Each line's place, ``length`` and ``ends``, and whether it is an exact ``copy`` of an earlier one."""
+    originals = (
         lines.groupBy(*_DIGEST)
         .agg(F.min(F.struct(*_PLACE)).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .drop("copies")
     )
+    other_doc, other_number = (F.col(name) != F.col("original")[name] for name in _PLACE)
+    copy = F.coalesce(other_doc | (other_number & (F.col("length") >= method.min_length)), F.lit(False))
+    joined = lines.join(materialize(originals), _DIGEST, "left")
+    return joined.select(*_PLACE, "length", "ends", copy.alias("copy"))
+
 
+def _settled_by_ends(lines: DataFrame, docs: DataFrame, method: EditJoin) -> DataFrame:
+    """The near repeats that one pass over the lines with the same start or end finds."""
+    entries = lines.select(F.explode("ends").alias("group"), *_PLACE)
+    candidates = materialize(_candidates(entries.withColumn("offers", F.lit(True)), all_ask=True))
+    return Tiling(_with_texts(candidates, docs)).first_pass(method.match_tiles, _MATCHES)
 
-def _entries(lines: DataFrame, method: EditJoin) -> DataFrame:
-    """The probes of the distinct lines that may hit another's segment, and the segments that may be hit."""
-    distinct = materialize(
-        lines.where(F.length("line") >= method.min_near_length)
-        .groupBy("digest", "line")
-        .agg(F.min(F.struct(*_PLACE)).alias("first"))
-        .select("first.*", (method.edits_column(F.length("line")) + 1).alias("segments"), whole_text("line"))
+
+def _distinct_lines(docs: DataFrame, exact: DataFrame, settled: DataFrame, method: EditJoin) -> DataFrame:
+    """Each ``line`` that can have near copies, with its place, ``segments`` and whether it still ``asks``."""
+    known = exact.withColumn("exact", F.lit(True)).union(settled.select("member.*", F.lit(False)))
+    numbers = known.groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("exact"), F.col("line_no"))).alias("exact"),
+        F.collect_set(F.when(~F.col("exact"), F.col("line_no"))).alias("near"),
+    )
+    copies, near = (F.coalesce(name, F.array()) for name in ("exact", "near"))
+    asking = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), F.concat(copies, near))
+    fetched = F.transform(
+        F.concat(near, asking),
+        lambda number, place: F.struct(
+            number.alias("line_no"),
+            (place >= F.array_size(near)).alias("asks"),
+            F.trim(F.get("lines", number)).alias("line"),
+        ),
+    )
+    segments = method.edits_column(F.length("line")) + 1
+    return (
+        docs.join(numbers, "doc_id", "left")
+        .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+        .select("doc_id", F.inline(fetched))
+        .where(F.length(F.left("line", F.lit(method.min_near_length))) == method.min_near_length)
+        .select(*_PLACE, "asks", segments.alias("segments"), whole_text("line"))
     )
+
+
+def _entries(docs: DataFrame, exact: DataFrame, settled: DataFrame, method: EditJoin) -> DataFrame:
+    """The probes of unsettled lines that may hit another's segment, and the segments that may be hit."""
+    distinct = materialize(_distinct_lines(docs, exact, settled, method))
     expected = distinct.agg(F.sum("segments")).first()[0] or 0
     indexed = broadcast_filter(distinct, partial(_indexed_keys, method), expected)
-    hits = map_batches(distinct, partial(_hits, method, indexed, True), _ENTRIES)
+    hits = map_batches(distinct.where("asks"), partial(_hits, method, indexed, True), _ENTRIES)
     probes, count = materialize_counted(hits)
     indexed.destroy()
     probed = broadcast_filter(probes.select("group"), _probed_keys, 4 * count)
@@ -435,19 +474,21 @@ def _hits(
         yield keys.view(np.int64), doc_ids[rows], numbers[rows], np.full(len(rows), not probing)
 
 
-def _candidates(entries: DataFrame) -> DataFrame:
-    """The places of the lines that meet another in a bucket, with its key and whether they are indexed.
+def _candidates(entries: DataFrame, all_ask: bool = False) -> DataFrame:
+    """The places of the lines in buckets where one asks after another ``offers``, with a ``group``.
 
-    Near copies meet in many buckets. Of those with the same lines, one is enough.
+    Near copies meet in many buckets, so those with the same last asking line become one group.
     """
-    members = materialize(entries.groupBy("group", *_PLACE).agg(F.max("offers").alias("offers")))
-    place = F.struct(*_PLACE)
-    buckets = members.groupBy("group").agg(
-        (F.min(F.when(F.col("offers"), place)) < F.max(place)).alias("hit"),
-        *[F.bit_xor(F.xxhash64(F.lit(name), place, "offers")).alias(name) for name in _DIGEST],
+    place, offers = F.struct(*_PLACE), F.col("offers")
+    buckets = entries.groupBy("group").agg(
+        F.min(F.when(offers, place)).alias("first"), F.max(F.when(~offers | all_ask, place)).alias("last")
+    )
+    return (
+        entries.join(materialize(buckets.where(F.col("first") < F.col("last"))), "group")
+        .where(place.between(F.col("first"), F.col("last")))
+        .groupBy(F.xxhash64("last").alias("group"), *_PLACE)
+        .agg(F.max("offers").alias("offers"))
     )
-    needed = buckets.where("hit").groupBy(*_DIGEST).agg(F.min("group").alias("group"))
-    return members.join(materialize(needed.select("group")), "group", "left_semi")
 
 
 def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
@@ -470,6 +511,12 @@ def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the rolling hash's base, and their inverses."""
+    return np.full(count, STEP).cumprod(), np.full(count, _STEP_INVERSE).cumprod()
+
+
 def _code_points(lines: list[str]) -> Lists:
     points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
     return Lists.of(points, np.array([len(line) for line in lines]))

@@ -1,5 +1,7 @@
 """Each stage removes what it is for and leaves clean documents alone."""
 
+import textwrap
+
 import corpus_pipeline
 from rosterlake.session import materialize
 from tests.llm.support import prose, reword
@@ -29,6 +31,7 @@ def test_stages_take_effect_in_turn(spark, corpus, frame, whole_ids, tmp_path):
         7: prose(3, 30_000),
         8: reword(prose(2, 100), 0, 2),
         9: f"{prose(9, 100)} {ITEM} {prose(10, 100)}",
+        10: textwrap.fill(reword(prose(2, 100), 0, 2), 200),
     }
     docs = corpus([(doc_id, texts[doc_id], None, None, None) for doc_id in [*texts, 1]], DOCUMENTS)
     data = write_tables(tmp_path, frame, docs)
@@ -38,7 +41,7 @@ def test_stages_take_effect_in_turn(spark, corpus, frame, whole_ids, tmp_path):
         kept = materialize(stage(spark, kept, data))
         assert kept.dtypes == docs.dtypes
         survivors.append([doc_id for doc_id, in rows_of(kept, "doc_id")])
-    assert survivors == [[1, 1, 2, 3, 7, 8, 9], [1, 1, 2, 3, 8, 9], [1, 2, 3, 9], [1, 2, 3]]
+    assert survivors == [[1, 1, 2, 3, 7, 8, 9, 10], [1, 1, 2, 3, 9, 10], [1, 2, 3, 9], [1, 2, 3]]
     final = [(1, texts[1]), (2, prose(2, 100)), (3, texts[3])]
     assert rows_of(kept, "doc_id", "text", "n_chars") == [(doc_id, text, len(text)) for doc_id, text in final]
 
