@@ -1,75 +1,35 @@
-"""A Bloom filter of 64-bit keys, built on the executors, to keep hopeless probes out of a shuffle.
+"""A Bloom filter of hashes, which spares a task most of its searches in a sorted index.
 
-It never denies a key that it was given. Its size is bounded, so with very many keys it lets more others
-through, which changes the cost of a join and never the result.
+It never denies a key that it was given. Its size follows their number, so it does not fill up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
 
-from rosterlake.llm.tasks import Columns, map_batches
 from rosterlake.llm.words import mix
 
-_KEYS_PER_WORD = 2
-_MOST_WORDS = 1 << 23
-_SHARD_BITS = 5
+_KEYS_PER_WORD = 4
+_MASK_BITS = 12
 # Words with up to five bits set, of which a key's last bits choose one.
-_MASKS = np.bitwise_or.reduce(1 << (mix(np.arange(5 << 14, dtype=np.uint64)).reshape(5, -1) & 63))
+_MASKS = np.bitwise_or.reduce(1 << (mix(np.arange(5 << _MASK_BITS, dtype=np.uint64)).reshape(5, -1) & 63))
 
 
 class KeyFilter:
-    """Room for about ``expected`` keys. A key's leading bits choose a word, and its last ones bits in it."""
-
-    def __init__(self, expected: int) -> None:
-        bits = max(min(expected // _KEYS_PER_WORD, _MOST_WORDS - 1).bit_length(), _SHARD_BITS)
-        self.words, self._shift = np.zeros(1 << bits, np.uint64), 64 - bits
+    """Some signed 64-bit keys. A key's last bits choose a mask, and those before them its word."""
 
-    def add(self, keys: np.ndarray) -> None:
-        """Take in some keys, and mark those that have come before."""
-        keys, counts = np.unique(keys, return_counts=True)
-        again = keys[(counts > 1) | self.may_have(keys)]
-        np.bitwise_or.at(self.words, self._slots(keys), _masks(keys))
-        np.bitwise_or.at(self.words, self._slots(again), _masks(mix(again)))
+    def __init__(self, keys: np.ndarray) -> None:
+        self._words = np.zeros(1 << (len(keys) // _KEYS_PER_WORD).bit_length(), np.uint64)
+        np.bitwise_or.at(self._words, self._slots(keys), _masks(keys))
 
-    def may_have(self, keys: np.ndarray, twice: bool = False) -> np.ndarray:
-        """Which keys may have been added, or added ``twice`` or more."""
-        masks = _masks(mix(keys) if twice else keys)
-        return self.words.take(self._slots(keys)) & masks == masks
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys may be among those given."""
+        masks = _masks(keys)
+        return self._words.take(self._slots(keys)) & masks == masks
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> self._shift).view(np.int64)
-
-
-def broadcast_filter(
-    df: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], expected: int
-) -> Broadcast:
-    """A ``KeyFilter`` of the unsigned keys that ``keys_of`` finds in the rows."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for keys in map(np.sort, keys_of(batches)):
-            shards, starts = np.unique((keys >> (64 - _SHARD_BITS)).view(np.int64), return_index=True)
-            yield shards, [part.tobytes() for part in np.split(keys, starts)[1:]]
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        own, shards = KeyFilter(expected), set()
-        for batch in batches:
-            own.add(np.frombuffer(b"".join(batch["keys"].to_pylist()), np.uint64))
-            shards.update(batch["shard"].to_pylist())
-        for shard in shards:
-            yield [shard], [own.words.reshape(1 << _SHARD_BITS, -1)[shard].tobytes()]
-
-    dealt = map_batches(df, deal, "shard long, keys binary").repartition("shard")
-    whole = KeyFilter(expected)
-    for shard, words in map_batches(dealt, fill, "shard long, words binary").collect():
-        whole.words.reshape(1 << _SHARD_BITS, -1)[shard] = np.frombuffer(words, np.uint64)
-    return df.sparkSession.sparkContext.broadcast(whole)
+        return (keys >> _MASK_BITS) & (len(self._words) - 1)
 
 
 def _masks(keys: np.ndarray) -> np.ndarray:
-    return _MASKS.take(keys.view(np.int64) & (len(_MASKS) - 1))
+    return _MASKS.take(keys & (len(_MASKS) - 1))

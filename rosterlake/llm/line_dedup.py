@@ -4,11 +4,10 @@
 If a line is cut into one segment more than the edits allowed, a near copy holds one of the segments
 unchanged, and close to its old place.
 
-1. Equal lines collapse to their first occurrence, before any shuffle where they share a task. Lines
-   that begin or end alike are compared next, which settles most near copies, so that they need not probe.
+1. Equal lines collapse to their first occurrence, before any shuffle where they share a task.
 2. Each distinct line indexes its segments and probes with the few substrings that could match one.
-   Lengths within an eighth of each other share one cut, so a line probes two or three indexes, not one
-   for every length. Only hashes are shuffled, and Bloom filters hold back most that meet no other.
+   Lengths within an eighth of each other share one cut, so a line probes one or two indexes, not one
+   for every length. ``segment_join`` spreads them over tasks, and drops lines that meet by chance.
 3. The lines of the buckets that were hit are fetched and verified by banded bit-parallel edit distance,
    in tiles of bounded size. One earlier match is enough, so no pairs are produced.
 4. Lines that fill in one template share a segment without matching. The argument holds for any cut, so
@@ -19,31 +18,29 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.key_filter import broadcast_filter
-from rosterlake.llm.tasks import SLICE_BYTES, Columns, cuts, map_batches, map_groups, slices, whole_text
+from rosterlake.llm.segment_join import Band, candidate_groups, code_points, histograms
+from rosterlake.llm.tasks import Columns, cuts, map_groups, whole_text
 from rosterlake.llm.tiles import Tiling
-from rosterlake.llm.words import STEP, Lists, mix, ranges
+from rosterlake.llm.words import mix, ranges
 from rosterlake.operators.shaping import union_all
 from rosterlake.session import condense, materialize, materialize_counted
 
 _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest", "second_digest"]
 _MATCHES = "group long, member struct<doc_id: long, line_no: int>"
-_ENTRIES = "group long, doc_id long, line_no int, offers boolean"
 _CODE_POINT_BITS = 21
 _LETTER_CLASSES = 64
 _PAIRS_AT_ONCE = 1 << 15
-_END_LENGTH = 24
-_STEP_INVERSE = np.uint64(pow(int(STEP), -1, 1 << 64))
+_BAND_CELLS_AT_ONCE = 1 << 22
+_FEWEST_LANES = 3
 # The segments in each half of a line fall into at most this many zones.
 _ZONES = 12
 # A new cut takes about the cube of its edits in probes for a line. This many cost as much as meeting a part.
@@ -87,13 +84,64 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
+def each_within_edits(pairs: list[tuple[str, str]], limits: np.ndarray) -> np.ndarray:
+    """``within_edits`` for many pairs. Those of about the same length are worked out side by side."""
+    lengths = np.array([(len(first), len(second)) for first, second in pairs], np.int64).reshape(-1, 2)
+    close, longer = np.ptp(lengths, axis=1) <= limits, lengths.max(axis=1)
+    magnitudes = np.frexp(longer)[1]
+    for magnitude in np.unique(magnitudes[close]):
+        alike = np.flatnonzero(close & (magnitudes == magnitude))
+        for start, stop in cuts(longer[alike] * (2 * limits[alike] + 8), _BAND_CELLS_AT_ONCE):
+            rows = alike[start:stop]
+            if len(rows) < _FEWEST_LANES:
+                close[rows] = [within_edits(*pairs[row], int(limits[row])) for row in rows]
+            else:
+                distances = _banded_distances([pairs[row] for row in rows], int(limits[rows].max()))
+                close[rows] = distances <= limits[rows]
+    return close
+
+
+def _banded_distances(pairs: list[tuple[str, str]], limit: int) -> np.ndarray:
+    """The distances of pairs whose lengths differ by at most ``limit``. They are exact up to that.
+
+    These are the steps of ``within_edits``, on integers that have a lane for each pair's band. Both lines
+    of a pair are padded alike, which keeps their distance.
+    """
+    seconds, firsts = zip(*(sorted(pair, key=len) for pair in pairs))
+    columns, width = max(1, *map(len, seconds)), 2 * limit + 1
+    # A lane has room for a carry above the band, and for a count of columns above its last diagonal.
+    lane = (max(width, limit + columns.bit_length()) // 8 + 1) * 8
+    down = code_points([("\0" * limit + first).ljust(columns + lane - 1) for first in firsts]).values
+    across = code_points([second.ljust(columns) for second in seconds]).values
+    kind = np.min_scalar_type(max(down.max(), across.max()) + 1)
+    down, across = (points.astype(kind).reshape(len(pairs), -1) for points in (down, across))
+    down[:, :limit] = np.iinfo(kind).max
+    equals = np.packbits(sliding_window_view(down, lane, axis=1) == across[:, :, None], bitorder="little")
+
+    lowest = int.from_bytes((1).to_bytes(lane // 8, "little") * len(pairs), "little")
+    surpluses = [len(first) - len(second) for first, second in zip(firsts, seconds)]
+    places = [number * lane + limit + surplus for number, surplus in enumerate(surpluses)]
+    band, last_diagonals = (lowest << width) - lowest, sum(1 << place for place in places)
+    falls, levels = (lowest << limit) - lowest, 0
+    rises = band ^ falls
+    for column in equals.view(f"V{lane // 8}").reshape(len(pairs), columns).T.copy():
+        equal = int.from_bytes(column.tobytes(), "little")
+        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+        across_rises, across_falls, below = falls | band ^ (level | rises), level & rises, level >> 1 & band
+        falls = across_rises & below
+        rises = across_falls | band ^ (across_rises | below)
+        levels += level & last_diagonals
+    count = (1 << columns.bit_length()) - 1
+    return np.array(surpluses) + columns - [levels >> place & count for place in places]
+
+
 def telling_cut(lines: list[str], segments: int) -> list[int]:
     """The bounds of segments that each tell some lines of one length apart about equally well.
 
     A column is worth the collision entropy that it adds to the columns before it, so fixed text is worth
     next to nothing even where it is shifted. The count starts afresh before it runs out of lines to split.
     """
-    points = _code_points(lines).values.reshape(len(lines), len(lines[0]))
+    points = code_points(lines).values.reshape(len(lines), len(lines[0]))
     gains = np.zeros(points.shape[1])
     classes, known = np.zeros(len(lines), np.int64), 0.0
     for column in np.flatnonzero((points != points[0]).any(axis=0)):
@@ -183,27 +231,15 @@ class EditJoin:
 
         The hashes are of a line's own segments, or if ``shifted`` of all that can be a close line's segment.
         """
-        points = _code_points(lines.to_pylist())
-        lengths, count = points.sizes, len(points.values)
-        sums, (powers, inverses) = np.zeros(count + 1, np.uint64), _powers(max(count, SLICE_BYTES))
-        np.multiply(powers[:count], points.values, out=sums[1:])
-        np.cumsum(sums, out=sums)
+        lengths = np.array([len(line) for line in lines.to_pylist()])
         reach = self.edits(lengths) if shifted else 0
         shortest, longest = np.maximum(lengths - reach, self.min_near_length), lengths + reach
         for low, high in self.length_classes(int(shortest.min()), int(longest.max())):
             rows = np.flatnonzero((shortest <= high) & (longest >= low))
             if len(rows):
-                size, distances, zones, in_place = self.layout(low, high, shifted)
-                length = lengths[rows, None]
-                starts = np.where(zones % 2, length - size - distances, distances)
-                starts += points.offsets[rows, None]
-                keys = sums[size:].take(starts)
-                keys -= sums.take(starts)
-                keys *= inverses.take(starts)
-                keys += mix((2 * _ZONES * low + zones).astype(np.uint64))
-                keys ^= keys >> 32
-                keys *= STEP
-                yield rows, keys, in_place & ((length >= low) & (length <= high))
+                band, length = Band(*self.layout(low, high, shifted)), lengths[rows, None]
+                own = band.in_place & ((length >= low) & (length <= high))
+                yield rows, band.keys(lines.take(rows), low), own
 
     def fitted_keys(self, shifted: bool) -> Column:
         """Hashes of the substrings of ``text`` that can be a segment of a ``group``'s line of a ``length``.
@@ -240,10 +276,10 @@ class EditJoin:
         offered, asking = np.flatnonzero(offers[order]), np.flatnonzero(asks[order])
         firsts = offered.searchsorted(offsets[tiles[asking]])
         counts = offered.searchsorted(asking) - firsts
-        histograms, parities = _histograms(lines), _pair_parities(lines)[order]
+        letters, parities = histograms(lines, _LETTER_CLASSES), _pair_parities(lines)[order]
         edits = self.edits(np.array([len(line) for line in lines]))[order]
 
-        matched = set()
+        matched = np.zeros(len(lines), bool)
         for start, stop in cuts(counts, _PAIRS_AT_ONCE):
             later = np.repeat(asking[start:stop], counts[start:stop])
             earlier = offered[ranges(firsts[start:stop], counts[start:stop])]
@@ -251,13 +287,17 @@ class EditJoin:
             # An edit adds at most one character and two adjacent pairs, and removes at most as many.
             likely = np.bitwise_count(parities[later] ^ parities[earlier]) <= 4 * limits
             later, earlier, limits = order[later[likely]], order[earlier[likely]], limits[likely]
-            change = histograms[later] - histograms[earlier]
-            likely = np.abs(change).sum(axis=1) + np.abs(change.sum(axis=1)) <= 2 * limits
-            likely &= (keys[:, later] != keys[:, earlier]).any(axis=0)
-            for row, other, limit in zip(*(values[likely].tolist() for values in (later, earlier, limits))):
-                if row not in matched and within_edits(lines[row], lines[other], limit):
-                    matched.add(row)
-        return rows.select(["group", "member"]).take(pa.array(sorted(matched), pa.int64())).columns
+            change = letters[later] - letters[earlier]
+            gaps = np.abs(change).sum(axis=1) + np.abs(change.sum(axis=1))
+            likely = np.flatnonzero((gaps <= 2 * limits) & (keys[:, later] != keys[:, earlier]).any(axis=0))
+            # A line tries its likeliest partners first, and ever more of them while it has no match.
+            likely = likely[np.lexsort((gaps[likely], later[likely]))]
+            turns = np.frexp(np.arange(len(likely)) - later[likely].searchsorted(later[likely]))[1]
+            for turn in np.unique(turns):
+                tried = likely[(turns == turn) & ~matched[later[likely]]]
+                pairs = [(lines[row], lines[other]) for row, other in zip(later[tried], earlier[tried])]
+                matched[later[tried][each_within_edits(pairs, limits[tried])]] = True
+        return rows.select(["group", "member"]).filter(matched).columns
 
 
 def find_repeated_lines(docs: DataFrame, method: EditJoin = EditJoin()) -> DataFrame:
@@ -325,17 +365,15 @@ def _repeats(docs: DataFrame, method: EditJoin) -> DataFrame:
         .where(method.is_compared(F.col("line")))
         .withColumns({"digest": F.xxhash64("line"), "second_digest": F.xxhash64(F.lit(1), "line")})
     )
-    ends = [F.xxhash64(end("line", F.lit(_END_LENGTH))) for end in (F.left, F.right)]
-    hashed = lines.select(*_PLACE, *_DIGEST, F.length("line").alias("length"), F.array(*ends).alias("ends"))
+    hashed = lines.select(*_PLACE, *_DIGEST, F.length("line").alias("length"))
     judged = condense(lambda: _mark_copies(materialize(hashed), method))
     exact = judged.where("copy").select(*_PLACE)
 
     firsts = judged.where(~F.col("copy") & (F.col("length") >= method.min_near_length))
-    settled = condense(lambda: _settled_by_ends(firsts, docs, method))
     # Rows with the same id can have different lines in one place.
     copies = judged.groupBy(*_PLACE).agg(F.min("copy").alias("copy")).where("copy").select(*_PLACE)
-    candidates = condense(lambda: _candidates(condense(lambda: _entries(docs, copies, settled, method))))
-    near = settled.union(_near_repeats(Tiling(_with_texts(candidates, docs)), method))
+    candidates = condense(lambda: candidate_groups(_distinct_lines(docs, copies, method), firsts, method))
+    near = _near_repeats(Tiling(_with_texts(candidates, docs)), method)
     marked = exact.withColumn("exact", F.lit(True)).union(near.select("member.*", F.lit(False)))
     return marked.groupBy(*_PLACE).agg(F.max("exact").alias("exact"))
 
@@ -390,7 +428,7 @@ def _recut(tiling: Tiling, offered: DataFrame, asking: DataFrame, method: EditJo
 
 
 def _mark_copies(lines: DataFrame, method: EditJoin) -> DataFrame:
-    """Each line's place, ``length`` and ``ends``, and whether it is an exact ``copy`` of an earlier one."""
+    """Each line's place and ``length``, and whether it is an exact ``copy`` of an earlier one."""
     originals = (
         lines.groupBy(*_DIGEST)
         .agg(F.min(F.struct(*_PLACE)).alias("original"), F.count("*").alias("copies"))
@@ -399,102 +437,27 @@ def _mark_copies(lines: DataFrame, method: EditJoin) -> DataFrame:
     other_doc, other_number = (F.col(name) != F.col("original")[name] for name in _PLACE)
     copy = F.coalesce(other_doc | (other_number & (F.col("length") >= method.min_length)), F.lit(False))
     joined = lines.join(materialize(originals), _DIGEST, "left")
-    return joined.select(*_PLACE, "length", "ends", copy.alias("copy"))
-
+    return joined.select(*_PLACE, "length", copy.alias("copy"))
 
-def _settled_by_ends(lines: DataFrame, docs: DataFrame, method: EditJoin) -> DataFrame:
-    """The near repeats that one pass over the lines with the same start or end finds."""
-    entries = lines.select(F.explode("ends").alias("group"), *_PLACE)
-    candidates = materialize(_candidates(entries.withColumn("offers", F.lit(True)), all_ask=True))
-    return Tiling(_with_texts(candidates, docs)).first_pass(method.match_tiles, _MATCHES)
 
-
-def _distinct_lines(docs: DataFrame, exact: DataFrame, settled: DataFrame, method: EditJoin) -> DataFrame:
-    """Each ``line`` that can have near copies, with its place, ``segments`` and whether it still ``asks``."""
-    known = exact.withColumn("exact", F.lit(True)).union(settled.select("member.*", F.lit(False)))
-    numbers = known.groupBy("doc_id").agg(
-        F.collect_set(F.when(F.col("exact"), F.col("line_no"))).alias("exact"),
-        F.collect_set(F.when(~F.col("exact"), F.col("line_no"))).alias("near"),
-    )
-    copies, near = (F.coalesce(name, F.array()) for name in ("exact", "near"))
-    asking = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), F.concat(copies, near))
+def _distinct_lines(docs: DataFrame, copies: DataFrame, method: EditJoin) -> DataFrame:
+    """Each ``line`` that can have near copies, with its place."""
+    numbers = copies.groupBy("doc_id").agg(F.collect_set("line_no").alias("copies"))
+    others = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), F.coalesce("copies", F.array()))
     fetched = F.transform(
-        F.concat(near, asking),
-        lambda number, place: F.struct(
-            number.alias("line_no"),
-            (place >= F.array_size(near)).alias("asks"),
-            F.trim(F.get("lines", number)).alias("line"),
-        ),
+        others, lambda number: F.struct(number.alias("line_no"), F.trim(F.get("lines", number)).alias("line"))
     )
-    segments = method.edits_column(F.length("line")) + 1
     return (
         docs.join(numbers, "doc_id", "left")
         .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
         .select("doc_id", F.inline(fetched))
         .where(F.length(F.left("line", F.lit(method.min_near_length))) == method.min_near_length)
-        .select(*_PLACE, "asks", segments.alias("segments"), whole_text("line"))
-    )
-
-
-def _entries(docs: DataFrame, exact: DataFrame, settled: DataFrame, method: EditJoin) -> DataFrame:
-    """The probes of unsettled lines that may hit another's segment, and the segments that may be hit."""
-    distinct = materialize(_distinct_lines(docs, exact, settled, method))
-    expected = distinct.agg(F.sum("segments")).first()[0] or 0
-    indexed = broadcast_filter(distinct, partial(_indexed_keys, method), expected)
-    hits = map_batches(distinct.where("asks"), partial(_hits, method, indexed, True), _ENTRIES)
-    probes, count = materialize_counted(hits)
-    indexed.destroy()
-    probed = broadcast_filter(probes.select("group"), _probed_keys, 4 * count)
-    segments = materialize(map_batches(distinct, partial(_hits, method, probed, False), _ENTRIES))
-    probed.destroy()
-    return probes.union(segments)
-
-
-def _indexed_keys(method: EditJoin, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for part in slices(batches):
-        yield np.concatenate([keys.ravel() for _, keys, _ in method.segment_keys(part["line"], False)])
-
-
-def _probed_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (batch["group"].to_numpy().view(np.uint64) for batch in batches)
-
-
-def _hits(
-    method: EditJoin, others: Broadcast, probing: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    for part in slices(batches):
-        doc_ids, numbers = (part[name].to_numpy() for name in _PLACE)
-        found = []
-        for rows, keys, own in method.segment_keys(part["line"], probing):
-            hit = others.value.may_have(keys)
-            if probing:
-                hit[own] = others.value.may_have(keys[own], twice=True)
-            found.append((np.repeat(rows, hit.sum(axis=1)), keys[hit]))
-        rows, keys = map(np.concatenate, zip(*found))
-        yield keys.view(np.int64), doc_ids[rows], numbers[rows], np.full(len(rows), not probing)
-
-
-def _candidates(entries: DataFrame, all_ask: bool = False) -> DataFrame:
-    """The places of the lines in buckets where one asks after another ``offers``, with a ``group``.
-
-    Near copies meet in many buckets, so those with the same last asking line become one group.
-    """
-    place, offers = F.struct(*_PLACE), F.col("offers")
-    buckets = entries.groupBy("group").agg(
-        F.min(F.when(offers, place)).alias("first"), F.max(F.when(~offers | all_ask, place)).alias("last")
-    )
-    return (
-        entries.join(materialize(buckets.where(F.col("first") < F.col("last"))), "group")
-        .where(place.between(F.col("first"), F.col("last")))
-        .groupBy(F.xxhash64("last").alias("group"), *_PLACE)
-        .agg(F.max("offers").alias("offers"))
+        .select(*_PLACE, whole_text("line"))
     )
 
 
 def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = candidates.groupBy("doc_id").agg(
-        F.collect_set(F.struct("group", "line_no", "offers")).alias("wanted")
-    )
+    wanted = candidates.groupBy("doc_id").agg(F.collect_set(F.struct("group", "line_no")).alias("wanted"))
     split = docs.join(wanted, "doc_id").select(
         "doc_id", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines")
     )
@@ -505,36 +468,17 @@ def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
         .select(
             "group",
             F.struct(*_PLACE).alias("member"),
-            "offers",
+            F.lit(True).alias("offers"),
             F.make_valid_utf8(F.trim("text")).alias("text"),
         )
     )
 
 
-@lru_cache(maxsize=1)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of the rolling hash's base, and their inverses."""
-    return np.full(count, STEP).cumprod(), np.full(count, _STEP_INVERSE).cumprod()
-
-
-def _code_points(lines: list[str]) -> Lists:
-    points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
-    return Lists.of(points, np.array([len(line) for line in lines]))
-
-
 def _pair_parities(lines: list[str]) -> np.ndarray:
     """For each line, a bit for each of 64 classes of adjacent characters that it has an odd number of.
 
     What two lines have in common cancels out, however long it is.
     """
-    points = _code_points([f"\n{line}" for line in lines])
+    points = code_points([f"\n{line}" for line in lines])
     pairs = points.values.astype(np.uint64) << _CODE_POINT_BITS | np.roll(points.values, -1)
     return np.bitwise_xor.reduceat(np.uint64(1) << (mix(pairs) & 63), points.offsets[:-1])
-
-
-def _histograms(lines: list[str]) -> np.ndarray:
-    """How many characters of each line fall in each of a few classes."""
-    points = _code_points(lines)
-    cells = points.owners() * _LETTER_CLASSES + points.values % _LETTER_CLASSES
-    counts = np.bincount(cells, minlength=len(lines) * _LETTER_CLASSES)
-    return counts.astype(np.int32).reshape(len(lines), _LETTER_CLASSES)

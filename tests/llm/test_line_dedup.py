@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,10 +12,12 @@ from rosterlake.llm.line_dedup import (
     EditJoin,
     dedup_lines,
     drop_repeated_lines,
+    each_within_edits,
     find_repeated_lines,
     telling_cut,
     within_edits,
 )
+from rosterlake.llm.segment_join import CELL_SEGMENTS_SETTING
 from rosterlake.llm.tiles import Tiling
 from tests.llm.support import odd_rows, prose
 from tests.support import in_order, rows_of
@@ -60,6 +63,52 @@ def test_banded_distance_equals_the_full_table(first, second, limit):
     assert within_edits(first, second, limit) == (distance(first, second) <= limit)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(*[st.text("a \0ÿ😀", max_size=7)] * 2, st.integers(0, 4)), min_size=20))
+def test_pairs_side_by_side_equal_the_full_table(cases):
+    close = each_within_edits([case[:2] for case in cases], np.array([case[2] for case in cases]))
+    assert close.tolist() == [distance(first, second) <= limit for first, second, limit in cases]
+
+
+def test_long_pairs_side_by_side_do_not_disturb_each_other():
+    rng = random.Random(0)
+    lines = [prose(n, rng.randint(20, 200)) for n in range(400)]
+    pairs = [(line, rng.choice([mistype(line, rng, rng.randint(0, 60)), line[::-1]])) for line in lines]
+    for most in (2, 60):
+        limits = [rng.randint(0, most) for _ in pairs]
+        expected = [within_edits(*pair, limit) for pair, limit in zip(pairs, limits)]
+        assert each_within_edits(pairs, np.array(limits)).tolist() == expected
+
+
+def test_bands_shares_and_waves_lose_no_match(spark, corpus):
+    rng = random.Random(0)
+    originals = [prose(n, 300)[: length + n % 9] for n, length in enumerate([58, 124, 250, 700] * 15)]
+    lines = [*originals, *[mistype(line, rng, len(line) // 20 + rng.randrange(3)) for line in originals]]
+    rng.shuffle(lines)
+    rows = list(enumerate(lines))
+    expected = brute_force(rows, EditJoin())
+    assert 30 < len(expected) < 60
+    spark.conf.set(CELL_SEGMENTS_SETTING, "50")
+    try:
+        assert rows_of(find_repeated_lines(corpus(rows))) == expected
+    finally:
+        spark.conf.unset(CELL_SEGMENTS_SETTING)
+
+
+def test_lines_that_share_only_a_phrase_are_not_fetched(corpus, monkeypatch):
+    fetched, start = [], Tiling.__init__
+
+    def watch(tiling, members):
+        fetched.extend(members.select("member.doc_id").collect())
+        start(tiling, members)
+
+    monkeypatch.setattr(Tiling, "__init__", watch)
+    rows = [(n, f"As was said before, and again: {prose(n, 40)}"[:100]) for n in range(40)]
+    rows.append((40, f"{rows[7][1]}!"))
+    assert rows_of(find_repeated_lines(corpus(rows))) == [(40, 0, False)]
+    assert sorted(fetched) == [(7,), (40,)]
+
+
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_edits_anywhere_in_lines_of_every_length(corpus, max_edits):
     rng = random.Random(max_edits)
