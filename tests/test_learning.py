@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pandas as pd
@@ -14,7 +15,7 @@ from rosterlake.plans.audit_sql import BUILD_SUMMARIES
 from rosterlake.plans.common_sql import DAILY_BATCHES
 from rosterlake.sources.literals import inline_rows
 from tests.awkward import write_inputs
-from tests.support import run_sql, sample_data
+from tests.support import rows_of, run_sql, sample_data, watching_writes
 
 
 def table_of(sql: str, data_dir: str) -> pd.DataFrame:
@@ -176,3 +177,14 @@ def test_matching_finds_planted_duplicates_and_little_else(any_spark):
     assert len(likely & both_names) >= 0.9 * len(both_names)
     assert len(likely & planted) >= 0.9 * max(len(planted), len(likely))
     assert all(pair.shared_id == (pair.employee_id == -1) for pair in pairs)
+
+
+def test_variants_of_spellings_meet_without_being_shuffled(frame):
+    names = [("Ada", "Moss"), ("Adda", "Mos"), ("Ben", "Reed"), ("Ben", "Read"), ("Ada", "Reed")]
+    rows = [(n, *name, "1-2-1980") for n, name in enumerate(names)]
+    schema, plans = "employee_id long, first_name string, last_name string, date_of_birth string", []
+    with watching_writes(plans.append):
+        pairs = match_people(frame(rows, schema))
+    assert rows_of(pairs, "employee_id", "other_employee_id") == [(0, 1), (2, 3)]
+    varying = "".join(plan for plan in plans if "overlay" in plan)
+    assert set(re.findall(r"hashpartitioning\((\w+)", varying)) == {"fixed", "_groupingexpression"}
