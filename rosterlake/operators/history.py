@@ -3,8 +3,8 @@
 A *record* has a key, a ``valid_from`` and a tie-break. A *version* is the record that wins its key
 and ``valid_from``; it holds until, but excluding, ``valid_to``, which is null for the last one.
 
-Records are reduced to versions before any window sees a whole key. With records dated by day, a
-key's window is therefore bounded by the calendar, even if the key holds most of the records.
+A heavy key's records are reduced to versions before any window sees the whole key. With records dated
+by day, its window is therefore bounded by the calendar, even if the key holds most of the records.
 """
 
 from __future__ import annotations
@@ -15,13 +15,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import ColumnOrName, as_column
+from rosterlake.functions.columns import ColumnOrName, all_of, as_column
 from rosterlake.functions.dates import midnight, timestamp_literal
 from rosterlake.operators.dedupe import latest_per_key
 from rosterlake.operators.ordered import as_of_join
-from rosterlake.operators.skew import key_join, salted_join
+from rosterlake.operators.skew import find_hot_keys, key_join, salted_join
 from rosterlake.session import materialize
-from rosterlake.sources.tables import StoredTable
+from rosterlake.sources.tables import Partitioning, StoredTable
+
+# Up to about this many keys of a batch are broadcast, to keep all others' versions out of a shuffle.
+_FEW_KEYS = 100_000
 
 
 def timeline(keys: Sequence[str]) -> WindowSpec:
@@ -33,6 +36,15 @@ def _versions(records: DataFrame, keys: Sequence[str], tie_break: str) -> DataFr
     return latest_per_key(records, [*keys, "valid_from"], [tie_break])
 
 
+def _thinned(records: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
+    """The records with those of heavy keys reduced to versions, so that one shuffle by key does the rest."""
+    hot = find_hot_keys(records, keys)
+    if hot is None:
+        return records
+    heavy = _versions(hot.attach(records, "left_semi"), keys, tie_break)
+    return hot.attach(records, "left_anti").unionByName(heavy)
+
+
 def _close(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return versions.withColumn("valid_to", F.lead("valid_from").over(timeline(keys)))
 
@@ -52,16 +64,24 @@ def splice(history: DataFrame, records: DataFrame, keys: Sequence[str], tie_brea
     A late record splits the version that it falls in. ``change_type`` tells whether a version is
     ``inserted``, ``replaced`` by another record or ``shortened``, and ``old_valid_to`` and the old
     tie-break what it was before. Versions that end before their key's earliest new record cannot
-    change, so they are not sorted again and need not be in ``history`` at all.
+    change, so they need not be in ``history`` at all.
     """
-    earliest = materialize(records.groupBy(*keys).agg(F.min("valid_from").alias("_earliest")))
-    affected = key_join(history, earliest, keys).where(_not_ended_at(F.col("_earliest")))
-    stored = affected.withColumn("_old", F.struct(tie_break, "valid_to")).drop("_earliest", "valid_to")
-    offers = stored.unionByName(_versions(records, keys, tie_break), allowMissingColumns=True)
-    rivals = offers.repartition(*keys).withColumn(
-        "_old", F.max("_old").over(Window.partitionBy(*keys, "valid_from"))
-    )
+    arriving = records.select(*keys)
+    if arriving.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0] <= _FEW_KEYS:
+        history = key_join(history, F.broadcast(arriving.distinct()), keys, "left_semi")
+    stored = history.where(all_of(F.col(key).isNotNull() for key in keys))
+    stored = stored.withColumn("_old", F.struct(tie_break, "valid_to")).drop("valid_to")
+    offers = stored.unionByName(_thinned(records, keys, tie_break), allowMissingColumns=True)
     old = F.col("_old")
+    earliest = F.min(F.when(old.isNull(), F.col("valid_from"))).over(Window.partitionBy(*keys))
+    offered = F.max(old.isNull()).over(Window.partitionBy(*keys))
+    rivals = (
+        offers.repartition(*keys)
+        .withColumn("_affected", offered & (old["valid_to"].isNull() | (earliest < old["valid_to"])))
+        .where("_affected")
+        .drop("_affected")
+        .withColumn("_old", F.max("_old").over(Window.partitionBy(*keys, "valid_from")))
+    )
     change = (
         F.when(old.isNull(), "inserted")
         .when(F.col(tie_break) != old[tie_break], "replaced")
@@ -85,18 +105,48 @@ def splice_into(
     Partition the table by the period of ``valid_to``. Periods that ended before the earliest record are
     then not read, and only those that hold a version that changes are rewritten.
     """
-    if table.has_load(load_id) or not table.exists():
-        table.replace(build_history(records, keys, tie_break), load_id=load_id)
+    if table.has_load(load_id):
+        return None
+    if not table.exists():
+        by_key = _thinned(records, keys, tie_break).repartition(*keys)
+        table.replace(build_history(by_key, keys, tie_break), load_id=load_id)
         return None
     changes = materialize(splice(_reachable_versions(table, records), records, keys, tie_break))
     version = [*keys, "valid_from"]
     outdated = changes.where("change_type != 'inserted'").withColumn("valid_to", F.col("old_valid_to"))
     touched = table.partitions_of(outdated)
-    kept = key_join(table.read(touched), outdated.select(*version), version, "left_anti")
-    table.replace(kept.unionByName(changes.select(*kept.columns)), touched, load_id=load_id)
+    if table.partition_by and table.partition_by.fine:
+        rows = _revised_periods(table.read(touched), outdated, changes, version, table.partition_by)
+        table.replace(rows, touched, load_id=load_id, clustered=True)
+    else:
+        kept = key_join(table.read(touched), outdated.select(*version), version, "left_anti")
+        table.replace(kept.unionByName(changes.select(*kept.columns)), touched, load_id=load_id)
     return changes
 
 
+def _revised_periods(
+    stored: DataFrame, outdated: DataFrame, changes: DataFrame, version: list[str], periods: Partitioning
+) -> DataFrame:
+    """The stored versions without the outdated ones and with the changes, clustered by period.
+
+    The one shuffle that clusters the rows also brings each outdated version to the mark that removes it.
+    It is by range, so a large period is spread over many tasks.
+    """
+    period = F.expr(periods.expression).alias("_period")
+    rows = (
+        stored.select("*", period, F.lit(False).alias("_new"))
+        .unionByName(changes.select(*stored.columns, period, F.lit(True).alias("_new")))
+        .unionByName(outdated.select(*version, period), allowMissingColumns=True)
+    )
+    marked = F.max(F.col("_new").isNull()).over(Window.partitionBy("_period", *version))
+    return (
+        rows.repartitionByRange("_period", *version)
+        .withColumn("_stays", F.col("_new") | ~marked)
+        .where("_stays")
+        .select(*stored.columns)
+    )
+
+
 def _reachable_versions(table: StoredTable, records: DataFrame) -> DataFrame:
     if table.partition_by is None:
         return table.read()

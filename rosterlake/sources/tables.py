@@ -141,17 +141,23 @@ class StoredTable:
         return inline_rows(self.spark, measured.collect(), measured.schema)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection | None = None, *, load_id: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection | None = None,
+        *,
+        load_id: str | None = None,
+        clustered: bool = False,
     ) -> None:
         """Swap the whole table, or only ``partitions``, for ``rows``.
 
-        ``rows`` may be derived from the table itself. Those outside ``partitions`` are added.
+        ``rows`` may be derived from the table itself. Those outside ``partitions`` are added. Rows that
+        are already ``clustered`` by partition are not shuffled again.
         """
         if self.has_load(load_id):
             return
         if partitions is not None:
             rows = rows.to(self.schema_for(rows, add_columns=True))
-        self._load(rows, partitions, load_id)
+        self._load(rows, partitions, load_id, clustered)
 
     def append(self, rows: DataFrame, *, add_columns: bool = False, load_id: str | None = None) -> None:
         """Add rows, matching columns by name. A column that they lack is null in them.
@@ -207,12 +213,14 @@ class StoredTable:
             raise BlockingIOError(f"A load of {self.path} is being published; if it stopped, run it again")
         return self.spark.read.schema(self._schema("stored_columns")).parquet(self.path)
 
-    def _load(self, rows: DataFrame, partitions: Collection | None, load_id: str | None) -> None:
+    def _load(
+        self, rows: DataFrame, partitions: Collection | None, load_id: str | None, clustered: bool = False
+    ) -> None:
         staged, partition_by = self._folder.new_name(_STAGED), self.partition_by
         stored, observed = rows, None
         if partition_by:
             stored = rows.withColumn(partition_by.column, F.expr(partition_by.expression))
-            if partition_by.fine:
+            if partition_by.fine and not clustered:
                 # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
                 stored = stored.hint("rebalance", partition_by.column)
         if self.measures and partitions is None:

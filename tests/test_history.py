@@ -118,6 +118,21 @@ def test_a_splice_rewrites_only_the_periods_of_versions_that_change(spark, frame
     assert table.read().count() == 6
 
 
+def test_a_splice_shuffles_versions_once_by_key_and_once_by_period(spark, frame, tmp_path):
+    table = StoredTable(spark, tmp_path, by_period("valid_to", "day"))
+    for days in ((1, 9), (4, 9, 12)):
+        plans, batch = [], frame([(1, "a", len(days), march(day)) for day in days], RECORDS)
+        with watching_writes(plans.append):
+            history.splice_into(table, batch, KEY, "seq")
+        assert len(re.findall(r"\) Exchange\nInput .*name#", "".join(plans))) == 2
+    assert rows_of(table.read(), "seq", "valid_from", "valid_to") == [
+        (2, march(1), march(4)),
+        (3, march(4), march(9)),
+        (3, march(9), march(12)),
+        (3, march(12), None),
+    ]
+
+
 @pytest.mark.parametrize(("day", "names"), [(1, []), (3, [("b",)]), (4, [("c",)])])
 def test_reading_records_at_a_moment_equals_reading_their_history(frame, day, names):
     records = frame([(1, "a", 1, march(2)), (1, "b", 2, march(2)), (1, "c", 0, march(4))], RECORDS)
