@@ -56,5 +56,13 @@ def test_an_item_that_lost_a_repeated_line_is_still_a_leak(spark, frame, tmp_pat
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, frame, docs, item)), "doc_id") == [(2,)]
 
 
+def test_the_line_stage_sends_no_index_through_the_submitting_machine(spark, corpus, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    docs = corpus([(1, prose(1, 30)), (2, f"{prose(1, 30)}!"), (3, prose(3, 30))])
+    assert rows_of(corpus_pipeline.remove_repeated_lines(spark, docs, ""), "doc_id") == [(1,), (3,)]
+    assert sent == []
+
+
 def test_empty_table(spark, frame, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, frame, frame([], DOCUMENTS))).collect() == []
