@@ -8,6 +8,7 @@ unchanged, and close to its old place.
 2. Each distinct line indexes its segments and probes with the few substrings that could match one.
    Lengths within an eighth of each other share one cut, so a line probes one or two indexes, not one
    for every length. ``segment_join`` spreads them over tasks, and drops lines that meet by chance.
+   Those that share a stock phrase are joined by their rarest segments instead.
 3. The lines of the buckets that were hit are fetched and verified by banded bit-parallel edit distance,
    in tiles of bounded size. One earlier match is enough, so no pairs are produced.
 4. Lines that fill in one template share a segment without matching. The argument holds for any cut, so
@@ -18,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.segment_join import Band, candidate_groups, code_points, histograms
+from rosterlake.llm.segment_index import Band
+from rosterlake.llm.segment_join import candidate_groups, code_points, histograms, low_bytes, suspect_lines
 from rosterlake.llm.tasks import Columns, cuts, map_groups, whole_text
 from rosterlake.llm.tiles import Tiling
 from rosterlake.llm.words import mix, ranges
@@ -38,9 +39,17 @@ _DIGEST = ["digest", "second_digest"]
 _MATCHES = "group long, member struct<doc_id: long, line_no: int>"
 _CODE_POINT_BITS = 21
 _LETTER_CLASSES = 64
-_PAIRS_AT_ONCE = 1 << 15
+_PAIRS_AT_ONCE = 1 << 18
+_LANES_AT_ONCE = 1 << 13
 _BAND_CELLS_AT_ONCE = 1 << 22
 _FEWEST_LANES = 3
+# From this many pairs on, arrays are faster than long integers, if a band needs few words.
+_FEWEST_ARRAY_LANES = 256
+_MOST_WORDS = 8
+# The bits that are left of a word which is read from any byte and shifted to any bit of that.
+_WORD_BITS = 56
+_TABLE_BYTES = 32 << 20
+_COLUMNS_AT_ONCE = 32
 # The segments in each half of a line fall into at most this many zones.
 _ZONES = 12
 # A new cut takes about the cube of its edits in probes for a line. This many cost as much as meeting a part.
@@ -56,9 +65,7 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     distance = abs(len(first) - len(second))
     if distance > limit:
         return False
-    for _ in range(2):
-        shared = len(commonprefix([first, second]))
-        first, second = first[shared:][::-1], second[shared:][::-1]
+    first, second = _trimmed(first, second)
     width = 2 * limit + 1
     band, last_diagonal = (1 << width) - 1, 1 << (limit + len(first) - len(second))
     falls = (1 << limit) - 1
@@ -88,16 +95,107 @@ def each_within_edits(pairs: list[tuple[str, str]], limits: np.ndarray) -> np.nd
     """``within_edits`` for many pairs. Those of about the same length are worked out side by side."""
     lengths = np.array([(len(first), len(second)) for first, second in pairs], np.int64).reshape(-1, 2)
     close, longer = np.ptp(lengths, axis=1) <= limits, lengths.max(axis=1)
-    magnitudes = np.frexp(longer)[1]
-    for magnitude in np.unique(magnitudes[close]):
-        alike = np.flatnonzero(close & (magnitudes == magnitude))
-        for start, stop in cuts(longer[alike] * (2 * limits[alike] + 8), _BAND_CELLS_AT_ONCE):
-            rows = alike[start:stop]
-            if len(rows) < _FEWEST_LANES:
-                close[rows] = [within_edits(*pairs[row], int(limits[row])) for row in rows]
+    sizes = np.maximum(longer, _BAND_CELLS_AT_ONCE // _LANES_AT_ONCE)
+    for rows in _alike(np.flatnonzero(close), longer, sizes):
+        many = len(rows) >= _FEWEST_ARRAY_LANES and limits[rows].max() < _MOST_WORDS * _WORD_BITS
+        compare = _close_in_arrays if many else _close_in_integers
+        close[rows] = compare([pairs[row] for row in rows.tolist()], limits[rows])
+    return close
+
+
+def _alike(rows: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows in sets of about one length, whose sizes add up to a bounded number of cells."""
+    magnitudes = np.frexp(lengths[rows])[1]
+    for magnitude in np.unique(magnitudes):
+        alike = rows[magnitudes == magnitude]
+        yield from (alike[start:stop] for start, stop in cuts(sizes[alike], _BAND_CELLS_AT_ONCE))
+
+
+def _trimmed(first: str, second: str) -> tuple[str, str]:
+    """Two lines without their common start and end, which keeps their distance."""
+    for _ in range(2):
+        shared, most = 0, min(len(first), len(second))
+        while shared < most:
+            middle = (shared + most + 1) // 2
+            if first[shared:middle] == second[shared:middle]:
+                shared = middle
             else:
-                distances = _banded_distances([pairs[row] for row in rows], int(limits[rows].max()))
-                close[rows] = distances <= limits[rows]
+                most = middle - 1
+        first, second = first[shared:][::-1], second[shared:][::-1]
+    return first, second
+
+
+def _close_in_arrays(pairs: list[tuple[str, str]], limits: np.ndarray) -> np.ndarray:
+    """The steps of ``within_edits`` on arrays, for pairs whose lengths differ by at most their limit.
+
+    Where each character stands in a line is tabled once for all its pairs. A band has only the ``limit + 1``
+    diagonals from which the last can still be reached, and a pair leaves as soon as it is over its limit.
+    """
+    (firsts, down), (seconds, across) = map(_numbered, zip(*pairs))
+    surpluses = code_points(firsts).sizes[down] - code_points(seconds).sizes[across]
+    columns, most = max(map(len, seconds)), int(limits.max())
+    words = np.arange(most // _WORD_BITS + 1)[:, None] * _WORD_BITS
+    span = (most + columns + len(words) * _WORD_BITS) // 8 + 2
+    points = code_points([line.ljust(columns + most) for line in firsts]).values.reshape(len(firsts), -1)
+    present = np.r_[np.bincount(points.ravel()) > 0, False]
+    codes, kinds = (np.cumsum(present) * present).astype(np.int32), int(present.sum()) + 1
+    if len(firsts) * kinds * span > _TABLE_BYTES:
+        return _close_in_integers(pairs, limits)
+    table, places = np.zeros((len(firsts), kinds * span), np.uint8), np.arange(points.shape[1]) + most
+    offsets, bits = places >> 3, (1 << (places & 7)).astype(np.uint8)
+    for row, line in zip(table, points):
+        np.add.at(row, codes.take(line) * span + offsets, bits)
+    eights = np.ndarray(table.size - 7, "<i8", table, strides=(1,))
+    points = code_points([line.ljust(columns) for line in seconds]).values.reshape(len(seconds), columns)
+    letters = codes.take(points.T, mode="clip") * span
+
+    def lowest(count: np.ndarray) -> np.ndarray:
+        return (1 << np.clip(count - words, 0, _WORD_BITS)) - 1
+
+    band, lanes, under = (1 << _WORD_BITS) - 1, np.arange(len(pairs)), (limits - surpluses) // 2
+    starts, spare = down * kinds * span * 8 + most - under + words, limits - np.abs(surpluses)
+    falls, last_diagonals = lowest(under), lowest(under + surpluses + 1) ^ lowest(under + surpluses)
+    rises = band ^ falls
+    for first in range(0, columns, _COLUMNS_AT_ONCE):
+        block, levels = letters[first : first + _COLUMNS_AT_ONCE], np.zeros(rises.shape, np.int8)
+        for column in block:
+            equal = eights[(starts >> 3) + column.take(across)] >> (starts & 7)
+            carried = (equal & rises) + rises
+            for word in range(1, len(words)):
+                carried[word] += carried[word - 1] >> _WORD_BITS
+            level = ((carried ^ rises) | equal | falls) & band
+            across_rises, across_falls, below = falls | band ^ (level | rises), level & rises, level >> 1
+            for word in range(1, len(words)):
+                below[word - 1] |= (level[word] & 1) << (_WORD_BITS - 1)
+            falls = across_rises & below
+            rises = across_falls | band ^ (across_rises | below)
+            levels += level & last_diagonals != 0
+            starts += 1
+        spare += levels.sum(axis=0) - len(block)
+        state, left = (lanes, across, starts, spare, rises, falls, last_diagonals), np.flatnonzero(spare >= 0)
+        lanes, across, starts, spare, rises, falls, last_diagonals = (part.take(left, -1) for part in state)
+        if not len(lanes):
+            break
+    return np.bincount(lanes, minlength=len(pairs)) > 0
+
+
+def _numbered(lines: tuple[str, ...]) -> tuple[list[str], np.ndarray]:
+    """The distinct lines, and the position of each line among them."""
+    numbers = {line: number for number, line in enumerate(dict.fromkeys(lines))}
+    return list(numbers), np.fromiter(map(numbers.get, lines), np.int64, len(lines))
+
+
+def _close_in_integers(pairs: list[tuple[str, str]], limits: np.ndarray) -> np.ndarray:
+    """The same for few pairs, wide bands or large alphabets."""
+    pairs = [_trimmed(*pair) for pair in pairs]
+    longer = np.array([max(map(len, pair)) for pair in pairs])
+    close = longer <= limits
+    for rows in _alike(np.flatnonzero(~close), longer, longer * (2 * limits + 8)):
+        if len(rows) < _FEWEST_LANES:
+            close[rows] = [within_edits(*pairs[row], int(limits[row])) for row in rows]
+        else:
+            distances = _banded_distances([pairs[row] for row in rows], int(limits[rows].max()))
+            close[rows] = distances <= limits[rows]
     return close
 
 
@@ -231,7 +329,8 @@ class EditJoin:
 
         The hashes are of a line's own segments, or if ``shifted`` of all that can be a close line's segment.
         """
-        lengths = np.array([len(line) for line in lines.to_pylist()])
+        text = low_bytes(lines)
+        lengths = text.sizes
         reach = self.edits(lengths) if shifted else 0
         shortest, longest = np.maximum(lengths - reach, self.min_near_length), lengths + reach
         for low, high in self.length_classes(int(shortest.min()), int(longest.max())):
@@ -239,7 +338,8 @@ class EditJoin:
             if len(rows):
                 band, length = Band(*self.layout(low, high, shifted)), lengths[rows, None]
                 own = band.in_place & ((length >= low) & (length <= high))
-                yield rows, band.keys(lines.take(rows), low), own
+                excerpts = band.excerpts(text.values, text.offsets[rows], lengths[rows])
+                yield rows, band.hasher(low)(excerpts), own
 
     def fitted_keys(self, shifted: bool) -> Column:
         """Hashes of the substrings of ``text`` that can be a segment of a ``group``'s line of a ``length``.
@@ -276,10 +376,10 @@ class EditJoin:
         offered, asking = np.flatnonzero(offers[order]), np.flatnonzero(asks[order])
         firsts = offered.searchsorted(offsets[tiles[asking]])
         counts = offered.searchsorted(asking) - firsts
-        letters, parities = histograms(lines, _LETTER_CLASSES), _pair_parities(lines)[order]
+        letters, parities = histograms(code_points(lines), _LETTER_CLASSES), _pair_parities(lines)[order]
         edits = self.edits(np.array([len(line) for line in lines]))[order]
 
-        matched = np.zeros(len(lines), bool)
+        matched, texts = np.zeros(len(lines), bool), np.array(lines, object)
         for start, stop in cuts(counts, _PAIRS_AT_ONCE):
             later = np.repeat(asking[start:stop], counts[start:stop])
             earlier = offered[ranges(firsts[start:stop], counts[start:stop])]
@@ -287,15 +387,14 @@ class EditJoin:
             # An edit adds at most one character and two adjacent pairs, and removes at most as many.
             likely = np.bitwise_count(parities[later] ^ parities[earlier]) <= 4 * limits
             later, earlier, limits = order[later[likely]], order[earlier[likely]], limits[likely]
-            change = letters[later] - letters[earlier]
-            gaps = np.abs(change).sum(axis=1) + np.abs(change.sum(axis=1))
+            gaps = _letter_gaps(letters, later, earlier)
             likely = np.flatnonzero((gaps <= 2 * limits) & (keys[:, later] != keys[:, earlier]).any(axis=0))
             # A line tries its likeliest partners first, and ever more of them while it has no match.
             likely = likely[np.lexsort((gaps[likely], later[likely]))]
             turns = np.frexp(np.arange(len(likely)) - later[likely].searchsorted(later[likely]))[1]
             for turn in np.unique(turns):
                 tried = likely[(turns == turn) & ~matched[later[likely]]]
-                pairs = [(lines[row], lines[other]) for row, other in zip(later[tried], earlier[tried])]
+                pairs = list(zip(texts[later[tried]].tolist(), texts[earlier[tried]].tolist()))
                 matched[later[tried][each_within_edits(pairs, limits[tried])]] = True
         return rows.select(["group", "member"]).filter(matched).columns
 
@@ -372,8 +471,10 @@ def _repeats(docs: DataFrame, method: EditJoin) -> DataFrame:
     firsts = judged.where(~F.col("copy") & (F.col("length") >= method.min_near_length))
     # Rows with the same id can have different lines in one place.
     copies = judged.groupBy(*_PLACE).agg(F.min("copy").alias("copy")).where("copy").select(*_PLACE)
-    candidates = condense(lambda: candidate_groups(_distinct_lines(docs, copies, method), firsts, method))
-    near = _near_repeats(Tiling(_with_texts(candidates, docs)), method)
+    places = suspect_lines(_distinct_lines(docs, copies, method), firsts, method)
+    suspects = materialize(_lines_at(places, docs, method))
+    candidates = condense(lambda: candidate_groups(suspects, method))
+    near = _near_repeats(Tiling(_with_texts(candidates, suspects)), method)
     marked = exact.withColumn("exact", F.lit(True)).union(near.select("member.*", F.lit(False)))
     return marked.groupBy(*_PLACE).agg(F.max("exact").alias("exact"))
 
@@ -444,36 +545,46 @@ def _distinct_lines(docs: DataFrame, copies: DataFrame, method: EditJoin) -> Dat
     """Each ``line`` that can have near copies, with its place."""
     numbers = copies.groupBy("doc_id").agg(F.collect_set("line_no").alias("copies"))
     others = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), F.coalesce("copies", F.array()))
-    fetched = F.transform(
-        others, lambda number: F.struct(number.alias("line_no"), F.trim(F.get("lines", number)).alias("line"))
-    )
+    return _fetch(docs.join(numbers, "doc_id", "left"), others, method)
+
+
+def _lines_at(places: DataFrame, docs: DataFrame, method: EditJoin) -> DataFrame:
+    """Each ``line`` at some places, with its ``length``, however often its place is named."""
+    # The numbers grow with the corpus, so they are not broadcast. A hash join spares sorting the texts.
+    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")).hint("shuffle_hash")
+    return _fetch(docs.join(wanted, "doc_id"), F.col("wanted"), method).withColumn("length", F.length("line"))
+
+
+def _fetch(docs: DataFrame, numbers: Column, method: EditJoin) -> DataFrame:
+    """Those of a document's ``lines`` that have one of the numbers and can have near copies."""
+
+    def numbered(number: Column) -> Column:
+        return F.struct(number.alias("line_no"), F.trim(F.get("lines", number)).alias("line"))
+
     return (
-        docs.join(numbers, "doc_id", "left")
-        .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
-        .select("doc_id", F.inline(fetched))
+        docs.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+        .select("doc_id", F.inline(F.transform(numbers, numbered)))
         .where(F.length(F.left("line", F.lit(method.min_near_length))) == method.min_near_length)
         .select(*_PLACE, whole_text("line"))
     )
 
 
-def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = candidates.groupBy("doc_id").agg(F.collect_set(F.struct("group", "line_no")).alias("wanted"))
-    split = docs.join(wanted, "doc_id").select(
-        "doc_id", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines")
-    )
-    filled = F.transform("wanted", lambda entry: entry.withField("text", F.get("lines", entry["line_no"])))
-    return (
-        split.select("doc_id", F.inline(filled))
-        .where(F.col("text").isNotNull())
-        .select(
-            "group",
-            F.struct(*_PLACE).alias("member"),
-            F.lit(True).alias("offers"),
-            F.make_valid_utf8(F.trim("text")).alias("text"),
-        )
+def _with_texts(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    return candidates.join(lines, _PLACE).select(
+        "group", F.struct(*_PLACE).alias("member"), F.lit(True).alias("offers"), F.col("line").alias("text")
     )
 
 
+def _letter_gaps(letters: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For pairs of lines, twice the most letters that one has and the other lacks."""
+    gaps = np.zeros(len(ones), np.int64)
+    for start in range(0, len(ones), _LANES_AT_ONCE):
+        some = slice(start, start + _LANES_AT_ONCE)
+        change = letters.take(ones[some], axis=0) - letters.take(others[some], axis=0)
+        gaps[some] = np.einsum("ij->i", np.abs(change)) + np.abs(np.einsum("ij->i", change))
+    return gaps
+
+
 def _pair_parities(lines: list[str]) -> np.ndarray:
     """For each line, a bit for each of 64 classes of adjacent characters that it has an odd number of.
 

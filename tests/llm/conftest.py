@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rosterlake.llm.jobs import END_ID, TOKENIZER
-from rosterlake.llm.tiles import PART_BYTES_SETTING
+from rosterlake.llm.tiles import PART_BYTES_SETTING, Tiling
 from rosterlake.llm.tokens import Encoder, tokenizer_file
 from tests.llm.support import DOCS
 
@@ -39,6 +39,19 @@ def small_tiles(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def tiled(monkeypatch):
+    """The number of texts that each ``Tiling`` stores for comparison."""
+    counts, start = [], Tiling.__init__
+
+    def watch(tiling, members):
+        counts.append(members.count())
+        start(tiling, members)
+
+    monkeypatch.setattr(Tiling, "__init__", watch)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def encoder():
     return Encoder(tokenizer_file(TOKENIZER), END_ID)

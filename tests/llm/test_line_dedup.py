@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rosterlake.llm import segment_join
 from rosterlake.llm.line_dedup import (
     EditJoin,
     dedup_lines,
@@ -80,6 +81,18 @@ def test_long_pairs_side_by_side_do_not_disturb_each_other():
         assert each_within_edits(pairs, np.array(limits)).tolist() == expected
 
 
+@pytest.mark.parametrize("edits", [0, 3, 55, 56, 130])
+def test_many_pairs_are_close_at_their_distance_and_not_below(edits):
+    rng = random.Random(edits)
+    line = prose(edits, 90)[:330]
+    others = [mistype(line, rng, edits), "#" * edits + line, line + " " * edits, line[edits:] + "é" * edits]
+    cases = [(line, other, distance(line, other)) for other in others]
+    cases += [(other, line, apart) for _, other, apart in cases] + [("", "", 0), ("", "a", 1)]
+    tried = [(case, max(case[2] - less, 0)) for case in cases for less in (0, 1)] * 300
+    close = each_within_edits([case[:2] for case, _ in tried], np.array([limit for _, limit in tried]))
+    assert close.tolist() == [case[2] <= limit for case, limit in tried]
+
+
 def test_bands_shares_and_waves_lose_no_match(spark, corpus):
     rng = random.Random(0)
     originals = [prose(n, 300)[: length + n % 9] for n, length in enumerate([58, 124, 250, 700] * 15)]
@@ -109,6 +122,45 @@ def test_lines_that_share_only_a_phrase_are_not_fetched(corpus, monkeypatch):
     assert sorted(fetched) == [(7,), (40,)]
 
 
+def test_a_crowd_that_shares_only_a_phrase_is_not_compared(corpus, tiled):
+    rows = [(n, f"As was said before, and again: {prose(n, 40)}"[:100]) for n in range(600)]
+    own = rows[8][1]
+    rows.append((600, "".join("#" if at > 31 and at % 14 == 8 else char for at, char in enumerate(own))))
+    assert rows_of(find_repeated_lines(corpus(rows))) == [(600, 0, False)]
+    assert tiled == [2]
+
+
+def test_each_of_many_near_copies_leaves_the_join_once(corpus, monkeypatch):
+    counts, join_wave = [], segment_join._join_wave
+
+    def watch(*arguments):
+        counts.append(join_wave(*arguments).count())
+        return join_wave(*arguments)
+
+    monkeypatch.setattr(segment_join, "_join_wave", watch)
+    rng = random.Random(0)
+    rows = [(n, mistype(prose(0, 90)[:304], rng, 9)) for n in range(300)]
+    assert rows_of(find_repeated_lines(corpus(rows))) == brute_force(rows, EditJoin())
+    assert 0 < max(counts) <= len(rows)
+
+
+def test_crowds_in_shares_lose_no_match_whatever_their_lines_have_in_common(spark, corpus):
+    rng = random.Random(0)
+    originals = [
+        prose(shared, 40)[:shared] + prose(n + 200, 40)[: 94 - shared + n % 5]
+        for shared in (30, 55, 75, 90)
+        for n in range(70)
+    ]
+    lines = [*originals, *[mistype(line, rng, rng.randint(3, 6)) for line in originals]]
+    rng.shuffle(lines)
+    rows = list(enumerate(lines))
+    spark.conf.set(CELL_SEGMENTS_SETTING, "700")
+    try:
+        assert rows_of(find_repeated_lines(corpus(rows))) == brute_force(rows, EditJoin())
+    finally:
+        spark.conf.unset(CELL_SEGMENTS_SETTING)
+
+
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_edits_anywhere_in_lines_of_every_length(corpus, max_edits):
     rng = random.Random(max_edits)
