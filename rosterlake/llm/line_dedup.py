@@ -13,12 +13,16 @@ unchanged, and close to its old place.
    in tiles of bounded size. One earlier match is enough, so no pairs are produced.
 4. Lines that fill in one template share a segment without matching. The argument holds for any cut, so
    such a crowd is joined again under cuts that give each segment a share of what its lines differ in.
+   A crowd of near copies is not, since no cut would split it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,7 @@ from rosterlake.session import condense, materialize, materialize_counted
 _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest", "second_digest"]
 _MATCHES = "group long, member struct<doc_id: long, line_no: int>"
+_CUTS = "group long, length int, bounds array<int>, pairs long, meetings long"
 _CODE_POINT_BITS = 21
 _LETTER_CLASSES = 64
 _PAIRS_AT_ONCE = 1 << 18
@@ -362,9 +367,15 @@ class EditJoin:
         return F.flatten(F.transform(F.sequence(F.lit(0), edits), keys))
 
     def fit_cut(self, rows: pa.RecordBatch) -> Columns:
-        """The ``group`` and ``length`` of some lines, and the ``bounds`` of their telling cut."""
-        bounds = telling_cut(rows["text"].to_pylist(), int(self.edits(rows["length"][0].as_py())) + 1)
-        return rows["group"][:1], rows["length"][:1], [bounds]
+        """The ``group`` and ``length`` of some lines, and the ``bounds`` of their telling cut.
+
+        Then their number of ``pairs``, and of ``meetings``: the times that a pair has the same segment.
+        """
+        lines = rows["text"].to_pylist()
+        bounds = telling_cut(lines, int(self.edits(rows["length"][0].as_py())) + 1)
+        buckets = (Counter(line[start:stop] for line in lines) for start, stop in pairwise(bounds))
+        meetings = sum(comb(size, 2) for sizes in buckets for size in sizes.values())
+        return rows["group"][:1], rows["length"][:1], [bounds], [comb(len(lines), 2)], [meetings]
 
     def match_tiles(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Columns:
         """The asking members that are close to an earlier member on offer in their tile."""
@@ -489,33 +500,43 @@ def _near_repeats(tiling: Tiling, method: EditJoin) -> DataFrame:
         stubborn, count = materialize_counted(
             tiling.overflowing(unmatched.where(pays)).where(F.lit(recuts < method.recuts))
         )
+        if count:
+            stubborn, count = materialize_counted(_splitting_cuts(tiling, stubborn, method))
         rest = unmatched.join(stubborn, "group", "left_anti")
         found.append(tiling.later_passes(rest, method.match_tiles, _MATCHES, F.lit(True)))
         if not count:
             return union_all(found)
         offered = tiling.crowded().where("offers").join(stubborn, "group", "left_semi")
         asking = unmatched.join(stubborn, "group", "left_semi")
-        tiling, recuts = Tiling(_recut(tiling, offered, asking, method)), recuts + 1
+        tiling, recuts = Tiling(_recut(stubborn, offered, asking, method)), recuts + 1
     return union_all([*found, tiling.first_pass(method.match_tiles, _MATCHES)])
 
 
-def _recut(tiling: Tiling, offered: DataFrame, asking: DataFrame, method: EditJoin) -> DataFrame:
-    """Smaller groups in which each asking line still meets every earlier offered line that is close to it.
+def _splitting_cuts(tiling: Tiling, groups: DataFrame, method: EditJoin) -> DataFrame:
+    """The ``bounds`` for each ``length`` in each ``group`` that a new cut would spare most of its pairs.
 
-    Each length in a group gets its own cut, fitted to one part's worth of its lines.
+    A cut is fitted to one part's worth of lines. Near copies share many segments under any cut, and would
+    only be stored and compared again for each of them.
     """
+    offered = tiling.crowded().where("offers").join(groups, "group", "left_semi")
+    index = ["group", "length"]
+    sample = tiling.one_part(offered.withColumn("length", F.length("text")), index)
+    fitted = materialize(map_groups(sample, index, method.fit_cut, _CUTS))
+    judged = fitted.groupBy("group").agg((2 * F.sum("meetings") <= F.sum("pairs")).alias("splits"))
+    return fitted.join(judged.where("splits"), "group", "left_semi").select(*index, "bounds")
+
+
+def _recut(fitted: DataFrame, offered: DataFrame, asking: DataFrame, method: EditJoin) -> DataFrame:
+    """Smaller groups in which each asking line still meets every earlier offered line that is close to it."""
     texts = offered.select("member", "text").union(asking.select("member", "text")).distinct()
     index, length = ["group", "length"], F.length("text")
     offered = offered.withColumn("length", length)
-    fitted = map_groups(
-        tiling.one_part(offered, index), index, method.fit_cut, "group long, length int, bounds array<int>"
-    )
     edits = method.edits_column(length)
     lengths = F.explode(F.sequence(length - edits, length + edits))
     lines = offered.unionByName(asking.withColumn("length", lengths).withColumn("offers", F.lit(False)))
     keys = F.when(F.col("offers"), method.fitted_keys(False)).otherwise(method.fitted_keys(True))
     entries = materialize(
-        lines.join(materialize(fitted), index).select(F.explode(keys).alias("group"), "member", "offers")
+        lines.join(fitted, index).select(F.explode(keys).alias("group"), "member", "offers")
     )
     first_offered = F.min(F.when(F.col("offers"), F.col("member")))
     last_asking = F.max(F.when(~F.col("offers"), F.col("member")))

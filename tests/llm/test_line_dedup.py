@@ -242,6 +242,15 @@ def test_a_template_with_unique_fields_is_not_compared_in_full(corpus, small_til
     assert sum(compared) < 20
 
 
+def test_a_template_with_a_short_field_is_cut_anew_and_loses_no_match(corpus, small_tiles, tiled):
+    rng = random.Random(0)
+    fields = [f"{rng.getrandbits(24):06x}" for _ in range(100)]
+    fields += [mistype(field, rng, rng.randint(1, 3)) for field in fields[:30]]
+    rows = list(enumerate(f"{'=' * 50}{field}" for field in fields))
+    assert rows_of(find_repeated_lines(corpus(rows))) == brute_force(rows, EditJoin())
+    assert len(tiled) > 1
+
+
 def test_texts_keep_their_other_lines(corpus):
     notice = "Subscribe to our newsletter for weekly updates"
     rows = [

@@ -3,6 +3,7 @@
 import textwrap
 
 import corpus_pipeline
+from rosterlake.llm.line_dedup import within_edits
 from rosterlake.session import materialize
 from tests.llm.support import prose, reword
 from tests.support import rows_of
@@ -64,5 +65,17 @@ def test_the_line_stage_sends_no_index_through_the_submitting_machine(spark, cor
     assert sent == []
 
 
+def test_the_line_stage_stores_each_of_many_near_copies_once(spark, corpus, small_tiles, tiled):
+    lines = [reword(prose(0, 22), seed, 2) for seed in range(120)]
+    expected = [
+        (n,)
+        for n, line in enumerate(lines)
+        if not any(within_edits(line, other, min(len(line), len(other)) // 20) for other in lines[:n])
+    ]
+    kept = corpus_pipeline.remove_repeated_lines(spark, corpus(list(enumerate(lines))), "")
+    assert rows_of(kept, "doc_id") == expected
+    assert 0 < sum(tiled) <= len(lines)
+
+
 def test_empty_table(spark, frame, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, frame, frame([], DOCUMENTS))).collect() == []
