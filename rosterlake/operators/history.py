@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import ColumnOrName, all_of, as_column
@@ -111,37 +111,63 @@ def splice_into(
         by_key = _thinned(records, keys, tie_break).repartition(*keys)
         table.replace(build_history(by_key, keys, tie_break), load_id=load_id)
         return None
-    changes = materialize(splice(_reachable_versions(table, records), records, keys, tie_break))
+    spliced = splice(_reachable_versions(table, records), records, keys, tie_break)
+    changes, touched = _materialize_changes(spliced, table.partition_by)
     version = [*keys, "valid_from"]
-    outdated = changes.where("change_type != 'inserted'").withColumn("valid_to", F.col("old_valid_to"))
-    touched = table.partitions_of(outdated)
     if table.partition_by and table.partition_by.fine:
-        rows = _revised_periods(table.read(touched), outdated, changes, version, table.partition_by)
+        rows = _revised_periods(table.read(touched), changes, version, table.partition_by)
         table.replace(rows, touched, load_id=load_id, clustered=True)
     else:
+        outdated = changes.where(_outdates_a_version())
         kept = key_join(table.read(touched), outdated.select(*version), version, "left_anti")
         table.replace(kept.unionByName(changes.select(*kept.columns)), touched, load_id=load_id)
     return changes
 
 
+def _outdates_a_version() -> Column:
+    return F.col("change_type") != "inserted"
+
+
+def _with_old_period(changes: DataFrame, periods: Partitioning) -> DataFrame:
+    """Add ``_old_period``, the partition that each change would fall in with its ``old_valid_to``."""
+    swap = {"valid_to": F.col("old_valid_to"), "old_valid_to": F.col("valid_to")}
+    return changes.withColumns(swap).withColumn("_old_period", F.expr(periods.expression)).withColumns(swap)
+
+
+def _materialize_changes(changes: DataFrame, periods: Partitioning | None) -> tuple[DataFrame, list | None]:
+    """``materialize``, and the partitions with outdated versions, which are noted during that write."""
+    if periods is None:
+        return materialize(changes), None
+    written = Observation()
+    # The struct keeps the null period, that of the open versions, in the set.
+    touched = F.collect_set(F.when(_outdates_a_version(), F.struct("_old_period"))).alias("touched")
+    stored = materialize(_with_old_period(changes, periods).observe(written, touched).drop("_old_period"))
+    return stored, [period for (period,) in written.get["touched"]]
+
+
 def _revised_periods(
-    stored: DataFrame, outdated: DataFrame, changes: DataFrame, version: list[str], periods: Partitioning
+    stored: DataFrame, changes: DataFrame, version: list[str], periods: Partitioning
 ) -> DataFrame:
     """The stored versions without the outdated ones and with the changes, clustered by period.
 
     The one shuffle that clusters the rows also brings each outdated version to the mark that removes it.
-    It is by range, so a large period is spread over many tasks.
+    It is by range, so a large period is spread over many tasks. One scan of the changes gives both the
+    new versions and the marks, in which ``_new`` and the attributes are null.
     """
-    period = F.expr(periods.expression).alias("_period")
-    rows = (
-        stored.select("*", period, F.lit(False).alias("_new"))
-        .unionByName(changes.select(*stored.columns, period, F.lit(True).alias("_new")))
-        .unionByName(outdated.select(*version, period), allowMissingColumns=True)
+    period, new = F.expr(periods.expression), F.col("_new")
+    edits = (
+        _with_old_period(changes, periods)
+        .withColumn("_new", F.explode(F.lit([True, None])))
+        .where(new | _outdates_a_version())
+        .withColumn("_period", F.when(new, period).otherwise(F.col("_old_period")))
+        .withColumns({name: F.when(new, F.col(name)) for name in stored.columns if name not in version})
     )
-    marked = F.max(F.col("_new").isNull()).over(Window.partitionBy("_period", *version))
+    held = stored.withColumns({"_period": period, "_new": F.lit(False)})
+    rows = held.unionByName(edits.select(*held.columns))
+    marked = F.max(new.isNull()).over(Window.partitionBy("_period", *version))
     return (
         rows.repartitionByRange("_period", *version)
-        .withColumn("_stays", F.col("_new") | ~marked)
+        .withColumn("_stays", new | ~marked)
         .where("_stays")
         .select(*stored.columns)
     )

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -133,6 +134,35 @@ def test_a_splice_shuffles_versions_once_by_key_and_once_by_period(spark, frame,
     ]
 
 
+def test_a_splice_takes_new_and_outdated_versions_from_one_scan_of_its_changes(spark, frame, tmp_path):
+    table, plans = StoredTable(spark, tmp_path, by_period("valid_to", "day")), []
+    history.splice_into(table, frame([(1, "a", 1, march(1))], RECORDS), KEY, "seq")
+    table.partitions_of = Mock(wraps=table.partitions_of)
+    with watching_writes(plans.append):
+        changes = history.splice_into(table, frame([(1, "b", 2, march(4))], RECORDS), KEY, "seq")
+    assert len(re.findall(r"ReadSchema: .*change_type", plans[-1])) == 1
+    assert not any(call.args[0].inputFiles() for call in table.partitions_of.call_args_list)
+    assert rows_of(changes, "name", "change_type") == [("a", "shortened"), ("b", "inserted")]
+
+
+@pytest.mark.parametrize("period", [None, "year", "day"])
+def test_a_splice_takes_nulls_copies_and_empty_batches(spark, frame, tmp_path, period):
+    table = StoredTable(spark, tmp_path, period and by_period("valid_to", period))
+    stored = [(1, None, 1, march(1)), (1, "c", 2, march(9)), (2, "x", 3, march(1)), (None, "n", 4, march(1))]
+    late = [(1, "b", 5, march(4)), (2, None, 6, march(1)), (None, "m", 7, march(2)), (3, "undated", 8, None)]
+    for batch in ([], stored, late * 2, []):
+        history.splice_into(table, frame(batch, RECORDS), KEY, "seq")
+    assert rows_of(table.read(), "seq", "id", "name", "valid_from", "valid_to") == [
+        (1, 1, None, march(1), march(4)),
+        (2, 1, "c", march(9), None),
+        (4, None, "n", march(1), None),
+        (5, 1, "b", march(4), march(9)),
+        (6, 2, None, march(1), None),
+        (7, None, "m", march(2), None),
+        (8, 3, "undated", None, None),
+    ]
+
+
 @pytest.mark.parametrize(("day", "names"), [(1, []), (3, [("b",)]), (4, [("c",)])])
 def test_reading_records_at_a_moment_equals_reading_their_history(frame, day, names):
     records = frame([(1, "a", 1, march(2)), (1, "b", 2, march(2)), (1, "c", 0, march(4))], RECORDS)
