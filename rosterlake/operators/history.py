@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from rosterlake.functions.columns import ColumnOrName, all_of, as_column
 from rosterlake.functions.dates import midnight, timestamp_literal
 from rosterlake.operators.dedupe import latest_per_key
 from rosterlake.operators.ordered import as_of_join
-from rosterlake.operators.skew import find_hot_keys, key_join, salted_join
+from rosterlake.operators.skew import HotKeys, find_hot_keys, key_join, salted_join
 from rosterlake.session import materialize
 from rosterlake.sources.tables import Partitioning, StoredTable
 
@@ -27,6 +28,14 @@ from rosterlake.sources.tables import Partitioning, StoredTable
 _FEW_KEYS = 100_000
 
 
+class BatchProfile(NamedTuple):
+    """What a splice is planned by: the heavy keys, roughly how many keys there are, and the first date."""
+
+    hot: HotKeys | None
+    key_count: int
+    earliest: Column
+
+
 def timeline(keys: Sequence[str]) -> WindowSpec:
     """The versions of one key in time order."""
     return Window.partitionBy(*keys).orderBy("valid_from")
@@ -36,9 +45,24 @@ def _versions(records: DataFrame, keys: Sequence[str], tie_break: str) -> DataFr
     return latest_per_key(records, [*keys, "valid_from"], [tie_break])
 
 
-def _thinned(records: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
+def _profile(records: DataFrame, keys: Sequence[str]) -> BatchProfile:
+    """Measure the records in the one pass that looks for their heavy keys."""
+    # Spark discards a stage without rows, and its measures with it. One row of nulls keeps them.
+    blank = records.sparkSession.range(1, numPartitions=1).select()
+    dated = records.select(*keys, "valid_from").unionByName(blank, allowMissingColumns=True)
+    measured = dated.observe(
+        seen := Observation(),
+        F.approx_count_distinct(F.xxhash64(*keys)).alias("key_count"),
+        # As text, a time is not shifted into this machine's time zone.
+        F.min("valid_from").cast("string").alias("earliest"),
+    )
+    hot = find_hot_keys(measured, keys)
+    earliest = F.lit(seen.get["earliest"]).cast(records.schema["valid_from"].dataType)
+    return BatchProfile(hot, seen.get["key_count"], earliest)
+
+
+def _thinned(records: DataFrame, keys: Sequence[str], tie_break: str, hot: HotKeys | None) -> DataFrame:
     """The records with those of heavy keys reduced to versions, so that one shuffle by key does the rest."""
-    hot = find_hot_keys(records, keys)
     if hot is None:
         return records
     heavy = _versions(hot.attach(records, "left_semi"), keys, tie_break)
@@ -58,20 +82,27 @@ def build_history(records: DataFrame, keys: Sequence[str], tie_break: str) -> Da
     return _close(_versions(records, keys, tie_break), keys)
 
 
-def splice(history: DataFrame, records: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
+def splice(
+    history: DataFrame,
+    records: DataFrame,
+    keys: Sequence[str],
+    tie_break: str,
+    *,
+    profile: BatchProfile | None = None,
+) -> DataFrame:
     """The versions that must change for a history to be as if ``records`` had always been there.
 
     A late record splits the version that it falls in. ``change_type`` tells whether a version is
     ``inserted``, ``replaced`` by another record or ``shortened``, and ``old_valid_to`` and the old
     tie-break what it was before. Versions that end before their key's earliest new record cannot
-    change, so they need not be in ``history`` at all.
+    change, so they need not be in ``history`` at all. A known ``profile`` saves a pass over the records.
     """
-    arriving = records.select(*keys)
-    if arriving.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0] <= _FEW_KEYS:
-        history = key_join(history, F.broadcast(arriving.distinct()), keys, "left_semi")
+    profile = profile or _profile(records, keys)
+    if profile.key_count <= _FEW_KEYS:
+        history = key_join(history, F.broadcast(records.select(*keys).distinct()), keys, "left_semi")
     stored = history.where(all_of(F.col(key).isNotNull() for key in keys))
     stored = stored.withColumn("_old", F.struct(tie_break, "valid_to")).drop("valid_to")
-    offers = stored.unionByName(_thinned(records, keys, tie_break), allowMissingColumns=True)
+    offers = stored.unionByName(_thinned(records, keys, tie_break, profile.hot), allowMissingColumns=True)
     old = F.col("_old")
     earliest = F.min(F.when(old.isNull(), F.col("valid_from"))).over(Window.partitionBy(*keys))
     offered = F.max(old.isNull()).over(Window.partitionBy(*keys))
@@ -108,10 +139,11 @@ def splice_into(
     if table.has_load(load_id):
         return None
     if not table.exists():
-        by_key = _thinned(records, keys, tie_break).repartition(*keys)
+        by_key = _thinned(records, keys, tie_break, find_hot_keys(records, keys)).repartition(*keys)
         table.replace(build_history(by_key, keys, tie_break), load_id=load_id)
         return None
-    spliced = splice(_reachable_versions(table, records), records, keys, tie_break)
+    profile = _profile(records, keys)
+    spliced = splice(_reachable_versions(table, profile.earliest), records, keys, tie_break, profile=profile)
     changes, touched = _materialize_changes(spliced, table.partition_by)
     version = [*keys, "valid_from"]
     if table.partition_by and table.partition_by.fine:
@@ -173,10 +205,10 @@ def _revised_periods(
     )
 
 
-def _reachable_versions(table: StoredTable, records: DataFrame) -> DataFrame:
+def _reachable_versions(table: StoredTable, earliest: Column) -> DataFrame:
     if table.partition_by is None:
         return table.read()
-    (first,) = table.partitions_of(records.agg(F.min("valid_from").alias("valid_to")))
+    (first,) = table.partitions_of(table.spark.range(1, numPartitions=1).select(earliest.alias("valid_to")))
     period = table.partition_by.column
     return table.scan().where(F.col(period).isNull() | (F.col(period) >= first)).drop(period)
 

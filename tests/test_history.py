@@ -163,6 +163,43 @@ def test_a_splice_takes_nulls_copies_and_empty_batches(spark, frame, tmp_path, p
     ]
 
 
+@pytest.mark.parametrize(("few_keys", "passes"), [(100, 3), (0, 2)])
+def test_one_pass_over_the_records_plans_a_splice(spark, frame, tmp_path, monkeypatch, few_keys, passes):
+    monkeypatch.setattr(history, "_FEW_KEYS", few_keys)
+    table = StoredTable(spark, tmp_path, by_period("valid_to", "year"))
+    history.splice_into(table, frame([(1, "a", 1, march(1))], RECORDS), KEY, "seq")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    batch = spark.sparkContext.parallelize([(1, "b", 2, march(4))], 1).map(counted)
+    history.splice_into(table, spark.createDataFrame(batch, RECORDS), KEY, "seq")
+    assert reads.value == passes
+    assert rows_of(table.read(), "name", "valid_to") == [("a", march(4)), ("b", None)]
+
+
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp", "date"])
+def test_a_splice_reads_no_period_before_its_earliest_record(spark, frame, tmp_path, kind):
+    table = StoredTable(spark, tmp_path, by_period("valid_to", "day"))
+    for moments in ([march(1), march(2), march(6)], [march(4, 23), march(9)]):
+        plans, batch = [], frame([(1, "a", moment.day, moment) for moment in moments], RECORDS)
+        typed = batch.withColumn("valid_from", batch.valid_from.cast(kind))
+        with watching_writes(plans.append):
+            history.splice_into(table, typed, KEY, "seq")
+    assert re.findall(r"PartitionFilters: .* >= ([\d-]+)", "".join(plans)) == ["2024-03-04"]
+    ends = table.read().selectExpr("seq", "day(valid_to)")
+    assert rows_of(ends) == [(1, 2), (2, 4), (4, 6), (6, 9), (9, None)]
+
+
+def test_a_batch_whose_records_are_all_filtered_out_changes_nothing(spark, frame, tmp_path):
+    frame([(1, "a", 1, march(1))], RECORDS).write.parquet(str(tmp_path / "records"))
+    records = spark.read.parquet(str(tmp_path / "records"))
+    stored = history.build_history(records, KEY, "seq")
+    assert rows_of(history.splice(stored, records.where("seq > 1"), KEY, "seq")) == []
+
+
 @pytest.mark.parametrize(("day", "names"), [(1, []), (3, [("b",)]), (4, [("c",)])])
 def test_reading_records_at_a_moment_equals_reading_their_history(frame, day, names):
     records = frame([(1, "a", 1, march(2)), (1, "b", 2, march(2)), (1, "c", 0, march(4))], RECORDS)
