scd2_as_of_lookup: stop shuffling the same rows twice

Symptom: The lookup shuffled 220 MB for 0.07 GB of input.
Evidence: The records, names included, were shuffled by employee and day to pick versions (75 MB) and again by employee to carry them to the pay days (80 MB). Pay lines were grouped by employee and day twice, once only to count them.
Fix: Versions are picked and carried in one shuffle by employee, and only heavy employees are reduced beforehand. The grouping that lists the pay days also counts them. Only the size-checked list of heavy keys is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 433 -> 459 s, shuffle 2.41 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.80 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1789 -> 1790 s, shuffle 15.41 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 4.80 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 413 -> 441 s, shuffle 2.06 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.77 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import ColumnOrName, all_of, as_column
+from rosterlake.functions.columns import ColumnOrName, all_of, all_present, as_column
 from rosterlake.functions.dates import midnight, timestamp_literal
 from rosterlake.operators.dedupe import latest_per_key
 from rosterlake.operators.ordered import as_of_join
@@ -26,6 +26,8 @@ from rosterlake.sources.tables import Partitioning, StoredTable
 
 # Up to about this many keys of a batch are broadcast, to keep all others' versions out of a shuffle.
 _FEW_KEYS = 100_000
+# A lookup sorts and buffers a key's records, so each counts as this many rows towards a heavy key.
+_LOOKUP_WEIGHT = 10
 
 
 class BatchProfile(NamedTuple):
@@ -246,22 +248,40 @@ def look_up_records(
 ) -> DataFrame:
     """Add to each fact the version in force on its ``day``, straight from records; else nulls.
 
-    Facts and records are reduced to one row per key and day, the versions are carried along those
-    days, and the answers are joined back by equality. No fact is compared with several versions.
+    Facts are reduced to one question per key and day, one shuffle of the records answers these, and the
+    answers are joined back by equality. No fact is compared with several versions.
+    """
+    dated, counted = facts.withColumn("_day", midnight(day)), Observation()
+    # Knowing the most facts of any question spares the join its own search for heavy ones.
+    per_day = dated.groupBy(*keys, "_day").agg(F.count("*").alias("_facts"))
+    asked = materialize(per_day.observe(counted, F.max("_facts").alias("most")).drop("_facts"))
+    answers, most = _answers(asked, records, keys, tie_break), counted.get["most"] or 0
+    return salted_join(dated, answers, [*keys, "_day"], "left", max_rows=most).drop("_day")
+
+
+def _answers(asked: DataFrame, records: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
+    """The version in force for each asked key and ``_day`` that has one.
+
+    Versions are chosen and carried along the days in the same shuffle and sort.
     """
     others = [name for name in records.columns if name not in (*keys, "valid_from", tie_break)]
-    version = F.struct("valid_from", tie_break, *others).alias("_version")
-    dated = facts.withColumn("_day", midnight(day))
-    asked = dated.select(*keys, "_day").distinct()
-    offered = _versions(records, keys, tie_break).select(*keys, F.col("valid_from").alias("_day"), version)
-    is_question = F.col("_version").isNull()
-    in_order = Window.partitionBy(*keys).orderBy("_day", is_question)
-    answers = (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .withColumn("_answer", F.last("_version", ignorenulls=True).over(in_order))
-        .where(is_question)
+    offered = _thinned(records, keys, tie_break, find_hot_keys(records, keys, _LOOKUP_WEIGHT))
+    rows = (
+        asked.where(F.col("_day").isNotNull())
+        .unionByName(offered, allowMissingColumns=True)
+        .repartition(*keys)
+        .withColumn("_moment", F.coalesce("_day", "valid_from"))
+    )
+    # Only records have no ``_day``, which puts them before a question of the same moment.
+    order = ["_moment", "_day"]
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    version = F.when(F.col("_day").isNull(), F.struct("valid_from", tie_break, *others))
+    return (
+        _versions(rows, [*keys, *order], tie_break)
+        .withColumn("_answer", F.last(version, ignorenulls=True).over(so_far))
+        .where(all_present(["_day", "_answer"]))
+        .select(*keys, "_day", "_answer.*")
     )
-    return salted_join(dated, answers, [*keys, "_day"], "left").select(*facts.columns, "_answer.*")
 
 
 def look_up_versions(

@@ -1,5 +1,6 @@
 """Type 2 history, on hand-worked cases. All names are made up."""
 
+import random
 import re
 from datetime import datetime
 from unittest.mock import Mock
@@ -9,8 +10,10 @@ from pyspark.errors import PySparkException
 
 from rosterlake.functions.dates import timestamp_literal
 from rosterlake.operators import history, snapshots
+from rosterlake.operators.skew import HOT_KEY_ROWS_SETTING
+from rosterlake.sources.literals import inline_rows
 from rosterlake.sources.tables import StoredTable, by_period
-from tests.support import rows_of, watching_writes
+from tests.support import in_order, physical_plan, rows_of, watching_writes
 
 KEY = ["id"]
 RECORDS = "id int, name string, seq int, valid_from timestamp_ntz"
@@ -208,6 +211,46 @@ def test_reading_records_at_a_moment_equals_reading_their_history(frame, day, na
     assert rows_of(built, "name") == names
 
 
+@pytest.mark.parametrize(("hot_key_rows", "heavy_branches"), [(6, 1), (6000, 0)])
+def test_a_lookup_shuffles_only_heavy_records_twice(spark, hot_key_rows, heavy_branches):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, str(hot_key_rows))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    records = inline_rows(session, [(1, "a", day, march(day)) for day in range(1, 9)], RECORDS)
+    facts, plans = inline_rows(session, [(1, march(3).date())] * 2, "id int, paid date"), []
+    with watching_writes(plans.append):
+        found = history.look_up_records(facts, records, KEY, "seq", "paid")
+    plan = physical_plan(found)
+    assert plan.count("Join type: LeftSemi") == heavy_branches
+    assert len(re.findall(r"\) Exchange\nInput .*(name|_version|_answer)#", plan)) == 2 + heavy_branches
+    assert not re.search(r"xxhash64\(id#\d+, _day", "".join(plans))
+    assert rows_of(found, "seq") == [(3,), (3,)]
+
+
+@pytest.mark.parametrize(("fact_count", "record_count"), [(150, 60), (9, 0), (0, 9)])
+def test_a_lookup_equals_brute_force_on_nulls_copies_and_heavy_keys(any_spark, fact_count, record_count):
+    rng = random.Random(0)
+    ids, days = [1] * 6 + [None, 2, 3, 4], [None, *map(march, range(2, 8))]
+    records = [(rng.choice(ids), rng.choice("ab"), seq, rng.choice(days)) for seq in range(record_count)]
+    if records:
+        records += [*records[:5], (1, None, None, march(4))]
+    asked = [(rng.choice([*ids, 5]), rng.choice([*days, march(1), march(9)])) for _ in range(fact_count)]
+
+    def rank(record):
+        """No date counts as the earliest, and no number as the highest."""
+        return (record[3] or datetime.min, record[2] is None, record[2])
+
+    def answer(key, day):
+        started = [row for row in records if key and day and row[0] == key and rank(row)[0] <= day]
+        _, name, seq, valid_from = max(started, key=rank, default=[None] * 4)
+        return (key, day and day.date(), valid_from, seq, name)
+
+    expected = [answer(*question) for question in asked]
+    facts = inline_rows(any_spark, [row[:2] for row in expected], "id int, paid date")
+    found = history.look_up_records(facts, inline_rows(any_spark, records, RECORDS), KEY, "seq", "paid")
+    assert rows_of(found) == in_order(expected)
+
+
 def test_a_lookup_finds_nothing_in_a_gap_or_an_empty_version(frame):
     versions = [(1, "a", march(2), march(4)), (1, "b", march(6), None), (1, "c", march(7), march(7))]
     facts = [(1, march(day)) for day in (1, 2, 4, 6, 8)] + [(1, None), (None, march(2))]
